@@ -1,0 +1,3 @@
+SELECT unit_id, nullif(comment_text, '') AS comment_text, nullif(topics, '') AS topics,
+    trusted_judgments, topic_confidence
+FROM labelled_reviews
