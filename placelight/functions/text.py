@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 # Words too common in reviews to tell them apart.
 STOP_WORDS = tuple(
     """
-    a am and are as at been but for had have he hello her hi him his i in is it me my not of on
-    over she so that the they this to us very was we with you your
+    with been him at am but not so for a of the and to in is very i my on it was as he his her
+    you your we are have she had they us this hello hi over that me
     """.split()
 )
 
-# A punctuation mark or ASCII white space, with the white space after it.
-_PIECE_SEPARATOR = r"[;,.!*?~+'\s]\s*"
+# The punctuation marks and the ASCII white space that end a piece of text.
+_SEPARATORS = r";,.!*?~+'\s"
 # A run of two or more letters, digits or underscores.
 _WORD = r"[\p{L}\p{N}_]{2,}"
 
 
 def split_pieces(text: Column) -> Column:
-    """Lower-cased text cut at punctuation and white space; empty pieces are kept."""
-    return F.split(F.lower(text), _PIECE_SEPARATOR)
+    """Lower-cased text cut at each separator and the white space after it; empty pieces stay."""
+    return F.split(F.lower(text), rf"[{_SEPARATORS}]\s*")
+
+
+def has_pieces(text: Column, count: int) -> Column:
+    """Whether `split_pieces` would give at least ``count`` pieces, without building them."""
+    return text.rlike(rf"\A(?:[^{_SEPARATORS}]*+[{_SEPARATORS}]\s*+){{{max(count - 1, 0)}}}")
 
 
 def split_at_spaces(text: Column) -> Column:

@@ -1,4 +1,7 @@
-"""Dense vectors held in array columns, and their numpy form inside Arrow batches."""
+"""Vectors held in array columns, and their numpy form inside Arrow batches."""
+
+import json
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -6,19 +9,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array. It reaches the JVM in one call, where ``lit`` makes one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def vector_sum(column: str, width: int, weight: str | None = None) -> Column:
     """Aggregate: the element-wise sum of vectors, each times a weight column if one is named.
 
-    It is made of plain sums, so Spark combines it on the map side.
+    It is made of plain sums, so Spark combines it on the map side. Null vectors add nothing.
     """
     factor = f" * `{weight}`" if weight else ""
-    sums = ", ".join(f"sum(`{column}`[{index}]{factor})" for index in range(width))
-    return F.expr(f"array({sums})")
-
-
-def vector_length(vector: Column) -> Column:
-    """The Euclidean length of a vector."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+    sums = ", ".join(f"coalesce(sum(`{column}`[{index}]{factor}), 0)" for index in range(width))
+    return F.expr(f"array({sums})").cast("array<double>")
 
 
 def is_finite_vector(vector: Column, width: int) -> Column:
@@ -27,13 +30,12 @@ def is_finite_vector(vector: Column, width: int) -> Column:
     return (F.size(vector) == width) & finite
 
 
-def flatten_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def flatten_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """All elements of a list column, in order: the row number of each, and its value."""
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     lengths = lists.value_lengths().fill_null(0).to_numpy()
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    return np.repeat(np.arange(len(lists)), lengths), values
+    return np.repeat(np.arange(len(lists)), lengths), lists.flatten()
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -41,7 +43,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width))
     rows, values = flatten_lists(vectors)
     if len(values):
-        matrix[rows[::width]] = values.reshape(-1, width)
+        matrix[rows[::width]] = values.to_numpy().reshape(-1, width)
     return matrix
 
 
@@ -50,3 +52,9 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     height, width = matrix.shape
     offsets = np.arange(height + 1, dtype=np.int32) * width
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """A matrix with each row scaled to length 1; rows of zeros stay as they are."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)

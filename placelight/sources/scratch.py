@@ -6,12 +6,16 @@ later steps column pruning and a true size for choosing joins.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placelight.sources.files import hadoop_path, join_path
 
 _PROCESS_FOLDER = f"placelight-{uuid.uuid4().hex}"
+_scoped_folders: ContextVar[list["ScratchFolder"]] = ContextVar("scoped_folders")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,8 +48,8 @@ class ScratchFolder:
         return self._path
 
     def store(self, frame: DataFrame) -> DataFrame:
-        """Write a frame into the folder and return it as read back."""
-        frame.write.parquet(self._path)
+        """Add a frame's rows to the folder, and return all that it then holds."""
+        frame.write.mode("append").parquet(self._path)
         return frame.sparkSession.read.schema(frame.schema).parquet(self._path)
 
     def discard(self) -> None:
@@ -54,9 +58,40 @@ class ScratchFolder:
         file_system.delete(location, True)
 
 
+class LoopTable:
+    """The stored rows of one pass of a loop; storing the next pass frees the one before."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: ScratchFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store rows, which may derive from the last ones, and return them as read back."""
+        earlier, self._folder = self._folder, ScratchFolder(rows.sparkSession, self._label)
+        stored = self._folder.store(rows)
+        if earlier:
+            earlier.discard()
+        return stored
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, for several later steps to read."""
-    return ScratchFolder(frame.sparkSession, label).store(frame)
+    folder = ScratchFolder(frame.sparkSession, label)
+    _scoped_folders.get([]).append(folder)
+    return folder.store(frame)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Free all that this thread has passed to `materialize` within the block, on leaving it."""
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 def folder_or_scratch(spark: SparkSession, folder: str | None) -> str:
