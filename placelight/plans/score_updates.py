@@ -74,7 +74,7 @@ def upsert_touched_scores(
     rescored = ScoringGraph(with_results(read, affected), settings).search_scores
     known = scores.read().select(*SEARCH_KEY, F.lit("updated").alias("change_kind"))
     changes = join_nulls_equal(rescored, known, SEARCH_KEY, "left")
-    scores.upsert(changes.fillna({"change_kind": "inserted"}), version)
+    scores.add(changes.fillna({"change_kind": "inserted"}), version)
 
 
 def scores_with_changes(scores: VersionedTable) -> DataFrame:

@@ -20,7 +20,7 @@ from placelight.settings import DEFAULT_SETTINGS
 from placelight.sources.files import join_path
 from placelight.sources.scratch import folder_or_scratch
 from placelight.sources.stages import Stages
-from placelight.sources.versioned import VersionedTable
+from placelight.sources.versioned import VersionedTable, newest_by
 from placelight.sources.warehouse import Warehouse, snapshot
 
 
@@ -83,7 +83,7 @@ def incremental_score_upsert(
     """Score what was loaded before ``cutoff``, then upsert the searches that the rest touches."""
     read = Warehouse(spark, data_dir).read
     path = join_path(folder_or_scratch(spark, output_dir), "current_search_scores")
-    scores = VersionedTable(spark, path, SEARCH_KEY)
+    scores = VersionedTable(spark, path, newest_by(SEARCH_KEY))
     is_new = F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz")
     if scores.version() is None:
         history = score_updates.with_results(read, read("search_results").where(~is_new))
@@ -101,7 +101,7 @@ def blended_score_merge(
 ) -> DataFrame:
     """Merge each location's search score into its stored overall score, once per ``as_of``."""
     path = join_path(folder_or_scratch(spark, output_dir), "overall_scores")
-    standings = VersionedTable(spark, path, ["location_id"])
+    standings = VersionedTable(spark, path)
     standings.replace(read_table(spark, data_dir, "locations").select("location_id", "rep_score"), 0)
     score_updates.merge_search_scores(standings, best_searches(spark, data_dir), _version_of(as_of))
     return standings.read()

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file, and not a folder or a pattern."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     file_system, location = hadoop_path(spark, folder)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +15,19 @@ VERSION = "table_version"
 _COMMIT_MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d+)-(change|full)-\w+")
 
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def newest_by(keys: Sequence[str]) -> Merge:
+    """The merge of a plain upsert: of each key, nulls being equal, the last row written stays."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        # A key has at most one row in each live version, so these windows are tiny.
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(VERSION)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    return merge
+
 
 class _Commit(NamedTuple):
     version: int
@@ -25,22 +38,23 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """Each write adds one folder of rows under a version number, such as a stream's batch id.
 
-    A write costs as much as the rows it changes. Readers see only folders whose write finished,
-    and of each key its newest row. Writing a version that the table has already reached does
-    nothing, which makes a replayed batch or a retried job harmless. One writer at a time.
+    A write costs as much as the rows it changes, and readers see only the folders whose write
+    finished. Writing a version that the table has already reached does nothing, which makes a
+    replayed batch or a retried job harmless. There may be one writer at a time.
 
     Args:
-        keys: The columns that identify a row, nulls being equal; none for an append-only table.
-        max_changes: After this many upserts they are folded into one full copy. Folders older
+        merge: Reduces the rows of several versions to the table's contents, by picking or adding
+            up the rows of each key. It must accept its own output. None keeps all rows.
+        max_changes: After this many writes they are merged into one full copy. Folders older
             than the last full copy are never read again and may be expired.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_changes: int = 16
+        self, spark: SparkSession, path: str, merge: Merge | None = None, max_changes: int = 16
     ):
         self._spark = spark
         self._path = str(path)
-        self._keys = list(keys)
+        self._merge = merge
         self._max_changes = max_changes
 
     def version(self) -> int | None:
@@ -56,14 +70,14 @@ class VersionedTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows``, which may derive from this table, its whole contents."""
         if not self.has_reached(version):
-            self._commit(rows.withColumn(VERSION, F.lit(version).cast("long")), version, "full")
+            self._commit(rows, version, "full")
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows``, at most one per key, in place of stored rows with the same key."""
+    def add(self, rows: DataFrame, version: int) -> None:
+        """Append ``rows`` or, if the table has a merge, upsert them: at most one row per key."""
         if self.has_reached(version):
             return
-        self._commit(rows.withColumn(VERSION, F.lit(version).cast("long")), version, "change")
-        if self._keys and len(self._live_commits()) > self._max_changes:
+        self._commit(rows, version, "change")
+        if self._merge and len(self._live_commits()) > self._max_changes:
             self._commit(self.read_with_versions(), version, "full")
 
     def read(self) -> DataFrame:
@@ -71,18 +85,16 @@ class VersionedTable:
         return self.read_with_versions().drop(VERSION)
 
     def read_with_versions(self) -> DataFrame:
-        """The current rows, each with the version that wrote it."""
+        """The current rows, each with the version that wrote it unless the merge drops that."""
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"Nothing has been written to {self._path}")
         rows = self._spark.read.parquet(*(commit.path for commit in commits))
-        if len(commits) == 1 or not self._keys:
-            return rows
-        # A key has at most one row in each live folder, so these windows are tiny.
-        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(VERSION)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return self._merge(rows) if self._merge and len(commits) > 1 else rows
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        if VERSION not in rows.columns:
+            rows = rows.withColumn(VERSION, F.lit(version).cast("long"))
         folder = files.join_path(self._path, f"{version:019d}-{kind}-{uuid.uuid4().hex[:8]}")
         rows.write.parquet(folder)
         files.create_text(self._spark, files.join_path(folder, _COMMIT_MARKER))
