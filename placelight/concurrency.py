@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,11 +18,12 @@ def for_each_name(
 ) -> dict[str, Result]:
     """Call ``action`` for every name from its own thread, so small jobs fill idle executors.
 
-    The threads keep the caller's job group and scheduler pool. All calls end before the first
-    failure, if any, is raised.
+    The threads keep the caller's job group, scheduler pool and context variables. All calls end
+    before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name)
+            for name in names
         }
     return {name: future.result() for name, future in futures.items()}

@@ -4,17 +4,20 @@ Each step mentions its argument once, so chaining steps does not multiply the wo
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Aliases = Iterable[tuple[str, str]]
+Aliases = Sequence[tuple[str, str]]
+
+_SCHEME = r"(?s:.*?)://"
+_SUBDOMAIN = r"[^./]*\.(?=[^./]*\.)"
 
 
 def drop_scheme(url: Column) -> Column:
     """What follows the first ``://``, or the whole text."""
-    return F.regexp_replace(url, r"\A(?s:.*?)://", "")
+    return F.regexp_replace(url, rf"\A{_SCHEME}", "")
 
 
 def drop_trailing_slash(url: Column) -> Column:
@@ -41,12 +44,12 @@ def host_of(schemeless_url: Column) -> Column:
 
 def domain_of(host: Column) -> Column:
     """Drop the first label of a host with three or more; no public-suffix list is consulted."""
-    return F.regexp_replace(host, r"\A[^.]*\.(?=[^.]*\.)", "")
+    return F.regexp_replace(host, rf"\A{_SUBDOMAIN}", "")
 
 
 def url_domain(url: Column) -> Column:
-    """The domain of a URL as crawled or typed."""
-    return domain_of(host_of(drop_scheme(F.trim(url))))
+    """The domain of a URL as crawled or typed: the three steps to it, in a single match."""
+    return F.regexp_extract(F.trim(url), rf"\A(?:{_SCHEME})?+(?:{_SUBDOMAIN})?+([^/]*)", 1)
 
 
 def normalize_result_url(url: Column, aliases: Aliases) -> Column:
@@ -57,6 +60,17 @@ def normalize_result_url(url: Column, aliases: Aliases) -> Column:
     return drop_www(apply_aliases(drop_scheme(drop_trailing_slash(F.trim(url))), aliases))
 
 
+def is_homepage(url: Column, homepage: Column, aliases: Aliases) -> Column:
+    """Whether a result's raw URL is a normalised home page.
+
+    Normalising only cuts or renames, so a substring test spares most URLs the work.
+    """
+    possible = url.contains(homepage)
+    for name, _ in aliases:
+        possible |= url.contains(name)
+    return possible & (normalize_result_url(url, aliases) == homepage)
+
+
 def normalize_homepage(web: Column, aliases: Aliases) -> Column:
     """A home page, as a customer typed it, in the form that is compared with result URLs."""
     return apply_aliases(drop_www(drop_trailing_slash(drop_scheme(F.trim(web)))), aliases)

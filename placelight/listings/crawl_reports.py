@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placelight.functions.urls import url_domain
 from placelight.listings.known_urls import OWN, RIVAL
-from placelight.listings.locations import SITE_KEY
+from placelight.listings.locations import SITE_KEY, site_sizes, with_location_id
 from placelight.listings.results import unique_results
 from placelight.operators.joins import lookup
 
@@ -15,7 +15,8 @@ _TERM = ["search_term_type", "term"]
 def coverage_counts(results: DataFrame, sites: DataFrame) -> DataFrame:
     """Results and distinct terms per tenant, per location and per industry, from one scan."""
     terms = unique_results(results).groupBy(*SITE_KEY, *_TERM).count()
-    located = lookup(terms, sites, SITE_KEY, spread_by=_TERM, nulls_equal=True, keys_like=results)
+    sizes = site_sizes(sites)
+    located = lookup(terms, sites, SITE_KEY, spread_by=_TERM, nulls_equal=True, keys_like=sizes)
     levels = {"tenant": "tenant_id", "location": "location_id", "industry": "industry"}
     return (
         located.withColumns({level: F.col(name).cast("string") for level, name in levels.items()})
@@ -25,6 +26,12 @@ def coverage_counts(results: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def location_terms(results: DataFrame, sites: DataFrame) -> DataFrame:
+    """The distinct terms that were searched for each known location."""
+    terms = results.select(*SITE_KEY, *_TERM).distinct()
+    return with_location_id(terms, sites, _TERM).select("location_id", *_TERM)
+
+
 def term_volumes(results: DataFrame) -> DataFrame:
     """Per term: its number of results, and the mean and least hit count the engine reported."""
     return (
@@ -62,10 +69,13 @@ def domain_reach(results: DataFrame, precision_bits: int = 14) -> DataFrame:
 
 
 def competitor_exposure(matched: DataFrame) -> DataFrame:
-    """Per location and source: how own and rival listings place, and the searches rivals lead."""
+    """Per location and source: how own and rival listings place, and the searches rivals lead.
+
+    ``matched`` may hold copies; they are removed from the few rows that count.
+    """
     own, rival, rank = F.col("is_comp") == OWN, F.col("is_comp") == RIVAL, F.col("result_rank")
     searches = (
-        matched.where((rank >= 0) & F.col("is_comp").isin(OWN, RIVAL))
+        unique_results(matched.where((rank >= 0) & F.col("is_comp").isin(OWN, RIVAL)))
         .groupBy("location_id", "src", *_TERM, "search_date")
         .agg(
             F.count_if(own).alias("own"),

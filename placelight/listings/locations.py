@@ -1,11 +1,14 @@
 """Locations with their effective industry, country and home page."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelight.functions.numbers import or_else
 from placelight.functions.urls import domain_of, host_of, normalize_homepage
 from placelight.operators.joins import lookup
+from placelight.operators.skew import ROW_COUNT
 from placelight.settings import ScoringSettings
 
 # How the crawler names the place it searched for. Such a "site" may match no known location.
@@ -39,18 +42,18 @@ def profile_locations(locations: DataFrame, tenants: DataFrame) -> DataFrame:
 def searched_sites(
     results: DataFrame, profiles: DataFrame, tenants: DataFrame, settings: ScoringSettings
 ) -> DataFrame:
-    """One row per site in the results, with its location and the defaults for unknown ones.
+    """One row per site in the results, with its location or the defaults for an unknown one.
 
     Settling fallbacks and home pages here, once per site, leaves the far larger result table
     with a single join. Of several locations with one code, the lowest id is meant.
     """
-    fields = "location_id location_name web industry country_lookup hp_count rep_score".split()
+    fields = "location_id location_name web industry country_lookup hp_count".split()
     directory = (
         profiles.groupBy(*SITE_KEY)
         .agg(F.min(F.struct(*fields)).alias("location"))
         .select(*SITE_KEY, "location.*")
     )
-    sites = results.select(*SITE_KEY).distinct()
+    sites = results.groupBy(*SITE_KEY).agg(F.count("*").alias("n_results"))
     return (
         _with_tenant_industry(sites, tenants, "location_code", "left")
         .join(directory, SITE_KEY, "left")
@@ -67,6 +70,17 @@ def searched_sites(
     )
 
 
-def _with_tenant_industry(frame: DataFrame, tenants: DataFrame, row_key: str, how: str) -> DataFrame:
+def site_sizes(sites: DataFrame) -> DataFrame:
+    """How the results spread over sites and locations, as a summary to find hot keys in."""
+    return sites.select(*SITE_KEY, "location_id", F.col("n_results").alias(ROW_COUNT))
+
+
+def with_location_id(rows: DataFrame, sites: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The rows whose site is a known location, each with its ``location_id``."""
+    known, sizes = sites.select(*SITE_KEY, "location_id").dropna(), site_sizes(sites)
+    return lookup(rows, known, SITE_KEY, spread_by=spread_by, how="inner", keys_like=sizes)
+
+
+def _with_tenant_industry(rows: DataFrame, tenants: DataFrame, row_key: str, how: str) -> DataFrame:
     industries = tenants.select("tenant_id", F.col("industry").alias("tenant_industry"))
-    return lookup(frame, industries, ["tenant_id"], spread_by=[row_key], how=how)
+    return lookup(rows, industries, ["tenant_id"], spread_by=[row_key], how=how)

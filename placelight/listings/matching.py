@@ -1,13 +1,11 @@
 """Recognising a location's known listings among its search results."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelight.functions.numbers import flag, or_else, snap_to_zero
 from placelight.listings.known_urls import LISTING_KEY, OWN
-from placelight.listings.locations import SITE_KEY
+from placelight.listings.locations import SITE_KEY, with_location_id
 from placelight.operators.containment import containment_join
 from placelight.operators.joins import lookup
 from placelight.sources.scratch import materialize
@@ -15,6 +13,8 @@ from placelight.sources.scratch import materialize
 # Shorter texts, such as "www" or "n/a", would be found inside almost any URL.
 MIN_URL_LENGTH = 4
 
+_LINK_KEY = ["location_id", "url", "map_link"]
+
 
 class ListingMatcher:
     """Matches results to the listings of their location where either URL contains the other.
@@ -24,7 +24,8 @@ class ListingMatcher:
     listings goes through the indexed containment join instead, with the same outcome.
     """
 
-    def __init__(self, location_urls: DataFrame, max_inline: int = 64):
+    def __init__(self, location_urls: DataFrame, sites: DataFrame, max_inline: int = 256):
+        self._sites = sites
         usable = location_urls.where(F.length("url") >= MIN_URL_LENGTH)
         sizes = usable.groupBy("location_id").count()
         crowded = sizes.where(F.col("count") > max_inline).select("location_id")
@@ -36,23 +37,21 @@ class ListingMatcher:
                 for how in ("left_anti", "left_semi")
             )
 
-    def attach(self, sites: DataFrame) -> DataFrame:
-        """Add to each site the ``listings`` array that `match` expects on results."""
+    def sites(self) -> DataFrame:
+        """The sites, each with the ``listings`` array that `match` expects on its results."""
         packed = self._inline.groupBy("location_id").agg(
             F.sort_array(F.collect_set(_candidate())).alias("listings")
         )
-        return lookup(sites, packed, ["location_id"], spread_by=SITE_KEY)
+        return lookup(self._sites, packed, ["location_id"], spread_by=SITE_KEY)
 
-    def match(self, results: DataFrame, links: Callable[[], DataFrame]) -> DataFrame:
+    def match(self, results: DataFrame, crawl: DataFrame) -> DataFrame:
         """Add ``n_matches``, ``is_my_src`` and the best match's ``src`` and ``is_comp``.
 
         A match through the map link beats one through the URL; then the longest listing wins.
 
         Args:
-            results: Rows with ``result_id``, ``location_id``, ``url``, ``map_link`` and
-                ``listings``.
-            links: Gives a cheaper frame with the same ``location_id``, ``url`` and ``map_link``
-                values. It is only called if some location is crowded.
+            results: Rows with ``result_id``, ``url``, ``map_link`` and the columns of `sites`.
+            crawl: The raw results that they derive from.
         """
         url, link = F.col("url"), F.col("map_link")
         hits = F.filter("listings", lambda known: _overlaps(known, url) | _overlaps(known, link))
@@ -64,7 +63,7 @@ class ListingMatcher:
             }
         )
         if self._indexed is not None:
-            matched = self._with_indexed_matches(matched, links())
+            matched = self._with_indexed_matches(matched, crawl)
         found = F.col("n_matches") > 0
         return matched.withColumns(
             {
@@ -74,51 +73,58 @@ class ListingMatcher:
             }
         ).drop("listings", "hits", "winner")
 
-    def _with_indexed_matches(self, results: DataFrame, links: DataFrame) -> DataFrame:
-        key = ["location_id", "url", "map_link"]
-        crowded = lookup(
-            links.select(*key).distinct(),
-            self._crowded,
-            ["location_id"],
-            spread_by=key,
-            how="left_semi",
-            keys_like=links,
-        )
-        texts = materialize(
-            crowded.withColumn("text", F.explode(F.array_compact(F.array("url", "map_link")))),
-            "crowded_links",
-        )
-        overlaps = containment_join(texts, self._indexed, "location_id", "text", "url", MIN_URL_LENGTH)
-        candidates = self._indexed.distinct().select("location_id", "url", _candidate().alias("known"))
-        hits = lookup(
-            materialize(overlaps, "overlaps"),
-            candidates,
-            ["location_id", "url"],
-            spread_by=["text"],
-            how="inner",
-        ).drop("url")
-        only_by_url = ~F.col("text").eqNullSafe(F.col("map_link"))
-        outcomes = (
-            lookup(texts, hits, ["location_id", "text"], spread_by=key, how="inner")
-            .groupBy(*key, "known")
-            .agg(F.min(only_by_url).alias("only_by_url"))
-            .groupBy(*key)
-            .agg(F.count("*").alias("n_hits"), F.min(F.struct("only_by_url", "known")).alias("best"))
-        )
+    def _with_indexed_matches(self, results: DataFrame, crawl: DataFrame) -> DataFrame:
+        sites = materialize(self._sites.join(self._crowded, "location_id"), "crowded_sites")
+        links = with_location_id(crawl, sites, ["result_id"]).select(*_LINK_KEY).distinct()
+        outcomes = _match_by_index(materialize(links, "crowded_links"), self._indexed)
         joined = lookup(
-            results,
-            materialize(outcomes, "crowded_matches"),
-            key,
-            spread_by=["result_id"],
-            nulls_equal=True,
-            keys_like=links,
+            results, outcomes, _LINK_KEY, spread_by=["result_id"], nulls_equal=True, keys_like=crawl
         )
         return joined.withColumns(
             {
-                "n_matches": F.coalesce("n_hits", "n_matches"),
-                "winner": F.coalesce("best.known", "winner"),
+                "n_matches": F.coalesce("n_indexed", "n_matches"),
+                "winner": F.coalesce("best_indexed", "winner"),
             }
-        ).drop("n_hits", "best")
+        ).drop("n_indexed", "best_indexed")
+
+
+def _match_by_index(links: DataFrame, listings: DataFrame) -> DataFrame:
+    """For the distinct links that match any listing: how many they match, and the best.
+
+    A short URL may lie inside very many listings and be shown with very many map links. So
+    matches are counted per text, and only those of a link's two texts that it has fewer of are
+    looked at one by one, to find the listings that would otherwise count twice.
+    """
+    text_key = ["location_id", "text"]
+    texts = links.select("location_id", F.explode(F.array("url", "map_link")).alias("text"))
+    overlaps = containment_join(texts, listings, "location_id", "text", "url", MIN_URL_LENGTH)
+    known = listings.distinct().select("location_id", "url", _candidate().alias("known"))
+    hits = lookup(overlaps, known, ["location_id", "url"], spread_by=["text"], how="inner")
+    hits = materialize(hits.select(*text_key, "known"), "listing_hits")
+    tally = F.struct(F.count("*").alias("n"), F.min("known").alias("best"))
+    tallies = materialize(hits.groupBy(*text_key).agg(tally.alias("tally")), "listing_tallies")
+
+    for text in ("url", "map_link"):
+        own = tallies.toDF("location_id", text, f"by_{text}")
+        links = lookup(links, own, ["location_id", text], spread_by=_LINK_KEY)
+    n_url, n_link = F.col("by_url.n"), F.col("by_map_link.n")
+    links = materialize(links.where(F.coalesce(n_url, n_link) > 0), "matched_links")
+
+    fewer = F.when(n_url <= n_link, F.col("url")).when(n_link < n_url, F.col("map_link"))
+    doubles = links.select(*_LINK_KEY, fewer.alias("text")).dropna(subset="text")
+    counted_twice = (
+        lookup(doubles, hits, text_key, spread_by=_LINK_KEY, how="inner")
+        .where(_overlaps(F.col("known"), F.col("url")))
+        .where(_overlaps(F.col("known"), F.col("map_link")))
+        .groupBy(*_LINK_KEY)
+        .count()
+    )
+    outcomes = links.join(counted_twice, _LINK_KEY, "left").select(
+        *_LINK_KEY,
+        (or_else(n_url, 0) + or_else(n_link, 0) - or_else("count", 0)).alias("n_indexed"),
+        F.coalesce("by_map_link.best", "by_url.best").alias("best_indexed"),
+    )
+    return materialize(outcomes, "crowded_matches")
 
 
 def _candidate() -> Column:
@@ -138,7 +144,7 @@ def _overlaps(known: Column, text: Column) -> Column:
     return either_contains & (F.length(text) >= MIN_URL_LENGTH)
 
 
-def score_source_match(results: DataFrame, source_stats: DataFrame) -> DataFrame:
+def score_source_match(results: DataFrame, source_stats: DataFrame, sizes: DataFrame) -> DataFrame:
     """How likely each result on a review site is the location's own listing there.
 
     With one listing on record, the score falls from 1 by the gap between the ratings, and by 0.3
@@ -155,7 +161,8 @@ def score_source_match(results: DataFrame, source_stats: DataFrame) -> DataFrame
     rating_gap = F.abs(or_else("rating_num", 0.0) - or_else("avg_rating", 0.0) / 5)
     likeness = 1 - rating_gap - F.when(counts_agree, 0.0).otherwise(0.3)
     score = F.when(F.col("ct") == 1, snap_to_zero(likeness)).when(on_record, 0.5).otherwise(0.0)
-    return lookup(results, own, ["location_id", "dom_src"], spread_by=["result_id"]).select(
+    key = ["location_id", "dom_src"]
+    return lookup(results, own, key, spread_by=["result_id"], keys_like=sizes).select(
         "result_id",
         or_else("ct", 0).alias("sum_srcs"),
         F.when(on_record, F.col("avg_rating")).otherwise(0.0).alias("src_rating"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placelight.functions import urls
 from placelight.functions.numbers import flag, or_else, scraped_number
-from placelight.listings.locations import SITE_KEY
+from placelight.listings.locations import SITE_KEY, site_sizes
 from placelight.operators.joins import lookup
 from placelight.settings import ScoringSettings
 
@@ -25,8 +25,6 @@ def clean_results(results: DataFrame) -> DataFrame:
     """Add flags, the domain and parsed numbers; ``has_map`` and ``indent_count`` lose nulls."""
     return results.withColumns(
         {
-            "has_map_raw": F.col("has_map"),
-            "indent_count_raw": F.col("indent_count"),
             "has_map": flag(F.col("has_map")),
             "is_map": flag(F.col("has_map") | F.col("map_link").isNotNull()),
             "indent_count": or_else("indent_count", 0),
@@ -60,14 +58,13 @@ def with_url_forms(results: DataFrame, settings: ScoringSettings) -> DataFrame:
     )
 
 
-def with_site(
-    results: DataFrame, sites: DataFrame, crawl: DataFrame, settings: ScoringSettings
-) -> DataFrame:
+def with_site(results: DataFrame, sites: DataFrame, settings: ScoringSettings) -> DataFrame:
     """Add all columns of each result's site, and whether it is on the location's home page."""
+    details, sizes = sites.drop("n_results"), site_sizes(sites)
     located = lookup(
-        results, sites, SITE_KEY, spread_by=["result_id"], nulls_equal=True, keys_like=crawl
+        results, details, SITE_KEY, spread_by=["result_id"], nulls_equal=True, keys_like=sizes
     )
-    is_homepage = F.col("hp") == urls.normalize_result_url(F.col("url"), settings.host_aliases)
+    is_homepage = urls.is_homepage(F.col("url"), F.col("hp"), settings.host_aliases)
     return located.withColumns(
         {
             "is_hp": flag((F.col("hp_count") <= settings.max_homepage_sharers) & is_homepage),
@@ -153,6 +150,7 @@ def shown_urls(results: DataFrame, sites: DataFrame) -> DataFrame:
     """Each raw URL that the searches of a known location have shown, with its ``best_rank``."""
     shown = results.groupBy(*SITE_KEY, "url").agg(F.min("result_rank").alias("best_rank"))
     known = sites.where(F.col("location_id").isNotNull()).select(*SITE_KEY, "location_id", "web")
-    located = lookup(shown, known, SITE_KEY, spread_by=["url"], how="inner", keys_like=results)
+    sizes = site_sizes(sites)
+    located = lookup(shown, known, SITE_KEY, spread_by=["url"], how="inner", keys_like=sizes)
     as_typed = urls.drop_trailing_slash(F.trim("url")) == F.trim("web")
     return located.select("location_id", "url", "best_rank", as_typed.alias("is_typed_homepage"))

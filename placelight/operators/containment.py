@@ -1,12 +1,13 @@
 """An exact join on "one text contains the other" that never compares all pairs of a key.
 
 A text can only lie inside another if each of its fragments does. So every text is filed under
-a single fragment, its rarest, and is compared only with the texts that have that fragment.
+a single fragment, a rare one, and is compared only with the texts that have that fragment.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placelight.concurrency import for_each_name
 from placelight.operators.joins import lookup
 from placelight.sources.scratch import materialize
 
@@ -22,50 +23,68 @@ def containment_join(
     Texts are compared literally; nulls and texts shorter than ``min_length`` match nothing. The
     work grows with the total length of the texts and the number of near matches.
     """
-    lengths = [min_length * scale for scale in _FRAGMENT_SCALES]
+    spark, sides = left.sparkSession, {left_text: left, right_text: right}
 
-    def distinct_texts(frame: DataFrame, text: str) -> DataFrame:
-        usable = frame.where(F.col(key).isNotNull() & (F.length(text) >= min_length))
+    def distinct_texts(text: str) -> DataFrame:
+        usable = sides[text].where(F.col(key).isNotNull() & (F.length(text) >= min_length))
         return materialize(usable.select(key, F.col(text).alias("text")).distinct(), "texts")
 
-    lefts, rights = distinct_texts(left, left_text), distinct_texts(right, right_text)
-    left_inside = _inside(lefts, rights, key, lengths).toDF(key, left_text, right_text)
-    right_inside = _inside(rights, lefts, key, lengths).toDF(key, right_text, left_text)
-    return left_inside.unionByName(right_inside.where(F.col(left_text) != F.col(right_text)))
+    def inside_other(inner: str) -> DataFrame:
+        outer = right_text if inner == left_text else left_text
+        pairs = _inside(texts[inner], texts[outer], key, min_length).toDF(key, inner, outer)
+        return materialize(pairs, "contained_texts")
+
+    texts = for_each_name(spark, distinct_texts, sides)
+    found = for_each_name(spark, inside_other, sides)
+    unequal = found[right_text].where(F.col(left_text) != F.col(right_text))
+    return found[left_text].unionByName(unequal)
 
 
-def _inside(inner: DataFrame, outer: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+def _inside(inner: DataFrame, outer: DataFrame, key: str, min_length: int) -> DataFrame:
     """``(key, inner text, outer text)`` for each inner text that lies in an outer one."""
-    filed = _file_under_rarest_fragment(inner, key, lengths)
-    fragments = F.array_distinct(F.concat(*(_fragments(key, F.lit(n)) for n in lengths)))
-    offered = outer.select(key, "text", F.explode(fragments).alias("fragment"))
+    filed = _file_under_rare_fragment(inner, key, min_length)
+    lengths = [row.length for row in filed.select("length").distinct().collect()]
+    # The many fragments carry a hash of their text. A clash only adds a pair to be ruled out.
+    outer = outer.withColumn("text_id", F.xxhash64(key, "text"))
+    cut = outer.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+    offered = _fragments(cut, key, F.lit(1)).select("fragment", "text_id")
+    candidates = lookup(offered, filed, ["fragment"], spread_by=["text_id"], how="inner")
     return (
-        lookup(offered, filed, [key, "fragment"], spread_by=["text"], how="inner")
+        candidates.select(key, "inner_text", "text_id")
+        .distinct()
+        .join(outer, [key, "text_id"])
         .where(F.col("text").contains(F.col("inner_text")))
         .select(key, "inner_text", "text")
     )
 
 
-def _file_under_rarest_fragment(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
-    length = F.array_max(F.filter(F.lit(lengths), lambda n: n <= F.length("text")))
-    held = texts.withColumn("length", length).select(
-        key, "text", F.explode(_fragments(key, F.col("length"))).alias("fragment")
-    )
-    shared = materialize(held.groupBy("fragment").count().where("count > 1"), "fragments")
+def _file_under_rare_fragment(texts: DataFrame, key: str, min_length: int) -> DataFrame:
+    """Tile each text with fragments, and pick the tile that the fewest other texts have."""
+    lengths = [min_length * scale for scale in _FRAGMENT_SCALES]
+    longest = F.greatest(*(F.when(F.octet_length("text") >= length, length) for length in lengths))
+    tiles = _fragments(texts.withColumn("length", longest), key, F.col("length"))
+    shared = materialize(tiles.groupBy("fragment").count().where("count > 1"), "fragments")
     rarity = F.struct(F.coalesce("count", F.lit(1)), "fragment")
     filed = (
-        lookup(held, shared, ["fragment"], spread_by=["text"])
-        .groupBy(key, F.col("text").alias("inner_text"))
+        lookup(tiles, shared, ["fragment"], spread_by=["text"])
+        .groupBy(key, "length", F.col("text").alias("inner_text"))
         .agg(F.min_by("fragment", rarity).alias("fragment"))
     )
     return materialize(filed, "filed_texts")
 
 
-def _fragments(key: str, length: Column) -> Column:
-    """Hashes, within the row's key, of all the stretches of ``text`` that have this length."""
-    last_start = F.length("text") - length + 1
-    hashes = F.transform(
-        F.sequence(F.lit(1), last_start),
-        lambda start: F.xxhash64(key, F.col("text").substr(start, length)),
+def _fragments(texts: DataFrame, key: str, step: Column) -> DataFrame:
+    """A row for each stretch of ``length`` bytes, every ``step`` bytes and at the text's end.
+
+    One UTF-8 text contains another exactly if its bytes do, and bytes are far cheaper to cut.
+    """
+    last = F.octet_length("text") - F.col("length") + 1
+    starts = F.explode(F.sequence(F.lit(1), last + step - 1, step))
+    stretch = F.substring("bytes", F.least("start", last), "length")
+    return (
+        texts.where(last >= 1)
+        .withColumn("bytes", F.col("text").cast("binary"))
+        .withColumn("start", starts)
+        .withColumn("fragment", F.xxhash64(key, stretch))
+        .drop("bytes", "start")
     )
-    return F.when(last_start >= 1, hashes).otherwise(F.array())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from placelight.functions.numbers import flag
 from placelight.operators.bounded import reads_at_most, size_setting
 from placelight.operators.skew import SALT, find_hot_keys
+from placelight.sources.scratch import materialize
 
 
 def join_nulls_equal(
@@ -19,6 +20,17 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def can_broadcast(frame: DataFrame) -> bool:
+    """Whether all the files that a frame derives from fit the session's broadcast threshold."""
+    threshold = size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return reads_at_most(frame, threshold)
+
+
+def with_known_size(frame: DataFrame, label: str) -> DataFrame:
+    """Store a summary of large inputs, so that `lookup` can see whether it is small itself."""
+    return frame if can_broadcast(frame) else materialize(frame, label)
+
+
 def lookup(
     left: DataFrame,
     right: DataFrame,
@@ -31,9 +43,9 @@ def lookup(
 ) -> DataFrame:
     """Join many left rows to the few right rows of their key, without overloading any task.
 
-    The right side is broadcast if all the files it derives from fit the session's broadcast
-    threshold together, so it must be a reduction of its inputs and not a product of them.
-    Otherwise both sides are shuffled, and the left rows of hot keys are salted over many tasks.
+    The right side is broadcast if `can_broadcast` allows, so it must be a reduction of its inputs
+    and not a product of them. Otherwise both sides are shuffled, and the left rows of hot keys
+    are salted over many tasks.
 
     Args:
         spread_by: Left columns that vary among the rows of one key, ideally a row id.
@@ -45,7 +57,7 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     join = join_nulls_equal if nulls_equal else type(left).join
-    if reads_at_most(right, size_setting(left.sparkSession, "spark.sql.autoBroadcastJoinThreshold")):
+    if can_broadcast(right):
         return join(left, F.broadcast(right), list(on), how)
     probe = left if keys_like is None else keys_like
     hot = find_hot_keys(probe, [key for key in on if key in probe.columns])

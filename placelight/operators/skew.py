@@ -1,4 +1,4 @@
-"""Finding the join keys that would overload one task, and spreading their rows over many."""
+"""Keeping tasks even: finding the keys that would overload one, and spreading their rows."""
 
 import math
 from collections.abc import Sequence
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from placelight.operators.bounded import local_frame, reads_at_most
 
 SALT = "_salt"
+# A frame with this column is a summary, in which each row stands for that many.
+ROW_COUNT = "_row_count"
 
 # Session settings: inputs up to this size are not examined, and the share of rows that is.
 MIN_BYTES_SETTING = "spark.placelight.skew.minBytes"
@@ -54,24 +56,44 @@ class HotKeys:
 
 
 def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys | None:
-    """Estimate which keys fill more than one slice; None if none does or the input is small.
+    """The keys that fill more than one slice; None if none does or the input is small.
 
-    Fewer keys than there are slices can each fill a slice, which bounds the list at 100,000.
+    They are counted if the frame has a `ROW_COUNT`, and otherwise estimated from a sample. Fewer
+    keys than there are slices can each fill a slice, which bounds the list at 100,000.
     """
     conf = frame.sparkSession.conf
-    if reads_at_most(frame, int(conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES)))):
-        return None
+    if ROW_COUNT not in frame.columns:
+        if reads_at_most(frame, int(conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES)))):
+            return None
+        share = float(conf.get(SAMPLE_SETTING, str(_DEFAULT_SAMPLE)))
+        frame = frame.select(*columns).sample(share, seed=1).withColumn(ROW_COUNT, F.lit(1))
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     n_slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
     counts = dict(
-        frame.select(F.xxhash64(*columns).alias("key"))
-        .sample(float(conf.get(SAMPLE_SETTING, str(_DEFAULT_SAMPLE))), seed=1)
+        frame.select(F.xxhash64(*columns).alias("key"), ROW_COUNT)
         .rollup("key")
-        .count()
-        .orderBy(F.desc("count"))
+        .agg(F.sum(ROW_COUNT).alias("rows"))
+        .orderBy(F.desc("rows"))
         .limit(n_slices + 1)
         .collect()
     )
-    slice_rows = max(1.0, counts.pop(None, 0) / n_slices)
-    slices = {key: math.ceil(rows / slice_rows) for key, rows in counts.items() if rows > slice_rows}
+    size = max(1.0, counts.pop(None, 0) / n_slices)
+    slices = {key: math.ceil(rows / size) for key, rows in counts.items() if rows > size}
     return HotKeys(tuple(columns), slices) if slices else None
+
+
+def cluster_by(frame: DataFrame, columns: Sequence[str], hot: HotKeys | None) -> DataFrame:
+    """Partition by columns that several later groupings include, so that they share one shuffle.
+
+    If one of the ``hot`` keys of these columns would overfill a partition, the frame is left as
+    it is. Each grouping then shuffles by its own full key, after combining on the map side.
+    """
+    if hot is not None and max(hot.slices.values()) > _SLICES_PER_PARTITION:
+        return frame
+    return frame.repartition(*columns)
+
+
+def use_all_cores(stored: DataFrame, key: str) -> DataFrame:
+    """Spread rows by a unique key if their files are too few to give every core a task."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if stored.rdd.getNumPartitions() < cores else stored

@@ -1,5 +1,6 @@
 """The stages of the scoring run and what each is built from."""
 
+import enum
 import functools
 import threading
 from collections import defaultdict
@@ -12,9 +13,10 @@ from placelight.functions.urls import url_domain
 from placelight.listings import baselines, crawl_reports, gaps, known_urls, locations, results
 from placelight.listings import source_ranks as ranks
 from placelight.listings.matching import ListingMatcher
-from placelight.operators.joins import lookup
+from placelight.operators.joins import lookup, with_known_size
+from placelight.operators.skew import cluster_by, find_hot_keys
 from placelight.plans import layouts
-from placelight.scoring import overview, searches, slots, suggestions, top_sources
+from placelight.scoring import SEARCHED, overview, searches, slots, suggestions, top_sources
 from placelight.settings import DEFAULT_SETTINGS, ScoringSettings
 from placelight.sources.scratch import materialize
 
@@ -22,6 +24,16 @@ Build = Callable[[], DataFrame]
 Store = Callable[[str, Build], DataFrame]
 
 
+class Detail(enum.Flag):
+    """What a step needs to know of each result. Effective weights and ratings take all the rest."""
+
+    LOCATION = 0
+    LISTING = enum.auto()
+    SOURCE = enum.auto()
+    RATINGS = enum.auto()
+    ALL = LISTING | SOURCE | RATINGS
+
+
 def store_in_scratch(name: str, build: Build) -> DataFrame:
     """The default way to store a stage: as an intermediate table of this application."""
     return materialize(build(), name)
@@ -88,7 +100,12 @@ class ScoringGraph:
     def sites(self) -> DataFrame:
         """Every tenant and location code that was searched for, resolved to its location."""
         crawled, tenants = self.table("search_results"), self.table("tenants")
-        return locations.searched_sites(crawled, self.profiles, tenants, self.settings)
+        sites = locations.searched_sites(crawled, self.profiles, tenants, self.settings)
+        return sites if "sites" in self._stored else with_known_size(sites, "sites")
+
+    @stage
+    def site_sizes(self) -> DataFrame:
+        return locations.site_sizes(self.sites)
 
     @stage
     def source_weights(self) -> DataFrame:
@@ -121,7 +138,7 @@ class ScoringGraph:
 
     @stage
     def matcher(self) -> ListingMatcher:
-        return ListingMatcher(self.table("location_urls"))
+        return ListingMatcher(self.table("location_urls"), self.sites)
 
     # Results
 
@@ -130,69 +147,67 @@ class ScoringGraph:
         """The raw results with their domain: the cheap place to look for hot join keys."""
         return self.table("search_results").withColumn("domain", url_domain(F.col("url")))
 
-    def enrich(
-        self, raw: DataFrame, *, match: bool = False, attribute: bool = False, rate: bool = False
-    ) -> DataFrame:
-        """Clean and locate raw results, and add what is asked for.
+    def enrich(self, raw: DataFrame, detail: Detail = Detail.LOCATION) -> DataFrame:
+        """Clean and locate raw results, and add the details that are asked for.
 
         All that depends on the location is gathered on the sites first, so however much is
         asked for, the results meet their location in one join.
-
-        Args:
-            match: Add the known listing that each result matches.
-            attribute: Add the source that each result's domain belongs to.
-            rate: Add the effective weight and ratings, which takes both of the above.
         """
-        match, attribute = match or rate, attribute or rate
-        sites = self.sites
-        if match:
-            sites = self.matcher.attach(sites)
-        if rate:
-            sites = known_urls.with_own_map(sites, self.map_listing_stats)
-        if attribute:
-            sites = known_urls.with_map_domain_weight(sites, self.domain_weights, self.settings)
-
-        rows = results.with_site(results.clean_results(raw), sites, self.crawl, self.settings)
-        if match:
-            rows = self.matcher.match(rows, lambda: self._links(self.table("search_results")))
-        if attribute:
+        sites = self.resolve(f"sites for {detail}", lambda: self._sites_for(detail))
+        rows = results.with_site(results.clean_results(raw), sites, self.settings)
+        if Detail.LISTING in detail:
+            rows = self.matcher.match(rows, self.crawl)
+        if Detail.SOURCE in detail:
             rows = results.with_best_source(rows, self.domain_weights, self.crawl, self.settings)
-        if rate:
+        if detail is Detail.ALL:
             weights = self.source_weights
             rows = results.with_weight_and_ratings(rows, weights, self.ratings, self.crawl)
         return rows
 
-    def results(self, *, match: bool = False, attribute: bool = False) -> DataFrame:
-        """Each result once, enriched at least as asked; from the wide table if that is stored."""
+    def _sites_for(self, detail: Detail) -> DataFrame:
+        if detail is Detail.LOCATION:
+            return self.sites
+        sites = self.matcher.sites() if Detail.LISTING in detail else self.sites
+        if Detail.SOURCE in detail:
+            sites = known_urls.with_map_domain_weight(sites, self.domain_weights, self.settings)
+        if detail is Detail.ALL:
+            sites = known_urls.with_own_map(sites, self.map_listing_stats)
+        return with_known_size(sites, "site_details")
+
+    def results(self, detail: Detail = Detail.LOCATION, *, copies: bool = False) -> DataFrame:
+        """The results with at least these details; from the wide table if that is stored.
+
+        Removing copies takes a shuffle. Steps that keep few rows allow ``copies`` here, and
+        remove them afterwards.
+        """
         if "enriched" in self._stored:
             return self.enriched
-        unique = results.unique_results(self.table("search_results"))
-        return self.enrich(unique, match=match, attribute=attribute)
-
-    def _links(self, raw: DataFrame) -> DataFrame:
-        ids = self.sites.select(*locations.SITE_KEY, "location_id")
-        return lookup(raw, ids, locations.SITE_KEY, spread_by=["result_id"])
+        raw = self.table("search_results")
+        return self.enrich(raw if copies else results.unique_results(raw), detail)
 
     @stage
     def enriched(self) -> DataFrame:
         """The wide result table: every match, flag and weight on one row."""
-        return self.enrich(results.unique_results(self.table("search_results")), rate=True)
+        raw = self.table("search_results")
+        marked = slots.mark_first_crawls(results.unique_results(raw), raw)
+        return self.enrich(marked, Detail.ALL).select(*layouts.ENRICHED_STAGE)
 
     @stage
     def enriched_results(self) -> DataFrame:
-        flagged = results.with_bad_domain(self.enriched, self.table("bad_domains"), self.crawl)
+        rows = self.results(Detail.ALL)
+        flagged = results.with_bad_domain(rows, self.table("bad_domains"), self.crawl)
         return flagged.select(*layouts.ENRICHED_RESULTS)
 
     @stage
     def flagged_results(self) -> DataFrame:
         """Results with their listing match and whether they lie on a complaint site."""
-        matched = self.results(match=True)
+        matched = self.results(Detail.LISTING)
         return results.with_bad_domain(matched, self.table("bad_domains"), self.crawl)
 
     @stage
     def score_inputs(self) -> DataFrame:
-        normed = results.with_industry_norms(self.enriched, self.table("industry_thresholds"))
-        return normed.select(*layouts.SCORE_INPUTS)
+        rows, norms = self.results(Detail.ALL), self.table("industry_thresholds")
+        return results.with_industry_norms(rows, norms).select(*layouts.SCORE_INPUTS)
 
     @stage
     def domain_baselines(self) -> DataFrame:
@@ -221,7 +236,8 @@ class ScoringGraph:
 
     @stage
     def sightings(self) -> DataFrame:
-        based = baselines.with_baseline(self.results(match=True), self.domain_baselines, self.crawl)
+        matched = self.results(Detail.LISTING, copies=True)
+        based = baselines.with_baseline(matched, self.domain_baselines, self.crawl)
         return gaps.review_site_sightings(based)
 
     @stage
@@ -232,13 +248,21 @@ class ScoringGraph:
 
     # Scores
 
+    def by_search(self, rows: DataFrame) -> DataFrame:
+        """Partition rows so that merging repeats and both roll-ups need no shuffle of their own."""
+        hot = self.resolve("hot searches", lambda: find_hot_keys(self.crawl, SEARCHED))
+        return cluster_by(rows, SEARCHED, hot)
+
+    def slots_of(self, raw: DataFrame) -> DataFrame:
+        """One slot for each distinct result among some raw ones."""
+        merged = slots.merge_repeated_crawls(self.by_search(raw))
+        return slots.found_slots(self.enrich(merged, Detail.ALL))
+
     @stage
     def found_slots(self) -> DataFrame:
-        """One slot per distinct result. Merging repeats before or after enriching is the same."""
         if "enriched" in self._stored:
-            return slots.found_slots(slots.merge_repeated_crawls(self.enriched))
-        merged = slots.merge_repeated_crawls(self.table("search_results"))
-        return slots.found_slots(self.enrich(merged, rate=True))
+            return slots.found_slots(self.enriched.where("is_first_crawl"))
+        return self.slots_of(self.table("search_results"))
 
     @stage
     def slot_union(self) -> DataFrame:
@@ -257,19 +281,22 @@ class ScoringGraph:
     def slot_scores(self) -> DataFrame:
         return self.score(self.slot_union).select(*layouts.SLOT_SCORES)
 
-    @stage
-    def domains(self) -> DataFrame:
+    def domains_of(self, found: DataFrame) -> DataFrame:
         """Scores per search and domain. Missing slots have rank -1, so only found ones count."""
-        return searches.score_domains(self.score(self.found_slots))
+        return searches.score_domains(self.score(self.by_search(found)))
+
+    def searches_of(self, domains: DataFrame) -> DataFrame:
+        """Each search with its totals and its points."""
+        totals = searches.total_searches(domains)
+        return searches.score_searches(totals, self.table("locations"), self.site_sizes, self.settings)
 
     @stage
     def domain_scores(self) -> DataFrame:
-        return self.domains.select(*layouts.DOMAIN_SCORES)
+        return self.domains_of(self.found_slots)
 
     @stage
     def searches(self) -> DataFrame:
-        """Every search with its totals and its points."""
-        return searches.score_searches(searches.total_searches(self.domains), self.settings)
+        return self.searches_of(self.domain_scores)
 
     @stage
     def search_scores(self) -> DataFrame:
@@ -310,7 +337,9 @@ class ScoringGraph:
 
     @stage
     def best_results(self) -> DataFrame:
-        return suggestions.results_of_searches(self.results(), self.best)
+        located = self.results(copies=True)
+        chosen = suggestions.results_of_searches(located, self.best, self.site_sizes)
+        return results.unique_results(chosen)
 
     @stage
     def source_suggestions(self) -> DataFrame:
@@ -324,27 +353,40 @@ class ScoringGraph:
 
     @stage
     def homepage_suggestions(self) -> DataFrame:
-        found = suggestions.suggest_homepages(self.best, self.domains, self.found_slots)
+        found = suggestions.suggest_homepages(self.best, self.domain_scores, self.found_slots)
         return found.orderBy(F.desc("max_hp_score"), "tenant_id", "location_id", "result_id")
 
     # The dashboard
 
     @stage
-    def attributed_results(self) -> DataFrame:
-        """The narrow copy of the results that the top-source reports read several times."""
-        return self.results(match=True, attribute=True).select(*top_sources.RESULT_COLUMNS)
+    def location_terms(self) -> DataFrame:
+        return crawl_reports.location_terms(self.table("search_results"), self.sites)
+
+    @stage
+    def leading_sources(self) -> DataFrame:
+        return top_sources.leading_sources(self.source_coverage)
+
+    @stage
+    def source_term_pairs(self) -> DataFrame:
+        return top_sources.source_term_pairs(self.leading_sources, self.location_terms)
+
+    @stage
+    def source_hits(self) -> DataFrame:
+        attributed = self.results(Detail.LISTING | Detail.SOURCE, copies=True)
+        hits = top_sources.source_hits(self.leading_sources, attributed, self.site_sizes)
+        return hits.dropDuplicates(["result_id", "db_url"])
 
     @stage
     def top_source_results(self) -> DataFrame:
-        return top_sources.top_source_results(self.source_coverage, self.attributed_results)
+        return top_sources.top_source_results(self.source_term_pairs, self.source_hits)
 
     @stage
     def top_source_summary(self) -> DataFrame:
-        return top_sources.summarize_top_sources(self.top_source_results)
+        return top_sources.summarize_top_sources(self.source_term_pairs, self.source_hits)
 
     @stage
     def top_source_best_results(self) -> DataFrame:
-        return top_sources.best_placed(self.top_source_results)
+        return top_sources.best_placed(self.source_term_pairs, self.source_hits)
 
     @stage
     def top_sources_side_by_side(self) -> DataFrame:
@@ -358,7 +400,7 @@ class ScoringGraph:
     def location_overview(self) -> DataFrame:
         """Sorted for the dashboard; the trailing keys let the sort split into even ranges."""
         volumes = crawl_reports.term_volumes(self.table("search_results"))
-        sources = self.top_sources_side_by_side
-        rows = overview.location_overview(self.best, self.page_summary, sources, volumes)
+        pages, sources = self.page_summary, self.top_sources_side_by_side
+        rows = overview.location_overview(self.best, pages, sources, volumes, self.profiles)
         order = [F.desc("search_term_type"), F.desc("broad_term"), "location_id", "term"]
         return rows.select(*layouts.LOCATION_OVERVIEW).orderBy(*order)

@@ -14,6 +14,14 @@ MISSING_LISTINGS = """
     num_ratings src_base_rating src_base_reviews src_avg_rank
 """.split()
 
+# All that the later stages of a run need to know of a result.
+ENRICHED_STAGE = """
+    result_id is_first_crawl search_term_type term search_date result_rank subrank url map_link
+    rating review_link_text has_map is_map indent_count rating_num reviews_num domain location_id
+    location_name web industry is_hp is_hp_domain src is_comp is_my_src dom_wgt map_wgt top_src
+    weight weight2 num_ratings num_display_ratings overall_rating created_date
+""".split()
+
 ENRICHED_RESULTS = """
     result_id search_term_type term search_date result_rank subrank url has_map is_map
     indent_count rating_num reviews_num domain location_id industry is_hp is_hp_domain src is_comp
@@ -34,12 +42,6 @@ SLOT_SCORES = """
     slot_agg cat
 """.split()
 
-DOMAIN_SCORES = """
-    location_id industry search_term_type term search_date domain is_map num_results num_hp
-    max_hp_score max_w_map max_w_indent max_src_score max_map_score max_indents max_map w_else
-    hp_group is_my_src
-""".split()
-
 SEARCH_TOTALS = """
     location_id industry search_term_type term search_date num_results num_hp w_else max_hp_score
     max_map_score max_indents max_map hp_group sum_src_score tot_score tot_abs_score num_srcs

@@ -1,82 +1,66 @@
 """Keeping stored scores current without scoring everything again."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelight.functions.numbers import flag
 from placelight.listings.locations import SITE_KEY
 from placelight.operators.joins import join_nulls_equal, lookup
+from placelight.plans import layouts
 from placelight.plans.graph import ScoringGraph
-from placelight.scoring import SEARCH_KEY
+from placelight.scoring import SEARCH_KEY, SEARCHED
 from placelight.scoring.searches import blend
 from placelight.settings import DEFAULT_SETTINGS, ScoringSettings
 from placelight.sources.scratch import materialize
 from placelight.sources.versioned import VERSION, VersionedTable
 
-Read = Callable[[str], DataFrame]
-
-_SEARCHED = ["search_term_type", "term", "search_date"]
-
-
-def with_results(read: Read, results: DataFrame) -> Read:
-    """The same source tables, but with other search results."""
-    return lambda name: results if name == "search_results" else read(name)
-
 
-def load_scores(
-    scores: VersionedTable, read: Read, version: int, settings: ScoringSettings = DEFAULT_SETTINGS
-) -> None:
-    """Fill a table, keyed by `SEARCH_KEY`, with the scores of all searches."""
-    rows = ScoringGraph(read, settings, stored=["sites"]).search_scores
-    scores.replace(rows.withColumn("change_kind", F.lit("inserted")), version)
+def load_scores(scores: VersionedTable, graph: ScoringGraph, is_in: Column, version: int) -> None:
+    """Fill a table, keyed by `SEARCH_KEY`, with the scores from the results that pass a test."""
+    if not scores.has_reached(version):
+        rows = _score(graph, graph.table("search_results").where(is_in))
+        scores.replace(rows.withColumn("change_kind", F.lit("inserted")), version)
 
 
 def upsert_touched_scores(
-    scores: VersionedTable,
-    read: Read,
-    is_new: Column,
-    version: int,
-    settings: ScoringSettings = DEFAULT_SETTINGS,
+    scores: VersionedTable, graph: ScoringGraph, is_new: Column, version: int
 ) -> None:
     """Score again, from all their results, the searches to which new results add a slot.
 
     Args:
-        read: The source tables, with old and new results together.
+        graph: The scoring stages over old and new results together.
         is_new: Which results are new, such as a test of ``loaded_at``. Late rows of old
             searches are new like any others.
         version: Rises with each increment; repeating one changes nothing.
     """
     if scores.has_reached(version):
         return
-    results = read("search_results")
-    sites = ScoringGraph(read, settings, stored=["sites"]).sites
-    owners = sites.select(*SITE_KEY, "location_id", "industry")
+    results = graph.table("search_results")
 
     def locate(rows: DataFrame) -> DataFrame:
-        return lookup(
-            rows, owners, SITE_KEY, spread_by=["result_id"], nulls_equal=True, keys_like=results
-        )
+        owners = graph.sites.select(*SITE_KEY, "location_id", "industry")
+        options = {"nulls_equal": True, "keys_like": graph.site_sizes}
+        return lookup(rows, owners, SITE_KEY, spread_by=["result_id"], **options)
 
     def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return lookup(
-            rows, keys, keys.columns, spread_by=["result_id"], how="left_semi", nulls_equal=True
-        )
+        options = {"how": "left_semi", "nulls_equal": True, "keys_like": results}
+        return lookup(rows, keys, keys.columns, spread_by=["result_id"], **options)
 
     increment = locate(results.where(is_new & (F.col("result_rank") >= 0)))
     touched = materialize(increment.select(*SEARCH_KEY).distinct(), "touched_searches")
     # Term and date rule out most of the history before it has to be joined to its locations.
-    candidates = among(results, touched.select(*_SEARCHED).distinct())
+    candidates = among(results, touched.select(*SEARCHED).distinct())
     affected = among(locate(candidates), touched).select(*results.columns)
-    affected = materialize(affected, "affected_results")
 
-    rescored = ScoringGraph(with_results(read, affected), settings).search_scores
     known = scores.read().select(*SEARCH_KEY, F.lit("updated").alias("change_kind"))
-    changes = join_nulls_equal(rescored, known, SEARCH_KEY, "left")
+    changes = join_nulls_equal(_score(graph, affected), known, SEARCH_KEY, "left")
     scores.add(changes.fillna({"change_kind": "inserted"}), version)
 
 
+def _score(graph: ScoringGraph, raw: DataFrame) -> DataFrame:
+    return graph.searches_of(graph.domains_of(graph.slots_of(raw))).select(*layouts.SEARCH_SCORES)
+
+
 def scores_with_changes(scores: VersionedTable) -> DataFrame:
     """The stored scores; ``change_kind`` says what the latest write did to each."""
     is_latest = F.col(VERSION) == scores.version()
@@ -97,10 +81,11 @@ def merge_search_scores(
     """
     old, points = F.col("old_score"), F.col("serp_score")
     blended = blend(old, points / 1000, settings)
+    top_points = best.groupBy("location_id").agg(F.max(points).alias("serp_score"))
     merged = (
         standings.read()
         .select("location_id", F.col("rep_score").alias("old_score"))
-        .join(best.groupBy("location_id").agg(F.max(points).alias("serp_score")), "location_id", "left")
+        .join(top_points, "location_id", "left")
         .withColumns({"rep_score": F.coalesce(blended, old), "updated": flag(blended.isNotNull())})
     )
     standings.replace(merged, version)

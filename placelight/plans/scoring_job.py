@@ -50,14 +50,12 @@ HELPER_STAGES = (
     "shown_urls",
     "enriched",
     "sightings",
-    "found_slots",
-    "domains",
     "searches",
     "best",
     "best_results",
     "location_source_ranks",
-    "source_coverage",
-    "top_source_results",
+    "leading_sources",
+    "source_hits",
 )
 
 _SUGGESTION_COUNTS = {
@@ -93,6 +91,7 @@ class ScoringJob:
         self._mirror = mirror
         self._resume = resume
         self._log_dir = join_path(output_dir, "_runs")
+        self._helpers = Stages(self._spark, lasting=True)
         self.published = Warehouse(self._spark, str(output_dir))
         self.snapshots = Warehouse(self._spark, join_path(output_dir, "snapshots"))
 
@@ -103,17 +102,24 @@ class ScoringJob:
         log = RunLog(self._spark, self._log_dir, parameters, self._resume)
         self._take_snapshots(log)
 
-        helpers = Stages(self._spark)
         graph = ScoringGraph(
             self.snapshots.read,
             self._settings,
             stored=PUBLISHED_TABLES + HELPER_STAGES,
-            store=lambda name, build: self._store(name, build, log, helpers),
+            store=lambda name, build: self._store(name, build, log),
         )
         for_each_name(self._spark, lambda name: getattr(graph, name), PUBLISHED_TABLES[:last])
         if stop_after is None:
             log.finish()
-            helpers.drop_all()
+            self.drop_helpers()
+
+    def drop_helpers(self) -> None:
+        """Free the helper stages that this job object has stored.
+
+        Those of a stopped attempt outlast its application, so that the next can read them. A job
+        removes only what it has made itself, so it logs where they are and leaves them.
+        """
+        self._helpers.drop_all()
 
     def summary(self) -> DataFrame:
         """From the published tables: each best search with its warnings and suggestion counts."""
@@ -151,10 +157,10 @@ class ScoringJob:
         for_each_name(self._spark, self._source.check, pending)
         for_each_name(self._spark, copy, pending)
 
-    def _store(self, name: str, build: Build, log: RunLog, helpers: Stages) -> DataFrame:
+    def _store(self, name: str, build: Build, log: RunLog) -> DataFrame:
         path = log.stage_path(name)
         if path:
-            logger.info("Keeping finished stage %s", name)
+            logger.info("Keeping finished stage %s at %s", name, path)
             return self._spark.read.parquet(path)
         plan = build()
         self._spark.sparkContext.setJobDescription(name)
@@ -164,7 +170,7 @@ class ScoringJob:
             if self._mirror:
                 self._mirror.publish(name, rows)
         else:
-            rows, path = helpers.create(name, plan), helpers.path(name)
+            rows, path = self._helpers.create(name, plan), self._helpers.path(name)
         log.record(name, path)
         logger.info("Finished stage %s", name)
         return rows

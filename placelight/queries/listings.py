@@ -58,7 +58,7 @@ def map_listing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings on record against the review-site listings that searches show."""
-    return graph_over(spark, data_dir, "sites", "sightings").url_reconciliation
+    return graph_over(spark, data_dir, "sites", "domain_baselines", "sightings").url_reconciliation
 
 
 def missing_listings(spark: SparkSession, data_dir: str) -> DataFrame:

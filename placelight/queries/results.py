@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placelight.listings import baselines, crawl_reports, known_urls, matching, results
 from placelight.operators.profile import approximate_profile
+from placelight.plans.graph import Detail
 from placelight.queries.common import graph_over, publish, read_table
-from placelight.scoring import top_sources
 from placelight.settings import DEFAULT_SETTINGS
 
 
@@ -38,7 +38,7 @@ def homepage_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_url_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known listing that each result matches, where either URL contains the other."""
-    matched = graph_over(spark, data_dir).results(match=True)
+    matched = graph_over(spark, data_dir).results(Detail.LISTING)
     return matched.select("result_id", "n_matches", "src", "is_comp", "is_my_src")
 
 
@@ -49,14 +49,14 @@ def domain_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result with the baseline of its industry and domain, or -1 for none."""
-    graph = graph_over(spark, data_dir, "sites")
+    graph = graph_over(spark, data_dir, "sites", "domain_baselines")
     based = baselines.with_baseline(graph.results(), graph.domain_baselines, graph.crawl)
     return based.select("result_id", "is_src2", *baselines.BASELINE_NAMES.values())
 
 
 def result_best_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heaviest source on each result's domain, or the map service if that weighs more."""
-    attributed = graph_over(spark, data_dir, "domain_weights").results(attribute=True)
+    attributed = graph_over(spark, data_dir, "domain_weights").results(Detail.SOURCE)
     return attributed.select("result_id", "dom_src", "dom_wgt", "map_wgt", "top_src")
 
 
@@ -64,7 +64,7 @@ def source_match_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each result on a review site is the location's own listing."""
     graph = graph_over(spark, data_dir, "domain_weights")
     stats = known_urls.location_source_stats(graph.table("location_urls"), graph.ratings)
-    return matching.score_source_match(graph.results(attribute=True), stats)
+    return matching.score_source_match(graph.results(Detail.SOURCE), stats, graph.site_sizes)
 
 
 def score_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def crawl_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct terms that the crawl has searched for each known location."""
-    return top_sources.location_terms(graph_over(spark, data_dir).results())
+    return graph_over(spark, data_dir).location_terms
 
 
 def term_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,8 @@ def term_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location and source, how its own listings and its competitors' place in searches."""
-    return crawl_reports.competitor_exposure(graph_over(spark, data_dir).results(match=True))
+    matched = graph_over(spark, data_dir).results(Detail.LISTING, copies=True)
+    return crawl_reports.competitor_exposure(matched)
 
 
 def approx_result_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from placelight.scoring import overview, reports
 _FOR_SLOTS = ("sites", "listings", "shown_urls")
 _FOR_SCORES = ("listings",)
 _FOR_BEST = (*_FOR_SCORES, "searches")
-_FOR_TOP_SOURCES = ("domain_weights", "source_coverage", "attributed_results")
+_FOR_TOP_SOURCES = ("sites", "domain_weights", "leading_sources")
 
 
 def slot_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +93,13 @@ def homepage_suggestions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish likely home pages for locations without one, the most convincing first."""
-    graph = graph_over(spark, data_dir, *_FOR_BEST, "found_slots", "domains")
+    graph = graph_over(spark, data_dir, *_FOR_BEST, "found_slots", "domain_scores")
     return publish(graph.homepage_suggestions, "homepage_suggestions", output_dir)
 
 
 def top_source_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each location's top two sources and each of its terms, the results from that source."""
-    return graph_over(spark, data_dir, *_FOR_TOP_SOURCES).top_source_results
+    return graph_over(spark, data_dir, *_FOR_TOP_SOURCES, "source_hits").top_source_results
 
 
 def top_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def top_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_source_best_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-placed result of each top source and term, and the sources that never showed."""
-    graph = graph_over(spark, data_dir, *_FOR_TOP_SOURCES, "top_source_results")
+    graph = graph_over(spark, data_dir, *_FOR_TOP_SOURCES, "source_hits")
     return graph.top_source_best_results
 
 
@@ -125,5 +125,5 @@ def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the dashboard table: each best search with its score, top sources and warnings."""
-    graph = graph_over(spark, data_dir, *_FOR_BEST, "enriched", "source_coverage")
+    graph = graph_over(spark, data_dir, *_FOR_BEST, "sites", "enriched", "leading_sources")
     return publish(graph.location_overview, "location_overview", output_dir)

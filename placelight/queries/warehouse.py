@@ -13,7 +13,7 @@ from placelight.operators.profile import column_counts
 from placelight.plans import score_updates
 from placelight.plans.key_audit import audit_keys
 from placelight.plans.scoring_job import ScoringJob
-from placelight.queries.common import read_table
+from placelight.queries.common import graph_over, read_table
 from placelight.queries.scores import best_searches
 from placelight.scoring import SEARCH_KEY
 from placelight.settings import DEFAULT_SETTINGS
@@ -81,14 +81,12 @@ def incremental_score_upsert(
     cutoff: date = date(2024, 2, 12),
 ) -> DataFrame:
     """Score what was loaded before ``cutoff``, then upsert the searches that the rest touches."""
-    read = Warehouse(spark, data_dir).read
+    graph = graph_over(spark, data_dir, "sites", "listings", "ratings", "domain_weights")
     path = join_path(folder_or_scratch(spark, output_dir), "current_search_scores")
     scores = VersionedTable(spark, path, newest_by(SEARCH_KEY))
     is_new = F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz")
-    if scores.version() is None:
-        history = score_updates.with_results(read, read("search_results").where(~is_new))
-        score_updates.load_scores(scores, history, version=0)
-    score_updates.upsert_touched_scores(scores, read, is_new, _version_of(cutoff))
+    score_updates.load_scores(scores, graph, ~is_new, version=0)
+    score_updates.upsert_touched_scores(scores, graph, is_new, _version_of(cutoff))
     measures = ["num_results", "tot_score", "serp_score", "change_kind"]
     return score_updates.scores_with_changes(scores).select(*SEARCH_KEY, *measures)
 

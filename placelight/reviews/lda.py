@@ -1,72 +1,170 @@
-"""Topic mixtures from latent Dirichlet allocation, the alternative to latent semantic topics."""
+"""Topic mixtures from latent Dirichlet allocation, the alternative to latent semantic topics.
 
+Training is online variational Bayes (Hoffman, Blei and Bach, 2010): tasks infer the topics of
+their reviews, and Spark adds up what that says about each term. Spark ML's LDA does the same one
+review at a time; with hundreds of topics, matrix products over many reviews are far faster.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelight.functions.vectors import flatten_lists, from_matrix
+from placelight.operators.array_sums import sum_arrays
+from placelight.operators.skew import use_all_cores
 from placelight.reviews import tokens
 from placelight.reviews.count_matrix import split_vocabulary
 from placelight.sources.scratch import materialize
 
 DEFAULT_TOPICS = 450
 
-# Spark ML keeps the topic-by-term matrix in memory: 450 topics by 10,240 terms take 37 MB.
-_MAX_TERMS = 8192
+# The term-by-topic matrix is broadcast: 10,240 terms by 450 topics take 18 MB.
+_OWN_TERMS = 8192
 _SHARED_TERMS = 2048
 
+_MIN_BATCH_REVIEWS = 4096
+_REVIEWS_PER_BLOCK = 64
+_INFERENCE_STEPS = 15
+# Weights are kept above this, so that their products stay ordinary single-precision numbers.
+_MIN_LOG_WEIGHT = -30.0
+
+
+@dataclass(frozen=True)
+class Terms:
+    """The columns of the model: one per common token, and a fixed number for all rarer ones."""
+
+    common: list[str]
+    n_shared: int
+
+    def __len__(self) -> int:
+        return len(self.common) + self.n_shared
+
+    def count(self, documents: DataFrame, key: str) -> DataFrame:
+        """Each document's ``key``, the numbers of its ``terms`` and their ``counts``."""
+        stages = [CountVectorizerModel.from_vocabulary(self.common, "tokens", "own")]
+        own, shared = F.unwrap_udt("own"), F.unwrap_udt("shared")
+        terms, counts = own["indices"], own["values"]
+        if self.n_shared:
+            rest = StopWordsRemover(inputCol="tokens", outputCol="rest", caseSensitive=True)
+            hashed = HashingTF(inputCol="rest", outputCol="shared", numFeatures=self.n_shared)
+            stages += [rest.setStopWords(self.common), hashed]
+            terms = F.concat(terms, F.transform(shared["indices"], lambda i: i + len(self.common)))
+            counts = F.concat(counts, shared["values"])
+        counted = PipelineModel(stages).transform(documents)
+        return counted.select(key, terms.alias("terms"), counts.alias("counts"))
+
+
+@dataclass(frozen=True)
+class LdaModel:
+    """Probabilistic topics: ``affinity`` says how strongly each term points to each topic."""
+
+    terms: Terms
+    affinity: np.ndarray
+
+    def project(self, documents: DataFrame) -> DataFrame:
+        """The topic mixture, as ``vector``, of stored rows of ``review_id`` and ``tokens``."""
+        return self._mixtures(self.terms.count(use_all_cores(documents, "review_id"), "review_id"))
+
+    def project_queries(self, examples: DataFrame, key: str) -> DataFrame:
+        """The topic mixture of each ``key``, whose rows of ``tokens`` count as one document."""
+        entries = self.terms.count(examples, key).select(key, F.inline(F.arrays_zip("terms", "counts")))
+        totals = entries.groupBy(key, "terms").agg(F.sum("counts").alias("counts"))
+        packed = totals.groupBy(key).agg(F.collect_list(F.struct("terms", "counts")).alias("all"))
+        return self._mixtures(packed.select(key, "all.terms", "all.counts"))
+
+    def _mixtures(self, counted: DataFrame) -> DataFrame:
+        key, kind = counted.dtypes[0]
+        shared = counted.sparkSession.sparkContext.broadcast(self.affinity)
+
+        def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                parts = [_infer(counts, shared.value[used])[0] for used, counts in _blocks(batch)]
+                sizes = np.vstack(parts)
+                mixtures = sizes / np.maximum(sizes.sum(axis=1, keepdims=True), 1)
+                yield pa.record_batch({key: batch[key], "vector": from_matrix(mixtures)})
+
+        return counted.mapInArrow(infer, f"{key} {kind}, vector array<float>")
+
 
-def topic_mixtures(
+def fit_lda(
     documents: DataFrame,
-    examples: DataFrame,
     n_topics: int = DEFAULT_TOPICS,
     *,
-    updates: int = 10,
-    max_terms: int = _MAX_TERMS,
+    updates: int = 5,
+    own_terms: int = _OWN_TERMS,
     seed: int = 0,
-) -> tuple[DataFrame, DataFrame]:
-    """Fit topics to the reviews; return the ``vector`` of each review and of each query.
-
-    Training is online variational Bayes, in ``updates`` batches that add up to one pass.
+) -> LdaModel:
+    """Fit topics to stored rows of ``review_id`` and ``tokens``.
 
     Args:
-        documents: Stored rows of ``review_id`` and ``tokens``.
-        examples: Rows of ``topic`` and ``tokens``; those of one topic together form a query.
-        max_terms: Tokens beyond this many of the commonest are hashed into shared columns.
+        updates: How often the topics are revised. A large corpus is cut into this many batches
+            and so read once; a small one is read several times.
+        own_terms: Tokens beyond this many of the commonest are hashed into shared terms.
     """
-    counter = _token_counter(documents, max_terms)
-    corpus = materialize(counter.transform(documents).select("review_id", "features"), "counts")
-    model = LDA(
-        k=n_topics,
-        maxIter=updates,
-        subsamplingRate=1 / updates,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(corpus)
-    total = Summarizer.sum(F.col("features")).alias("features")
-    queries = counter.transform(examples).groupBy("topic").agg(total)
-    mixture = vector_to_array("topicDistribution").alias("vector")
-    return (
-        model.transform(corpus).select("review_id", mixture),
-        model.transform(queries).select("topic", mixture),
-    )
-
-
-def _token_counter(documents: DataFrame, max_terms: int) -> PipelineModel:
-    common, rare = split_vocabulary(tokens.vocabulary(documents), max_terms)
+    common, rare = split_vocabulary(tokens.vocabulary(documents), own_terms)
     # A vectoriser needs at least one term, and no token is empty.
-    terms = common.to_pylist() or [""]
-    if rare is None:
-        return PipelineModel([CountVectorizerModel.from_vocabulary(terms, "tokens", "features")])
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(terms, "tokens", "own"),
-            StopWordsRemover(inputCol="tokens", outputCol="rest", stopWords=terms, caseSensitive=True),
-            HashingTF(inputCol="rest", outputCol="shared", numFeatures=_SHARED_TERMS),
-            VectorAssembler(inputCols=["own", "shared"], outputCol="features"),
-        ]
-    )
+    terms = Terms(common.to_pylist() or [""], 0 if rare is None else _SHARED_TERMS)
+    corpus = materialize(terms.count(use_all_cores(documents, "review_id"), "review_id"), "counts")
+    n_batches = min(max(corpus.count() // _MIN_BATCH_REVIEWS, 1), updates)
+
+    topics = np.random.default_rng(seed).gamma(100, 0.01, (len(terms), n_topics))
+    for update in range(updates):
+        batch = corpus.where(F.pmod(F.xxhash64("review_id"), F.lit(n_batches)) == update % n_batches)
+        estimate = 1 / n_topics + n_batches * _topic_counts(batch, _affinity(topics))
+        topics += (estimate - topics) / np.sqrt(update + 1)
+    return LdaModel(terms, _affinity(topics))
+
+
+def _topic_counts(counted: DataFrame, affinity: np.ndarray) -> np.ndarray:
+    """How many occurrences of each term each topic is expected to account for."""
+    shared = counted.sparkSession.sparkContext.broadcast(affinity)
+
+    def of_batch(batch: pa.RecordBatch) -> list[np.ndarray]:
+        total = np.zeros_like(shared.value)
+        for used, counts in _blocks(batch):
+            total[used] += _infer(counts, shared.value[used])[1]
+        return [total]
+
+    return sum_arrays(counted, of_batch, [affinity.shape])[0]
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few documents at a time: the terms that they use, and their dense counts of those."""
+    for start in range(0, batch.num_rows, _REVIEWS_PER_BLOCK):
+        block = batch.slice(start, _REVIEWS_PER_BLOCK)
+        rows, terms = flatten_lists(block["terms"])
+        used, columns = np.unique(terms.to_numpy(), return_inverse=True)
+        counts = np.zeros((block.num_rows, len(used)), dtype=np.float32)
+        counts[rows, columns] = block["counts"].flatten().to_numpy()
+        yield used, counts
+
+
+def _infer(counts: np.ndarray, affinity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Share the counts out among the topics; return the shares by document and by term."""
+    n_topics = affinity.shape[1]
+    by_document = np.ones((len(counts), n_topics), dtype=np.float32)
+    for _ in range(_INFERENCE_STEPS):
+        leaning = _relative_weights(_digamma(by_document + 1 / n_topics))
+        per_weight = counts / (leaning @ affinity.T)
+        by_document = leaning * (per_weight @ affinity)
+    return by_document, affinity * (per_weight.T @ leaning)
+
+
+def _affinity(topics: np.ndarray) -> np.ndarray:
+    return _relative_weights(_digamma(topics) - _digamma(topics.sum(axis=0))).astype(np.float32)
+
+
+def _relative_weights(logs: np.ndarray) -> np.ndarray:
+    return np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), _MIN_LOG_WEIGHT))
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """Within 0.002 for all positive x: two steps of the recurrence, then the asymptotic series."""
+    shifted = x + 1.5
+    return np.log(shifted) + 1 / (24 * shifted * shifted) - 1 / x - 1 / (x + 1)

@@ -37,7 +37,8 @@ def matches_by_lda(
 ) -> DataFrame:
     """The ``k`` reviews whose mixture of probabilistic topics is closest to the examples'."""
     examples = tokens.example_documents(labelled, topic).withColumn("topic", F.lit(topic))
-    return _closest_reviews(*lda.topic_mixtures(documents, examples, n_topics), k)
+    model = lda.fit_lda(documents, n_topics)
+    return _closest_reviews(model.project(documents), model.project_queries(examples, "topic"), k)
 
 
 def matches_by_embedding(embeddings: DataFrame, width: int, k: int = DEFAULT_MATCHES) -> DataFrame:

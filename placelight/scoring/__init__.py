@@ -1,11 +1,13 @@
 """Scores for slots, domains and searches, and the reports and suggestions built on them."""
 
+# What was searched for, and when.
+SEARCHED = ["search_term_type", "term", "search_date"]
 # A location and what was searched for it, on any day.
 TERM_KEY = ["location_id", "search_term_type", "term"]
 # One search of a known location.
 DATED_TERM_KEY = [*TERM_KEY, "search_date"]
 # One search. The industry only tells apart the searches that match no known location.
-SEARCH_KEY = ["location_id", "industry", "search_term_type", "term", "search_date"]
+SEARCH_KEY = ["location_id", "industry", *SEARCHED]
 
 # The rank that reports give to something that searches never showed.
 NOT_SHOWN_RANK = 99

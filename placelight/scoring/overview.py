@@ -44,7 +44,7 @@ def best_term_counts(best: DataFrame) -> DataFrame:
 
 
 def location_overview(
-    best: DataFrame, pages: DataFrame, top_sources: DataFrame, volumes: DataFrame
+    best: DataFrame, pages: DataFrame, sources: DataFrame, volumes: DataFrame, profiles: DataFrame
 ) -> DataFrame:
     """Each best search with its page summary, top sources and warnings about the term.
 
@@ -53,8 +53,10 @@ def location_overview(
     """
     terms = best_term_counts(best).join(volumes.select("term", "total_search_count"), "term", "left")
     rows = lookup(best, terms, ["term"], spread_by=DATED_TERM_KEY)
+    sharers = profiles.select("location_id", "hp_count")
+    rows = lookup(rows, sharers, ["location_id"], spread_by=DATED_TERM_KEY, keys_like=best)
     # A location and term have one best search per day at most, so these keys cannot be hot.
-    for details in (pages, top_sources):
+    for details in (pages, sources):
         rows = join_nulls_equal(rows, details, TERM_KEY, "left")
 
     is_common = (F.col("total_search_count") >= _BROAD_HITS) | (F.col("term_ct") >= _BROAD_SEARCHES)
@@ -67,6 +69,5 @@ def location_overview(
             "broad_term": flag(is_common & finds_nothing),
             "bad_term": flag(no_homepage & (F.col("num_srcs") == 0)),
             "missing_map": flag(is_found & (F.col("sum_map") == 0)),
-            "hp_count": F.nullif("hp_count", F.lit(0)),
         }
     )

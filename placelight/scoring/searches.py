@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from placelight.functions.numbers import TOLERANCE, clamp, flag, snap_to_zero, whole_points
 from placelight.listings.known_urls import OWN
+from placelight.operators.joins import lookup
 from placelight.operators.ranking import keep_extremes
 from placelight.scoring import SEARCH_KEY
-from placelight.scoring.slots import LOCATION_FACTS, review_worth
+from placelight.scoring.slots import review_worth
 from placelight.settings import ScoringSettings
 
 # A search with fewer listed results than this was probably cut short.
@@ -22,7 +23,7 @@ def score_domains(slots: DataFrame) -> DataFrame:
     is_own_listing = (F.col("is_comp") == OWN) & (F.col("is_hp_domain") == 0)
     return (
         slots.where(F.col("result_rank") >= 0)
-        .groupBy(*SEARCH_KEY, "domain", "is_map", *LOCATION_FACTS)
+        .groupBy(*SEARCH_KEY, "domain", "is_map")
         .agg(
             F.count_if(F.col("result_rank") > 0).alias("num_results"),
             F.sum("is_hp").alias("num_hp"),
@@ -54,7 +55,7 @@ def total_searches(domains: DataFrame) -> DataFrame:
         return snap_to_zero(homepage + F.sum(source) + F.max(on_map) + F.sum(other))
 
     maxima = ["max_hp_score", "max_map_score", "max_indents", "max_map", "hp_group"]
-    return domains.groupBy(*SEARCH_KEY, *LOCATION_FACTS).agg(
+    return domains.groupBy(*SEARCH_KEY).agg(
         F.sum("num_results").alias("num_results"),
         F.sum("num_hp").alias("num_hp"),
         snap_to_zero(F.sum(other)).alias("w_else"),
@@ -82,11 +83,15 @@ def blend(overall: Column, search: Column, settings: ScoringSettings) -> Column:
     return (1 - settings.search_share) * overall + settings.search_share * search
 
 
-def score_searches(totals: DataFrame, settings: ScoringSettings) -> DataFrame:
+def score_searches(
+    totals: DataFrame, locations: DataFrame, sizes: DataFrame, settings: ScoringSettings
+) -> DataFrame:
     """Add the points of each search, and how they would move the location's overall score."""
     old, points = F.col("old_rep_score"), F.col("serp_score")
     new = blend(old, points, settings)
-    return totals.withColumns(
+    standings = locations.select("location_id", "tenant_id", "rep_score")
+    placed = lookup(totals, standings, ["location_id"], spread_by=SEARCH_KEY, keys_like=sizes)
+    return placed.withColumns(
         {"serp_score": to_points(F.col("tot_score")), "old_rep_score": F.col("rep_score") * 1000}
     ).withColumns(
         {

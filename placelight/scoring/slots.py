@@ -17,8 +17,6 @@ SLOT_COLUMNS = [
     is_hp is_hp_domain is_map has_map indent_count is_my_src rating_num reviews_num overall_rating
     """.split(),
 ]
-# Facts about a slot's location. Grouping by them too carries them along without a join.
-LOCATION_FACTS = ["tenant_id", "rep_score", "hp_count"]
 
 # The part of a complaint site's bad value that a slot on it is charged.
 PENALTY_SHARE = 0.75
@@ -33,17 +31,24 @@ def merge_repeated_crawls(results: DataFrame) -> DataFrame:
     return results.groupBy(*content).agg(F.min("result_id").alias("result_id"))
 
 
+def mark_first_crawls(unique: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add ``is_first_crawl``, true for the results that `merge_repeated_crawls` keeps.
+
+    Results that were just made unique are partitioned by id, so only the marks are shuffled.
+    """
+    first = merge_repeated_crawls(raw).select("result_id", F.lit(True).alias("is_first_crawl"))
+    return unique.join(first.hint("merge"), "result_id", "left")
+
+
 def found_slots(results: DataFrame) -> DataFrame:
-    """Enriched results as slots, with the facts about their location that scoring needs."""
-    is_known = F.col("location_id").isNotNull()
+    """Enriched results as slots, with ``lacks_homepage`` for known locations that name none."""
     return results.withColumns(
         {
             "kind": F.lit("found"),
             "source_code": F.col("src"),
-            "tenant_id": F.when(is_known, F.col("tenant_id")),
-            "lacks_homepage": is_known & F.col("web").isNull(),
+            "lacks_homepage": F.col("location_id").isNotNull() & F.col("web").isNull(),
         }
-    ).select(*SLOT_COLUMNS, *LOCATION_FACTS, "lacks_homepage")
+    ).select(*SLOT_COLUMNS, "lacks_homepage")
 
 
 def unite_slots(

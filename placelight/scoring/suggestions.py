@@ -13,16 +13,16 @@ _AS_SHOWN = ["result_rank", "rating", "review_link_text", "map_link"]
 _CONTEXT = [*DATED_TERM_KEY, "tenant_id", "location_name", "industry", "weight"]
 
 
-def results_of_searches(results: DataFrame, searches: DataFrame) -> DataFrame:
+def results_of_searches(results: DataFrame, searches: DataFrame, sizes: DataFrame) -> DataFrame:
     """The located results, of any rank, that belong to one of the searches."""
-    narrow = results.select("result_id", *DATED_TERM_KEY, "location_name", "domain", "url", *_AS_SHOWN)
     return lookup(
-        narrow,
+        results.select("result_id", *DATED_TERM_KEY, "location_name", "domain", "url", *_AS_SHOWN),
         searches.select(*DATED_TERM_KEY),
         DATED_TERM_KEY,
         spread_by=["result_id"],
         how="left_semi",
         nulls_equal=True,
+        keys_like=sizes,
     )
 
 

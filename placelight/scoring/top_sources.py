@@ -11,50 +11,59 @@ from placelight.scoring import NOT_SHOWN_RANK, TERM_KEY
 
 TOP_SOURCES = 2
 
-# What these reports need to know of a result.
-RESULT_COLUMNS = [
-    *TERM_KEY,
-    *"result_id result_rank top_src url rating review_link_text is_my_src".split(),
-]
-
 _SOURCE_TERM_KEY = [*SOURCE_KEY, "search_term_type", "term"]
-_ROW_KEY = [*SOURCE_KEY, "db_url", "search_term_type", "term", "result_id"]
+_PAIR_KEY = [*SOURCE_KEY, "db_url", "search_term_type", "term"]
+_ROW_KEY = [*_PAIR_KEY, "result_id"]
+_SOURCE_FACTS = ["src_rank", "num_display_ratings", "overall_rating"]
+_RESULT_FACTS = ["result_rank", "serp_url", "rating", "review_link_text", "is_my_src"]
 
 
-def location_terms(results: DataFrame) -> DataFrame:
-    """The distinct terms that were searched for each known location."""
-    return results.where(F.col("location_id").isNotNull()).select(*TERM_KEY).distinct()
+def leading_sources(coverage: DataFrame) -> DataFrame:
+    """The coverage rows of each location's top sources, ties included."""
+    top = coverage.where(F.col("src_rank") <= TOP_SOURCES)
+    return top.select(*SOURCE_KEY, "db_url", *_SOURCE_FACTS)
 
 
-def top_source_results(coverage: DataFrame, results: DataFrame) -> DataFrame:
-    """For each top source and term of a location: its results, or one row without any.
+def source_term_pairs(top: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each top source with each term that was searched for its location."""
+    pairs = lookup(terms, top, ["location_id"], spread_by=TERM_KEY, how="inner")
+    return pairs.select(*_PAIR_KEY, *_SOURCE_FACTS)
 
-    The results are the large side, and an outer join could not spread them. So they look up
-    their source, and the terms for which a source never showed are found separately.
-    """
-    facts = ["src_rank", "num_display_ratings", "overall_rating"]
-    top = coverage.where(F.col("src_rank") <= TOP_SOURCES).select(*SOURCE_KEY, "db_url", *facts)
-    details = ["result_rank", "serp_url", "rating", "review_link_text", "is_my_src"]
+
+def source_hits(top: DataFrame, results: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The listed results that are attributed to a top source of their location."""
     listed = (
-        results.where(F.col("result_rank") >= 0)
+        results.where((F.col("result_rank") >= 0) & F.col("location_id").isNotNull())
         .withColumnsRenamed({"top_src": "source_code", "url": "serp_url"})
-        .select(*_SOURCE_TERM_KEY, "result_id", *details)
+        .select(*_SOURCE_TERM_KEY, "result_id", *_RESULT_FACTS)
     )
-    shown = lookup(listed, top, SOURCE_KEY, spread_by=["result_id"], how="inner")
-    expected = lookup(location_terms(results), top, ["location_id"], spread_by=TERM_KEY, how="inner")
+    hits = lookup(listed, top, SOURCE_KEY, spread_by=["result_id"], how="inner", keys_like=sizes)
+    return hits.select(*_ROW_KEY, *_SOURCE_FACTS, *_RESULT_FACTS)
+
+
+def top_source_results(pairs: DataFrame, hits: DataFrame) -> DataFrame:
+    """For each top source and term of a location: its hits, or one row without any.
+
+    The hits are the large side, and an outer join could not spread them. So the pairs for which
+    a source never showed are found separately.
+    """
     unshown = lookup(
-        expected,
-        listed.select(*_SOURCE_TERM_KEY).distinct(),
+        pairs,
+        hits.select(*_SOURCE_TERM_KEY).distinct(),
         _SOURCE_TERM_KEY,
         spread_by=["db_url"],
         how="left_anti",
         nulls_equal=True,
     )
-    return shown.unionByName(unshown, allowMissingColumns=True).select(*_ROW_KEY, *facts, *details)
+    return hits.unionByName(unshown, allowMissingColumns=True)
+
 
+def summarize_top_sources(pairs: DataFrame, hits: DataFrame) -> DataFrame:
+    """One row per top source and term: best rank, mean ratings, and whether a listing is known.
 
-def summarize_top_sources(rows: DataFrame) -> DataFrame:
-    """One row per top source and term: best rank, mean ratings, and whether a listing is known."""
+    All listings of a source have the same hits, so one more row for each leaves the means alone.
+    """
+    rows = hits.unionByName(pairs, allowMissingColumns=True)
     return rows.groupBy(*_SOURCE_TERM_KEY, "src_rank").agg(
         F.max("is_my_src").alias("is_my_src"),
         F.max(flag(F.col("db_url").isNull())).alias("no_db_url"),
@@ -64,14 +73,11 @@ def summarize_top_sources(rows: DataFrame) -> DataFrame:
     )
 
 
-def best_placed(rows: DataFrame) -> DataFrame:
+def best_placed(pairs: DataFrame, hits: DataFrame) -> DataFrame:
     """The best-placed results of each top source and term, ties and unshown sources included."""
-    rows = rows.select(*_ROW_KEY, "src_rank", "overall_rating", "result_rank", "serp_url", "is_my_src")
-    is_shown = F.col("result_rank").isNotNull()
-    best = keep_extremes(
-        rows.where(is_shown), _SOURCE_TERM_KEY, "result_rank", F.min, spread_by=_ROW_KEY
-    )
-    return best.union(rows.where(~is_shown))
+    best = keep_extremes(hits, _SOURCE_TERM_KEY, "result_rank", F.min, spread_by=_ROW_KEY)
+    facts = ["src_rank", "overall_rating", "result_rank", "serp_url", "is_my_src"]
+    return top_source_results(pairs, best).select(*_ROW_KEY, *facts)
 
 
 def first_and_second(summary: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelight.sources.files import hadoop_path, join_path
+from placelight.sources.files import exists, hadoop_path, join_path
 
 _PROCESS_FOLDER = f"placelight-{uuid.uuid4().hex}"
+_LASTING_FOLDER = "placelight-stages"
 _scoped_folders: ContextVar[list["ScratchFolder"]] = ContextVar("scoped_folders")
 
 
@@ -26,20 +27,26 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="placelight-"))
+    own_folder = tempfile.mkdtemp(prefix="placelight-")
+    _make_for_this_application(spark, own_folder)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
+def _make_for_this_application(spark: SparkSession, folder: str) -> None:
+    file_system, location = hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
 class ScratchFolder:
-    """A fresh, uniquely named folder of this process. It goes when the application ends."""
+    """A fresh, uniquely named folder. Unless it is ``lasting``, it goes with the application."""
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, lasting: bool = False):
         self._spark = spark
-        parent = join_path(shared_root(spark), _PROCESS_FOLDER)
-        file_system, location = hadoop_path(spark, parent)
-        if not file_system.exists(location):
-            file_system.mkdirs(location)
-            file_system.deleteOnExit(location)
+        parent = join_path(shared_root(spark), _LASTING_FOLDER if lasting else _PROCESS_FOLDER)
+        if not lasting and not exists(spark, parent):
+            _make_for_this_application(spark, parent)
         self._path = join_path(parent, f"{uuid.uuid4().hex[:12]}-{label.replace('/', '_')}")
 
     @property
@@ -83,7 +90,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """Free all that this thread has passed to `materialize` within the block, on leaving it."""
+    """Free all that is passed to `materialize` within the block, on leaving it."""
     folders = []
     token = _scoped_folders.set(folders)
     try:

@@ -12,10 +12,14 @@ class Stages:
 
     Spark cannot overwrite files that it is reading, so each update of a stored stage goes to a
     new folder. Earlier folders stay until the stage is dropped, as lazy stages may read them.
+
+    Args:
+        lasting: Whether stored stages that were never dropped outlive the application.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, lasting: bool = False):
         self._spark = spark
+        self._lasting = lasting
         self._frames: dict[str, DataFrame] = {}
         self._stored: dict[str, bool] = {}
         self._folders: dict[str, list[ScratchFolder]] = {}
@@ -33,7 +37,7 @@ class Stages:
     def create(self, name: str, frame: DataFrame, *, stored: bool = True) -> DataFrame:
         """Create or replace a stage, and return its contents."""
         if stored:
-            folder = ScratchFolder(self._spark, name)
+            folder = ScratchFolder(self._spark, name, self._lasting)
             frame = folder.store(frame)
             self._folders.setdefault(name, []).append(folder)
         self._frames[name] = frame

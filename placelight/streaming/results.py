@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from placelight.functions.numbers import or_else
 from placelight.listings.known_urls import OWN, RIVAL
 from placelight.listings.results import clean_results, unique_results, with_bad_domain
-from placelight.plans.graph import ScoringGraph
-from placelight.plans.score_updates import with_results
+from placelight.plans.graph import Detail, ScoringGraph
 from placelight.settings import DEFAULT_SETTINGS, ScoringSettings
 from placelight.sources.files import join_path
 from placelight.sources.scratch import materialize
@@ -84,8 +83,11 @@ class DailyPageSummary(FileStreamJob):
 
     def changes(self, batch: DataFrame) -> DataFrame:
         batch = materialize(batch, "arrivals")
-        graph = ScoringGraph(with_results(self._source.read, batch), self._settings)
-        matched = graph.enrich(batch, match=True).dropna(subset="location_id")
+        graph = ScoringGraph(
+            lambda name: batch if name == self.source_table else self._source.read(name),
+            self._settings,
+        )
+        matched = graph.enrich(batch, Detail.LISTING).dropna(subset="location_id")
         on_hp_domain = F.when(F.col("is_hp_domain") == 1, F.col("result_rank"))
         return (
             with_bad_domain(matched, graph.table("bad_domains"), graph.crawl)
