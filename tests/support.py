@@ -1,13 +1,15 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +20,7 @@ from placelight.sources.schemas import table_schema
 # Settings under which tiny tables take the paths meant for large ones: no broadcasts, and salting.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8kb",
     skew.MIN_BYTES_SETTING: "0",
     skew.SAMPLE_SETTING: "1.0",
 }
@@ -44,6 +47,13 @@ def defined_rows(data_dir: str | Path, name: str) -> list[tuple]:
     return run_sql(data_dir, definition(name))[1]
 
 
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows as tuples, in a fixed order."""
     return sorted(map(tuple, frame.collect()), key=_sort_key)
