@@ -11,7 +11,7 @@ from placelight.settings import ScoringSettings
 
 def missing_listings(listings: DataFrame, sites: DataFrame, settings: ScoringSettings) -> DataFrame:
     """Listings on weighty sources that belong to a searched location but were never shown."""
-    unseen = listings.where((F.col("weight") >= settings.min_source_weight) & (F.col("in_serp") == 0))
+    unseen = listings.where(F.col("weight") >= settings.min_source_weight).where("in_serp = 0")
     names = sites.select("location_id", "location_name")
     return lookup(unseen, names, ["location_id"], spread_by=LISTING_KEY, how="inner")
 
@@ -28,7 +28,15 @@ def missing_homepages(sites: DataFrame, shown: DataFrame) -> DataFrame:
     return (
         sites.where(F.col("location_id").isNotNull())
         .join(found, "location_id", "left_anti")
-        .select("location_id", "location_name", "web", "industry", F.col("hp_domain").alias("domain"))
+        .select("location_id", "location_name", "web", "industry", "hp_domain")
+        .withColumnRenamed("hp_domain", "domain")
+    )
+
+
+def unrecorded_review_sites(baselines: DataFrame, listings: DataFrame) -> DataFrame:
+    """The baselines of domains that show ratings in an industry but hold none of its listings."""
+    return baselines.dropna(subset=BASELINE_KEY).join(
+        listings.select(*BASELINE_KEY).distinct(), BASELINE_KEY, "left_anti"
     )
 
 
@@ -58,9 +66,12 @@ def recorded_listings(
 
 def review_site_sightings(results: DataFrame) -> DataFrame:
     """The distinct ways in which searches showed a URL on a domain that carries ratings."""
-    shown = [F.col("rating").alias("rate_s"), F.col("review_link_text").alias("ct_s"), "result_rank"]
-    on_review_site = results.where(F.col("is_src2") == 1)
-    return on_review_site.select("location_id", "url", "src", "is_comp", *shown).distinct()
+    return (
+        results.where(F.col("is_src2") == 1)
+        .withColumnsRenamed({"rating": "rate_s", "review_link_text": "ct_s"})
+        .select("location_id", "url", "src", "is_comp", "rate_s", "ct_s", "result_rank")
+        .distinct()
+    )
 
 
 def reconcile_urls(recorded: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placelight.functions.numbers import or_else
 from placelight.functions.urls import url_domain
+from placelight.listings.locations import SITE_KEY
 from placelight.listings.results import RATING_COLUMNS
 from placelight.operators.joins import lookup
 from placelight.operators.ranking import latest_per_key
@@ -91,6 +92,11 @@ def domain_weights(listings: DataFrame) -> DataFrame:
     )
 
 
+def weighted_domains(weights: DataFrame) -> DataFrame:
+    """The domain weights that can affect a result. Without the long tail of others they are few."""
+    return weights.dropna(subset="avg_weight").withColumnRenamed("country_lookup", "country")
+
+
 def location_source_stats(location_urls: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per location, source and owner: the number of listings and their mean current ratings."""
     return (
@@ -127,11 +133,9 @@ def with_map_domain_weight(
 ) -> DataFrame:
     """Add to each site the weight that the map service's domain has in its market."""
     on_map = weights.where(F.col("domain") == settings.map_domain).select(
-        "industry",
-        F.col("country_lookup").alias("country"),
-        F.col("dom_wgt").alias("map_domain_weight"),
+        "industry", "country", F.col("dom_wgt").alias("map_domain_weight")
     )
-    return lookup(sites, on_map, ["industry", "country"], spread_by=["tenant_id", "location_code"])
+    return lookup(sites, on_map, ["industry", "country"], spread_by=SITE_KEY)
 
 
 def with_own_map(sites: DataFrame, map_stats: DataFrame) -> DataFrame:
@@ -139,4 +143,4 @@ def with_own_map(sites: DataFrame, map_stats: DataFrame) -> DataFrame:
     own = map_stats.where(F.col("is_competitor") == OWN).select(
         "location_id", F.struct("weight", *RATING_COLUMNS).alias("own_map")
     )
-    return lookup(sites, own, ["location_id"], spread_by=["tenant_id", "location_code"])
+    return lookup(sites, own, ["location_id"], spread_by=SITE_KEY)

@@ -22,36 +22,39 @@ class ListingMatcher:
     An ordinary location has a handful of listings. They ride along with its site as one short
     array, so matching needs no shuffle of its own. A location with more than ``max_inline``
     listings goes through the indexed containment join instead, with the same outcome.
+
+    Args:
+        crawl: The raw results, or more than those, that will be matched.
+
+    Attributes:
+        sites: The sites, each with the ``listings`` array that `match` expects on its results.
     """
 
-    def __init__(self, location_urls: DataFrame, sites: DataFrame, max_inline: int = 256):
-        self._sites = sites
-        usable = location_urls.where(F.length("url") >= MIN_URL_LENGTH)
+    def __init__(
+        self, location_urls: DataFrame, sites: DataFrame, crawl: DataFrame, max_inline: int = 256
+    ):
+        inline = usable = location_urls.where(F.length("url") >= MIN_URL_LENGTH)
         sizes = usable.groupBy("location_id").count()
         crowded = sizes.where(F.col("count") > max_inline).select("location_id")
-        self._inline, self._indexed = usable, None
+        self._crawl, self._crowded_matches = crawl, None
         if not crowded.isEmpty():
-            self._crowded = materialize(crowded, "crowded_locations")
-            self._inline, self._indexed = (
-                lookup(usable, self._crowded, ["location_id"], spread_by=LISTING_KEY, how=how)
+            crowded = materialize(crowded, "crowded_locations")
+            inline, indexed = (
+                lookup(usable, crowded, ["location_id"], spread_by=LISTING_KEY, how=how)
                 for how in ("left_anti", "left_semi")
             )
+            their_sites = materialize(sites.join(crowded, "location_id"), "crowded_sites")
+            links = with_location_id(crawl, their_sites, ["result_id"]).select(*_LINK_KEY)
+            self._crowded_matches = _match_by_index(materialize(links.distinct(), "links"), indexed)
 
-    def sites(self) -> DataFrame:
-        """The sites, each with the ``listings`` array that `match` expects on its results."""
-        packed = self._inline.groupBy("location_id").agg(
-            F.sort_array(F.collect_set(_candidate())).alias("listings")
-        )
-        return lookup(self._sites, packed, ["location_id"], spread_by=SITE_KEY)
+        listings = F.sort_array(F.collect_set(_candidate())).alias("listings")
+        packed = inline.groupBy("location_id").agg(listings)
+        self.sites = lookup(sites, packed, ["location_id"], spread_by=SITE_KEY)
 
-    def match(self, results: DataFrame, crawl: DataFrame) -> DataFrame:
+    def match(self, results: DataFrame) -> DataFrame:
         """Add ``n_matches``, ``is_my_src`` and the best match's ``src`` and ``is_comp``.
 
         A match through the map link beats one through the URL; then the longest listing wins.
-
-        Args:
-            results: Rows with ``result_id``, ``url``, ``map_link`` and the columns of `sites`.
-            crawl: The raw results that they derive from.
         """
         url, link = F.col("url"), F.col("map_link")
         hits = F.filter("listings", lambda known: _overlaps(known, url) | _overlaps(known, link))
@@ -62,8 +65,8 @@ class ListingMatcher:
                 "winner": F.coalesce(F.get(by_link, 0), F.get("hits", 0)),
             }
         )
-        if self._indexed is not None:
-            matched = self._with_indexed_matches(matched, crawl)
+        if self._crowded_matches is not None:
+            matched = self._with_crowded_matches(matched)
         found = F.col("n_matches") > 0
         return matched.withColumns(
             {
@@ -73,12 +76,14 @@ class ListingMatcher:
             }
         ).drop("listings", "hits", "winner")
 
-    def _with_indexed_matches(self, results: DataFrame, crawl: DataFrame) -> DataFrame:
-        sites = materialize(self._sites.join(self._crowded, "location_id"), "crowded_sites")
-        links = with_location_id(crawl, sites, ["result_id"]).select(*_LINK_KEY).distinct()
-        outcomes = _match_by_index(materialize(links, "crowded_links"), self._indexed)
+    def _with_crowded_matches(self, results: DataFrame) -> DataFrame:
         joined = lookup(
-            results, outcomes, _LINK_KEY, spread_by=["result_id"], nulls_equal=True, keys_like=crawl
+            results,
+            self._crowded_matches,
+            _LINK_KEY,
+            spread_by=["result_id"],
+            nulls_equal=True,
+            keys_like=self._crawl,
         )
         return joined.withColumns(
             {
@@ -92,8 +97,8 @@ def _match_by_index(links: DataFrame, listings: DataFrame) -> DataFrame:
     """For the distinct links that match any listing: how many they match, and the best.
 
     A short URL may lie inside very many listings and be shown with very many map links. So
-    matches are counted per text, and only those of a link's two texts that it has fewer of are
-    looked at one by one, to find the listings that would otherwise count twice.
+    matches are counted per text. To find the listings that a link would then count twice, only
+    the matches of the one of its two texts that has fewer are looked at.
     """
     text_key = ["location_id", "text"]
     texts = links.select("location_id", F.explode(F.array("url", "map_link")).alias("text"))

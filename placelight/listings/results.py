@@ -74,16 +74,11 @@ def with_site(results: DataFrame, sites: DataFrame, settings: ScoringSettings) -
 
 
 def with_best_source(
-    results: DataFrame, domain_weights: DataFrame, crawl: DataFrame, settings: ScoringSettings
+    results: DataFrame, weights: DataFrame, crawl: DataFrame, settings: ScoringSettings
 ) -> DataFrame:
     """Add the heaviest source on the result's domain, and ``top_src``: that or the map service."""
-    # Domains without any weight add nothing, and leaving them out keeps this side small.
-    weights = domain_weights.where(F.col("avg_weight").isNotNull()).withColumnRenamed(
-        "country_lookup", "country"
-    )
-    weighted = lookup(
-        results, weights, ["industry", "country", "domain"], spread_by=["result_id"], keys_like=crawl
-    ).withColumns(
+    key = ["industry", "country", "domain"]
+    weighted = lookup(results, weights, key, spread_by=["result_id"], keys_like=crawl).withColumns(
         {
             "dom_src": or_else("dom_src", ""),
             "dom_wgt": or_else("dom_wgt", 0.0),
@@ -109,16 +104,14 @@ def with_weight_and_ratings(
     )
     rated = lookup(weighted, ratings, ["url"], spread_by=["result_id"], keys_like=crawl)
     own_map = F.when(F.col("is_map") == 1, F.col("own_map"))
-    return rated.withColumns(
-        {
-            "weight": F.coalesce(own_map["weight"], "weight"),
-            "weight2": F.coalesce(own_map["weight"], "weight", "avg_weight"),
-            "num_ratings": F.coalesce(own_map["num_ratings"], "num_ratings"),
-            "num_display_ratings": F.coalesce(own_map["num_display_ratings"], "num_display_ratings"),
-            "overall_rating": F.coalesce("overall_rating", own_map["overall_rating"]),
-            "created_date": F.coalesce("created_date", own_map["created_date"]),
-        }
-    ).drop("own_map")
+    map_first = ["weight", "num_ratings", "num_display_ratings"]
+    url_first = ["overall_rating", "created_date"]
+    return (
+        rated.withColumns({name: F.coalesce(own_map[name], name) for name in map_first})
+        .withColumns({name: F.coalesce(name, own_map[name]) for name in url_first})
+        .withColumn("weight2", F.coalesce("weight", "avg_weight"))
+        .drop("own_map")
+    )
 
 
 def with_industry_norms(results: DataFrame, thresholds: DataFrame) -> DataFrame:

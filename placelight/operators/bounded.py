@@ -2,40 +2,28 @@
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from placelight.sources.files import file_size
-
-# A table in more files than this is taken as large without asking for the size of each.
-_MAX_FILES_TO_MEASURE = 256
-
 
 def size_setting(spark: SparkSession, key: str) -> int:
     """A Spark size setting, such as ``10MB`` or ``-1``, in bytes."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    text = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def reads_at_most(frame: DataFrame, max_bytes: int) -> bool:
-    """Whether the files behind a frame add up to ``max_bytes`` or less.
+def input_bytes(frame: DataFrame) -> int:
+    """The sizes of all that a frame scans, added up; for files, their length on disk.
 
-    A frame that reads no files is of unknown size and fails the check.
+    Unlike Spark's estimate for a plan, this involves no guess about filters or joins. A source
+    that cannot tell its size, such as a database, counts as enormous.
     """
-    if max_bytes <= 0:
-        return False
-    paths = frame.inputFiles()
-    if not 0 < len(paths) <= _MAX_FILES_TO_MEASURE:
-        return False
-    for path in paths:
-        max_bytes -= file_size(frame.sparkSession, unquote(path))
-        if max_bytes < 0:
-            return False
-    return True
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
 
 
 def collect_at_most(frame: DataFrame, max_rows: int, what: str) -> list[Row]:

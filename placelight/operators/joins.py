@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelight.functions.numbers import flag
-from placelight.operators.bounded import reads_at_most, size_setting
+from placelight.operators.bounded import input_bytes, size_setting
 from placelight.operators.skew import SALT, find_hot_keys
 from placelight.sources.scratch import materialize
 
@@ -21,9 +21,9 @@ def join_nulls_equal(
 
 
 def can_broadcast(frame: DataFrame) -> bool:
-    """Whether all the files that a frame derives from fit the session's broadcast threshold."""
+    """Whether all that a frame derives from fits the session's broadcast threshold."""
     threshold = size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return reads_at_most(frame, threshold)
+    return input_bytes(frame) <= threshold
 
 
 def with_known_size(frame: DataFrame, label: str) -> DataFrame:

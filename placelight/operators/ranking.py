@@ -7,7 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placelight.operators.joins import lookup
+from placelight.functions.vectors import array_literal
+from placelight.operators.joins import lookup, with_known_size
 from placelight.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -37,6 +38,7 @@ def keep_extremes(
     Rows with a null measure never qualify. The input is read twice.
     """
     extremes = frame.groupBy(*by).agg(extreme(measure).alias("_extreme"))
+    extremes = with_known_size(extremes, "extremes")
     value, target = F.col(measure), F.col("_extreme")
     return (
         lookup(frame, extremes, by, spread_by=spread_by, how="inner", nulls_equal=True)
@@ -102,7 +104,7 @@ def total_before(frame: DataFrame, order: Order, weight: Column, name: str) -> D
     )
     totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
     sizes = (totals.get(number, 0) for number in range(max(totals, default=0)))
-    start = F.lit(list(accumulate(sizes, initial=0)))[F.col("_range")]
+    start = array_literal(accumulate(sizes, initial=0), "long")[F.col("_range")]
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranges.withColumn(name, start + F.sum(weight).over(so_far) - weight).drop("_range")
 
@@ -118,7 +120,8 @@ def repeatable_sample(frame: DataFrame, key: str, size: int, seed: int, name: st
     Digests are uniform, so the row count tells how low the winning ones will be, and only rows
     under that bar are sorted. In the rare case that too few are, the bar is raised.
     """
-    drawn = frame.withColumn("_draw", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    drawn = frame.withColumn("_draw", digest)
     share = (size + 6 * math.sqrt(size) + 10) / max(frame.count(), 1)
     while share < 1:
         pool = materialize(drawn.where(F.col("_draw") < f"{int(share * 16**32):032x}"), "draws")

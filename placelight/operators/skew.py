@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelight.operators.bounded import local_frame, reads_at_most
+from placelight.operators.bounded import input_bytes, local_frame
 
 SALT = "_salt"
 # A frame with this column is a summary, in which each row stands for that many.
@@ -63,7 +63,7 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys | None:
     """
     conf = frame.sparkSession.conf
     if ROW_COUNT not in frame.columns:
-        if reads_at_most(frame, int(conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES)))):
+        if input_bytes(frame) <= int(conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES))):
             return None
         share = float(conf.get(SAMPLE_SETTING, str(_DEFAULT_SAMPLE)))
         frame = frame.select(*columns).sample(share, seed=1).withColumn(ROW_COUNT, F.lit(1))

@@ -5,6 +5,7 @@ import functools
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Collection
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from placelight.functions.urls import url_domain
 from placelight.listings import baselines, crawl_reports, gaps, known_urls, locations, results
 from placelight.listings import source_ranks as ranks
 from placelight.listings.matching import ListingMatcher
-from placelight.operators.joins import lookup, with_known_size
+from placelight.operators.joins import with_known_size
 from placelight.operators.skew import cluster_by, find_hot_keys
 from placelight.plans import layouts
 from placelight.scoring import SEARCHED, overview, searches, slots, suggestions, top_sources
@@ -75,15 +76,20 @@ class ScoringGraph:
         self.settings = settings
         self._stored = frozenset(stored)
         self._store = store
-        self._built = {}
+        self._outcomes: dict[str, Future] = {}
         self._locks = defaultdict(threading.Lock)
 
     def resolve(self, name: str, build: Callable):
-        """A stage's value; a thread that asks while another builds it waits for that."""
+        """A stage's value. The first thread to ask builds it; others share that, or its error."""
         with self._locks[name]:
-            if name not in self._built:
-                self._built[name] = self._store(name, build) if name in self._stored else build()
-            return self._built[name]
+            if name not in self._outcomes:
+                outcome, stored = Future(), name in self._stored
+                try:
+                    outcome.set_result(self._store(name, build) if stored else build())
+                except Exception as error:
+                    outcome.set_exception(error)
+                self._outcomes[name] = outcome
+        return self._outcomes[name].result()
 
     # Locations and their listings
 
@@ -124,6 +130,10 @@ class ScoringGraph:
     def domain_weights(self) -> DataFrame:
         return known_urls.domain_weights(self.listings)
 
+    @stage
+    def weighted_domains(self) -> DataFrame:
+        return with_known_size(known_urls.weighted_domains(self.domain_weights), "weighted_domains")
+
     @stage
     def source_domain_counts(self) -> DataFrame:
         return known_urls.source_domain_counts(self.listings)
@@ -138,7 +148,7 @@ class ScoringGraph:
 
     @stage
     def matcher(self) -> ListingMatcher:
-        return ListingMatcher(self.table("location_urls"), self.sites)
+        return ListingMatcher(self.table("location_urls"), self.sites, self.crawl)
 
     # Results
 
@@ -156,9 +166,9 @@ class ScoringGraph:
         sites = self.resolve(f"sites for {detail}", lambda: self._sites_for(detail))
         rows = results.with_site(results.clean_results(raw), sites, self.settings)
         if Detail.LISTING in detail:
-            rows = self.matcher.match(rows, self.crawl)
+            rows = self.matcher.match(rows)
         if Detail.SOURCE in detail:
-            rows = results.with_best_source(rows, self.domain_weights, self.crawl, self.settings)
+            rows = results.with_best_source(rows, self.weighted_domains, self.crawl, self.settings)
         if detail is Detail.ALL:
             weights = self.source_weights
             rows = results.with_weight_and_ratings(rows, weights, self.ratings, self.crawl)
@@ -167,9 +177,9 @@ class ScoringGraph:
     def _sites_for(self, detail: Detail) -> DataFrame:
         if detail is Detail.LOCATION:
             return self.sites
-        sites = self.matcher.sites() if Detail.LISTING in detail else self.sites
+        sites = self.matcher.sites if Detail.LISTING in detail else self.sites
         if Detail.SOURCE in detail:
-            sites = known_urls.with_map_domain_weight(sites, self.domain_weights, self.settings)
+            sites = known_urls.with_map_domain_weight(sites, self.weighted_domains, self.settings)
         if detail is Detail.ALL:
             sites = known_urls.with_own_map(sites, self.map_listing_stats)
         return with_known_size(sites, "site_details")
@@ -241,10 +251,13 @@ class ScoringGraph:
         return gaps.review_site_sightings(based)
 
     @stage
-    def url_reconciliation(self) -> DataFrame:
+    def recorded_listings(self) -> DataFrame:
         on_record, owners = self.table("location_urls"), self.table("locations")
-        recorded = gaps.recorded_listings(on_record, owners, self.ratings, self.sites)
-        return gaps.reconcile_urls(recorded, self.sightings)
+        return gaps.recorded_listings(on_record, owners, self.ratings, self.sites)
+
+    @stage
+    def url_reconciliation(self) -> DataFrame:
+        return gaps.reconcile_urls(self.recorded_listings, self.sightings)
 
     # Scores
 
@@ -287,8 +300,8 @@ class ScoringGraph:
 
     def searches_of(self, domains: DataFrame) -> DataFrame:
         """Each search with its totals and its points."""
-        totals = searches.total_searches(domains)
-        return searches.score_searches(totals, self.table("locations"), self.site_sizes, self.settings)
+        totals, owners = searches.total_searches(domains), self.table("locations")
+        return searches.score_searches(totals, owners, self.site_sizes, self.settings)
 
     @stage
     def domain_scores(self) -> DataFrame:
@@ -343,7 +356,7 @@ class ScoringGraph:
 
     @stage
     def source_suggestions(self) -> DataFrame:
-        domains = self.source_domain_counts
+        domains = with_known_size(self.source_domain_counts, "source_domains")
         return suggestions.suggest_sources(self.best_results, self.lacking_sources, domains)
 
     @stage

@@ -39,6 +39,7 @@ def find_key_problems(read: Callable[[str], DataFrame]) -> dict[str, Finding]:
     def with_copies(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
+    listed = results.where(F.col("result_rank") >= 0)
     weighted_ranks = read("position_weights").where(F.col("pos_parameter").isNotNull())
     each_row = F.count("*")
     return {
@@ -49,9 +50,7 @@ def find_key_problems(read: Callable[[str], DataFrame]) -> dict[str, Finding]:
             unique_results(unmatched(results, locations, SITE_KEY, ["result_id"])), each_row
         ),
         "rank_no_weight": Finding(
-            unique_results(
-                unmatched(results.where("result_rank >= 0"), weighted_ranks, ["result_rank"], ["result_id"])
-            ),
+            unique_results(unmatched(listed, weighted_ranks, ["result_rank"], ["result_id"])),
             each_row,
         ),
         "location_no_tenant": Finding(

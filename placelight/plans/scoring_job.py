@@ -49,6 +49,7 @@ HELPER_STAGES = (
     "domain_weights",
     "shown_urls",
     "enriched",
+    "recorded_listings",
     "sightings",
     "searches",
     "best",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelight.functions.text import ascii_only
+from placelight.operators.ranking import repeatable_sample
 from placelight.reviews.lsi import DEFAULT_TOPICS, fit_lsi
 from placelight.reviews.selection import PHYSICIAN_REVIEWS, ReviewFilter, select_candidates
 from placelight.reviews.similarity import DEFAULT_MATCHES, matches_by_lsi
@@ -25,16 +26,23 @@ def find_similar_reviews(
     *,
     n_matches: int = DEFAULT_MATCHES,
     wanted: ReviewFilter = PHYSICIAN_REVIEWS,
+    sample_size: int | None = None,
 ) -> DataFrame:
     """Find the reviews most like the crowd's examples of ``topic``, as candidates for labelling.
 
     Two CSV exports go to ``output_dir``: ``topic_terms``, the strongest terms of the first ten
     latent topics, and ``similar_reviews``, the matches with their ASCII text, best first.
+
+    All ``wanted`` reviews are searched, unless a trial run asks for a repeatable sample of them.
     """
-    corpus = materialize(tokenize(select_candidates(source.read("reviews"), wanted)), "corpus")
+    candidates = select_candidates(source.read("reviews"), wanted)
+    if sample_size is not None:
+        candidates = repeatable_sample(candidates, "review_id", sample_size, 0, "draw_no")
+    corpus = materialize(tokenize(candidates), "corpus")
     model = fit_lsi(corpus, n_topics)
     terms = model.top_terms().coalesce(1).sortWithinPartitions("topic_no", "term_rank")
-    logger.info("The latent topics are described in %s", export_csv(terms, output_dir, "topic_terms"))
+    path = export_csv(terms, output_dir, "topic_terms")
+    logger.info("The strongest terms of the first latent topics are in %s", path)
 
     matches = matches_by_lsi(model, corpus, source.read("labelled_reviews"), [topic], n_matches)
     # There are n_matches rows at most, so they can be broadcast and make one sorted file.

@@ -58,12 +58,13 @@ def map_listing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings on record against the review-site listings that searches show."""
-    return graph_over(spark, data_dir, "sites", "domain_baselines", "sightings").url_reconciliation
+    stored = "sites", "domain_baselines", "recorded_listings", "sightings"
+    return graph_over(spark, data_dir, *stored).url_reconciliation
 
 
 def missing_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings on weighty sources that no search for their location has shown."""
-    graph = graph_over(spark, data_dir, "sites")
+    graph = graph_over(spark, data_dir, "sites", "domain_baselines")
     missing = gaps.with_expected_standing(graph.unshown_listings, graph.domain_baselines)
     return missing.select(*layouts.MISSING_LISTINGS)
 
@@ -73,6 +74,12 @@ def missing_homepages(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_over(spark, data_dir, "sites").missing_homepages
 
 
+def unrecorded_review_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains that show ratings in an industry's searches, though no listing there is on record."""
+    graph = graph_over(spark, data_dir)
+    return gaps.unrecorded_review_sites(graph.domain_baselines, graph.listings)
+
+
 def location_source_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's review sources, ranked by the weight they have for it."""
     return graph_over(spark, data_dir).location_source_ranks

@@ -72,7 +72,9 @@ def score_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_over(spark, data_dir, "listings").score_inputs
 
 
-def enriched_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enriched_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build and store the wide result table, with every match, flag and weight on one row."""
     enriched = graph_over(spark, data_dir, "listings").enriched_results
     return publish(enriched, "enriched_results", output_dir)

@@ -1,5 +1,7 @@
 """Queries on review texts: selection, tokens, latent topics and similarity search."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placelight.operators.ranking import repeatable_sample
@@ -17,7 +19,9 @@ def review_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.select_candidates(read_table(spark, data_dir, "reviews"))
 
 
-def review_sample(spark: SparkSession, data_dir: str, size: int = 50_000, seed: int = 42) -> DataFrame:
+def review_sample(
+    spark: SparkSession, data_dir: str, size: int = 50_000, seed: int = 42
+) -> DataFrame:
     """A repeatable random sample of the candidate reviews, numbered in the order drawn."""
     candidates = materialize(review_candidates(spark, data_dir), "candidates")
     drawn = repeatable_sample(candidates, "review_id", size, seed, "draw_no")
@@ -65,7 +69,8 @@ def review_ascii_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export all reviews as ASCII-only CSV, and return them as read back."""
-    plain = selection.strip_to_ascii(selection.unique_reviews(read_table(spark, data_dir, "reviews")))
+    reviews = selection.unique_reviews(read_table(spark, data_dir, "reviews"))
+    plain = selection.strip_to_ascii(reviews)
     path = export_csv(plain, folder_or_scratch(spark, output_dir), "ascii_reviews")
     return read_csv(spark, path, "review_id bigint, comment_text string, n_removed int")
 
@@ -100,6 +105,15 @@ def similar_reviews_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.matches_by_lsi(model, documents, labelled, label_classes(labelled))
 
 
+def keyword_similar_reviews(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = ("bill", "fees", "insurance")
+) -> DataFrame:
+    """The 200 reviews closest in latent topics to some keywords, for a topic without examples."""
+    documents = _stored_tokens(spark, data_dir)
+    model = lsi.fit_lsi(documents)
+    return similarity.matches_by_keywords(model, model.project(documents), keywords)
+
+
 def similar_reviews_job(
     spark: SparkSession,
     data_dir: str,

@@ -123,7 +123,9 @@ def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_over(spark, data_dir).page_summary
 
 
-def location_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def location_overview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the dashboard table: each best search with its score, top sources and warnings."""
     graph = graph_over(spark, data_dir, *_FOR_BEST, "sites", "enriched", "leading_sources")
     return publish(graph.location_overview, "location_overview", output_dir)

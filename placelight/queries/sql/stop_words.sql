@@ -1,3 +1,3 @@
 -- Words too common in reviews to tell them apart.
-SELECT string_split('a am and are as at been but for had have he hello her hi him his i in is it '
-    || 'me my not of on over she so that the they this to us very was we with you your', ' ') AS words
+SELECT string_split('with been him at am but not so for a of the and to in is very i my on it was '
+    || 'as he his her you your we are have she had they us this hello hi over that me', ' ') AS words

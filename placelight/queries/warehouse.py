@@ -49,7 +49,9 @@ def warehouse_snapshot(
     return reduce(DataFrame.union, counts)
 
 
-def source_key_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def source_key_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check the keys that scoring joins on, and quarantine the rows that would go astray."""
     return audit_keys(Warehouse(spark, data_dir), folder_or_scratch(spark, output_dir))
 
@@ -100,7 +102,8 @@ def blended_score_merge(
     """Merge each location's search score into its stored overall score, once per ``as_of``."""
     path = join_path(folder_or_scratch(spark, output_dir), "overall_scores")
     standings = VersionedTable(spark, path)
-    standings.replace(read_table(spark, data_dir, "locations").select("location_id", "rep_score"), 0)
+    locations = read_table(spark, data_dir, "locations")
+    standings.replace(locations.select("location_id", "rep_score"), version=0)
     score_updates.merge_search_scores(standings, best_searches(spark, data_dir), _version_of(as_of))
     return standings.read()
 

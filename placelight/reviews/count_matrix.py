@@ -149,8 +149,8 @@ class CountMatrix:
             if self._rare_counts is not None:
                 documents = materialize(documents, "documents")
                 spread = self._rare_counts.join(_project(documents, basis), "review_id")
-                total = vector_sum("vector", basis.width, "n").alias("vector")
-                rare = ScratchFolder(spark, "rare_vectors").store(spread.groupBy("token").agg(total))
+                totals = spread.groupBy("token").agg(vector_sum("vector", basis.width, "n"))
+                rare = ScratchFolder(spark, "rare_vectors").store(totals.toDF("token", "vector"))
             shapes = [basis.common.shape, (basis.width, basis.width)]
             common, reduced = sum_arrays(documents, of_batch, shapes)
         return TokenVectors(basis.tokens, common, rare), reduced

@@ -73,7 +73,8 @@ class LdaModel:
 
     def project_queries(self, examples: DataFrame, key: str) -> DataFrame:
         """The topic mixture of each ``key``, whose rows of ``tokens`` count as one document."""
-        entries = self.terms.count(examples, key).select(key, F.inline(F.arrays_zip("terms", "counts")))
+        counted = self.terms.count(examples, key)
+        entries = counted.select(key, F.inline(F.arrays_zip("terms", "counts")))
         totals = entries.groupBy(key, "terms").agg(F.sum("counts").alias("counts"))
         packed = totals.groupBy(key).agg(F.collect_list(F.struct("terms", "counts")).alias("all"))
         return self._mixtures(packed.select(key, "all.terms", "all.counts"))
@@ -112,10 +113,11 @@ def fit_lda(
     terms = Terms(common.to_pylist() or [""], 0 if rare is None else _SHARED_TERMS)
     corpus = materialize(terms.count(use_all_cores(documents, "review_id"), "review_id"), "counts")
     n_batches = min(max(corpus.count() // _MIN_BATCH_REVIEWS, 1), updates)
+    batch_number = F.pmod(F.xxhash64("review_id"), F.lit(n_batches))
 
     topics = np.random.default_rng(seed).gamma(100, 0.01, (len(terms), n_topics))
     for update in range(updates):
-        batch = corpus.where(F.pmod(F.xxhash64("review_id"), F.lit(n_batches)) == update % n_batches)
+        batch = corpus.where(batch_number == update % n_batches)
         estimate = 1 / n_topics + n_batches * _topic_counts(batch, _affinity(topics))
         topics += (estimate - topics) / np.sqrt(update + 1)
     return LdaModel(terms, _affinity(topics))

@@ -31,6 +31,8 @@ DEFAULT_TOPICS = 50
 
 # A squared singular value under this share of the greatest is rounding noise around zero.
 _NOISE = 1e-12
+# So are loadings this small, which would give reviews outside all topics a random direction.
+_LOADING_NOISE = 1e-11
 _MIN_SPARE_VECTORS = 16
 
 
@@ -128,6 +130,7 @@ def fit_lsi(
     # A topic's sign is arbitrary; making its strong loadings positive lets reruns agree.
     signs = np.where((basis.common**3).sum(axis=0) < 0, -1.0, 1.0)
     loadings = basis.times(np.diag(signs)[:, : len(squares)])
+    loadings.common[np.linalg.norm(loadings.common, axis=1) < _LOADING_NOISE] = 0
     return LsiModel(documents.sparkSession, loadings, np.sqrt(squares), squares / energy)
 
 

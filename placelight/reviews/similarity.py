@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placelight.functions.numbers import or_else
 from placelight.functions.vectors import is_finite_vector, vector_sum
+from placelight.operators.bounded import local_frame
 from placelight.operators.joins import lookup
 from placelight.operators.nearest import top_cosine_matches
 from placelight.reviews import lda, tokens
@@ -28,6 +29,18 @@ def matches_by_lsi(
     return _closest_reviews(model.project(documents), queries, k)
 
 
+def matches_by_keywords(
+    model: LsiModel, vectors: DataFrame, keywords: Sequence[str], k: int = DEFAULT_MATCHES
+) -> DataFrame:
+    """The ``k`` reviews whose latent topic ``vectors`` are closest to those of some words.
+
+    This also finds reviews that say the same in other words. Model and vectors may be stored ones.
+    """
+    rows = [("keywords", word.lower(), 1) for word in keywords]
+    words = local_frame(model.spark, rows, "topic string, token string, n int")
+    return _closest_reviews(vectors, model.project_queries(words, "topic"), k).drop("topic")
+
+
 def matches_by_lda(
     documents: DataFrame,
     labelled: DataFrame,
@@ -72,7 +85,8 @@ class WordLikeness:
         weighted = lookup(counts, self._query, ["token"], spread_by=["review_id"], keys_like=held)
         n = F.col("n")
         cosine = F.try_divide(F.sum(n * F.col("wanted")), F.sqrt(F.sum(n * n)) * self._length)
-        return weighted.groupBy("review_id").agg(F.round(or_else(cosine, 0.0), 6).alias("similarity"))
+        similarity = F.round(or_else(cosine, 0.0), 6)
+        return weighted.groupBy("review_id").agg(similarity.alias("similarity"))
 
 
 def _closest_reviews(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placelight.functions import text
 from placelight.functions.vectors import array_literal
-from placelight.operators.joins import lookup
+from placelight.operators.joins import lookup, with_known_size
 from placelight.operators.profile import element_counts
 from placelight.operators.ranking import number_rows
 
@@ -21,7 +21,7 @@ _SKETCHES = 16
 
 
 def tokenize(reviews: DataFrame, stop_words: Sequence[str] = text.STOP_WORDS) -> DataFrame:
-    """Add ``tokens`` and ``n_pieces`` of ``comment_text``, and drop the texts that are too short."""
+    """Add ``tokens`` and ``n_pieces`` of ``comment_text``; texts that are too short are dropped."""
     comment = F.col("comment_text")
     pieces = reviews.where(text.has_pieces(comment, MIN_PIECES)).withColumn(
         "pieces", text.split_pieces(comment)
@@ -55,10 +55,16 @@ def number_tokens(tokens: DataFrame) -> DataFrame:
 
 def bag_of_words(documents: DataFrame, known: DataFrame) -> DataFrame:
     """How often (``n``) each review holds each of the ``known`` tokens."""
-    held = occurrences(documents, "review_id")
-    counts = held.groupBy("review_id", "token").agg(F.count("*").alias("n"))
-    kept = lookup(counts, known, ["token"], spread_by=["review_id"], how="left_semi", keys_like=held)
-    return kept.select("review_id", "token", "n")
+    # Whole reviews are far cheaper to shuffle than their tokens one by one.
+    held = occurrences(documents.repartition("review_id"), "review_id")
+    return lookup(
+        held.groupBy("review_id", "token").agg(F.count("*").alias("n")),
+        with_known_size(known.select("token"), "vocabulary"),
+        ["token"],
+        spread_by=["review_id"],
+        how="left_semi",
+        keys_like=occurrences(documents),
+    ).select("review_id", "token", "n")
 
 
 def frequent_tokens(documents: DataFrame, min_share: float = 0.002) -> DataFrame:

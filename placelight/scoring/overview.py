@@ -51,7 +51,8 @@ def location_overview(
     ``broad_term`` marks a common term that finds nothing of the location, ``bad_term`` one that
     finds neither a home page nor a review site, and ``missing_map`` a location found without map.
     """
-    terms = best_term_counts(best).join(volumes.select("term", "total_search_count"), "term", "left")
+    hits = volumes.select("term", "total_search_count")
+    terms = best_term_counts(best).join(hits, "term", "left")
     rows = lookup(best, terms, ["term"], spread_by=DATED_TERM_KEY)
     sharers = profiles.select("location_id", "hp_count")
     rows = lookup(rows, sharers, ["location_id"], spread_by=DATED_TERM_KEY, keys_like=best)

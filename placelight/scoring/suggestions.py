@@ -59,21 +59,22 @@ def suggest_map_listings(
 
 def suggest_homepages(best: DataFrame, domains: DataFrame, found_slots: DataFrame) -> DataFrame:
     """For locations without a home page, the slots of the domains that look most like one."""
-    searches = best.where(F.col("hp_group") == -1).select(*DATED_TERM_KEY, "tenant_id", "max_hp_score")
-    scored = domains.where((F.col("hp_group") == -1) & F.col("domain").isNotNull()).select(
-        *DATED_TERM_KEY, "domain", F.col("max_hp_score").alias("domain_score")
+    key, lacks_homepage = DATED_TERM_KEY, F.col("hp_group") == -1
+    searches = best.where(lacks_homepage).select(*key, "tenant_id", "max_hp_score")
+    scored = domains.where(lacks_homepage & F.col("domain").isNotNull()).select(
+        *key, "domain", F.col("max_hp_score").alias("domain_score")
     )
     leaders = (
-        lookup(scored, searches, DATED_TERM_KEY, spread_by=["domain"], how="inner", nulls_equal=True)
+        lookup(scored, searches, key, spread_by=["domain"], how="inner", nulls_equal=True)
         .where(F.abs(F.col("domain_score") - F.col("max_hp_score")) <= TOLERANCE)
         .drop("domain_score")
         .distinct()
     )
     shown = ["domain", "result_rank", "url"]
     return lookup(
-        found_slots.where("lacks_homepage").select("result_id", *DATED_TERM_KEY, *shown),
+        found_slots.where("lacks_homepage").select("result_id", *key, *shown),
         leaders,
-        [*DATED_TERM_KEY, "domain"],
+        [*key, "domain"],
         spread_by=["result_id"],
         how="inner",
         nulls_equal=True,

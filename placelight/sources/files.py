@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a folder path or URI."""
@@ -10,7 +12,7 @@ def join_path(folder: str, *names: str) -> str:
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in Hadoop's own form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, _PATH_CLASS)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,12 +36,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.getFileStatus(location).getLen()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     file_system, location = hadoop_path(spark, path)

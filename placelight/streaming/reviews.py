@@ -7,7 +7,6 @@ from placelight.operators.ranking import top_k
 from placelight.reviews.selection import select_candidates
 from placelight.reviews.similarity import DEFAULT_MATCHES, WordLikeness
 from placelight.reviews.tokens import tokenize
-from placelight.sources.scratch import materialize
 from placelight.sources.versioned import Merge
 from placelight.streaming.job import FileStreamJob
 from placelight.topics.labels import DEFAULT_TOPIC
@@ -36,7 +35,7 @@ class TopReviewMatches(FileStreamJob):
         return tokenize(select_candidates(arrivals)).select("review_id", "tokens")
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        return self._best(self._likeness.score(materialize(batch, "arrivals")))
+        return self._best(self._likeness.score(batch))
 
     def merge(self) -> Merge:
         return self._best

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placelight.functions.numbers import flag, or_else
 from placelight.functions.vectors import array_literal
 from placelight.operators.bounded import collect_at_most, local_frame
-from placelight.operators.joins import lookup
+from placelight.operators.joins import lookup, with_known_size
 from placelight.operators.profile import exact_profile
 from placelight.sources.csv_files import read_csv
 from placelight.sources.schemas import table_schema
@@ -59,6 +59,7 @@ def topic_rows(labelled: DataFrame) -> DataFrame:
     """One row per unit and ``topic``, with the unit's ``n_topics`` and the topic's units."""
     pairs = _unit_topics(labelled)
     sizes = pairs.groupBy("topic").agg(F.count("*").alias("topic_units"))
+    sizes = with_known_size(sizes, "topic_sizes")
     counted = lookup(pairs, sizes, ["topic"], spread_by=["unit_id"], how="inner")
     return counted.select("unit_id", "topic", "n_topics", "topic_units")
 
@@ -78,7 +79,8 @@ def target_matrix(labelled: DataFrame) -> DataFrame:
     """For each labelled unit, all ``classes`` in use and a 0/1 ``target`` for each of them."""
     classes = array_literal(label_classes(labelled), "string")
     target = F.transform(classes, lambda name: flag(F.array_contains("labels", name)))
-    return labelled_units(labelled).select("unit_id", classes.alias("classes"), target.alias("target"))
+    units = labelled_units(labelled)
+    return units.select("unit_id", classes.alias("classes"), target.alias("target"))
 
 
 def profile_labelled(labelled: DataFrame) -> DataFrame:

@@ -158,7 +158,11 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
             created_date=_DAYS,
         ),
         "source_weights": rows(
-            120, source_code=_SOURCES[:-1], industry=_INDUSTRIES, country=_COUNTRIES, weight=_WEIGHTS
+            120,
+            source_code=_SOURCES[:-1],
+            industry=_INDUSTRIES,
+            country=_COUNTRIES,
+            weight=_WEIGHTS,
         ),
         "industry_thresholds": rows(
             14,

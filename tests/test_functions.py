@@ -60,22 +60,25 @@ def test_an_alias_behind_www_applies_to_home_pages_only(evaluate):
 
 def test_is_homepage_sees_through_aliases(evaluate):
     expected = {"https://long-name.example/": True, "www.ln.example": True, "ln.example/a": False}
-    assert evaluate(lambda url: urls.is_homepage(url, F.lit("ln.example"), ALIASES), expected) == expected
+    homepage = F.lit("ln.example")
+    assert evaluate(lambda url: urls.is_homepage(url, homepage, ALIASES), expected) == expected
 
 
 def test_scraped_numbers_never_fail(evaluate):
     expected = {" 4.5 ": 4.5, "12": 12.0, "": 0.0, "  ": 0.0, "No reviews": 0.0}
-    expected |= dict.fromkeys(["no", "1,204", "1e3", "NaN", "-1", "4.", ".5", "3\n", "\t", "٣", None])
+    not_numbers = ["no", "1,204", "1e3", "NaN", "-1", "4.", ".5", "3\n", "\t", "٣", None]
+    expected |= dict.fromkeys(not_numbers)
     assert evaluate(numbers.scraped_number, expected) == expected
 
 
 def test_points_are_clamped_and_keep_nulls(evaluate):
-    expected = {-9.0: 0, 0.0: 160, 1.0: 190, 2 - 1e-12: 300, 7.0: 850, 7.03: 851, 50.0: 999, None: None}
+    expected = {-9.0: 0, 0.0: 160, 1.0: 190, 2 - 1e-12: 300, 7.0: 850, 7.03: 851, 50.0: 999}
+    expected[None] = None
     assert evaluate(to_points, expected, "double") == expected
 
 
 def test_pieces_match_a_plain_split(evaluate):
-    values = all_texts(["É", ".", " ", "\x0b", " "], 6)
+    values = all_texts(["É", ".", " ", "\x0b", "\u00a0"], 6)
     pieces = {value: re.split(r"[.\s]\s*", value.lower(), flags=re.ASCII) for value in values}
     assert evaluate(text.split_pieces, values) == pieces
     enough = {value: len(cut) >= 5 for value, cut in pieces.items()}
@@ -84,7 +87,7 @@ def test_pieces_match_a_plain_split(evaluate):
 
 def test_ngrams_run_across_punctuation_and_stop_words(evaluate):
     expected = {
-        "Long wait, and a RUDE_1": ["long", "wait", "rude_1", "long wait", "wait rude_1", "long wait rude_1"],
+        "Big fee, and a X_1": ["big", "fee", "x_1", "big fee", "fee x_1", "big fee x_1"],
         "ünï": ["ünï"],
         "a b": [],
     }
@@ -102,5 +105,6 @@ def test_array_literals_are_exact(spark):
 
 
 def test_vector_sum_weighs_and_skips_nulls(spark):
-    rows = local_frame(spark, [([1.0, 2.0], 2), ([3.0, 4.0], 1), (None, 5)], "v array<double>, n int")
+    weighted = [([1.0, 2.0], 2), ([3.0, 4.0], 1), (None, 5)]
+    rows = local_frame(spark, weighted, "v array<double>, n int")
     assert rows.agg(vector_sum("v", 2, "n")).first()[0] == [5.0, 8.0]

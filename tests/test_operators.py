@@ -34,7 +34,7 @@ def test_salted_lookup_equals_a_plain_join(large_spark, how, nulls_equal):
 
 
 def test_lookup_broadcasts_only_a_side_of_known_size(spark):
-    right = local_frame(spark, NAMES, NAMES_SCHEMA)
+    right = spark.createDataFrame(spark.sparkContext.parallelize(NAMES, 1), NAMES_SCHEMA)
     assert not joins.can_broadcast(right)
     assert joins.can_broadcast(materialize(right, "names"))
 
@@ -72,7 +72,8 @@ def test_update_from_never_multiplies_rows(any_spark):
     change = {"value": F.length("name")}
     updated = joins.update_from(target, source, ["key"], change, spread_by=["id"])
     new_values = {7: len("hot again"), 8: len("cold")}
-    assert sorted(rows_of(updated)) == [(n, key, new_values.get(key, old)) for n, key, old in SKEWED]
+    expected = [(n, key, new_values.get(key, old)) for n, key, old in SKEWED]
+    assert sorted(rows_of(updated)) == expected
 
 
 def test_reconcile_is_a_full_outer_join(any_spark):
@@ -90,7 +91,8 @@ def test_containment_join_finds_exactly_the_contained_texts(any_spark):
 
     def stretches(count):
         starts = [chance.randrange(len(source)) for _ in range(count)]
-        return [(chance.choice([1, 1, 2, None]), source[at : at + chance.randrange(60)]) for at in starts]
+        texts = [source[start : start + chance.randrange(60)] for start in starts]
+        return [(chance.choice([1, 1, 2, None]), text) for text in texts]
 
     left, right = [*stretches(150), (1, None)], stretches(150)
     right += left[:10]
@@ -171,9 +173,8 @@ def test_top_cosine_matches_equal_a_full_sort(spark, queries_per_pass):
     vectors[::3], vectors[1], queries[2] = queries[0], 0, 0
     stored = local_frame(spark, list(enumerate(vectors.tolist())), "id long, vector array<double>")
     asked = local_frame(spark, list(enumerate(queries.tolist())), "query int, vector array<double>")
-    found = top_cosine_matches(
-        stored.repartition(2), asked, 20, key="id", query_key="query", queries_per_pass=queries_per_pass
-    )
+    options = {"key": "id", "query_key": "query", "queries_per_pass": queries_per_pass}
+    found = top_cosine_matches(stored.repartition(2), asked, 20, **options)
     expected = []
     for number, query in enumerate(queries):
         lengths = np.maximum(np.linalg.norm(vectors, axis=1) * np.linalg.norm(query), 1e-300)

@@ -11,7 +11,7 @@ from tests.support import physical_plan
 @pytest.mark.parametrize("name", ["slot_scores", "top_source_summary", "review_bag_of_words"])
 def test_large_tables_are_never_paired_up_or_gathered_in_one_task(large_spark, small_tables, name):
     plan = physical_plan(QUERIES[name](large_spark, small_tables))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
 
 
 def test_scoring_shuffles_the_results_once(spark, small_tables):

@@ -1,6 +1,7 @@
 """The vocabulary, latent topics and similarity search, against a dense SVD in numpy."""
 
 import csv
+import itertools
 from collections import Counter
 
 import numpy as np
@@ -47,7 +48,9 @@ class DenseLsi:
     def similarities(self, folder: str, topic: str) -> dict[int, float]:
         units = run_sql(folder, "SELECT topics, comment_text FROM labelled_reviews")[1]
         examples = " ".join(text or "" for topics, text in units if topic in (topics or ""))
-        words = [word.decode() for word in examples.lower().encode().split()]
+        return self.cosines([word.decode() for word in examples.lower().encode().split()])
+
+    def cosines(self, words: list[str]) -> dict[int, float]:
         query = self.count(words) @ self.loadings
         lengths = np.linalg.norm(self.vectors, axis=1) * np.linalg.norm(query)
         return dict(zip(self.ids, self.vectors @ query / np.maximum(lengths, 1e-6), strict=True))
@@ -79,7 +82,8 @@ def test_latent_topics_equal_a_dense_svd(spark, corpus, tmp_path, solver):
     assert (model.loadings.rare is not None) == (solver == "joined")
     assert model.singular_values == pytest.approx(exact.values, rel=1e-5)
     assert model.energy_shares == pytest.approx(exact.values**2 / (exact.counts**2).sum(), rel=1e-5)
-    ids, norms, vectors = map(np.array, zip(*sorted(model.project(documents).collect()), strict=True))
+    projected = sorted(model.project(documents).collect())
+    ids, norms, vectors = map(np.array, zip(*projected, strict=True))
     assert ids.tolist() == exact.ids
     assert norms == pytest.approx(np.linalg.norm(exact.counts, axis=1))
     assert np.abs(vectors) == pytest.approx(np.abs(exact.vectors), abs=0.01)
@@ -100,7 +104,7 @@ def test_reviews_without_vocabulary_get_empty_vectors(spark):
 def test_topic_terms_are_the_strongest_loadings(spark, small_tables):
     exact = DenseLsi.of_tables(small_tables)
     terms = sorted(queries.lsi_topic_terms(spark, small_tables).collect())
-    assert [term[:2] for term in terms] == [(t, rank) for t in range(1, 11) for rank in range(1, 11)]
+    assert [term[:2] for term in terms] == list(itertools.product(range(1, 11), repeat=2))
     for topic_no, rank, token, loading in terms:
         strengths = np.abs(exact.loadings[:, topic_no - 1])
         assert abs(loading) == pytest.approx(strengths[exact.tokens.index(token)], abs=1e-3)
@@ -120,11 +124,19 @@ def test_strengths_and_vectors_are_stored(spark, odd_tables, tmp_path):
 @pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
 def test_each_label_gets_its_closest_reviews(spark, tables, request):
     folder = request.getfixturevalue(tables)
-    exact, matches = DenseLsi.of_tables(folder), queries.similar_reviews_per_topic(spark, folder).collect()
+    exact = DenseLsi.of_tables(folder)
+    matches = queries.similar_reviews_per_topic(spark, folder).collect()
     topics = {row[1] for row in defined_rows(folder, "topic_labels")}
     assert {row.topic for row in matches} == topics
     for topic in topics:
-        assert_closest([row for row in matches if row.topic == topic], exact.similarities(folder, topic))
+        own = [row for row in matches if row.topic == topic]
+        assert_closest(own, exact.similarities(folder, topic))
+
+
+def test_keywords_get_their_closest_reviews(spark, small_tables):
+    matches = queries.keyword_similar_reviews(spark, small_tables, ["Parking", "garage", "?"])
+    exact = DenseLsi.of_tables(small_tables)
+    assert_closest(matches.collect(), exact.cosines(["parking", "garage"]))
 
 
 def test_the_similarity_job_exports_its_matches_best_first(spark, medium_tables, tmp_path):
@@ -140,7 +152,8 @@ def test_the_similarity_job_exports_its_matches_best_first(spark, medium_tables,
 
     best_first = [row.review_id for row in sorted(matches, key=lambda row: row.match_rank)]
     expected = [(str(key), texts[key].encode("ascii", "ignore").decode()) for key in best_first]
-    assert [(row["review_id"], row["comment_text"]) for row in exported("similar_reviews")] == expected
+    written = [(row["review_id"], row["comment_text"]) for row in exported("similar_reviews")]
+    assert written == expected
     assert len(exported("topic_terms")) == 100
 
 
@@ -190,8 +203,10 @@ def test_the_vocabulary_is_numbered_from_the_commonest_token(any_spark, odd_tabl
 
 def test_frequent_tokens_are_within_their_error(spark, medium_tables):
     exact = {token: freq for token, freq, _ in defined_rows(medium_tables, "token_frequency")}
-    total, rows = sum(exact.values()), queries.approx_frequent_tokens(spark, medium_tables).collect()
-    assert {row.token for row in rows} >= {token for token in exact if exact[token] >= 0.002 * total}
+    total = sum(exact.values())
+    frequent = {token for token, freq in exact.items() if freq >= 0.002 * total}
+    rows = queries.approx_frequent_tokens(spark, medium_tables).collect()
+    assert {row.token for row in rows} >= frequent
     for token, total_tokens, estimate in rows:
         assert total_tokens == total
         assert exact[token] >= 0.001 * total >= abs(estimate - exact[token])

@@ -41,7 +41,9 @@ def test_a_stopped_run_resumes_without_redoing_stages(large_spark, odd_tables, t
         assert_matches_definition(job.published.read(name), odd_tables, name)
 
 
-def test_a_run_after_a_finished_one_replaces_every_table(spark, small_tables, empty_tables, tmp_path):
+def test_a_run_after_a_finished_one_replaces_every_table(
+    spark, small_tables, empty_tables, tmp_path
+):
     source, output = tmp_path / "source", str(tmp_path / "output")
     for tables, has_rows in ((small_tables, True), (empty_tables, False)):
         shutil.copytree(tables, source, dirs_exist_ok=True, copy_function=shutil.copyfile)
@@ -69,12 +71,13 @@ def test_a_search_worked_out_by_hand(spark, empty_tables, tmp_path):
         {"result_rank": 3, "url": "https://gripes.example/home"},
     ]
     search = site | {"term": "home", "loaded_at": datetime(2024, 1, 1)}
+    place, market = {"location_id": 5}, {"country": "US", "industry": "care"}
     tables = {
         "search_results": [search | row | {"result_id": n} for n, row in enumerate(page * 2)],
-        "locations": [site | {"location_id": 5, "country": "US", "web": "home.example", "rep_score": 0.4}],
+        "locations": [site | place | market | {"web": "home.example", "rep_score": 0.4}],
         "tenants": [{"tenant_id": 1, "industry": "care"}],
-        "location_urls": [{"location_id": 5, "source_code": "R", "url": listing, "is_competitor": "F"}],
-        "source_weights": [{"source_code": "R", "industry": "care", "country": "US", "weight": 0.25}],
+        "location_urls": [place | {"source_code": "R", "url": listing, "is_competitor": "F"}],
+        "source_weights": [market | {"source_code": "R", "weight": 0.25}],
         "position_weights": [{"result_rank": n, "pos_parameter": 4 / 2**n} for n in (1, 2, 3)],
         "bad_domains": [{"domain_name": "gripes.example", "bad_value": -2.0}],
     }
@@ -91,7 +94,9 @@ def test_a_search_worked_out_by_hand(spark, empty_tables, tmp_path):
     assert (scored.new_rep_score, scored.score_change) == (pytest.approx(410.5), 10)
 
 
-@pytest.mark.parametrize("query", [warehouse.incremental_score_upsert, warehouse.blended_score_merge])
+@pytest.mark.parametrize(
+    "query", [warehouse.incremental_score_upsert, warehouse.blended_score_merge]
+)
 def test_repeating_an_update_changes_nothing(spark, small_tables, tmp_path, query):
     first = rows_of(query(spark, small_tables, str(tmp_path)))
     assert rows_of(query(spark, small_tables, str(tmp_path))) == first

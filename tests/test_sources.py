@@ -21,7 +21,7 @@ from placelight.sources.warehouse import SchemaMismatchError, Warehouse, snapsho
 from tests.support import assert_same_rows, rows_of, run_sql
 
 # Made up for the test: all short texts of the characters that CSV treats specially.
-CSV_PARTS = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\x00", "﻿", "😀"]
+CSV_PARTS = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\x00", "\ufeff", "😀"]
 CSV_TEXTS = ["".join(run) for n in (1, 2, 3) for run in itertools.product(CSV_PARTS, repeat=n)]
 CSV_TEXTS += ["NULL", "n/a", "NaN", "text,id", "word " * 400_000]
 
@@ -49,7 +49,8 @@ def test_snapshot_reads_other_formats_and_replaces_itself(spark, tmp_path, kind,
 def test_a_wrong_schema_stops_the_snapshot(spark, tmp_path):
     source = Warehouse(spark, str(tmp_path / "source"))
     source.publish("tenants", local_frame(spark, [("1",)], "tenant_id string"))
-    with pytest.raises(SchemaMismatchError, match="tenant_id is string, not bigint; industry is miss"):
+    problems = "tenant_id is string, not bigint; industry is missing"
+    with pytest.raises(SchemaMismatchError, match=problems):
         snapshot(source, str(tmp_path / "copy"), ["tenants"])
     assert not (tmp_path / "copy").exists()
 
@@ -126,7 +127,10 @@ def test_csv_from_another_writer_is_read_intact(spark, tmp_path, line_end):
 
 
 def test_statements_end_outside_quotes_and_comments():
-    script = """select 'a;b', "c;d", `e;f`; -- it's; a note\n select /* ; */ '--' ;; select 'it''s;'"""
+    script = """
+        select 'a;b', "c;d", `e;f`; -- it's; a note
+        select /* ; */ '--' ;; select 'it''s;'
+    """
     statements = [" ".join(statement.split()) for statement in split_statements(script)]
     assert statements == ["select 'a;b', \"c;d\", `e;f`", "select '--'", "select 'it''s;'"]
 
