@@ -9,11 +9,15 @@ from placelight.operators.joins import lookup, reconcile
 from placelight.settings import ScoringSettings
 
 
-def missing_listings(listings: DataFrame, sites: DataFrame, settings: ScoringSettings) -> DataFrame:
+def missing_listings(
+    listings: DataFrame, sites: DataFrame, location_urls: DataFrame, settings: ScoringSettings
+) -> DataFrame:
     """Listings on weighty sources that belong to a searched location but were never shown."""
     unseen = listings.where(F.col("weight") >= settings.min_source_weight).where("in_serp = 0")
     names = sites.select("location_id", "location_name")
-    return lookup(unseen, names, ["location_id"], spread_by=LISTING_KEY, how="inner")
+    return lookup(
+        unseen, names, ["location_id"], spread_by=LISTING_KEY, how="inner", keys_like=location_urls
+    )
 
 
 def with_expected_standing(listings: DataFrame, baselines: DataFrame) -> DataFrame:

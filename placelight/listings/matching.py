@@ -117,8 +117,10 @@ def _match_by_index(links: DataFrame, listings: DataFrame) -> DataFrame:
 
     fewer = F.when(n_url <= n_link, F.col("url")).when(n_link < n_url, F.col("map_link"))
     doubles = links.select(*_LINK_KEY, fewer.alias("text")).dropna(subset="text")
+    wanted = doubles.select(*text_key).distinct()
+    fewer_hits = lookup(hits, wanted, text_key, spread_by=["known"], how="left_semi")
     counted_twice = (
-        lookup(doubles, hits, text_key, spread_by=_LINK_KEY, how="inner")
+        lookup(doubles, fewer_hits, text_key, spread_by=_LINK_KEY, how="inner")
         .where(_overlaps(F.col("known"), F.col("url")))
         .where(_overlaps(F.col("known"), F.col("map_link")))
         .groupBy(*_LINK_KEY)

@@ -15,6 +15,8 @@ Order = Sequence[Column | str]
 
 # The leaders of all input partitions meet in this many heats before the final ranking.
 _HEATS = 256
+# The lower 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
+_IDS_PER_PARTITION = 1 << 33
 
 
 def latest_per_key(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -102,16 +104,30 @@ def total_before(frame: DataFrame, order: Order, weight: Column, name: str) -> D
     ranges = materialize(
         frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges"
     )
-    totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
-    sizes = (totals.get(number, 0) for number in range(max(totals, default=0)))
-    start = array_literal(accumulate(sizes, initial=0), "long")[F.col("_range")]
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranges.withColumn(name, start + F.sum(weight).over(so_far) - weight).drop("_range")
+    within = F.sum(weight).over(so_far) - weight
+    return ranges.withColumn(name, _range_start(ranges, weight) + within).drop("_range")
 
 
 def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 0, without gaps, in an ``order`` that leaves no ties."""
-    return total_before(frame, order, F.lit(1), name)
+    """Number all rows from 0, without gaps, in an ``order`` that leaves no ties.
+
+    This is `total_before` with a weight of 1, for which sorting each range is enough.
+    """
+    places = {
+        "_range": F.spark_partition_id(),
+        name: F.monotonically_increasing_id() % _IDS_PER_PARTITION,
+    }
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = materialize(ordered.withColumns(places), "ranges")
+    return ranges.withColumn(name, _range_start(ranges, F.lit(1)) + F.col(name)).drop("_range")
+
+
+def _range_start(ranges: DataFrame, weight: Column) -> Column:
+    """The total weight of all the ranges before a row's own."""
+    totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
+    sizes = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    return array_literal(accumulate(sizes, initial=0), "long")[F.col("_range")]
 
 
 def repeatable_sample(frame: DataFrame, key: str, size: int, seed: int, name: str) -> DataFrame:

@@ -50,6 +50,20 @@ def stage(definition: Callable) -> property:
     return property(resolve)
 
 
+def summary_stage(definition: Callable) -> property:
+    """Declare a stage that is far smaller than its inputs and that larger ones are joined to.
+
+    Whenever those inputs are large it is stored, so that its own size decides on a broadcast.
+    """
+
+    @functools.wraps(definition)
+    def measured(graph: "ScoringGraph") -> DataFrame:
+        name, plan = definition.__name__, definition(graph)
+        return plan if name in graph.stored else with_known_size(plan, name)
+
+    return stage(measured)
+
+
 class ScoringGraph:
     """Every table of the scoring run as a property; asking for one builds only what it needs.
 
@@ -74,7 +88,7 @@ class ScoringGraph:
             raise ValueError(f"Unknown stages: {', '.join(unknown)}")
         self.table = functools.cache(read)
         self.settings = settings
-        self._stored = frozenset(stored)
+        self.stored = frozenset(stored)
         self._store = store
         self._outcomes: dict[str, Future] = {}
         self._locks = defaultdict(threading.Lock)
@@ -83,7 +97,7 @@ class ScoringGraph:
         """A stage's value. The first thread to ask builds it; others share that, or its error."""
         with self._locks[name]:
             if name not in self._outcomes:
-                outcome, stored = Future(), name in self._stored
+                outcome, stored = Future(), name in self.stored
                 try:
                     outcome.set_result(self._store(name, build) if stored else build())
                 except Exception as error:
@@ -102,12 +116,11 @@ class ScoringGraph:
     def location_profile(self) -> DataFrame:
         return self.profiles.select(*layouts.LOCATION_PROFILE)
 
-    @stage
+    @summary_stage
     def sites(self) -> DataFrame:
         """Every tenant and location code that was searched for, resolved to its location."""
         crawled, tenants = self.table("search_results"), self.table("tenants")
-        sites = locations.searched_sites(crawled, self.profiles, tenants, self.settings)
-        return sites if "sites" in self._stored else with_known_size(sites, "sites")
+        return locations.searched_sites(crawled, self.profiles, tenants, self.settings)
 
     @stage
     def site_sizes(self) -> DataFrame:
@@ -130,11 +143,11 @@ class ScoringGraph:
     def domain_weights(self) -> DataFrame:
         return known_urls.domain_weights(self.listings)
 
-    @stage
+    @summary_stage
     def weighted_domains(self) -> DataFrame:
-        return with_known_size(known_urls.weighted_domains(self.domain_weights), "weighted_domains")
+        return known_urls.weighted_domains(self.domain_weights)
 
-    @stage
+    @summary_stage
     def source_domain_counts(self) -> DataFrame:
         return known_urls.source_domain_counts(self.listings)
 
@@ -190,7 +203,7 @@ class ScoringGraph:
         Removing copies takes a shuffle. Steps that keep few rows allow ``copies`` here, and
         remove them afterwards.
         """
-        if "enriched" in self._stored:
+        if "enriched" in self.stored:
             return self.enriched
         raw = self.table("search_results")
         return self.enrich(raw if copies else results.unique_results(raw), detail)
@@ -219,7 +232,7 @@ class ScoringGraph:
         rows, norms = self.results(Detail.ALL), self.table("industry_thresholds")
         return results.with_industry_norms(rows, norms).select(*layouts.SCORE_INPUTS)
 
-    @stage
+    @summary_stage
     def domain_baselines(self) -> DataFrame:
         rated = results.unique_results(baselines.rated_results(self.table("search_results")))
         return baselines.domain_baselines(self.enrich(rated))
@@ -238,7 +251,8 @@ class ScoringGraph:
 
     @stage
     def unshown_listings(self) -> DataFrame:
-        return gaps.missing_listings(self.known_url_profile, self.sites, self.settings)
+        on_record = self.table("location_urls")
+        return gaps.missing_listings(self.known_url_profile, self.sites, on_record, self.settings)
 
     @stage
     def missing_homepages(self) -> DataFrame:
@@ -273,7 +287,7 @@ class ScoringGraph:
 
     @stage
     def found_slots(self) -> DataFrame:
-        if "enriched" in self._stored:
+        if "enriched" in self.stored:
             return slots.found_slots(self.enriched.where("is_first_crawl"))
         return self.slots_of(self.table("search_results"))
 
@@ -356,7 +370,7 @@ class ScoringGraph:
 
     @stage
     def source_suggestions(self) -> DataFrame:
-        domains = with_known_size(self.source_domain_counts, "source_domains")
+        domains = self.source_domain_counts
         return suggestions.suggest_sources(self.best_results, self.lacking_sources, domains)
 
     @stage
@@ -371,17 +385,18 @@ class ScoringGraph:
 
     # The dashboard
 
-    @stage
+    @summary_stage
     def location_terms(self) -> DataFrame:
         return crawl_reports.location_terms(self.table("search_results"), self.sites)
 
-    @stage
+    @summary_stage
     def leading_sources(self) -> DataFrame:
         return top_sources.leading_sources(self.source_coverage)
 
     @stage
     def source_term_pairs(self) -> DataFrame:
-        return top_sources.source_term_pairs(self.leading_sources, self.location_terms)
+        top, terms = self.leading_sources, self.location_terms
+        return top_sources.source_term_pairs(top, terms, self.site_sizes)
 
     @stage
     def source_hits(self) -> DataFrame:

@@ -64,7 +64,7 @@ def url_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings on weighty sources that no search for their location has shown."""
-    graph = graph_over(spark, data_dir, "sites", "domain_baselines")
+    graph = graph_over(spark, data_dir, "sites", "domain_baselines", "unshown_listings")
     missing = gaps.with_expected_standing(graph.unshown_listings, graph.domain_baselines)
     return missing.select(*layouts.MISSING_LISTINGS)
 

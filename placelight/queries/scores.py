@@ -86,7 +86,7 @@ def source_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map listings for locations that have none on record, from their best search's map links."""
-    return graph_over(spark, data_dir, *_FOR_BEST, "sites").map_suggestions
+    return graph_over(spark, data_dir, *_FOR_BEST, "sites", "best_results").map_suggestions
 
 
 def homepage_suggestions(

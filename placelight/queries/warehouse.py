@@ -38,10 +38,15 @@ def search_scoring_job(
 
 
 def warehouse_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source_format: str = "parquet",
+    **source_options: str,
 ) -> DataFrame:
     """Snapshot the scoring sources, and count rows, nulls and values of each copied column."""
-    copies = snapshot(Warehouse(spark, data_dir), folder_or_scratch(spark, output_dir))
+    source = Warehouse(spark, data_dir, source_format, source_options)
+    copies = snapshot(source, folder_or_scratch(spark, output_dir))
     counts = (
         column_counts(copy).select(F.lit(name).alias("table_name"), "*")
         for name, copy in copies.items()

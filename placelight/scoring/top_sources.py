@@ -24,9 +24,9 @@ def leading_sources(coverage: DataFrame) -> DataFrame:
     return top.select(*SOURCE_KEY, "db_url", *_SOURCE_FACTS)
 
 
-def source_term_pairs(top: DataFrame, terms: DataFrame) -> DataFrame:
+def source_term_pairs(top: DataFrame, terms: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each top source with each term that was searched for its location."""
-    pairs = lookup(terms, top, ["location_id"], spread_by=TERM_KEY, how="inner")
+    pairs = lookup(terms, top, ["location_id"], spread_by=TERM_KEY, how="inner", keys_like=sizes)
     return pairs.select(*_PAIR_KEY, *_SOURCE_FACTS)
 
 
