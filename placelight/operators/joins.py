@@ -56,18 +56,21 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    join = join_nulls_equal if nulls_equal else type(left).join
+
+    def join(many: DataFrame, few: DataFrame, keys: list[str]) -> DataFrame:
+        return join_nulls_equal(many, few, keys, how) if nulls_equal else many.join(few, keys, how)
+
     if can_broadcast(right):
-        return join(left, F.broadcast(right), list(on), how)
+        return join(left, F.broadcast(right), list(on))
     probe = left if keys_like is None else keys_like
     hot = find_hot_keys(probe, [key for key in on if key in probe.columns])
     if hot is None:
-        return join(left, right, list(on), how)
+        return join(left, right, list(on))
     # Keys are recognised by hash, and equal numbers of different types hash differently.
     key_types = {key: left.schema[key].dataType for key in hot.columns}
     if any(right.schema[key].dataType != kind for key, kind in key_types.items()):
         raise TypeError(f"Both sides of a lookup need the same types in {', '.join(key_types)}")
-    return join(hot.scatter(left, spread_by), hot.replicate(right), [*on, SALT], how).drop(SALT)
+    return join(hot.scatter(left, spread_by), hot.replicate(right), [*on, SALT]).drop(SALT)
 
 
 def update_from(

@@ -4,12 +4,13 @@ import enum
 import functools
 import threading
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelight.concurrency import for_each_name
 from placelight.functions.urls import url_domain
 from placelight.listings import baselines, crawl_reports, gaps, known_urls, locations, results
 from placelight.listings import source_ranks as ranks
@@ -51,9 +52,10 @@ def stage(definition: Callable) -> property:
 
 
 def summary_stage(definition: Callable) -> property:
-    """Declare a stage that is far smaller than its inputs and that larger ones are joined to.
+    """Declare a stage that larger ones are joined to, often several times.
 
-    Whenever those inputs are large it is stored, so that its own size decides on a broadcast.
+    Whenever its inputs are large it is stored, so that it is computed once and its own size
+    decides on a broadcast.
     """
 
     @functools.wraps(definition)
@@ -105,6 +107,11 @@ class ScoringGraph:
                 self._outcomes[name] = outcome
         return self._outcomes[name].result()
 
+    def build(self, names: Iterable[str]) -> None:
+        """Build stages side by side, so that independent jobs do not wait for one another."""
+        spark = self.table("locations").sparkSession
+        for_each_name(spark, lambda name: getattr(self, name), names)
+
     # Locations and their listings
 
     @stage
@@ -134,7 +141,7 @@ class ScoringGraph:
     def ratings(self) -> DataFrame:
         return known_urls.current_ratings(self.table("rating_summaries"))
 
-    @stage
+    @summary_stage
     def listings(self) -> DataFrame:
         on_record = self.table("location_urls")
         return known_urls.weigh_listings(on_record, self.profiles, self.source_weights)
@@ -190,6 +197,8 @@ class ScoringGraph:
     def _sites_for(self, detail: Detail) -> DataFrame:
         if detail is Detail.LOCATION:
             return self.sites
+        if Detail.LISTING | Detail.SOURCE in detail:
+            self.build(["matcher", "weighted_domains"])
         sites = self.matcher.sites if Detail.LISTING in detail else self.sites
         if Detail.SOURCE in detail:
             sites = known_urls.with_map_domain_weight(sites, self.weighted_domains, self.settings)
@@ -393,28 +402,26 @@ class ScoringGraph:
     def leading_sources(self) -> DataFrame:
         return top_sources.leading_sources(self.source_coverage)
 
-    @stage
-    def source_term_pairs(self) -> DataFrame:
-        top, terms = self.leading_sources, self.location_terms
-        return top_sources.source_term_pairs(top, terms, self.site_sizes)
-
     @stage
     def source_hits(self) -> DataFrame:
         attributed = self.results(Detail.LISTING | Detail.SOURCE, copies=True)
         hits = top_sources.source_hits(self.leading_sources, attributed, self.site_sizes)
-        return hits.dropDuplicates(["result_id", "db_url"])
+        return results.unique_results(hits)
+
+    def _top_source_inputs(self) -> tuple[DataFrame, ...]:
+        return self.leading_sources, self.location_terms, self.source_hits, self.site_sizes
 
     @stage
     def top_source_results(self) -> DataFrame:
-        return top_sources.top_source_results(self.source_term_pairs, self.source_hits)
+        return top_sources.top_source_results(*self._top_source_inputs())
 
     @stage
     def top_source_summary(self) -> DataFrame:
-        return top_sources.summarize_top_sources(self.source_term_pairs, self.source_hits)
+        return top_sources.summarize_top_sources(*self._top_source_inputs())
 
     @stage
     def top_source_best_results(self) -> DataFrame:
-        return top_sources.best_placed(self.source_term_pairs, self.source_hits)
+        return top_sources.best_placed(*self._top_source_inputs())
 
     @stage
     def top_sources_side_by_side(self) -> DataFrame:

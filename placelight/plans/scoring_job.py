@@ -14,6 +14,7 @@ from placelight.scoring import DATED_TERM_KEY
 from placelight.settings import DEFAULT_SETTINGS, ScoringSettings
 from placelight.sources.files import join_path
 from placelight.sources.schemas import SCORING_TABLES
+from placelight.sources.scratch import temporary_tables
 from placelight.sources.stages import Stages
 from placelight.sources.warehouse import Warehouse
 
@@ -46,7 +47,7 @@ HELPER_STAGES = (
     "sites",
     "ratings",
     "listings",
-    "domain_weights",
+    "weighted_domains",
     "shown_urls",
     "enriched",
     "recorded_listings",
@@ -109,7 +110,8 @@ class ScoringJob:
             stored=PUBLISHED_TABLES + HELPER_STAGES,
             store=lambda name, build: self._store(name, build, log),
         )
-        for_each_name(self._spark, lambda name: getattr(graph, name), PUBLISHED_TABLES[:last])
+        with temporary_tables():
+            graph.build(PUBLISHED_TABLES[:last])
         if stop_after is None:
             log.finish()
             self.drop_helpers()

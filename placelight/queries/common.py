@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelight.concurrency import for_each_name
 from placelight.plans.graph import ScoringGraph
 from placelight.sources.scratch import folder_or_scratch
 from placelight.sources.warehouse import Warehouse
@@ -16,7 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def graph_over(spark: SparkSession, data_dir: str, *stored: str) -> ScoringGraph:
     """The scoring stages over a folder of tables, with those that a query reads twice stored."""
     graph = ScoringGraph(Warehouse(spark, data_dir).read, stored=stored)
-    for_each_name(spark, lambda name: getattr(graph, name), stored)
+    graph.build(stored)
     return graph
 
 

@@ -56,27 +56,27 @@ def result_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_best_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heaviest source on each result's domain, or the map service if that weighs more."""
-    attributed = graph_over(spark, data_dir, "domain_weights").results(Detail.SOURCE)
+    attributed = graph_over(spark, data_dir, "weighted_domains").results(Detail.SOURCE)
     return attributed.select("result_id", "dom_src", "dom_wgt", "map_wgt", "top_src")
 
 
 def source_match_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each result on a review site is the location's own listing."""
-    graph = graph_over(spark, data_dir, "domain_weights")
+    graph = graph_over(spark, data_dir, "weighted_domains")
     stats = known_urls.location_source_stats(graph.table("location_urls"), graph.ratings)
     return matching.score_source_match(graph.results(Detail.SOURCE), stats, graph.site_sizes)
 
 
 def score_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result's effective weight, rating statistics and industry norms."""
-    return graph_over(spark, data_dir, "listings").score_inputs
+    return graph_over(spark, data_dir).score_inputs
 
 
 def enriched_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build and store the wide result table, with every match, flag and weight on one row."""
-    enriched = graph_over(spark, data_dir, "listings").enriched_results
+    enriched = graph_over(spark, data_dir).enriched_results
     return publish(enriched, "enriched_results", output_dir)
 
 

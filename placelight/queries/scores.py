@@ -6,54 +6,48 @@ from placelight.plans import layouts
 from placelight.queries.common import graph_over, publish
 from placelight.scoring import overview, reports
 
-# The stages worth storing on the way to slots, scores, best searches and top sources.
-_FOR_SLOTS = ("sites", "listings", "shown_urls")
-_FOR_SCORES = ("listings",)
-_FOR_BEST = (*_FOR_SCORES, "searches")
-_FOR_TOP_SOURCES = ("sites", "domain_weights", "leading_sources")
-
 
 def slot_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results found, the missing listings and the missing home pages as one table of slots."""
-    return graph_over(spark, data_dir, *_FOR_SLOTS).slot_union
+    return graph_over(spark, data_dir, "sites", "shown_urls").slot_union
 
 
 def slot_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot's weights for position, likeness to a home page, map, sub-links and source."""
-    graph = graph_over(spark, data_dir, *_FOR_SLOTS)
+    graph = graph_over(spark, data_dir, "sites", "shown_urls")
     return graph.weigh(graph.slot_union).select(*layouts.SLOT_WEIGHTS)
 
 
 def slot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot's score and label, from its weights, rating, owner and any penalty."""
-    return graph_over(spark, data_dir, *_FOR_SLOTS).slot_scores
+    return graph_over(spark, data_dir, "sites", "shown_urls").slot_scores
 
 
 def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot scores per search and domain, so that a domain counts by its best slot."""
-    return graph_over(spark, data_dir, *_FOR_SCORES).domain_scores
+    return graph_over(spark, data_dir).domain_scores
 
 
 def search_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's home page, source, map and penalty scores, and their totals."""
-    return graph_over(spark, data_dir, *_FOR_SCORES).searches.select(*layouts.SEARCH_TOTALS)
+    return graph_over(spark, data_dir).searches.select(*layouts.SEARCH_TOTALS)
 
 
 def search_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every search from 0 to 999, blend that into the overall score, and publish it."""
-    scores = graph_over(spark, data_dir, *_FOR_SCORES).search_scores
+    scores = graph_over(spark, data_dir).search_scores
     return publish(scores, "search_scores", output_dir)
 
 
 def homepage_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search, how many slots look like a home page and how the real one does on the map."""
-    graph = graph_over(spark, data_dir, *_FOR_SCORES)
+    graph = graph_over(spark, data_dir)
     return reports.homepage_signals(graph.score(graph.found_slots))
 
 
 def best_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's most telling search, the one with the greatest absolute total; ties stay."""
-    return graph_over(spark, data_dir, *_FOR_BEST).best_searches
+    return graph_over(spark, data_dir, "searches").best_searches
 
 
 def best_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +62,7 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the score of each location and term moves from one crawl to the next."""
-    return reports.score_movement(graph_over(spark, data_dir, *_FOR_SCORES).searches)
+    return reports.score_movement(graph_over(spark, data_dir).searches)
 
 
 def negative_content_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,41 +75,41 @@ def negative_content_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings to put on record: results of a best search on a weighty source that is lacking."""
-    return graph_over(spark, data_dir, *_FOR_BEST, "sites", "best_results").source_suggestions
+    return graph_over(spark, data_dir, "sites", "searches", "best_results").source_suggestions
 
 
 def map_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map listings for locations that have none on record, from their best search's map links."""
-    return graph_over(spark, data_dir, *_FOR_BEST, "sites", "best_results").map_suggestions
+    return graph_over(spark, data_dir, "sites", "searches", "best_results").map_suggestions
 
 
 def homepage_suggestions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish likely home pages for locations without one, the most convincing first."""
-    graph = graph_over(spark, data_dir, *_FOR_BEST, "found_slots", "domain_scores")
+    graph = graph_over(spark, data_dir, "found_slots", "domain_scores", "searches")
     return publish(graph.homepage_suggestions, "homepage_suggestions", output_dir)
 
 
 def top_source_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each location's top two sources and each of its terms, the results from that source."""
-    return graph_over(spark, data_dir, *_FOR_TOP_SOURCES, "source_hits").top_source_results
+    return graph_over(spark, data_dir, "sites", "leading_sources", "source_hits").top_source_results
 
 
 def top_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best rank, ratings and ownership of each location's top two sources, per term."""
-    return graph_over(spark, data_dir, *_FOR_TOP_SOURCES).top_source_summary
+    return graph_over(spark, data_dir, "sites", "leading_sources").top_source_summary
 
 
 def top_source_best_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-placed result of each top source and term, and the sources that never showed."""
-    graph = graph_over(spark, data_dir, *_FOR_TOP_SOURCES, "source_hits")
+    graph = graph_over(spark, data_dir, "sites", "leading_sources", "source_hits")
     return graph.top_source_best_results
 
 
 def top_sources_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's first and second source next to each other, one row per term."""
-    return graph_over(spark, data_dir, *_FOR_TOP_SOURCES).top_sources_side_by_side
+    return graph_over(spark, data_dir, "sites", "leading_sources").top_sources_side_by_side
 
 
 def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,5 +121,5 @@ def location_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the dashboard table: each best search with its score, top sources and warnings."""
-    graph = graph_over(spark, data_dir, *_FOR_BEST, "sites", "enriched", "leading_sources")
+    graph = graph_over(spark, data_dir, "sites", "searches", "enriched", "leading_sources")
     return publish(graph.location_overview, "location_overview", output_dir)

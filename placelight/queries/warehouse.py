@@ -88,7 +88,7 @@ def incremental_score_upsert(
     cutoff: date = date(2024, 2, 12),
 ) -> DataFrame:
     """Score what was loaded before ``cutoff``, then upsert the searches that the rest touches."""
-    graph = graph_over(spark, data_dir, "sites", "listings", "ratings", "domain_weights")
+    graph = graph_over(spark, data_dir, "sites", "ratings", "weighted_domains", "map_listing_stats")
     path = join_path(folder_or_scratch(spark, output_dir), "current_search_scores")
     scores = VersionedTable(spark, path, newest_by(SEARCH_KEY))
     is_new = F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz")
@@ -109,7 +109,9 @@ def blended_score_merge(
     standings = VersionedTable(spark, path)
     locations = read_table(spark, data_dir, "locations")
     standings.replace(locations.select("location_id", "rep_score"), version=0)
-    score_updates.merge_search_scores(standings, best_searches(spark, data_dir), _version_of(as_of))
+    version = _version_of(as_of)
+    if not standings.has_reached(version):
+        score_updates.merge_search_scores(standings, best_searches(spark, data_dir), version)
     return standings.read()
 
 

@@ -1,19 +1,22 @@
-"""How each location's most important review sources fare in its searches."""
+"""How each location's most important review sources fare in its searches.
+
+A source may have many listings and many results. They are paired last, and only by the reports
+whose rows are such pairs. ``sizes`` is the summary in which large locations are looked for.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelight.functions.numbers import flag, or_else
 from placelight.listings.source_ranks import SOURCE_KEY
-from placelight.operators.joins import lookup
+from placelight.operators.joins import join_nulls_equal, lookup
 from placelight.operators.ranking import keep_extremes, side_by_side
 from placelight.scoring import NOT_SHOWN_RANK, TERM_KEY
 
 TOP_SOURCES = 2
 
 _SOURCE_TERM_KEY = [*SOURCE_KEY, "search_term_type", "term"]
-_PAIR_KEY = [*SOURCE_KEY, "db_url", "search_term_type", "term"]
-_ROW_KEY = [*_PAIR_KEY, "result_id"]
+_ROW_KEY = [*SOURCE_KEY, "db_url", "search_term_type", "term", "result_id"]
 _SOURCE_FACTS = ["src_rank", "num_display_ratings", "overall_rating"]
 _RESULT_FACTS = ["result_rank", "serp_url", "rating", "review_link_text", "is_my_src"]
 
@@ -24,60 +27,67 @@ def leading_sources(coverage: DataFrame) -> DataFrame:
     return top.select(*SOURCE_KEY, "db_url", *_SOURCE_FACTS)
 
 
-def source_term_pairs(top: DataFrame, terms: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each top source with each term that was searched for its location."""
-    pairs = lookup(terms, top, ["location_id"], spread_by=TERM_KEY, how="inner", keys_like=sizes)
-    return pairs.select(*_PAIR_KEY, *_SOURCE_FACTS)
-
-
 def source_hits(top: DataFrame, results: DataFrame, sizes: DataFrame) -> DataFrame:
     """The listed results that are attributed to a top source of their location."""
     listed = (
-        results.where((F.col("result_rank") >= 0) & F.col("location_id").isNotNull())
+        results.where(F.col("result_rank") >= 0)
         .withColumnsRenamed({"top_src": "source_code", "url": "serp_url"})
         .select(*_SOURCE_TERM_KEY, "result_id", *_RESULT_FACTS)
     )
-    hits = lookup(listed, top, SOURCE_KEY, spread_by=["result_id"], how="inner", keys_like=sizes)
-    return hits.select(*_ROW_KEY, *_SOURCE_FACTS, *_RESULT_FACTS)
+    sources = top.select(*SOURCE_KEY).distinct()
+    return lookup(
+        listed, sources, SOURCE_KEY, spread_by=["result_id"], how="left_semi", keys_like=sizes
+    )
 
 
-def top_source_results(pairs: DataFrame, hits: DataFrame) -> DataFrame:
-    """For each top source and term of a location: its hits, or one row without any.
+def top_source_results(
+    top: DataFrame, terms: DataFrame, hits: DataFrame, sizes: DataFrame
+) -> DataFrame:
+    """For each listing on a top source and each term: the hits, or one row without any.
 
-    The hits are the large side, and an outer join could not spread them. So the pairs for which
+    The hits are the large side, and an outer join could not spread them. So the terms for which
     a source never showed are found separately.
     """
-    unshown = lookup(
-        pairs,
-        hits.select(*_SOURCE_TERM_KEY).distinct(),
-        _SOURCE_TERM_KEY,
-        spread_by=["db_url"],
-        how="left_anti",
-        nulls_equal=True,
-    )
-    return hits.unionByName(unshown, allowMissingColumns=True)
-
+    expected = _for_each_term(top.select(*SOURCE_KEY).distinct(), terms, sizes)
+    shown = hits.select(*_SOURCE_TERM_KEY).distinct()
+    unshown = join_nulls_equal(expected, shown, _SOURCE_TERM_KEY, "left_anti")
+    return lookup(
+        hits.unionByName(unshown, allowMissingColumns=True),
+        top,
+        SOURCE_KEY,
+        spread_by=[*TERM_KEY, "result_id"],
+        how="inner",
+        keys_like=sizes,
+    ).select(*_ROW_KEY, *_SOURCE_FACTS, *_RESULT_FACTS)
+
+
+def best_placed(top: DataFrame, terms: DataFrame, hits: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The best-placed results of each top source and term, ties and unshown sources included."""
+    best = keep_extremes(hits, _SOURCE_TERM_KEY, "result_rank", F.min, spread_by=["result_id"])
+    facts = ["src_rank", "overall_rating", "result_rank", "serp_url", "is_my_src"]
+    return top_source_results(top, terms, best, sizes).select(*_ROW_KEY, *facts)
 
-def summarize_top_sources(pairs: DataFrame, hits: DataFrame) -> DataFrame:
-    """One row per top source and term: best rank, mean ratings, and whether a listing is known.
 
-    All listings of a source have the same hits, so one more row for each leaves the means alone.
-    """
-    rows = hits.unionByName(pairs, allowMissingColumns=True)
-    return rows.groupBy(*_SOURCE_TERM_KEY, "src_rank").agg(
-        F.max("is_my_src").alias("is_my_src"),
-        F.max(flag(F.col("db_url").isNull())).alias("no_db_url"),
-        F.avg("num_display_ratings").alias("avg_display_ratings"),
-        F.avg("overall_rating").alias("avg_rating"),
-        or_else(F.min("result_rank"), NOT_SHOWN_RANK).alias("min_rank"),
+def summarize_top_sources(
+    top: DataFrame, terms: DataFrame, hits: DataFrame, sizes: DataFrame
+) -> DataFrame:
+    """One row per top source and term: best rank, mean ratings, and whether a listing is known."""
+    of_listings = {
+        "no_db_url": F.max(flag(F.col("db_url").isNull())),
+        "avg_display_ratings": F.avg("num_display_ratings"),
+        "avg_rating": F.avg("overall_rating"),
+    }
+    sources = top.groupBy(*SOURCE_KEY, "src_rank").agg(
+        *(measure.alias(name) for name, measure in of_listings.items())
+    )
+    shown = hits.groupBy(*_SOURCE_TERM_KEY).agg(
+        F.max("is_my_src").alias("is_my_src"), F.min("result_rank").alias("min_rank")
+    )
+    return (
+        join_nulls_equal(_for_each_term(sources, terms, sizes), shown, _SOURCE_TERM_KEY, "left")
+        .withColumn("min_rank", or_else("min_rank", NOT_SHOWN_RANK))
+        .select(*_SOURCE_TERM_KEY, "src_rank", "is_my_src", *of_listings, "min_rank")
     )
-
-
-def best_placed(pairs: DataFrame, hits: DataFrame) -> DataFrame:
-    """The best-placed results of each top source and term, ties and unshown sources included."""
-    best = keep_extremes(hits, _SOURCE_TERM_KEY, "result_rank", F.min, spread_by=_ROW_KEY)
-    facts = ["src_rank", "overall_rating", "result_rank", "serp_url", "is_my_src"]
-    return top_source_results(pairs, best).select(*_ROW_KEY, *facts)
 
 
 def first_and_second(summary: DataFrame) -> DataFrame:
@@ -90,3 +100,7 @@ def first_and_second(summary: DataFrame) -> DataFrame:
         "src{}_mine": F.col("is_my_src"),
     }
     return side_by_side(summary, TERM_KEY, ["src_rank", "source_code"], TOP_SOURCES, columns)
+
+
+def _for_each_term(sources: DataFrame, terms: DataFrame, sizes: DataFrame) -> DataFrame:
+    return lookup(terms, sources, ["location_id"], spread_by=TERM_KEY, how="inner", keys_like=sizes)

@@ -16,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A scoring run compiles far more than the default 100 classes, and reuses many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Spark renders the whole plan as text after every stage; the short form is much cheaper.
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows plan building severalfold.

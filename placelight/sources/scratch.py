@@ -20,12 +20,12 @@ _scoped_folders: ContextVar[list["ScratchFolder"]] = ContextVar("scoped_folders"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only on one machine may it be unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     own_folder = tempfile.mkdtemp(prefix="placelight-")
     _make_for_this_application(spark, own_folder)

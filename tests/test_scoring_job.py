@@ -52,6 +52,7 @@ def test_a_run_after_a_finished_one_replaces_every_table(
         sizes = job.table_sizes().collect()
         assert [size.table_name for size in sizes] == list(PUBLISHED_TABLES)
         assert any(size.row_count for size in sizes) == has_rows
+        assert_matches_definition(job.summary(), tables, "search_scoring_job")
 
 
 def test_a_bad_source_publishes_nothing(spark, empty_tables, tmp_path):
@@ -94,19 +95,19 @@ def test_a_search_worked_out_by_hand(spark, empty_tables, tmp_path):
     assert (scored.new_rep_score, scored.score_change) == (pytest.approx(410.5), 10)
 
 
-@pytest.mark.parametrize(
-    "query", [warehouse.incremental_score_upsert, warehouse.blended_score_merge]
-)
-def test_repeating_an_update_changes_nothing(spark, small_tables, tmp_path, query):
-    first = rows_of(query(spark, small_tables, str(tmp_path)))
-    assert rows_of(query(spark, small_tables, str(tmp_path))) == first
+def test_repeating_an_increment_changes_nothing(spark, small_tables, tmp_path):
+    first = rows_of(warehouse.incremental_score_upsert(spark, small_tables, str(tmp_path)))
+    assert rows_of(warehouse.incremental_score_upsert(spark, small_tables, str(tmp_path))) == first
 
 
-def test_a_later_merge_blends_into_the_stored_scores(spark, small_tables, tmp_path):
-    first = warehouse.blended_score_merge(spark, small_tables, str(tmp_path), date(2024, 4, 1))
-    second = warehouse.blended_score_merge(spark, small_tables, str(tmp_path), date(2024, 5, 1))
+def test_each_date_blends_into_the_stored_scores_once(spark, small_tables, tmp_path):
+    first, repeated, later = (
+        warehouse.blended_score_merge(spark, small_tables, str(tmp_path), date(2024, month, 1))
+        for month in (4, 4, 5)
+    )
     stored = rows_of(first.select("location_id", "rep_score"))
-    assert rows_of(second.select("location_id", "old_score")) == stored
+    assert rows_of(repeated) == rows_of(first)
+    assert rows_of(later.select("location_id", "old_score")) == stored
 
 
 def test_the_audit_quarantines_the_rows_that_it_counts(spark, odd_tables, tmp_path):
