@@ -47,7 +47,9 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _similar_reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export the physician reviews that are most like the labelled examples of a topic."""
-    return find_similar_reviews(_source(spark, args), args.output, args.topic, args.latent_topics)
+    return find_similar_reviews(
+        _source(spark, args), args.output, args.topic, args.latent_topics, sample_size=args.sample
+    ).orderBy("match_rank")
 
 
 def _train_topics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -102,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     similar = command("similar-reviews", _similar_reviews, data, source, output)
     similar.add_argument("--topic", default=DEFAULT_TOPIC, help="label of the examples")
     similar.add_argument("--latent-topics", type=int, default=DEFAULT_TOPICS)
+    similar.add_argument("--sample", type=int, help="search only this many reviews, as a trial")
 
     train = command("train-topics", _train_topics, output)
     train.add_argument("--csv", required=True, help="file or folder of the crowd's export")

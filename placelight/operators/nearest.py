@@ -22,7 +22,7 @@ def top_cosine_matches(
     key: str,
     query_key: str,
     decimals: int = 9,
-    queries_per_pass: int = 2048,
+    queries_per_pass: int = 1024,
 ) -> DataFrame:
     """For each query, the ``k`` closest rows with their ``similarity`` and ``match_rank``.
 

@@ -28,6 +28,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths name the same file or folder, however they are spelled."""
+    places = (hadoop_path(spark, spelling) for spelling in (path, other))
+    first, second = (file_system.makeQualified(location) for file_system, location in places)
+    return first.equals(second)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     file_system, location = hadoop_path(spark, folder)

@@ -6,11 +6,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from placelight.concurrency import for_each_name
-from placelight.sources.files import join_path
+from placelight.sources.files import is_same_place, join_path
 from placelight.sources.schemas import SCORING_TABLES, TABLE_COLUMNS, table_schema
 
 # Formats whose files do not record column types.
 _UNTYPED_FORMATS = ("csv", "json")
+# Truncating instead of dropping keeps a published table's grants and indexes.
+_JDBC_OPTIONS = {"truncate": "true", "preferTimestampNTZ": "true"}
 
 
 class SchemaMismatchError(ValueError):
@@ -44,8 +46,7 @@ class Warehouse:
     def options_for(self, name: str) -> dict[str, str]:
         """All data source options for one table."""
         if self.format == "jdbc":
-            # Truncating instead of dropping keeps a published table's grants and indexes.
-            target = {"dbtable": self.address(name), "truncate": "true"}
+            target = {"dbtable": self.address(name), **_JDBC_OPTIONS}
         else:
             target = {"path": self.address(name)}
         return {**target, **self.options, **self.table_options.get(name, {})}
@@ -93,6 +94,8 @@ def snapshot(
 
     All tables are checked first, so a bad source never leaves a mix of old and new snapshots.
     """
+    if source.format == "parquet" and is_same_place(source.spark, source.root, folder):
+        raise ValueError(f"Snapshots in {folder} would overwrite their own sources")
     names = list(names)
     target = Warehouse(source.spark, folder)
     for_each_name(source.spark, source.check, names)

@@ -6,7 +6,7 @@ import pytest
 
 from placelight.cli import main
 from placelight.queries.catalog import QUERIES
-from placelight.sources.csv_files import export_csv
+from placelight.sources.csv_files import export_csv, read_csv
 from placelight.sources.warehouse import Warehouse
 from tests.support import assert_matches_definition
 
@@ -29,3 +29,9 @@ def test_training_takes_its_grid_from_a_file(spark, odd_tables, tmp_path):
     grid.write_text(json.dumps({"norm": ["l1", "l2"], "max_features": [None, 3]}))
     main(["train-topics", "--csv", path, "--output", str(tmp_path), "--grid", str(grid)])
     assert Warehouse(spark, str(tmp_path)).read("grid_accuracy").count() == 4
+
+
+def test_a_trial_search_reads_a_sample(spark, small_tables, tmp_path):
+    main(["similar-reviews", "--data", small_tables, "--output", str(tmp_path), "--sample", "30"])
+    schema = "review_id long, comment_text string, similarity_score double"
+    assert read_csv(spark, str(tmp_path / "similar_reviews.csv"), schema).count() == 30

@@ -5,6 +5,7 @@ import shutil
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from placelight.plans.scoring_job import PUBLISHED_TABLES, ScoringJob
@@ -39,20 +40,24 @@ def test_a_stopped_run_resumes_without_redoing_stages(large_spark, odd_tables, t
     assert helper_stages(large_spark) == helpers
     for name in PUBLISHED_TABLES:
         assert_matches_definition(job.published.read(name), odd_tables, name)
+    likeness = pq.read_table(tmp_path / "homepage_suggestions.parquet")["max_hp_score"].to_pylist()
+    assert likeness == sorted(likeness, reverse=True)
 
 
 def test_a_run_after_a_finished_one_replaces_every_table(
     spark, small_tables, empty_tables, tmp_path
 ):
     source, output = tmp_path / "source", str(tmp_path / "output")
+    mirror = Warehouse(spark, str(tmp_path / "mirror"), "orc")
     for tables, has_rows in ((small_tables, True), (empty_tables, False)):
         shutil.copytree(tables, source, dirs_exist_ok=True, copy_function=shutil.copyfile)
-        job = ScoringJob(Warehouse(spark, str(source)), output)
+        job = ScoringJob(Warehouse(spark, str(source)), output, mirror=mirror)
         job.run()
         sizes = job.table_sizes().collect()
         assert [size.table_name for size in sizes] == list(PUBLISHED_TABLES)
         assert any(size.row_count for size in sizes) == has_rows
         assert_matches_definition(job.summary(), tables, "search_scoring_job")
+        assert_matches_definition(mirror.read("search_scores"), tables, "search_scores")
 
 
 def test_a_bad_source_publishes_nothing(spark, empty_tables, tmp_path):

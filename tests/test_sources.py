@@ -3,6 +3,7 @@
 import csv
 import itertools
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -55,12 +56,17 @@ def test_a_wrong_schema_stops_the_snapshot(spark, tmp_path):
     assert not (tmp_path / "copy").exists()
 
 
+def test_a_snapshot_never_overwrites_its_sources(spark, tmp_path):
+    with pytest.raises(ValueError, match="overwrite their own sources"):
+        snapshot(Warehouse(spark, str(tmp_path)), f"file:{tmp_path}/")
+
+
 def test_database_tables_are_truncated_and_options_stay_out_of_logs(spark):
     # The connection details are made up for the test.
     options = {"url": "jdbc:example://host/db", "password": "made-up"}
     database = Warehouse(spark, "crawl", "jdbc", options, {"tenants": {"numPartitions": "4"}})
     table = {"dbtable": "crawl.tenants", "truncate": "true", "numPartitions": "4"}
-    assert database.options_for("tenants") == options | table
+    assert database.options_for("tenants") == options | table | {"preferTimestampNTZ": "true"}
     assert "made-up" not in repr(database)
 
 
@@ -89,6 +95,12 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder_until_freed(spark):
     assert not file.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_versioned_table_upserts_once_and_compacts(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, newest_by(["key"]), max_changes=2)
     expected = {}
