@@ -17,9 +17,9 @@ BASELINE_NAMES = {
 
 
 def rated_results(results: DataFrame) -> DataFrame:
-    """The raw results that show both a rating and a review count, map results aside."""
-    is_plain = ~F.col("has_map").eqNullSafe(True) & F.col("map_link").isNull()
-    return results.where(is_plain & (F.col("rating") != "") & (F.col("review_link_text") != ""))
+    """The results that show both a rating and a review count, map results aside."""
+    is_rated = (F.col("rating") != "") & (F.col("review_link_text") != "")
+    return results.where(is_rated & (F.col("is_map") == 0))
 
 
 def domain_baselines(rated: DataFrame) -> DataFrame:

@@ -32,16 +32,12 @@ def location_terms(results: DataFrame, sites: DataFrame) -> DataFrame:
     return with_location_id(terms, sites, _TERM).select("location_id", *_TERM)
 
 
-def term_volumes(results: DataFrame) -> DataFrame:
+def term_volumes(unique: DataFrame) -> DataFrame:
     """Per term: its number of results, and the mean and least hit count the engine reported."""
-    return (
-        unique_results(results)
-        .groupBy("term")
-        .agg(
-            F.count("*").alias("ct"),
-            F.avg("total_search_count").alias("total_search_count"),
-            F.min("total_search_count").alias("min_tsc"),
-        )
+    return unique.groupBy("term").agg(
+        F.count("*").alias("ct"),
+        F.avg("total_search_count").alias("total_search_count"),
+        F.min("total_search_count").alias("min_tsc"),
     )
 
 

@@ -51,8 +51,9 @@ def lookup(
         spread_by: Left columns that vary among the rows of one key, ideally a row id.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         nulls_equal: Whether null keys match each other.
-        keys_like: A frame that is cheaper to scan than ``left`` and has some or all of the key
-            columns in about the same proportions. Hot keys are then looked for there.
+        keys_like: A frame that is cheaper to scan than ``left`` and has its keys in about the same
+            proportions. Hot keys are then looked for there. It may lack some key columns, as long
+            as few right rows agree in those that it has: they are all copied to every slice.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")

@@ -114,7 +114,7 @@ class ScoringGraph:
 
     # Locations and their listings
 
-    @stage
+    @summary_stage
     def profiles(self) -> DataFrame:
         """Locations of known tenants, with all their own and their derived columns."""
         return locations.profile_locations(self.table("locations"), self.table("tenants"))
@@ -137,7 +137,7 @@ class ScoringGraph:
     def source_weights(self) -> DataFrame:
         return ranks.settle_source_weights(self.table("source_weights"))
 
-    @stage
+    @summary_stage
     def ratings(self) -> DataFrame:
         return known_urls.current_ratings(self.table("rating_summaries"))
 
@@ -209,14 +209,18 @@ class ScoringGraph:
     def results(self, detail: Detail = Detail.LOCATION, *, copies: bool = False) -> DataFrame:
         """The results with at least these details; from the wide table if that is stored.
 
-        Removing copies takes a shuffle. Steps that keep few rows allow ``copies`` here, and
-        remove them afterwards.
+        Removing copies takes a shuffle. Steps that keep few rows allow ``copies`` here, and pass
+        what they keep to `without_copies`.
         """
         if "enriched" in self.stored:
             return self.enriched
         raw = self.table("search_results")
         return self.enrich(raw if copies else results.unique_results(raw), detail)
 
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """Rows taken from `results`, each once. Those of the wide table already are."""
+        return rows if "enriched" in self.stored else results.unique_results(rows)
+
     @stage
     def enriched(self) -> DataFrame:
         """The wide result table: every match, flag and weight on one row."""
@@ -243,8 +247,8 @@ class ScoringGraph:
 
     @summary_stage
     def domain_baselines(self) -> DataFrame:
-        rated = results.unique_results(baselines.rated_results(self.table("search_results")))
-        return baselines.domain_baselines(self.enrich(rated))
+        rated = baselines.rated_results(self.results(copies=True))
+        return baselines.domain_baselines(self.without_copies(rated))
 
     # Records against searches
 
@@ -375,7 +379,7 @@ class ScoringGraph:
     def best_results(self) -> DataFrame:
         located = self.results(copies=True)
         chosen = suggestions.results_of_searches(located, self.best, self.site_sizes)
-        return results.unique_results(chosen)
+        return self.without_copies(chosen)
 
     @stage
     def source_suggestions(self) -> DataFrame:
@@ -406,7 +410,7 @@ class ScoringGraph:
     def source_hits(self) -> DataFrame:
         attributed = self.results(Detail.LISTING | Detail.SOURCE, copies=True)
         hits = top_sources.source_hits(self.leading_sources, attributed, self.site_sizes)
-        return results.unique_results(hits)
+        return self.without_copies(hits)
 
     def _top_source_inputs(self) -> tuple[DataFrame, ...]:
         return self.leading_sources, self.location_terms, self.source_hits, self.site_sizes
@@ -434,7 +438,7 @@ class ScoringGraph:
     @stage
     def location_overview(self) -> DataFrame:
         """Sorted for the dashboard; the trailing keys let the sort split into even ranges."""
-        volumes = crawl_reports.term_volumes(self.table("search_results"))
+        volumes = crawl_reports.term_volumes(self.results())
         pages, sources = self.page_summary, self.top_sources_side_by_side
         rows = overview.location_overview(self.best, pages, sources, volumes, self.profiles)
         order = [F.desc("search_term_type"), F.desc("broad_term"), "location_id", "term"]

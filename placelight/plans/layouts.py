@@ -19,7 +19,7 @@ ENRICHED_STAGE = """
     result_id is_first_crawl search_term_type term search_date result_rank subrank url map_link
     rating review_link_text has_map is_map indent_count rating_num reviews_num domain location_id
     location_name web industry is_hp is_hp_domain src is_comp is_my_src dom_wgt map_wgt top_src
-    weight weight2 num_ratings num_display_ratings overall_rating created_date
+    weight weight2 num_ratings num_display_ratings overall_rating created_date total_search_count
 """.split()
 
 ENRICHED_RESULTS = """

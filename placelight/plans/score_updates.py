@@ -43,13 +43,15 @@ def upsert_touched_scores(
         return lookup(rows, owners, SITE_KEY, spread_by=["result_id"], **options)
 
     def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-        options = {"how": "left_semi", "nulls_equal": True, "keys_like": results}
+        options = {"how": "left_semi", "nulls_equal": True}
         return lookup(rows, keys, keys.columns, spread_by=["result_id"], **options)
 
     increment = locate(results.where(is_new & (F.col("result_rank") >= 0)))
     touched = materialize(increment.select(*SEARCH_KEY).distinct(), "touched_searches")
-    # Term and date rule out most of the history before it has to be joined to its locations.
-    candidates = among(results, touched.select(*SEARCHED).distinct())
+    # The scan skips older files, and term and date rule out most other rows before any is located.
+    earliest = touched.agg(F.min("search_date")).first()[0]
+    recent = results.where(F.isnull("search_date") | (F.col("search_date") >= F.lit(earliest)))
+    candidates = among(recent, touched.select(*SEARCHED).distinct())
     affected = among(locate(candidates), touched).select(*results.columns)
 
     known = scores.read().select(*SEARCH_KEY, F.lit("updated").alias("change_kind"))

@@ -93,7 +93,8 @@ def location_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How broad each term is, by its results and the hit counts the engine reported."""
-    return crawl_reports.term_volumes(read_table(spark, data_dir, "search_results"))
+    unique = results.unique_results(read_table(spark, data_dir, "search_results"))
+    return crawl_reports.term_volumes(unique)
 
 
 def competitor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,14 +51,9 @@ def top_source_results(
     expected = _for_each_term(top.select(*SOURCE_KEY).distinct(), terms, sizes)
     shown = hits.select(*_SOURCE_TERM_KEY).distinct()
     unshown = join_nulls_equal(expected, shown, _SOURCE_TERM_KEY, "left_anti")
-    return lookup(
-        hits.unionByName(unshown, allowMissingColumns=True),
-        top,
-        SOURCE_KEY,
-        spread_by=[*TERM_KEY, "result_id"],
-        how="inner",
-        keys_like=sizes,
-    ).select(*_ROW_KEY, *_SOURCE_FACTS, *_RESULT_FACTS)
+    rows = hits.unionByName(unshown, allowMissingColumns=True)
+    paired = lookup(rows, top, SOURCE_KEY, spread_by=[*TERM_KEY, "result_id"], how="inner")
+    return paired.select(*_ROW_KEY, *_SOURCE_FACTS, *_RESULT_FACTS)
 
 
 def best_placed(top: DataFrame, terms: DataFrame, hits: DataFrame, sizes: DataFrame) -> DataFrame:
