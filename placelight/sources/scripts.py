@@ -13,8 +13,10 @@ from placelight.sources.warehouse import Warehouse
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _QUOTED_OR_COMMENT = re.compile(rf"({_QUOTED})|--[^\n]*|/\*.*?\*/", re.DOTALL)
 _STATEMENT = re.compile(rf"(?:{_QUOTED}|[^;])+", re.DOTALL)
+# Storage options between the name and AS, such as sort keys, do not affect the rows.
 _CREATE_AS = re.compile(
-    r"create\s+(?:\w+\s+)*?table\s+(?:if\s+not\s+exists\s+)?(?P<name>\S+)\s+as\b(?P<select>.+)",
+    r"create\s+(?:\w+\s+)*?table\s+(?:if\s+not\s+exists\s+)?(?P<name>[^\s(]+)"
+    r".*?\bas\b(?P<select>[\s(]*(?:select|with)\b.+)",
     re.IGNORECASE | re.DOTALL,
 )
 _REPORT_SCHEMA = (

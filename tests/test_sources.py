@@ -154,7 +154,8 @@ def test_script_preview_shows_rows_and_changes_nothing(spark, odd_tables, tmp_pa
         DROP TABLE locations;
         create temp table work.ids as select location_id, web from locations;
         Update locations set web = NULL;
-        CREATE TABLE first_ids AS (SELECT location_id FROM ids WHERE location_id < 4);
+        CREATE TABLE first_ids SORTKEY (1) AS (SELECT location_id FROM ids WHERE location_id < 4);
+        CREATE TABLE plain (a int, b int GENERATED ALWAYS AS (a + 1));
         """
     )
     report = preview_script(Warehouse(spark, odd_tables), str(script), ["locations"])
@@ -163,6 +164,7 @@ def test_script_preview_shows_rows_and_changes_nothing(spark, odd_tables, tmp_pa
         (2, "previewed", "work.ids", "location_id,web", 10),
         (3, "skipped", None, None, None),
         (4, "previewed", "first_ids", "location_id", 3),
+        (5, "skipped", None, None, None),
     ]
     assert "first_ids" in capsys.readouterr().out
     assert not spark.catalog.tableExists("first_ids")
