@@ -57,8 +57,11 @@ class ListingMatcher:
         A match through the map link beats one through the URL; then the longest listing wins.
         """
         url, link = F.col("url"), F.col("map_link")
-        hits = F.filter("listings", lambda known: _overlaps(known, url) | _overlaps(known, link))
-        by_link = F.filter("hits", lambda known: _overlaps(known, link))
+        by_url = F.filter("listings", lambda known: _overlaps(known, url))
+        by_any = F.filter("listings", lambda known: _overlaps(known, url) | _overlaps(known, link))
+        # Most results have no map link, and are spared that half of the comparisons.
+        hits = F.when(link.isNull(), by_url).otherwise(by_any)
+        by_link = F.when(link.isNotNull(), F.filter("hits", lambda known: _overlaps(known, link)))
         matched = results.withColumn("hits", hits).withColumns(
             {
                 "n_matches": or_else(F.array_size("hits"), 0).cast("long"),

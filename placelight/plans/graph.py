@@ -36,6 +36,13 @@ class Detail(enum.Flag):
     ALL = LISTING | SOURCE | RATINGS
 
 
+_STAGE_BEHIND = {
+    Detail.LISTING: "matcher",
+    Detail.SOURCE: "weighted_domains",
+    Detail.RATINGS: "ratings",
+}
+
+
 def store_in_scratch(name: str, build: Build) -> DataFrame:
     """The default way to store a stage: as an intermediate table of this application."""
     return materialize(build(), name)
@@ -112,6 +119,21 @@ class ScoringGraph:
         spark = self.table("locations").sparkSession
         for_each_name(spark, lambda name: getattr(self, name), names)
 
+    def over(self, raw: DataFrame, stored: Collection[str] = ()) -> "ScoringGraph":
+        """The same stages, from the same tables but for other search results."""
+
+        def read(name: str) -> DataFrame:
+            return raw if name == "search_results" else self.table(name)
+
+        return ScoringGraph(read, self.settings, stored)
+
+    def only_for(self, wanted: DataFrame, stored: Collection[str] = ()) -> "ScoringGraph":
+        """The same stages for the results of some locations, whose scores depend on no others."""
+        raw = self.table("search_results")
+        sites = with_known_size(self.sites.join(wanted, "location_id", "left_semi"), "sites")
+        theirs = locations.with_location_id(raw, sites, ["result_id"]).select(*raw.columns)
+        return self.over(materialize(theirs, "results"), stored)
+
     # Locations and their listings
 
     @summary_stage
@@ -197,8 +219,7 @@ class ScoringGraph:
     def _sites_for(self, detail: Detail) -> DataFrame:
         if detail is Detail.LOCATION:
             return self.sites
-        if Detail.LISTING | Detail.SOURCE in detail:
-            self.build(["matcher", "weighted_domains"])
+        self.build(name for part, name in _STAGE_BEHIND.items() if part in detail)
         sites = self.matcher.sites if Detail.LISTING in detail else self.sites
         if Detail.SOURCE in detail:
             sites = known_urls.with_map_domain_weight(sites, self.weighted_domains, self.settings)

@@ -23,7 +23,8 @@ def review_sample(
     spark: SparkSession, data_dir: str, size: int = 50_000, seed: int = 42
 ) -> DataFrame:
     """A repeatable random sample of the candidate reviews, numbered in the order drawn."""
-    drawn = repeatable_sample(review_candidates(spark, data_dir), "review_id", size, seed, "draw_no")
+    candidates = review_candidates(spark, data_dir)
+    drawn = repeatable_sample(candidates, "review_id", size, seed, "draw_no")
     return drawn.select("review_id", "draw_no", "comment_text")
 
 

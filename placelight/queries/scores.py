@@ -1,10 +1,11 @@
 """Queries on scores, and the suggestions and dashboards built from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placelight.plans import layouts
 from placelight.queries.common import graph_over, publish
-from placelight.scoring import overview, reports
+from placelight.scoring import overview, reports, suggestions
 
 
 def slot_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +81,19 @@ def source_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map listings for locations that have none on record, from their best search's map links."""
-    return graph_over(spark, data_dir, "sites", "searches", "best_results").map_suggestions
+    graph = graph_over(spark, data_dir, "lacking_sources")
+    unlisted = graph.lacking_sources.where(F.col("source_code") == graph.settings.map_source)
+    results = graph.only_for(unlisted, ["searches", "best_results"]).best_results
+    return suggestions.suggest_map_listings(results, unlisted, graph.settings)
 
 
 def homepage_suggestions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish likely home pages for locations without one, the most convincing first."""
-    graph = graph_over(spark, data_dir, "found_slots", "domain_scores", "searches")
+    graph = graph_over(spark, data_dir)
+    without_page = graph.table("locations").where(F.isnull("web"))
+    graph = graph.only_for(without_page, ["found_slots", "domain_scores", "searches"])
     return publish(graph.homepage_suggestions, "homepage_suggestions", output_dir)
 
 

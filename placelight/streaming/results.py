@@ -83,10 +83,7 @@ class DailyPageSummary(FileStreamJob):
 
     def changes(self, batch: DataFrame) -> DataFrame:
         batch = materialize(batch, "arrivals")
-        graph = ScoringGraph(
-            lambda name: batch if name == self.source_table else self._source.read(name),
-            self._settings,
-        )
+        graph = ScoringGraph(self._source.read, self._settings).over(batch)
         matched = graph.enrich(batch, Detail.LISTING).dropna(subset="location_id")
         on_hp_domain = F.when(F.col("is_hp_domain") == 1, F.col("result_rank"))
         return (
