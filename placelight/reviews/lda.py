@@ -28,7 +28,9 @@ DEFAULT_TOPICS = 450
 _OWN_TERMS = 8192
 _SHARED_TERMS = 2048
 
-_MIN_BATCH_REVIEWS = 4096
+_MIN_BATCH_REVIEWS = 5000
+_MAX_BATCHES = 16
+_MIN_UPDATES = 5
 _REVIEWS_PER_BLOCK = 64
 _INFERENCE_STEPS = 15
 # Weights are kept above this, so that their products stay ordinary single-precision numbers.
@@ -97,26 +99,26 @@ def fit_lda(
     documents: DataFrame,
     n_topics: int = DEFAULT_TOPICS,
     *,
-    updates: int = 5,
     own_terms: int = _OWN_TERMS,
     seed: int = 0,
 ) -> LdaModel:
     """Fit topics to stored rows of ``review_id`` and ``tokens``.
 
+    The topics are revised after each batch. A large corpus is cut into many batches and gone
+    through once; a small one has few, and is gone through several times.
+
     Args:
-        updates: How often the topics are revised. A large corpus is cut into this many batches
-            and so read once; a small one is read several times.
         own_terms: Tokens beyond this many of the commonest are hashed into shared terms.
     """
     common, rare = split_vocabulary(tokens.vocabulary(documents), own_terms)
     # A vectoriser needs at least one term, and no token is empty.
     terms = Terms(common.to_pylist() or [""], 0 if rare is None else _SHARED_TERMS)
     corpus = materialize(terms.count(use_all_cores(documents, "review_id"), "review_id"), "counts")
-    n_batches = min(max(corpus.count() // _MIN_BATCH_REVIEWS, 1), updates)
+    n_batches = min(max(corpus.count() // _MIN_BATCH_REVIEWS, 1), _MAX_BATCHES)
     batch_number = F.pmod(F.xxhash64("review_id"), F.lit(n_batches))
 
     topics = np.random.default_rng(seed).gamma(100, 0.01, (len(terms), n_topics))
-    for update in range(updates):
+    for update in range(max(n_batches, _MIN_UPDATES)):
         batch = corpus.where(batch_number == update % n_batches)
         estimate = 1 / n_topics + n_batches * _topic_counts(batch, _affinity(topics))
         topics += (estimate - topics) / np.sqrt(update + 1)

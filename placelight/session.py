@@ -38,6 +38,11 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def is_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs locally, and not on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placelight.session import is_on_one_machine
 from placelight.sources.files import exists, hadoop_path, join_path
 
 _PROCESS_FOLDER = f"placelight-{uuid.uuid4().hex}"
@@ -25,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     own_folder = tempfile.mkdtemp(prefix="placelight-")
     _make_for_this_application(spark, own_folder)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placelight.operators.bounded import local_frame
-from placelight.session import session_settings
+from placelight.session import is_on_one_machine, session_settings
 from placelight.sources import files
 from placelight.sources.schemas import table_schema
 from placelight.sources.scratch import temporary_tables
@@ -28,7 +28,8 @@ class FileStreamJob(ABC):
     """Keeps a table under ``output_dir`` current with the Parquet files that arrive in ``inbox``.
 
     A job that is started again with the same folders resumes where it stopped. Each batch is
-    written under its id, so one that Spark replays after a failure changes nothing.
+    written under its id, so one that Spark replays after a failure changes nothing. On a
+    cluster, the number of shuffle partitions at the first start fixes that of the state for good.
 
     Args:
         inbox: A folder, a file or a pattern.
@@ -75,8 +76,7 @@ class FileStreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        state = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        with session_settings(self.spark, state):
+        with session_settings(self.spark, self._state_settings()):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -87,6 +87,14 @@ class FileStreamJob(ABC):
         """The table as it stands."""
         return self._contents(self.table)
 
+    def _state_settings(self) -> dict[str, str]:
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if is_on_one_machine(self.spark):
+            # Each partition opens a database, and streams do not merge small partitions.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        return settings
+
     def _contents(self, table: VersionedTable) -> DataFrame:
         if table.version() is not None:
             return table.read()
