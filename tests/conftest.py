@@ -52,14 +52,14 @@ def medium_tables() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_tables(tmp_path_factory) -> str:
+def odd_tables(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory) -> str:
+def empty_tables(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     for name in TABLE_COLUMNS:
         write_table(folder, name, [])

@@ -27,7 +27,7 @@ AS_IF_LARGE = {
 
 
 def write_table(folder: Path, name: str, rows: Iterable[Mapping], file: str | None = None) -> None:
-    """Write rows as a source table; columns that a row leaves out are null."""
+    """Write rows as a source table; columns that a row leaves out are null. Needs a session."""
     schema = to_arrow_schema(StructType.fromDDL(table_schema(name)))
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{file or name}.parquet")
