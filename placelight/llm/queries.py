@@ -5,7 +5,11 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelight.llm import mixing, packing, quality, secrets, url_filter
+from placelight.llm import mixing, packing, quality, secrets, token_counts, url_filter
+from placelight.llm.jaccard import JaccardJoin
+from placelight.llm.language import LanguageModel
+from placelight.llm.neighbours import CurveSearch
+from placelight.llm.toxicity import ToxicityModel
 from placelight.llm.words import word_count
 from placelight.operators.bounded import local_frame
 from placelight.sources.files import join_path
@@ -20,6 +24,7 @@ URL_RULES = (
 )
 # The weights that the sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
+TOXIC_FROM_SCORE = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,17 +32,46 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every vector whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return CurveSearch(k=5).search(embeddings, F.col("vec_id") % 50 == 0).matches
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out quarter."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = _is_in_fold(2, of=4)
+    predictions = LanguageModel.fit(documents.where(~held_out)).predict(documents)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seat every document, by its words, in a batch of sequences of similar length."""
     return packing.pack_batches(read_corpus_table(spark, data_dir, "documents"), word_count("text"))
 
 
+def paragraph_token_counts(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
+    """The byte-level BPE tokens of every document, attributed to its paragraphs."""
+    documents, text = read_corpus_table(spark, data_dir, "documents"), F.col("text")
+    paragraphs = token_counts.paragraph_sections(text)
+    return token_counts.attribute_tokens(documents, text, paragraphs, vocabulary=vocabulary)
+
+
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
     rules = local_frame(spark, URL_RULES, url_filter.RULE_SCHEMA)
     return url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, by links of 85% similarity or more on four-word shingles."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return JaccardJoin(shingle_words=4, threshold=0.85).components(documents)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements, the rules it fails, and whether it is kept."""
     return quality.apply_policy(_quality_ledger(spark, data_dir)).select(
@@ -54,6 +88,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned without the labels of the held-out third."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = _is_in_fold(1, of=3)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
+    scores = ToxicityModel.fit(documents, labels).score(documents)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def training_mix(documents: DataFrame) -> mixing.Mix:
     """Half as many words again, no document more than twice, and the typical length unchanged."""
     return mixing.mix_sources(
@@ -98,6 +142,10 @@ def document_secrets(
     )
 
 
+def _is_in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     return materialize(quality.build_ledger(documents), "quality-ledger")
