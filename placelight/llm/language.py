@@ -73,7 +73,7 @@ class LanguageModel:
             if not languages:
                 return cls((UNDETERMINED,), max_gram, np.empty(0, np.uint32), np.empty((0, 1)))
             chosen = sample.where(F.col("place") <= max(n_landmarks // len(languages), 1))
-            landmarks = _Landmarks.of(chosen, max_gram)
+            landmarks = Landmarks.of(chosen, max_gram)
 
             def normal_equations(batch: pa.RecordBatch) -> list[np.ndarray]:
                 parts = small_batches([batch], max_rows=_TEXTS_PER_BATCH)
@@ -145,7 +145,7 @@ def spectra(texts: pa.Array, max_gram: int) -> Spectra:
     return Spectra(rows, seen & (1 << _HASH_BITS) - 1, sizes)
 
 
-class _Landmarks:
+class Landmarks:
     """The landmark texts: their spectra, and which of all their n-grams each has, as packed bits."""
 
     def __init__(self, grams: list[np.ndarray]):
@@ -157,7 +157,9 @@ class _Landmarks:
         np.bitwise_or.at(self._bits, (columns, self.own.rows // 8), bits)
 
     @classmethod
-    def of(cls, chosen: DataFrame, max_gram: int) -> "_Landmarks":
+    def of(cls, chosen: DataFrame, max_gram: int) -> "Landmarks":
+        """From a bounded number of examples. Their spectra are collected, not their texts."""
+
         @F.arrow_udf("binary")
         def spectrum(texts: pa.Array) -> pa.Array:
             grams = (spectra(texts[row : row + 1], max_gram).grams for row in range(len(texts)))

@@ -88,6 +88,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, the documents that fail it and those that it alone rejects."""
+    return quality.ablations(_quality_ledger(spark, data_dir))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is toxic, learned without the labels of the held-out third."""
     documents = read_corpus_table(spark, data_dir, "documents")

@@ -26,8 +26,8 @@ from placelight.llm.words import text_or_empty
 CROSSING_RULES = ("majority", "first", "last", "proportional")
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# How byte-level BPE splits a text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text before merging. The group lets one automaton match its branches.
+_SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # That pattern backtracks through white space, and its engine gives up on a million characters.
 _MAX_BLANK_RUN = 500_000
 _SECTIONS_TYPE = "array<struct<name: string, start: long, length: long>>"
