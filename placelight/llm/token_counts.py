@@ -91,7 +91,7 @@ def attribute_tokens(
 def paragraph_sections(text: Column) -> Column:
     """Every line with its line feed: the first is the ``lead``, the others are ``body``."""
     return F.transform(
-        F.split(text, "\n"),
+        F.split(text_or_empty(text), "\n"),
         lambda line, at: _section(F.when(at == 0, "lead").otherwise("body"), F.length(line) + 1),
     )
 
