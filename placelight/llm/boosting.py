@@ -33,7 +33,7 @@ class BoostedTrees(NamedTuple):
             nodes = np.zeros(len(labels), dtype=np.int64)
             for level in range(depth):
                 gains = np.array([_gains(nodes, own, slopes, 1 << level) for own in bins])
-                feature, border = splits[tree, level] = np.unravel_index(gains.argmax(), gains.shape)
+                feature, border = splits[tree, level] = divmod(gains.argmax(), _BINS - 1)
                 nodes = 2 * nodes + (bins[feature] > border)
             residual, weight = (np.bincount(nodes, slope, 1 << depth) for slope in slopes)
             leaves[tree] = learning_rate * residual / (weight + _LEAF_PENALTY)

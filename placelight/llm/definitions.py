@@ -1,4 +1,4 @@
-"""Plain SQL definitions of corpus queries, in DuckDB's dialect, to check the Spark plans against."""
+"""Plain SQL definitions of corpus queries, in DuckDB's dialect, to check the Spark plans by."""
 
 from importlib import resources
 

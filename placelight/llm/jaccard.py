@@ -189,11 +189,12 @@ class JaccardJoin:
 
         Blocks are joined, not sets. Between two parties of outsiders, one visit is enough.
         """
+        outsider = F.when(F.col("is_outsider"), F.col("id"))
         parties = postings.groupBy("signature", "block").agg(
             F.min("size").alias("size"),
             F.max("largest_partner").alias("largest_partner"),
             F.bool_and("is_outsider").alias("all_outsiders"),
-            F.sort_array(F.collect_set(F.when(F.col("is_outsider"), F.col("id")))).alias("outsiders"),
+            F.sort_array(F.collect_set(outsider)).alias("outsiders"),
         )
         parties = materialize(parties, "parties")
         guests = parties.where(F.size("outsiders") > 0).select(
@@ -221,7 +222,7 @@ class JaccardJoin:
         return meetings.select("block", "id").union(hosts.select("block", "id"))
 
     def _verify(self, seats: DataFrame, candidates: DataFrame, spanning: bool) -> DataFrame:
-        """The true links within each block; if ``spanning``, only enough to connect the same sets."""
+        """The true links within each block; if ``spanning``, a star for each connected group."""
         width, ratio = self.shingle_words, self._ratio
         texts = candidates.select("id", "text")
         return (
@@ -255,7 +256,8 @@ def _shared_postings(candidates: DataFrame, ratio: Fraction) -> DataFrame:
         F.max("largest_partner").alias("largest"),
         F.min(F.struct("lacking", "id"))["id"].alias("leader"),
     )
-    shared = lookup(postings, crowds.where("crowd > 1"), ["signature"], spread_by=["id"], how="inner")
+    crowds = crowds.where("crowd > 1")
+    shared = lookup(postings, crowds, ["signature"], spread_by=["id"], how="inner")
     viable = shared.where("smallest <= largest_partner AND size <= largest")
     return materialize(viable.drop("smallest", "largest", "lacking"), "postings")
 
@@ -319,13 +321,14 @@ def _sign_chunk(
         for tokens, own_levels in zip(sets, np.split(levels, np.cumsum(sizes)[:-1]), strict=True)
     ]
     signatures, lacking = (pa.array(part, pa.list_(pa.int64())) for part in zip(*signed))
+    digests = [xxhash.xxh3_128_digest(tokens) for tokens in sets]
     can_link = (sizes > 0) & rows["id"].is_valid().to_numpy()
     is_candidate = can_link & (signatures.value_lengths().to_numpy() > 0)
     return pa.table(
         {
             "id": rows["id"],
             "size": sizes,
-            "digest": pa.array(list(map(xxhash.xxh3_128_digest, sets)), pa.binary(), mask=~can_link),
+            "digest": pa.array(digests, pa.binary(), mask=~can_link),
             "signatures": signatures,
             "lacking": lacking,
             "text": pc.if_else(is_candidate, rows["text"], None),

@@ -68,7 +68,7 @@ class LanguageModel:
             n_landmarks: How many of these, shared equally among the languages, are landmarks.
         """
         with temporary_tables():
-            labelled = examples.select(F.col(label).alias("label"), F.col(text).alias("text"))
+            labelled = examples.select(F.col(label).cast("string"), text).toDF("label", "text")
             languages, sample = _draw_examples(labelled, max_examples_per_language, max_languages)
             if not languages:
                 return cls((UNDETERMINED,), max_gram, np.empty(0, np.uint32), np.empty((0, 1)))
@@ -89,7 +89,9 @@ class LanguageModel:
         coefficients = np.linalg.solve(gram + penalty, moments)
         return cls(languages, max_gram, landmarks.grams, landmarks.weights(coefficients))
 
-    def predict(self, documents: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def predict(
+        self, documents: DataFrame, *, key: str = "doc_id", text: str = "text"
+    ) -> DataFrame:
         """The key, ``lang_pred`` and ``score`` of every row, from its whole text, in one scan.
 
         The score is the winner's share of the positive regression outputs, and ties go to the
@@ -108,7 +110,8 @@ class LanguageModel:
                 present = spectra(batch["text"], max_gram)
                 # The product of the sparse presence matrix with the weights. Every text has an
                 # n-gram, and its own norm scales all of its outputs alike.
-                found, starts = columns.take(present.grams), np.cumsum(present.sizes) - present.sizes
+                found = columns.take(present.grams)
+                starts = np.cumsum(present.sizes) - present.sizes
                 outputs = np.array([np.add.reduceat(row.take(found), starts) for row in weights])
                 support = np.maximum(outputs, 0)
                 scores = support.max(axis=0) / np.maximum(support.sum(axis=0), 1e-300)
@@ -146,7 +149,7 @@ def spectra(texts: pa.Array, max_gram: int) -> Spectra:
 
 
 class Landmarks:
-    """The landmark texts: their spectra, and which of all their n-grams each has, as packed bits."""
+    """The landmark texts: their spectra, and as packed bits, which of their n-grams each has."""
 
     def __init__(self, grams: list[np.ndarray]):
         sizes = np.array([len(own) for own in grams])
@@ -203,7 +206,8 @@ def _draw_examples(
     Hashes are uniform, so a count tells how low they will be, and few other texts are shuffled.
     """
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    drawn = labelled.where(F.col("label").isNotNull() & _has_letter("text")).withColumn("draw", draw)
+    usable = labelled.where(F.col("label").isNotNull() & _has_letter("text"))
+    drawn = usable.withColumn("draw", draw)
     counts = drawn.groupBy("label").agg(F.approx_count_distinct("draw"))
     counts = collect_at_most(counts, max_languages, "languages")
     bars = [(label, (1.3 * per_language + 30) / max(count, 1)) for label, count in counts]

@@ -12,7 +12,7 @@ only one row per source is collected. Documents are touched by built-in SQL func
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -135,9 +135,7 @@ def mix_sources(
         rows = prepared(rows).withColumn("rate", F.when(F.col("size") > 0, rate).otherwise(0.0))
         return rows.withColumn("priority", _priority(seed))
 
-    cutoffs = _rounding_cutoffs(rated(narrow), targets)
-    gets_extra = F.coalesce(F.col("priority") <= _of_source(cutoffs), F.lit(False))
-    copies = (F.floor("rate") + gets_extra.cast("int")).cast("int")
+    copies = (F.floor("rate") + _rounds_up(rated(narrow), targets).cast("int")).cast("int")
     plan = rated(narrow).select(
         F.col("key").alias(key),
         "size",
@@ -268,8 +266,12 @@ def _priority(seed: int) -> Column:
     return F.when(fraction > 1e-100, draw / (1 - draw) * (1 - fraction) / fraction)
 
 
-def _rounding_cutoffs(rated: DataFrame, targets: list[float]) -> list[float | None]:
-    """Per source, the priority up to which rounding up brings its tokens nearest the target."""
+def _rounds_up(rated: DataFrame, targets: list[float]) -> Column:
+    """Whether a row gets one copy more than the whole part of its rate.
+
+    Each source takes documents by priority while they fit its target, and then the one that best
+    fills the gap. Two priorities per source say all of that, so a row can decide on its own.
+    """
     is_open = F.col("priority").isNotNull()
     totals = rated.groupBy("number").agg(
         F.sum(F.floor("rate") * F.col("size")).alias("certain"),
@@ -277,17 +279,23 @@ def _rounding_cutoffs(rated: DataFrame, targets: list[float]) -> list[float | No
     )
     totals = sorted(totals.collect())
     starts = accumulate((total.open for total in totals), initial=0)
-    ends = [start + target - total.certain for total, target, start in zip(totals, targets, starts)]
-    order = ["number", "priority"]
-    queue = rated.where(is_open).groupBy(*order).agg(F.sum("size").alias("size"))
-    cutoffs = dict(
-        total_before(queue, order, F.col("size"), "before")
-        .where(F.col("before") + F.col("size") / 2 <= _of_source(ends))
-        .groupBy("number")
-        .max("priority")
-        .collect()
+    gaps = [target - total.certain for total, target in zip(totals, targets, strict=True)]
+    order, priority, size = ["number", "priority"], F.col("priority"), F.col("size")
+    queue = rated.where(is_open).groupBy(*order).agg(F.sum(size).alias("size"))
+    fitting = total_before(queue, order, size, "before").where(
+        F.col("before") - _of_source(starts, "long") + size <= _of_source(gaps)
     )
-    return [cutoffs.get(number) for number in range(len(targets))]
+    cutoffs, fillers = [-1.0] * len(gaps), [-1.0] * len(gaps)
+    reached = fitting.groupBy("number").agg(F.max(priority), F.sum(size))
+    for number, last, taken in reached.collect():
+        cutoffs[number], gaps[number] = last, gaps[number] - taken
+    miss = F.abs(size - _of_source(gaps))
+    helpful = queue.where((priority > _of_source(cutoffs)) & (miss < _of_source(gaps)))
+    closest = helpful.groupBy("number").agg(F.min(F.struct(miss, priority)))
+    for number, (_, filler) in closest.collect():
+        fillers[number] = filler
+    is_chosen = (priority <= _of_source(cutoffs)) | (priority == _of_source(fillers))
+    return F.coalesce(is_chosen, F.lit(False))
 
 
 def _log_rate(features: list[str], levels: np.ndarray, tilt: np.ndarray) -> Column:
@@ -299,7 +307,7 @@ def _rate(log_rate: Column, max_copies: int) -> Column:
     return F.least(F.exp(log_rate), F.lit(float(max_copies)))
 
 
-def _of_source(values: Sequence, element_type: str = "double") -> Column:
+def _of_source(values: Iterable, element_type: str = "double") -> Column:
     return array_literal(values, element_type)[F.col("number")]
 
 

@@ -7,7 +7,7 @@ range shuffle of ids and lengths is enough to seat every sequence.
 
 from bisect import bisect_left
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -134,5 +134,5 @@ def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
     )
 
 
-def _of_bucket(values) -> Column:
+def _of_bucket(values: Iterable[int]) -> Column:
     return array_literal(values, "long")[F.col("bucket")]

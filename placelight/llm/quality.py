@@ -50,13 +50,11 @@ REPETITIVE = Rule("repetitive", 1, "100 * n_repeat_words > 30 * n_words")
 SYMBOL_HEAVY = Rule("symbol_heavy", 2, "100 * n_symbols > 30 * n_words")
 SHOUTING = Rule("shouting", 3, "100 * n_capitals > 60 * n_letters")
 FEW_LETTERS = Rule("few_letters", 4, "100 * n_letters < 40 * word_chars")
-ODD_WORD_LENGTH = Rule("odd_word_length", 5, "word_chars NOT BETWEEN 1.5 * n_words AND 30 * n_words")
+ODD_WORDS = Rule("odd_words", 5, "word_chars NOT BETWEEN 1.5 * n_words AND 30 * n_words")
 DUPLICATE_LINES = Rule("duplicate_lines", 6, "100 * n_dup_lines > 30 * n_lines")
 
 BASE_POLICY = Policy(1, (TOO_SHORT, REPETITIVE))
-STANDARD_POLICY = Policy(
-    2, (*BASE_POLICY.rules, SYMBOL_HEAVY, SHOUTING, FEW_LETTERS, ODD_WORD_LENGTH)
-)
+STANDARD_POLICY = Policy(2, (*BASE_POLICY.rules, SYMBOL_HEAVY, SHOUTING, FEW_LETTERS, ODD_WORDS))
 STRICT_POLICY = Policy(3, (*STANDARD_POLICY.rules, DUPLICATE_LINES))
 RULES = STRICT_POLICY.rules
 
@@ -172,8 +170,8 @@ def _measurements(text: Column) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(words_of(text), lambda words: _let(worded_lines, lambda lines: measure(words, lines)))
+    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    return _let(words_of(text), lambda words: _let(worded, lambda lines: measure(words, lines)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -181,7 +179,7 @@ def _repeated_words(words: Column) -> Column:
     n_windows = F.size(words) - (WINDOW_WORDS - 1)
     hashes = _windows(words, lambda left, right: F.xxhash64(left, right))
     phrases = _windows(words, lambda left, right: F.concat(left, F.lit(" "), right))
-    placed = F.transform(phrases, lambda phrase, at: F.struct(phrase.alias("words"), at.alias("at")))
+    placed = F.transform(phrases, lambda own, at: F.struct(own.alias("words"), at.alias("at")))
     return (
         F.when(n_windows < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == n_windows, 0)

@@ -98,9 +98,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = _is_in_fold(1, of=3)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted")
     scores = ToxicityModel.fit(documents, labels).score(documents)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def training_mix(documents: DataFrame) -> mixing.Mix:

@@ -128,7 +128,7 @@ class SecretLedger:
         @F.arrow_udf("string")
         def masked(texts: pa.Array, findings: pa.Array) -> pa.Array:
             rows = zip(texts.to_pylist(), findings.to_pylist(), strict=True)
-            return pa.array([spans and _masked(text, spans, mask) for text, spans in rows], "string")
+            return pa.array([spans and _masked(own, spans, mask) for own, spans in rows], "string")
 
         keyed = versions.select(
             F.struct(*path).alias("path"), F.col(text).alias("text"), F.struct("*").alias("row")
@@ -144,7 +144,7 @@ class SecretLedger:
         )
 
     def entries(self) -> DataFrame:
-        """One row per scan of a ``blob``: the rule versions ``scanned``, and what they ``found``."""
+        """One row per scan of a ``blob``: the rule versions ``scanned`` and what was ``found``."""
         if exists(self.spark, self.folder):
             return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self.folder)
         return self.spark.createDataFrame([], _LEDGER_SCHEMA).limit(0)

@@ -37,6 +37,7 @@ _COUNTS_SCHEMA = (
 )
 
 Spans = tuple[np.ndarray, np.ndarray]
+Encoder = Callable[[str], Spans]
 
 
 def attribute_tokens(
@@ -99,11 +100,11 @@ def paragraph_sections(text: Column) -> Column:
 def joined_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column, Column]:
     """The text that some columns make together, and one section, with its separator, for each."""
     parts = {field: text_or_empty(field) for field in fields}
-    sections = (_section(F.lit(name), F.length(part) + len(separator)) for name, part in parts.items())
+    sections = (_section(F.lit(name), F.length(parts[name]) + len(separator)) for name in parts)
     return F.concat_ws(separator, *parts.values()), F.array(*sections)
 
 
-def allocate(tokens: Spans, sections: Spans, rule: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def allocate(tokens: Spans, sections: Spans, rule: str) -> tuple[np.ndarray, ...]:
     """Interval-join tokens to ordered, disjoint sections.
 
     Returns each section's tokens and crossing tokens, and which tokens touch no section.
@@ -136,7 +137,7 @@ def _section(name: Column, length: Column) -> Column:
     return F.struct(name.alias("name"), F.lit(None).alias("start"), length.alias("length"))
 
 
-def _count_batch(batch: pa.RecordBatch, encode: Callable[[str], Spans], rule: str) -> pa.RecordBatch:
+def _count_batch(batch: pa.RecordBatch, encode: Encoder, rule: str) -> pa.RecordBatch:
     """The texts of a batch are laid end to end, so that one interval join serves them all."""
     texts, sections = batch["text"].to_pylist(), batch["sections"].flatten()
     n_sections = batch["sections"].value_lengths().to_numpy()
@@ -182,11 +183,13 @@ def _section_bounds(sections: pa.StructArray, places: np.ndarray, limits: np.nda
     return tuple(np.array(bounds, dtype=np.int64).reshape(-1, 2).T)
 
 
-def _rank_file_encoder(definition: bytes) -> Callable[[str], Spans]:
+def _rank_file_encoder(definition: bytes) -> Encoder:
     """A token's span covers every character of which it holds a byte."""
     lines = map(bytes.split, definition.strip().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
     token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
@@ -205,7 +208,7 @@ def _rank_file_encoder(definition: bytes) -> Callable[[str], Spans]:
     return encode
 
 
-def _json_encoder(definition: bytes) -> Callable[[str], Spans]:
+def _json_encoder(definition: bytes) -> Encoder:
     """A token that reports no characters is placed on the one before it."""
     tokenizer = tokenizers.Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True

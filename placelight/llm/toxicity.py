@@ -229,7 +229,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = (batch["label"].to_numpy() * _FOLDS + batch["fold"].to_numpy())[row]
         n_terms = len(terms.dictionary)
         counts = np.bincount(cells * n_terms + term, minlength=2 * _FOLDS * n_terms)
-        yield pa.record_batch([terms.dictionary, *counts.reshape(2 * _FOLDS, -1)], ["term", *_CELLS])
+        yield pa.record_batch([terms.dictionary, *np.split(counts, len(_CELLS))], ["term", *_CELLS])
 
 
 def _learn_terms(examples: DataFrame, max_terms: int) -> pa.Table:
@@ -249,7 +249,7 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> pa.Table:
         return F.greatest(F.when(toxic > 1, (bound - base_rate) / (1 - base_rate)), F.lit(0.0))
 
     return (
-        examples.mapInArrow(_count_terms, ", ".join(["term string", *(f"{c} long" for c in _CELLS)]))
+        examples.mapInArrow(_count_terms, f"term string, {' long, '.join(_CELLS)} long")
         .groupBy("term")
         .agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
         .select("term", F.array(*map(strength, range(_FOLDS + 1))).alias("strengths"))

@@ -49,7 +49,7 @@ def judge_urls(
     if default not in VERDICTS or not 1 <= prefix_bytes <= 7:
         raise ValueError("The default is allow or block, and a prefix has 1 to 7 bytes")
     host, path = (F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, part) for part in (1, 2))
-    addresses = pages.select(F.col(key).alias("key"), _lower(host).alias("host"), path.alias("path"))
+    addresses = pages.select(F.col(key), _lower(host), path).toDF("key", "host", "path")
     rules = rules.where((F.col("host") != "") & F.col("verdict").isin(*VERDICTS)).select(
         _lower(F.col("host")).alias("suffix"), text_or_empty("path").alias("start"), "verdict"
     )

@@ -60,7 +60,8 @@ def test_shingle_hashes_mirror_the_shingles():
     texts = [*ODD_TEXTS, "a b c", "A\tb  C", "a b c d", "b a c", "a b a b a b a b", "é", "É"]
     hashed = [set(tokens) for tokens in shingles.shingle_sets(pa.array(texts), 4)]
     plain = [shingle_set(text, 4) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 @pytest.mark.parametrize("threshold", ["3/10", "4/5", "17/20", "1"])
@@ -72,7 +73,7 @@ def test_similar_sets_share_a_signature_that_leaves_room_for_their_overlap(thres
         tokens = np.sort(chance.integers(0, 2**63, union).astype(np.uint64))
         levels = chance.choice([8, 50, 60, 100], union, p=chance.dirichlet([0.3] * 4))
         # Half of the time, the differences take up the very front of both prefixes.
-        order = np.argsort(levels, kind="stable") if chance.integers(2) else chance.permutation(union)
+        order = np.argsort(levels if chance.integers(2) else chance.random(union), kind="stable")
         sides = np.split(chance.permutation(order[: union - common]), [chance.integers(union)])
         signed = []
         for lacking in sides:

@@ -86,7 +86,8 @@ def test_an_odd_corpus_is_mixed_near_its_targets(spark, tmp_path):
         own = [row for row in plan if row.source == name]
         assert {(row.source_size, row.target) for row in own} == {(size, target)}
         assert sum(row.taken for row in own) == pytest.approx(target, abs=30)
-    assert all(row.taken == row.copies * row.size and abs(row.copies - row.rate) < 1 for row in plan)
+    assert all(row.taken == row.copies * row.size for row in plan)
+    assert all(abs(row.copies - row.rate) < 1 for row in plan)
     assert max(row.copies for row in plan) == 2
 
     documents = queries.read_corpus_table(spark, folder, "documents")

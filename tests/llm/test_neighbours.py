@@ -49,7 +49,8 @@ def test_ties_copies_and_unusable_vectors(spark, tmp_path):
     rows += [(0, [0, 1]), (0, [0, 1]), (9, [0, 4]), (8, [0, 2]), (7, [3, 4]), (6, [0, -1])]
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [0, 1, 0]]
     rows += [(50 * n, vector) for n, vector in enumerate(unusable, 1)] + [(None, [0, 1])]
-    matches = queries.embedding_neighbours(spark, write_rows(tmp_path, "embeddings", EMBEDDINGS, rows))
+    folder = write_rows(tmp_path, "embeddings", EMBEDDINGS, rows)
+    matches = queries.embedding_neighbours(spark, folder)
     nearest = {
         0: [(8, 1.0), (9, 1.0), (7, 0.8), (1000, 0.0), (1001, 0.0)],
         1000: [(key, 1.0) for key in range(1001, 1006)],
@@ -57,7 +58,8 @@ def test_ties_copies_and_unusable_vectors(spark, tmp_path):
         1100: [(key, 1.0) for key in range(1000, 1005)],
     }
     expected = [(key, rank, *hit) for key in nearest for rank, hit in enumerate(nearest[key], 1)]
-    assert matches.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    kinds = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
+    assert matches.dtypes == list(kinds.items())
     assert_same_rows(matches.collect(), expected)
 
 

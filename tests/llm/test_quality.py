@@ -105,4 +105,5 @@ def test_a_policy_cannot_use_a_rule_that_was_not_evaluated(spark):
 def test_no_documents(spark, tmp_path):
     folder = write_documents(tmp_path, [])
     assert queries.document_quality(spark, folder).collect() == []
-    assert {row[1:] for row in queries.quality_rule_ablations(spark, folder).collect()} == {(0,) * 4}
+    costs = queries.quality_rule_ablations(spark, folder).collect()
+    assert {row[1:] for row in costs} == {(0, 0, 0, 0)}

@@ -43,7 +43,8 @@ def test_the_interval_join_equals_a_loop(rule):
         sections = np.sort(chance.integers(0, 60, 2 * n_sections)).reshape(-1, 2)
         counts, _, outside = token_counts.allocate(tokens, tuple(sections.T), rule)
         expected = allocate_by_loop(zip(*tokens, strict=True), sections, rule)
-        assert [outside.sum(), *counts] == pytest.approx([expected[n] for n in range(-1, n_sections)])
+        in_order = [expected[section] for section in range(-1, n_sections)]
+        assert [outside.sum(), *counts] == pytest.approx(in_order)
 
 
 def test_paragraph_counts_equal_those_from_another_tokenizer(spark, tmp_path, json_vocabulary):
@@ -67,18 +68,20 @@ def test_paragraph_counts_equal_those_from_another_tokenizer(spark, tmp_path, js
 
 
 def test_a_token_across_two_fields_is_shared(spark):
-    records = local_frame(spark, [(1, "hel", None, "lo world")], "doc_id long, a string, b string, c string")
+    schema = "doc_id long, a string, b string, c string"
+    records = local_frame(spark, [(1, "hel", None, "lo world")], schema)
     text, sections = token_counts.joined_fields(["a", "b", "c"], separator="")
     counts = token_counts.attribute_tokens(records, text, sections, rule="proportional")
     expected = [("a", 0.6, 1, 2), ("b", 0.0, 0, 2), ("c", 1.4, 1, 2)]
-    assert_same_rows(counts.select("name", "n_tokens", "n_crossing", "doc_tokens").collect(), expected)
+    assert_same_rows(counts.drop("doc_id", "section", "start", "end").collect(), expected)
 
 
 def test_gaps_overlaps_and_missing_sections_lose_no_token(spark):
     marked = [("a", 3, 10), ("b", 7, 99)]
     rows = [(1, "one two three four", marked), (2, "one two", None), (3, "\n" * 1_100_000, [])]
     schema = "doc_id long, text string, marks array<struct<name: string, start: int, length: int>>"
-    counts = token_counts.attribute_tokens(local_frame(spark, rows, schema), F.col("text"), F.col("marks"))
+    documents = local_frame(spark, rows, schema)
+    counts = token_counts.attribute_tokens(documents, F.col("text"), F.col("marks"))
     assert rows_of(counts.drop("n_crossing")) == [
         (1, -1, None, 0, 18, 1, 4),
         (1, 0, "a", 3, 13, 2, 4),

@@ -33,7 +33,8 @@ def test_isotonic_regression_equals_its_minimax_formula():
         highs, lows = levels[levels >= score], levels[levels <= score]
         return max(min(mean(low, high) for high in highs) for low in lows)
 
-    assert Isotonic.fit(scores, labels).calibrate(levels) == pytest.approx(list(map(fitted, levels)))
+    expected = [fitted(level) for level in levels]
+    assert Isotonic.fit(scores, labels).calibrate(levels) == pytest.approx(expected)
 
 
 def test_features_worked_out_by_hand():

@@ -18,7 +18,7 @@ JUDGED = {
     "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
     "http://example.net?/en/": ("example.net", "", None, "allow"),
     "http://example.com/de": ("example.com", "/de", None, "allow"),
-    "x://example.com/de/://a.org/fr/": ("example.com", "/de/://a.org/fr/", "example.com/de/", "block"),
+    "x://example.com/de/://org/": ("example.com", "/de/://org/", "example.com/de/", "block"),
     "://É.org/fr/\n": ("É.org", "/fr/\n", "org/fr/", "allow"),
     "http://net.example/": ("net.example", "/", None, "allow"),
     "http://" + "a." * 9000 + "net/": ("a." * 9000 + "net", "/", "net/", "block"),
