@@ -29,7 +29,7 @@ USUAL_TOPICS = (
 DEFAULT_TOPIC = "medical_history"
 
 # More distinct labels than this mean that the field holds free text and not labels.
-_MAX_CLASSES = 100_000
+MAX_LABELS = 100_000
 _NUMERIC_COLUMNS = ["trusted_judgments", "topic_confidence"]
 
 
@@ -49,10 +49,10 @@ def labelled_units(labelled: DataFrame) -> DataFrame:
     return labelled.where(topics.rlike("[^\n]")).withColumn("labels", label_set(topics))
 
 
-def label_classes(labelled: DataFrame) -> list[str]:
-    """All labels in use, rare variants included, in code point order."""
+def label_classes(labelled: DataFrame, max_labels: int = MAX_LABELS) -> list[str]:
+    """All labels in use, rare variants included, in code point order; too many are an error."""
     in_use = _unit_topics(labelled).select("topic").distinct()
-    return sorted(row.topic for row in collect_at_most(in_use, _MAX_CLASSES, "distinct labels"))
+    return sorted(row.topic for row in collect_at_most(in_use, max_labels, "distinct labels"))
 
 
 def topic_rows(labelled: DataFrame) -> DataFrame:
@@ -75,9 +75,9 @@ def with_indicators(labelled: DataFrame, topics: Sequence[str] = USUAL_TOPICS) -
     )
 
 
-def target_matrix(labelled: DataFrame) -> DataFrame:
+def target_matrix(labelled: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
     """For each labelled unit, all ``classes`` in use and a 0/1 ``target`` for each of them."""
-    classes = array_literal(label_classes(labelled), "string")
+    classes = array_literal(label_classes(labelled, max_labels), "string")
     target = F.transform(classes, lambda name: flag(F.array_contains("labels", name)))
     units = labelled_units(labelled)
     return units.select("unit_id", classes.alias("classes"), target.alias("target"))
