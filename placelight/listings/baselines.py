@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placelight.functions.numbers import flag, parse_number
 from placelight.operators.joins import lookup
+from placelight.operators.skew import KeyProbe
 
 BASELINE_KEY = ["industry", "domain"]
 
@@ -32,7 +33,7 @@ def domain_baselines(rated: DataFrame) -> DataFrame:
     )
 
 
-def with_baseline(results: DataFrame, baselines: DataFrame, crawl: DataFrame) -> DataFrame:
+def with_baseline(results: DataFrame, baselines: DataFrame, crawl: KeyProbe) -> DataFrame:
     """Add each result's baseline and ``is_src2``, which says it has one; -1 stands for none."""
     joined = lookup(results, baselines, BASELINE_KEY, spread_by=["result_id"], keys_like=crawl)
     found = F.col("ct").isNotNull()

@@ -1,36 +1,55 @@
 """Turning raw search results into typed rows that know their location, source and weight.
 
-Functions that join take ``crawl``: the raw results with their domain. Hot keys are looked for
-there, because scanning it is far cheaper than recomputing the frame being extended.
+Functions that join take ``crawl``, a probe of the raw results. Hot keys are looked for there,
+because that is far cheaper than recomputing the frame being extended.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelight.functions import urls
 from placelight.functions.numbers import flag, or_else, scraped_number
 from placelight.listings.locations import SITE_KEY, site_sizes
 from placelight.operators.joins import lookup
+from placelight.operators.skew import KeyProbe
 from placelight.settings import ScoringSettings
 
 RATING_COLUMNS = ["num_ratings", "num_display_ratings", "overall_rating", "created_date"]
 
 
-def unique_results(results: DataFrame) -> DataFrame:
-    """Each result once. Rows with one id are exact copies, and only used columns are shuffled."""
+def unique_results(results: DataFrame, *columns: str) -> DataFrame:
+    """Each result once. Rows with one id are exact copies, and only used columns are shuffled.
+
+    Naming the ``columns`` that are needed beside the id lets Spark hash the rows and not sort them.
+    """
+    if columns:
+        return results.select("result_id", *columns).distinct()
     return results.dropDuplicates(["result_id"])
 
 
+def lacks_stars() -> Column:
+    """Whether a raw result is on the map but shows no rating, so that a stored one must do."""
+    return (_is_map() == 1) & scraped_number(F.col("rating")).isNull()
+
+
+def _is_map() -> Column:
+    return flag(F.col("has_map") | F.col("map_link").isNotNull())
+
+
 def clean_results(results: DataFrame) -> DataFrame:
-    """Add flags, the domain and parsed numbers; ``has_map`` and ``indent_count`` lose nulls."""
+    """Parse raw results and add their ``domain``."""
+    return parse_results(results).withColumn("domain", urls.url_domain(F.col("url")))
+
+
+def parse_results(results: DataFrame) -> DataFrame:
+    """Add flags and parsed numbers; ``has_map`` and ``indent_count`` lose nulls."""
     return results.withColumns(
         {
             "has_map": flag(F.col("has_map")),
-            "is_map": flag(F.col("has_map") | F.col("map_link").isNotNull()),
+            "is_map": _is_map(),
             "indent_count": or_else("indent_count", 0),
             "rating_num": scraped_number(F.col("rating")),
             "reviews_num": scraped_number(F.col("review_link_text")),
-            "domain": urls.url_domain(F.col("url")),
         }
     )
 
@@ -74,7 +93,7 @@ def with_site(results: DataFrame, sites: DataFrame, settings: ScoringSettings) -
 
 
 def with_best_source(
-    results: DataFrame, weights: DataFrame, crawl: DataFrame, settings: ScoringSettings
+    results: DataFrame, weights: DataFrame, crawl: KeyProbe, settings: ScoringSettings
 ) -> DataFrame:
     """Add the heaviest source on the result's domain, and ``top_src``: that or the map service."""
     key = ["industry", "country", "domain"]
@@ -90,19 +109,26 @@ def with_best_source(
     return weighted.withColumn("top_src", top_source)
 
 
-def with_weight_and_ratings(
-    results: DataFrame, source_weights: DataFrame, ratings: DataFrame, crawl: DataFrame
-) -> DataFrame:
-    """Add the effective ``weight``, ``weight2`` and rating statistics, by order of preference.
+def with_url_ratings(results: DataFrame, ratings: DataFrame, crawl: KeyProbe) -> DataFrame:
+    """Add the current rating summary of the very URL that was shown.
+
+    If the results say which of them ``lacks_stars``, only those few get one and are shuffled.
+    """
+    if "lacks_stars" not in results.columns:
+        return lookup(results, ratings, ["url"], spread_by=["result_id"], keys_like=crawl)
+    rated = with_url_ratings(results.where("lacks_stars").drop("lacks_stars"), ratings, crawl)
+    others = results.where("NOT lacks_stars").drop("lacks_stars")
+    return others.unionByName(rated, allowMissingColumns=True)
+
+
+def with_weight_and_ratings(results: DataFrame, source_weights: DataFrame) -> DataFrame:
+    """Settle the effective ``weight``, ``weight2`` and rating statistics, by order of preference.
 
     For a map result the location's own map listings decide the weight and the counts. The stars
     and their date come first from the summary of the very URL that was shown.
     """
     matched_source = source_weights.withColumnRenamed("source_code", "src")
-    weighted = lookup(
-        results, matched_source, ["src", "industry", "country"], spread_by=["result_id"]
-    )
-    rated = lookup(weighted, ratings, ["url"], spread_by=["result_id"], keys_like=crawl)
+    rated = lookup(results, matched_source, ["src", "industry", "country"], spread_by=["result_id"])
     own_map = F.when(F.col("is_map") == 1, F.col("own_map"))
     map_first = ["weight", "num_ratings", "num_display_ratings"]
     url_first = ["overall_rating", "created_date"]
@@ -132,7 +158,7 @@ def domain_penalties(bad_domains: DataFrame) -> DataFrame:
     )
 
 
-def with_bad_domain(results: DataFrame, bad_domains: DataFrame, crawl: DataFrame) -> DataFrame:
+def with_bad_domain(results: DataFrame, bad_domains: DataFrame, crawl: KeyProbe) -> DataFrame:
     """Add ``is_bad_domain``: whether the result lies on a listed complaint site."""
     listed = domain_penalties(bad_domains).select("domain", F.lit(1).alias("is_bad_domain"))
     flagged = lookup(results, listed, ["domain"], spread_by=["result_id"], keys_like=crawl)

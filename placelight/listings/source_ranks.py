@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placelight.listings.known_urls import OWN, with_ratings
 from placelight.operators.joins import lookup
 from placelight.operators.ranking import rank_within
+from placelight.operators.skew import KeyProbe
 from placelight.settings import ScoringSettings
 
 SOURCE_KEY = ["location_id", "source_code"]
@@ -49,14 +50,12 @@ def rank_location_sources(
         .select(*SOURCE_KEY, "row.country", "row.industry", "row.weight")
         .withColumnRenamed("country", "country_lookup")
     )
-    return lookup(
-        rank_within(heaviest, ["location_id"], "weight", "src_rank", spread_by=["source_code"]),
-        locations.select("location_id", "tenant_id"),
-        ["location_id"],
-        spread_by=["source_code"],
-        how="inner",
-        keys_like=location_weights,
-    ).select(*SOURCE_KEY, "tenant_id", "country_lookup", "industry", "weight", "src_rank")
+    options = {"spread_by": ["source_code"], "keys_like": KeyProbe(location_weights)}
+    ranked = rank_within(heaviest, ["location_id"], "weight", "src_rank", **options)
+    owners = locations.select("location_id", "tenant_id")
+    known = lookup(ranked, owners, ["location_id"], how="inner", **options)
+    facts = ["tenant_id", "country_lookup", "industry", "weight", "src_rank"]
+    return known.select(*SOURCE_KEY, *facts)
 
 
 def source_coverage(ranks: DataFrame, location_urls: DataFrame, ratings: DataFrame) -> DataFrame:

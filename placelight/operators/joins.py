@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placelight.functions.numbers import flag
 from placelight.operators.bounded import input_bytes, size_setting
-from placelight.operators.skew import SALT, find_hot_keys
+from placelight.operators.skew import SALT, KeyProbe, find_hot_keys
 from placelight.sources.scratch import materialize
 
 
@@ -39,7 +39,7 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
     nulls_equal: bool = False,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeyProbe | None = None,
 ) -> DataFrame:
     """Join many left rows to the few right rows of their key, without overloading any task.
 
@@ -54,6 +54,7 @@ def lookup(
         keys_like: A frame that is cheaper to scan than ``left`` and has its keys in about the same
             proportions. Hot keys are then looked for there. It may lack some key columns, as long
             as few right rows agree in those that it has: they are all copied to every slice.
+            Lookups that share a `KeyProbe` of such a frame scan it only once.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -64,7 +65,8 @@ def lookup(
     if can_broadcast(right):
         return join(left, F.broadcast(right), list(on))
     probe = left if keys_like is None else keys_like
-    hot = find_hot_keys(probe, [key for key in on if key in probe.columns])
+    probed = [key for key in on if key in probe.columns]
+    hot = probe.hot_keys(probed) if isinstance(probe, KeyProbe) else find_hot_keys(probe, probed)
     if hot is None:
         return join(left, right, list(on))
     # Keys are recognised by hash, and equal numbers of different types hash differently.

@@ -50,7 +50,13 @@ def keep_extremes(
 
 
 def rank_within(
-    frame: DataFrame, by: Sequence[str], measure: str, name: str, *, spread_by: Sequence[str]
+    frame: DataFrame,
+    by: Sequence[str],
+    measure: str,
+    name: str,
+    *,
+    spread_by: Sequence[str],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add SQL's ``rank()`` by descending measure: ties share a rank and leave a gap.
 
@@ -59,8 +65,8 @@ def rank_within(
     above = Window.partitionBy(*by).orderBy(F.desc(measure))
     rank = F.sum("count").over(above) - F.col("count") + 1
     ranks = frame.groupBy(*by, measure).count().select(*by, measure, rank.cast("int").alias(name))
-    ranked = lookup(frame, ranks, [*by, measure], spread_by=spread_by, nulls_equal=True)
-    return ranked.select(*frame.columns, name)
+    options = {"spread_by": spread_by, "keys_like": keys_like, "nulls_equal": True}
+    return lookup(frame, ranks, [*by, measure], **options).select(*frame.columns, name)
 
 
 def top_k(frame: DataFrame, order: Order, k: int, name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keeping tasks even: finding the keys that would overload one, and spreading their rows."""
 
 import math
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelight.operators.bounded import input_bytes, local_frame
+from placelight.sources.scratch import materialize
 
 SALT = "_salt"
 # A frame with this column is a summary, in which each row stands for that many.
@@ -55,19 +57,47 @@ class HotKeys:
         )
 
 
+class KeyProbe:
+    """Tells many joins the hot keys of one frame, from a sample that is drawn at most once."""
+
+    def __init__(self, frame: DataFrame):
+        self.columns = frame.columns
+        self._frame = frame
+        self._answers: dict[tuple[str, ...], HotKeys | None] = {}
+        self._lock = threading.Lock()
+
+    def hot_keys(self, columns: Sequence[str]) -> HotKeys | None:
+        """What `find_hot_keys` says of these columns."""
+        columns = tuple(columns)
+        with self._lock:
+            if ROW_COUNT not in self.columns and not self._answers and _is_large(self._frame):
+                self._frame = materialize(_sample(self._frame), "key-sample")
+            if columns not in self._answers:
+                self._answers[columns] = find_hot_keys(self._frame, columns)
+            return self._answers[columns]
+
+
+def _is_large(frame: DataFrame) -> bool:
+    conf = frame.sparkSession.conf
+    return input_bytes(frame) > int(conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES)))
+
+
+def _sample(frame: DataFrame) -> DataFrame:
+    share = float(frame.sparkSession.conf.get(SAMPLE_SETTING, str(_DEFAULT_SAMPLE)))
+    return frame.sample(share, seed=1).withColumn(ROW_COUNT, F.lit(1))
+
+
 def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys | None:
     """The keys that fill more than one slice; None if none does or the input is small.
 
     They are counted if the frame has a `ROW_COUNT`, and otherwise estimated from a sample. Fewer
     keys than there are slices can each fill a slice, which bounds the list at 100,000.
     """
-    conf = frame.sparkSession.conf
     if ROW_COUNT not in frame.columns:
-        if input_bytes(frame) <= int(conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES))):
+        if not _is_large(frame):
             return None
-        share = float(conf.get(SAMPLE_SETTING, str(_DEFAULT_SAMPLE)))
-        frame = frame.select(*columns).sample(share, seed=1).withColumn(ROW_COUNT, F.lit(1))
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        frame = _sample(frame.select(*columns))
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
     counts = dict(
         frame.select(F.xxhash64(*columns).alias("key"), ROW_COUNT)
@@ -82,15 +112,18 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys | None:
     return HotKeys(tuple(columns), slices) if slices else None
 
 
+def overfills_a_partition(hot: HotKeys | None) -> bool:
+    """Whether one key has more rows than an average shuffle partition."""
+    return hot is not None and max(hot.slices.values()) > _SLICES_PER_PARTITION
+
+
 def cluster_by(frame: DataFrame, columns: Sequence[str], hot: HotKeys | None) -> DataFrame:
     """Partition by columns that several later groupings include, so that they share one shuffle.
 
     If one of the ``hot`` keys of these columns would overfill a partition, the frame is left as
     it is. Each grouping then shuffles by its own full key, after combining on the map side.
     """
-    if hot is not None and max(hot.slices.values()) > _SLICES_PER_PARTITION:
-        return frame
-    return frame.repartition(*columns)
+    return frame if overfills_a_partition(hot) else frame.repartition(*columns)
 
 
 def use_all_cores(stored: DataFrame, key: str) -> DataFrame:

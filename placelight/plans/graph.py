@@ -15,8 +15,8 @@ from placelight.functions.urls import url_domain
 from placelight.listings import baselines, crawl_reports, gaps, known_urls, locations, results
 from placelight.listings import source_ranks as ranks
 from placelight.listings.matching import ListingMatcher
-from placelight.operators.joins import with_known_size
-from placelight.operators.skew import cluster_by, find_hot_keys
+from placelight.operators.joins import can_broadcast, with_known_size
+from placelight.operators.skew import KeyProbe, cluster_by, overfills_a_partition
 from placelight.plans import layouts
 from placelight.scoring import SEARCHED, overview, searches, slots, suggestions, top_sources
 from placelight.settings import DEFAULT_SETTINGS, ScoringSettings
@@ -190,14 +190,15 @@ class ScoringGraph:
 
     @stage
     def matcher(self) -> ListingMatcher:
-        return ListingMatcher(self.table("location_urls"), self.sites, self.crawl)
+        return ListingMatcher(self.table("location_urls"), self.sites, self.table("search_results"))
 
     # Results
 
     @stage
-    def crawl(self) -> DataFrame:
-        """The raw results with their domain: the cheap place to look for hot join keys."""
-        return self.table("search_results").withColumn("domain", url_domain(F.col("url")))
+    def crawl(self) -> KeyProbe:
+        """The join keys of the raw results: the cheap place to look for hot ones."""
+        domain = url_domain(F.col("url")).alias("domain")
+        return KeyProbe(self.table("search_results").select(*SEARCHED, "url", domain))
 
     def enrich(self, raw: DataFrame, detail: Detail = Detail.LOCATION) -> DataFrame:
         """Clean and locate raw results, and add the details that are asked for.
@@ -206,14 +207,15 @@ class ScoringGraph:
         asked for, the results meet their location in one join.
         """
         sites = self.resolve(f"sites for {detail}", lambda: self._sites_for(detail))
+        if detail is Detail.ALL:
+            raw = results.with_url_ratings(raw, self.ratings, self.crawl)
         rows = results.with_site(results.clean_results(raw), sites, self.settings)
         if Detail.LISTING in detail:
             rows = self.matcher.match(rows)
         if Detail.SOURCE in detail:
             rows = results.with_best_source(rows, self.weighted_domains, self.crawl, self.settings)
         if detail is Detail.ALL:
-            weights = self.source_weights
-            rows = results.with_weight_and_ratings(rows, weights, self.ratings, self.crawl)
+            rows = results.with_weight_and_ratings(rows, self.source_weights)
         return rows
 
     def _sites_for(self, detail: Detail) -> DataFrame:
@@ -246,7 +248,10 @@ class ScoringGraph:
     def enriched(self) -> DataFrame:
         """The wide result table: every match, flag and weight on one row."""
         raw = self.table("search_results")
-        marked = slots.mark_first_crawls(results.unique_results(raw), raw)
+        if overfills_a_partition(self.crawl.hot_keys(SEARCHED)):
+            marked = slots.mark_first_crawls(raw)
+        else:
+            marked = slots.mark_first_crawls_in_place(self.by_search(raw))
         return self.enrich(marked, Detail.ALL).select(*layouts.ENRICHED_STAGE)
 
     @stage
@@ -311,24 +316,41 @@ class ScoringGraph:
 
     def by_search(self, rows: DataFrame) -> DataFrame:
         """Partition rows so that merging repeats and both roll-ups need no shuffle of their own."""
-        hot = self.resolve("hot searches", lambda: find_hot_keys(self.crawl, SEARCHED))
-        return cluster_by(rows, SEARCHED, hot)
+        return cluster_by(rows, SEARCHED, self.crawl.hot_keys(SEARCHED))
+
+    def slots_to_score_of(self, raw: DataFrame) -> DataFrame:
+        """One slot for each distinct result among some raw ones.
+
+        Scores use a stored rating only where the map shows none. So if ratings are too many to be
+        broadcast, the other slots go without, which spares them a shuffle.
+        """
+        self.build(_STAGE_BEHIND.values())
+        return self._slots_of(raw, all_rated=can_broadcast(self.ratings))
 
-    def slots_of(self, raw: DataFrame) -> DataFrame:
-        """One slot for each distinct result among some raw ones."""
+    def _slots_of(self, raw: DataFrame, all_rated: bool) -> DataFrame:
         merged = slots.merge_repeated_crawls(self.by_search(raw))
+        merged = merged.drop("lacks_stars") if all_rated else merged
         return slots.found_slots(self.enrich(merged, Detail.ALL))
 
     @stage
     def found_slots(self) -> DataFrame:
         if "enriched" in self.stored:
             return slots.found_slots(self.enriched.where("is_first_crawl"))
-        return self.slots_of(self.table("search_results"))
+        return self._slots_of(self.table("search_results"), all_rated=True)
 
     @stage
-    def slot_union(self) -> DataFrame:
+    def slots_to_score(self) -> DataFrame:
+        if self.stored & {"enriched", "found_slots"}:
+            return self.found_slots
+        return self.slots_to_score_of(self.table("search_results"))
+
+    def _with_missing_slots(self, found: DataFrame) -> DataFrame:
         missing = self.unshown_listings, self.missing_homepages
-        return slots.unite_slots(self.found_slots, *missing, self.settings)
+        return slots.unite_slots(found, *missing, self.settings)
+
+    @stage
+    def slot_union(self) -> DataFrame:
+        return self._with_missing_slots(self.found_slots)
 
     def weigh(self, rows: DataFrame) -> DataFrame:
         """Slots with their weights."""
@@ -340,7 +362,9 @@ class ScoringGraph:
 
     @stage
     def slot_scores(self) -> DataFrame:
-        return self.score(self.slot_union).select(*layouts.SLOT_SCORES)
+        is_stored = "slot_union" in self.stored
+        rows = self.slot_union if is_stored else self._with_missing_slots(self.slots_to_score)
+        return self.score(rows).select(*layouts.SLOT_SCORES)
 
     def domains_of(self, found: DataFrame) -> DataFrame:
         """Scores per search and domain. Missing slots have rank -1, so only found ones count."""
@@ -353,7 +377,7 @@ class ScoringGraph:
 
     @stage
     def domain_scores(self) -> DataFrame:
-        return self.domains_of(self.found_slots)
+        return self.domains_of(self.slots_to_score)
 
     @stage
     def searches(self) -> DataFrame:
@@ -456,11 +480,17 @@ class ScoringGraph:
     def page_summary(self) -> DataFrame:
         return overview.summarize_pages(self.flagged_results, self.settings)
 
+    @stage
+    def term_volumes(self) -> DataFrame:
+        if "enriched" in self.stored:
+            return crawl_reports.term_volumes(self.enriched)
+        raw = self.table("search_results")
+        return crawl_reports.term_volumes(results.unique_results(raw, "term", "total_search_count"))
+
     @stage
     def location_overview(self) -> DataFrame:
         """Sorted for the dashboard; the trailing keys let the sort split into even ranges."""
-        volumes = crawl_reports.term_volumes(self.results())
-        pages, sources = self.page_summary, self.top_sources_side_by_side
-        rows = overview.location_overview(self.best, pages, sources, volumes, self.profiles)
+        details = self.page_summary, self.top_sources_side_by_side, self.term_volumes
+        rows = overview.location_overview(self.best, *details, self.profiles)
         order = [F.desc("search_term_type"), F.desc("broad_term"), "location_id", "term"]
         return rows.select(*layouts.LOCATION_OVERVIEW).orderBy(*order)

@@ -11,15 +11,16 @@ from placelight.settings import DEFAULT_SETTINGS
 
 def result_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw results as typed rows: flags, a location key, and numbers parsed from dirty text."""
-    unique = results.unique_results(read_table(spark, data_dir, "search_results"))
+    needed = "tenant_id location_code has_map map_link indent_count rating review_link_text".split()
+    unique = results.unique_results(read_table(spark, data_dir, "search_results"), *needed)
     flags, numbers = ["has_map", "is_map", "indent_count"], ["rating_num", "reviews_num"]
-    typed = results.clean_results(results.with_crawl_labels(unique))
+    typed = results.parse_results(results.with_crawl_labels(unique))
     return typed.select("result_id", "location_key", *flags, "rating_raw", *numbers)
 
 
 def result_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result's URL in its normalised forms, with its host and domain."""
-    unique = results.unique_results(read_table(spark, data_dir, "search_results"))
+    unique = results.unique_results(read_table(spark, data_dir, "search_results"), "url")
     forms = results.with_url_forms(unique, DEFAULT_SETTINGS)
     return forms.select("result_id", "url_noscheme", "url_noslash", "url_norm", "host", "domain")
 
@@ -93,8 +94,7 @@ def location_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How broad each term is, by its results and the hit counts the engine reported."""
-    unique = results.unique_results(read_table(spark, data_dir, "search_results"))
-    return crawl_reports.term_volumes(unique)
+    return graph_over(spark, data_dir).term_volumes
 
 
 def competitor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

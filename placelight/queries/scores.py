@@ -43,7 +43,7 @@ def search_scores(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def homepage_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search, how many slots look like a home page and how the real one does on the map."""
     graph = graph_over(spark, data_dir)
-    return reports.homepage_signals(graph.score(graph.found_slots))
+    return reports.homepage_signals(graph.score(graph.slots_to_score))
 
 
 def best_searches(spark: SparkSession, data_dir: str) -> DataFrame:

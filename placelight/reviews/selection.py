@@ -54,11 +54,11 @@ PHYSICIAN_REVIEWS = ReviewFilter(
 
 def unique_reviews(reviews: DataFrame) -> DataFrame:
     """The id and text of each review, once. Rows with one id are exact copies."""
-    return reviews.select("review_id", "comment_text").dropDuplicates(["review_id"])
+    return reviews.select("review_id", "comment_text").distinct()
 
 
 def select_candidates(reviews: DataFrame, wanted: ReviewFilter = PHYSICIAN_REVIEWS) -> DataFrame:
-    """The id and text of each review that passes a filter. Works on streams too."""
+    """The id and text of each review that passes a filter."""
     return unique_reviews(reviews.where(wanted.condition()))
 
 

@@ -1,11 +1,11 @@
 """Slots: the places on a search page, filled or missed, and what each is worth to a location."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelight.functions.numbers import clamp, flag, or_else, snap_to_zero
 from placelight.listings.known_urls import OWN, RIVAL
-from placelight.listings.results import domain_penalties
+from placelight.listings.results import domain_penalties, lacks_stars, unique_results
 from placelight.operators.joins import lookup
 from placelight.settings import ScoringSettings
 
@@ -26,18 +26,37 @@ def merge_repeated_crawls(results: DataFrame) -> DataFrame:
     """Keep one of the raw results that differ only in id and arrival, under the lowest id.
 
     A search that ran twice must not score twice. This also removes rows delivered again.
+    ``lacks_stars`` is an aggregate, so that the rows can be split by it without a second scan.
     """
-    content = [name for name in results.columns if name not in ("result_id", "loaded_at")]
-    return results.groupBy(*content).agg(F.min("result_id").alias("result_id"))
+    return results.groupBy(*_content(results)).agg(
+        F.min("result_id").alias("result_id"), F.max(lacks_stars()).alias("lacks_stars")
+    )
 
 
-def mark_first_crawls(unique: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add ``is_first_crawl``, true for the results that `merge_repeated_crawls` keeps.
+def mark_first_crawls(raw: DataFrame) -> DataFrame:
+    """Each result once, with ``is_first_crawl`` true for those that `merge_repeated_crawls` keeps.
 
     Results that were just made unique are partitioned by id, so only the marks are shuffled.
     """
     first = merge_repeated_crawls(raw).select("result_id", F.lit(True).alias("is_first_crawl"))
-    return unique.join(first.hint("merge"), "result_id", "left")
+    return unique_results(raw).join(first.hint("merge"), "result_id", "left")
+
+
+def mark_first_crawls_in_place(by_search: DataFrame) -> DataFrame:
+    """`mark_first_crawls` without any shuffle, for raw results that are partitioned by search."""
+    content = _content(by_search)
+    # The hash comes first because it settles nearly every comparison of the sort.
+    repeats = Window.partitionBy(F.xxhash64(*content), *content).orderBy("result_id")
+    return (
+        by_search.withColumn("earlier_id", F.lag("result_id").over(repeats))
+        .where(~F.col("earlier_id").eqNullSafe(F.col("result_id")))
+        .withColumn("is_first_crawl", F.isnull("earlier_id"))
+        .drop("earlier_id")
+    )
+
+
+def _content(results: DataFrame) -> list[str]:
+    return [name for name in results.columns if name not in ("result_id", "loaded_at")]
 
 
 def found_slots(results: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def top_source_results(
     shown = hits.select(*_SOURCE_TERM_KEY).distinct()
     unshown = join_nulls_equal(expected, shown, _SOURCE_TERM_KEY, "left_anti")
     rows = hits.unionByName(unshown, allowMissingColumns=True)
-    paired = lookup(rows, top, SOURCE_KEY, spread_by=[*TERM_KEY, "result_id"], how="inner")
+    spread_by = [*TERM_KEY, "result_id"]
+    paired = lookup(rows, top, SOURCE_KEY, spread_by=spread_by, how="inner", keys_like=sizes)
     return paired.select(*_ROW_KEY, *_SOURCE_FACTS, *_RESULT_FACTS)
 
 

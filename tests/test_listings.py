@@ -14,8 +14,10 @@ from tests.support import assert_matches_definition, run_sql
 @pytest.mark.parametrize("session, max_inline", [("spark", 0), ("large_spark", 5)])
 def test_crowded_locations_match_like_all_others(request, odd_tables, session, max_inline):
     graph = graph_over(request.getfixturevalue(session), odd_tables)
-    matcher = ListingMatcher(graph.table("location_urls"), graph.sites, graph.crawl, max_inline)
-    located = results.with_site(results.unique_results(graph.crawl), matcher.sites, graph.settings)
+    raw = graph.table("search_results")
+    matcher = ListingMatcher(graph.table("location_urls"), graph.sites, raw, max_inline)
+    cleaned = results.clean_results(results.unique_results(raw))
+    located = results.with_site(cleaned, matcher.sites, graph.settings)
     matched = matcher.match(located)
     outcome = matched.select("result_id", "n_matches", "src", "is_comp", "is_my_src")
     assert any("crowded_matches" in file for file in outcome.inputFiles())

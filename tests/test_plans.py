@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from placelight.operators import joins, skew
 from placelight.queries.catalog import QUERIES
+from placelight.queries.common import graph_over
+from placelight.session import session_settings
+from placelight.sources.scratch import ScratchFolder
 from tests.support import physical_plan
 
 
@@ -20,6 +24,47 @@ def test_scoring_shuffles_the_results_once(spark, small_tables):
     assert sum("term#" in keys or "result_id#" in keys for keys in shuffle_keys) == 1
 
 
+def test_without_broadcasts_scoring_scans_and_shuffles_all_results_three_times(
+    spark, medium_tables, monkeypatch
+):
+    plans = []
+
+    def recording(action, position):
+        def record(*arguments):
+            plans.append(physical_plan(arguments[position]))
+            return action(*arguments)
+
+        return record
+
+    monkeypatch.setattr(ScratchFolder, "store", recording(ScratchFolder.store, 1))
+    for module in (joins, skew):
+        monkeypatch.setattr(module, "find_hot_keys", recording(module.find_hot_keys, 0))
+    settings = {
+        "spark.sql.maxMetadataStringLength": "1000",
+        # The tables of weights are this small; locations, listings and ratings are not.
+        "spark.sql.autoBroadcastJoinThreshold": "12kb",
+        skew.MIN_BYTES_SETTING: "0",
+        skew.SAMPLE_SETTING: "1.0",
+    }
+    with session_settings(spark, settings):
+        scores = graph_over(spark, medium_tables).search_scores
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            final = physical_plan(scores)
+
+    assert sum(plan.count("search_results.parquet") for plan in [*plans, final]) == 3
+    shuffles = re.findall(r"- Exchange hashpartitioning\((?:coalesce\()?(\w+)#", final)
+    # Results move by search to merge repeats, by site, and by search again for the roll-ups.
+    of_results = [key for key in shuffles if key in ("search_term_type", "tenant_id", "industry")]
+    assert of_results == ["search_term_type", "tenant_id", "search_term_type"]
+    by_url = final[final.index("Exchange hashpartitioning(url#") :].split("Exchange")[1]
+    assert re.search(r"Filter .*AND lacks_stars", by_url)
+
+
+@pytest.mark.parametrize("name", ["result_cleanup", "result_urls", "term_volumes", "review_tokens"])
+def test_copies_are_removed_without_a_sort(spark, small_tables, name):
+    assert "Sort" not in physical_plan(QUERIES[name](spark, small_tables))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_tables):
     candidates = physical_plan(QUERIES["review_candidates"](spark, small_tables), "formatted")
     assert "EqualTo(industry,health-care-physicians)" in candidates
@@ -29,7 +74,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_tables):
 
 @pytest.mark.parametrize("name", ["review_tokens", "token_frequency", "approx_frequent_tokens"])
 def test_each_review_is_split_once(spark, small_tables, name):
-    assert physical_plan(QUERIES[name](spark, small_tables)).count("split(") == 1
+    assert physical_plan(QUERIES[name](spark, small_tables), "formatted").count("split(") == 1
 
 
 def test_weighting_needs_no_shuffle_and_reads_each_text_once(spark, small_tables):
