@@ -1,12 +1,15 @@
 """A record of the finished stages of a job, so that a stopped run can be resumed."""
 
 import hashlib
+import re
+import uuid
 
 from pyspark.sql import SparkSession
 
 from placelight.sources import files
 
 _FINISHED = "_FINISHED"
+_RUN_NAME = re.compile(r"(?P<number>\d{6})-(?P<signature>[0-9a-f]{16})-(?P<id>[0-9a-f]{32})")
 
 
 class RunLog:
@@ -15,17 +18,24 @@ class RunLog:
     Opening the log continues the latest run if that is unfinished and has the same parameters.
     Otherwise a new run begins, in which no stage counts as done. A stage is recorded only after
     its write has ended, so a table that a crash left half written is never trusted.
+
+    Attributes:
+        run_id: Drawn when a run begins, and the same in all of its attempts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, parameters: str, resume: bool = True):
         self._spark = spark
         signature = hashlib.sha256(parameters.encode()).hexdigest()[:16]
-        runs = [name for name in files.list_names(spark, folder) if name[:6].isdigit()]
-        latest = runs[-1] if runs else "000000"
-        self._folder = files.join_path(folder, latest)
-        if not (resume and latest.endswith(signature) and not self._has(_FINISHED)):
-            self._folder = files.join_path(folder, f"{int(latest[:6]) + 1:06d}-{signature}")
-            files.create_text(spark, self._entry("parameters.txt"), parameters)
+        runs = [run for run in map(_RUN_NAME.fullmatch, files.list_names(spark, folder)) if run]
+        if resume and runs and runs[-1]["signature"] == signature:
+            self.run_id = uuid.UUID(runs[-1]["id"])
+            self._folder = files.join_path(folder, runs[-1].string)
+            if not self._has(_FINISHED):
+                return
+        number = int(runs[-1]["number"]) + 1 if runs else 1
+        self.run_id = uuid.uuid4()
+        self._folder = files.join_path(folder, f"{number:06d}-{signature}-{self.run_id.hex}")
+        files.create_text(spark, self._entry("parameters.txt"), parameters)
 
     def stage_path(self, stage: str) -> str | None:
         """Where a finished stage's rows are; None if it is unfinished or its rows are gone."""
@@ -40,11 +50,6 @@ class RunLog:
         attempt = len(files.list_names(self._spark, self._entry(stage)))
         files.create_text(self._spark, files.join_path(self._entry(stage), f"{attempt:04d}"), path)
 
-    def begin(self, stage: str) -> None:
-        """Withdraw any earlier record of a stage that is about to be written again."""
-        if self._has(stage):
-            self.record(stage, "")
-
     def finish(self) -> None:
         """Close the run, so that the next one starts afresh."""
         files.create_text(self._spark, self._entry(_FINISHED))

@@ -1,22 +1,23 @@
 """The whole scoring run: snapshot the sources, score every search and publish the tables."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelight.concurrency import for_each_name
 from placelight.operators.joins import join_nulls_equal
+from placelight.operators.profile import column_totals
 from placelight.plans.graph import Build, ScoringGraph
 from placelight.plans.run_log import RunLog
 from placelight.scoring import DATED_TERM_KEY
 from placelight.settings import DEFAULT_SETTINGS, ScoringSettings
 from placelight.sources.files import join_path
 from placelight.sources.schemas import SCORING_TABLES
-from placelight.sources.scratch import temporary_tables
-from placelight.sources.stages import Stages
-from placelight.sources.warehouse import Warehouse
+from placelight.sources.scratch import RunFolder, temporary_tables
+from placelight.sources.warehouse import Warehouse, require_apart, snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +42,15 @@ PUBLISHED_TABLES = (
     "location_overview",
 )
 
+# Reports that a run publishes only if they are asked for.
+EXTRA_TABLES = (
+    "term_volumes",
+    "location_source_ranks",
+    "industry_source_ranks",
+    "source_coverage",
+    "top_source_summary",
+)
+
 # Stages with several readers. They are stored for the length of the run and then dropped.
 HELPER_STAGES = (
     "profiles",
@@ -75,6 +85,7 @@ class ScoringJob:
 
     Args:
         mirror: A second place, such as a database, that gets a copy of each published table.
+        extras: Those of `EXTRA_TABLES` that are to be published too.
         resume: Set it to False to start afresh even though the last run is unfinished.
     """
 
@@ -85,44 +96,43 @@ class ScoringJob:
         settings: ScoringSettings = DEFAULT_SETTINGS,
         *,
         mirror: Warehouse | None = None,
+        extras: Sequence[str] = (),
         resume: bool = True,
     ):
+        unknown = [name for name in extras if name not in EXTRA_TABLES]
+        if unknown:
+            raise ValueError(f"Unknown extra tables: {', '.join(unknown)}")
         self._spark = source.spark
         self._source = source
         self._settings = settings
         self._mirror = mirror
         self._resume = resume
         self._log_dir = join_path(output_dir, "_runs")
-        self._helpers = Stages(self._spark, lasting=True)
+        self.tables = (*PUBLISHED_TABLES, *(name for name in EXTRA_TABLES if name in extras))
         self.published = Warehouse(self._spark, str(output_dir))
         self.snapshots = Warehouse(self._spark, join_path(output_dir, "snapshots"))
 
     def run(self, stop_after: str | None = None) -> None:
         """Publish all tables, or those up to ``stop_after``, which leaves the run resumable."""
-        last = PUBLISHED_TABLES.index(stop_after) + 1 if stop_after else None
-        parameters = f"{self._source}\n{self._mirror}\n{self._settings}\n"
+        require_apart(self._source, self.snapshots.root)
+        last = self.tables.index(stop_after) + 1 if stop_after else None
+        mirror = self._mirror and self._mirror.fingerprint()
+        parameters = f"{self._source.fingerprint()}\n{mirror}\n{self._settings}\n{self.tables}\n"
         log = RunLog(self._spark, self._log_dir, parameters, self._resume)
+        helpers = RunFolder(self._spark, log.run_id)
         self._take_snapshots(log)
 
         graph = ScoringGraph(
             self.snapshots.read,
             self._settings,
-            stored=PUBLISHED_TABLES + HELPER_STAGES,
-            store=lambda name, build: self._store(name, build, log),
+            stored=self.tables + HELPER_STAGES,
+            store=lambda name, build: self._store(name, build, log, helpers),
         )
         with temporary_tables():
-            graph.build(PUBLISHED_TABLES[:last])
+            graph.build(self.tables[:last])
         if stop_after is None:
+            helpers.discard()
             log.finish()
-            self.drop_helpers()
-
-    def drop_helpers(self) -> None:
-        """Free the helper stages that this job object has stored.
-
-        Those of a stopped attempt outlast its application, so that the next can read them. A job
-        removes only what it has made itself, so it logs where they are and leaves them.
-        """
-        self._helpers.drop_all()
 
     def summary(self) -> DataFrame:
         """From the published tables: each best search with its warnings and suggestion counts."""
@@ -136,10 +146,10 @@ class ScoringJob:
             rows = join_nulls_equal(rows, detail, DATED_TERM_KEY, "left")
         return rows.fillna(0, list(_SUGGESTION_COUNTS))
 
-    def table_sizes(self, names: Iterable[str] = PUBLISHED_TABLES) -> DataFrame:
+    def table_sizes(self) -> DataFrame:
         """The rows of each published table, and its locations if it has that column."""
         sizes = None
-        for name, table in for_each_name(self._spark, self.published.read, names).items():
+        for name, table in for_each_name(self._spark, self.published.read, self.tables).items():
             has_locations = "location_id" in table.columns
             locations = F.count_distinct("location_id") if has_locations else F.lit(None)
             size = table.agg(
@@ -150,30 +160,36 @@ class ScoringJob:
             sizes = size if sizes is None else sizes.union(size)
         return sizes
 
+    def delivery_report(self) -> DataFrame:
+        """Rows, nulls and absolute sum of each column, as the mirror, if any, now has them."""
+        delivered = for_each_name(self._spark, (self._mirror or self.published).read, self.tables)
+        totals = (
+            column_totals(table).select(F.lit(name).alias("table_name"), "*")
+            for name, table in delivered.items()
+        )
+        return reduce(DataFrame.union, totals)
+
     def _take_snapshots(self, log: RunLog) -> None:
-        def copy(name: str) -> None:
-            log.begin(f"snapshot-{name}")
-            self.snapshots.publish(name, self._source.read(name))
+        def record(name: str) -> None:
             log.record(f"snapshot-{name}", self.snapshots.address(name))
 
         pending = [name for name in SCORING_TABLES if not log.stage_path(f"snapshot-{name}")]
-        for_each_name(self._spark, self._source.check, pending)
-        for_each_name(self._spark, copy, pending)
+        snapshot(self._source, self.snapshots.root, pending, record)
 
-    def _store(self, name: str, build: Build, log: RunLog) -> DataFrame:
+    def _store(self, name: str, build: Build, log: RunLog, helpers: RunFolder) -> DataFrame:
         path = log.stage_path(name)
         if path:
             logger.info("Keeping finished stage %s at %s", name, path)
             return self._spark.read.parquet(path)
         plan = build()
         self._spark.sparkContext.setJobDescription(name)
-        log.begin(name)
-        if name in PUBLISHED_TABLES:
+        if name in self.tables:
             rows, path = self.published.publish(name, plan), self.published.address(name)
             if self._mirror:
                 self._mirror.publish(name, rows)
         else:
-            rows, path = self._helpers.create(name, plan), self._helpers.path(name)
+            path = helpers.store(plan, name)
+            rows = self._spark.read.schema(plan.schema).parquet(path)
         log.record(name, path)
         logger.info("Finished stage %s", name)
         return rows

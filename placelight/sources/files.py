@@ -1,7 +1,15 @@
 """Small file operations on whatever store a path names: HDFS, an object store or local disk."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
+# The folder, beside a replaced table, in which its earlier contents are kept.
+REPLACED_FOLDER = "_replaced"
+
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
@@ -61,3 +69,33 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new folder to write to, which takes the place of ``path`` if the block succeeds.
+
+    Until then, and after any failure, ``path`` stays as it was. What it held is not deleted but
+    kept under `REPLACED_FOLDER`, for a rollback or for the store's own retention rules.
+    """
+    file_system, target = hadoop_path(spark, path)
+    parent = file_system.makeQualified(target).getParent().toString()
+    name = f"{target.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    _, staged = hadoop_path(spark, join_path(parent, f"_staged-{name}"))
+    _, earlier = hadoop_path(spark, join_path(parent, REPLACED_FOLDER, name))
+
+    def move(source, destination) -> None:
+        if not file_system.rename(source, destination):
+            raise OSError(f"Could not move {source.toString()} to {destination.toString()}")
+
+    try:
+        yield staged.toString()
+        if file_system.exists(target):
+            file_system.mkdirs(earlier.getParent())
+            move(target, earlier)
+        move(staged, target)
+    except BaseException:
+        if file_system.exists(earlier) and not file_system.exists(target):
+            move(earlier, target)
+        file_system.delete(staged, True)
+        raise

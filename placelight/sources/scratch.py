@@ -6,6 +6,7 @@ later steps column pruning and a true size for choosing joins.
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -25,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
+        if root.startswith("file:") and not is_on_one_machine(spark):
+            warnings.warn(f"{root} must be a mount that all executors share", stacklevel=1)
         return root
     if not is_on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
@@ -41,14 +44,14 @@ def _make_for_this_application(spark: SparkSession, folder: str) -> None:
 
 
 class ScratchFolder:
-    """A fresh, uniquely named folder. Unless it is ``lasting``, it goes with the application."""
+    """A fresh, uniquely named folder that goes with the application."""
 
-    def __init__(self, spark: SparkSession, label: str, lasting: bool = False):
+    def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
-        parent = join_path(shared_root(spark), _LASTING_FOLDER if lasting else _PROCESS_FOLDER)
-        if not lasting and not exists(spark, parent):
+        parent = join_path(shared_root(spark), _PROCESS_FOLDER)
+        if not exists(spark, parent):
             _make_for_this_application(spark, parent)
-        self._path = join_path(parent, f"{uuid.uuid4().hex[:12]}-{label.replace('/', '_')}")
+        self._path = _fresh_path(parent, label)
 
     @property
     def path(self) -> str:
@@ -66,6 +69,32 @@ class ScratchFolder:
         file_system.delete(location, True)
 
 
+class RunFolder:
+    """The intermediate tables of one run of a job, which may take several attempts to finish.
+
+    It outlives the application and holds nothing but what that run has stored.
+    """
+
+    def __init__(self, spark: SparkSession, run_id: uuid.UUID):
+        self._spark = spark
+        self._path = join_path(shared_root(spark), _LASTING_FOLDER, run_id.hex)
+
+    def store(self, frame: DataFrame, label: str) -> str:
+        """Write a frame as a new table, and return where it is."""
+        path = _fresh_path(self._path, label)
+        frame.write.parquet(path)
+        return path
+
+    def discard(self) -> None:
+        """Free all tables of the run."""
+        file_system, location = hadoop_path(self._spark, self._path)
+        file_system.delete(location, True)
+
+
+def _fresh_path(parent: str, label: str) -> str:
+    return join_path(parent, f"{uuid.uuid4().hex[:12]}-{label.replace('/', '_')}")
+
+
 class LoopTable:
     """The stored rows of one pass of a loop; storing the next pass frees the one before."""
 

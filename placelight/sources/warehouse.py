@@ -1,18 +1,24 @@
 """Named tables in a folder or a database: reading, checking, publishing and snapshots."""
 
-from collections.abc import Iterable, Mapping
+import hashlib
+import json
+import re
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placelight.concurrency import for_each_name
-from placelight.sources.files import is_same_place, join_path
+from placelight.sources.files import is_same_place, join_path, list_names, replacing
 from placelight.sources.schemas import SCORING_TABLES, TABLE_COLUMNS, table_schema
 
+# Formats whose tables are plain folders, which have no transactions of their own.
+_FILE_FORMATS = ("parquet", "orc", "avro", "csv", "json", "xml")
 # Formats whose files do not record column types.
 _UNTYPED_FORMATS = ("csv", "json")
 # Truncating instead of dropping keeps a published table's grants and indexes.
 _JDBC_OPTIONS = {"truncate": "true", "preferTimestampNTZ": "true"}
+_SECRET_OPTION = re.compile("password|secret|token|credential|key$", re.IGNORECASE)
 
 
 class SchemaMismatchError(ValueError):
@@ -51,6 +57,23 @@ class Warehouse:
             target = {"path": self.address(name)}
         return {**target, **self.options, **self.table_options.get(name, {})}
 
+    def fingerprint(self) -> str:
+        """Tells this set of tables from others, reveals no option, and outlasts a new password."""
+
+        def public(options: Mapping[str, str]) -> dict[str, str]:
+            return {key: str(options[key]) for key in options if not _SECRET_OPTION.search(key)}
+
+        by_table = {name: public(options) for name, options in self.table_options.items()}
+        described = json.dumps([public(self.options), by_table], sort_keys=True)
+        return f"{self.format} {self.root} {hashlib.sha256(described.encode()).hexdigest()[:16]}"
+
+    def names(self) -> list[str]:
+        """The tables in the folder; a database is not asked, and is taken to have the sources."""
+        if self.format == "jdbc":
+            return list(TABLE_COLUMNS)
+        entries = (name.rpartition(".") for name in list_names(self.spark, self.root))
+        return [name for name, _, suffix in entries if suffix == self.format]
+
     def read(self, name: str) -> DataFrame:
         """A table; source tables get their declared schema, which spares a look at the files."""
         reader = self._reader(name)
@@ -78,8 +101,17 @@ class Warehouse:
             raise SchemaMismatchError(f"Table {name}: {'; '.join(problems)}")
 
     def publish(self, name: str, frame: DataFrame) -> DataFrame:
-        """Full refresh: make the frame the table's whole contents, and return it as read back."""
-        frame.write.format(self.format).options(**self.options_for(name)).mode("overwrite").save()
+        """Full refresh: make the frame the table's whole contents, and return it as read back.
+
+        Files are written beside the table and swapped in, so a failed refresh loses nothing.
+        """
+        options = self.options_for(name)
+        writer = frame.write.format(self.format).options(**options)
+        if self.format in _FILE_FORMATS:
+            with replacing(self.spark, options["path"]) as staged:
+                writer.option("path", staged).save()
+        else:
+            writer.mode("overwrite").save()
         reader = self._reader(name)
         return reader.load() if self.format == "jdbc" else reader.schema(frame.schema).load()
 
@@ -87,16 +119,34 @@ class Warehouse:
         return self.spark.read.format(self.format).options(**self.options_for(name))
 
 
+def require_apart(source: Warehouse, folder: str, names: Iterable[str] = SCORING_TABLES) -> None:
+    """Raise if a snapshot under ``folder`` would take the place of the table that it copies."""
+    target = Warehouse(source.spark, folder)
+    for name in names:
+        path = source.options_for(name).get("path")
+        if path and is_same_place(source.spark, path, target.address(name)):
+            raise ValueError(f"Snapshots in {folder} would overwrite their own sources")
+
+
 def snapshot(
-    source: Warehouse, folder: str, names: Iterable[str] = SCORING_TABLES
+    source: Warehouse,
+    folder: str,
+    names: Iterable[str] = SCORING_TABLES,
+    on_copied: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
     """Copy source tables, unchanged, to Parquet under ``folder`` and return the copies.
 
     All tables are checked first, so a bad source never leaves a mix of old and new snapshots.
+    ``on_copied`` is told the name of each table as soon as its copy is complete.
     """
-    if source.format == "parquet" and is_same_place(source.spark, source.root, folder):
-        raise ValueError(f"Snapshots in {folder} would overwrite their own sources")
-    names = list(names)
-    target = Warehouse(source.spark, folder)
+    names, target = list(names), Warehouse(source.spark, folder)
+
+    def copy(name: str) -> DataFrame:
+        rows = target.publish(name, source.read(name))
+        if on_copied:
+            on_copied(name)
+        return rows
+
+    require_apart(source, folder, names)
     for_each_name(source.spark, source.check, names)
-    return for_each_name(source.spark, lambda name: target.publish(name, source.read(name)), names)
+    return for_each_name(source.spark, copy, names)
