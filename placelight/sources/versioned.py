@@ -1,19 +1,26 @@
 """A Parquet table that takes repeatable appends and upserts without being rewritten."""
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from placelight.operators.bounded import local_frame
 from placelight.sources import files
 
 VERSION = "table_version"
 
+_MANIFEST = "_manifest.json"
 _COMMIT_MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(\d+)-(change|full)-\w+")
+_FOLDER_NAME = re.compile(r"\d+-(change|merged|full)-\w+")
+_DAY = "table_day"
+_NO_DAY = "none"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -29,84 +36,149 @@ def newest_by(keys: Sequence[str]) -> Merge:
     return merge
 
 
-class _Commit(NamedTuple):
+class _Manifest(NamedTuple):
+    """The state of a table. Each part is a folder's name and how often it has been compacted."""
+
     version: int
-    is_full: bool
-    path: str
+    parts: list[tuple[str, int]]
+    schema: dict
+    notes: dict
 
 
 class VersionedTable:
     """Each write adds one folder of rows under a version number, such as a stream's batch id.
 
-    A write costs as much as the rows it changes, and readers see only the folders whose write
-    finished. Writing a version that the table has already reached does nothing, which makes a
-    replayed batch or a retried job harmless. There may be one writer at a time.
+    A write costs as much as the rows it changes. It ends with a manifest of all live folders, so
+    readers open one small file and never see an unfinished write. Writing a version that the
+    table has already reached does nothing, which makes a replayed batch or a retried job harmless.
+    There may be one writer at a time. Folders that the newest manifest does not name are never
+    read again and may be expired.
 
     Args:
         merge: Reduces the rows of several versions to the table's contents, by picking or adding
             up the rows of each key. It must accept its own output. None keeps all rows.
-        max_changes: After this many writes they are merged into one full copy. Folders older
-            than the last full copy are never read again and may be expired.
+        max_changes: More folders than this are compacted: with a merge, all into one full copy.
+            Without, only those of equal age are, so a row is rewritten a few times at most.
+        by_day: A date column by which rows are filed, so that `read_with_versions` can skip days.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, merge: Merge | None = None, max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Merge | None = None,
+        max_changes: int = 16,
+        by_day: str | None = None,
     ):
         self._spark = spark
         self._path = str(path)
         self._merge = merge
         self._max_changes = max_changes
+        self._by_day = by_day
 
     def version(self) -> int | None:
         """The newest finished version, or None if nothing was written yet."""
-        commits = self._live_commits(limit=1)
-        return commits[0].version if commits else None
+        manifest = self._manifest()
+        return manifest.version if manifest else None
+
+    def notes(self) -> dict:
+        """What the newest write has noted about itself."""
+        manifest = self._manifest()
+        return manifest.notes if manifest else {}
 
     def has_reached(self, version: int) -> bool:
         """Whether this version, or a later one, is written."""
         current = self.version()
         return current is not None and current >= version
 
-    def replace(self, rows: DataFrame, version: int) -> None:
+    def replace(self, rows: DataFrame, version: int, notes: Mapping | None = None) -> None:
         """Make ``rows``, which may derive from this table, its whole contents."""
         if not self.has_reached(version):
-            self._commit(rows, version, "full")
+            rows = _with_version(rows, version)
+            self._commit(version, [(self._write(rows, version, "full"), 0)], rows.schema, notes)
 
-    def add(self, rows: DataFrame, version: int) -> None:
+    def add(self, rows: DataFrame, version: int, notes: Mapping | None = None) -> None:
         """Append ``rows`` or, if the table has a merge, upsert them: at most one row per key."""
-        if self.has_reached(version):
+        manifest = self._manifest()
+        if manifest and manifest.version >= version:
             return
-        self._commit(rows, version, "change")
-        if self._merge and len(self._live_commits()) > self._max_changes:
-            self._commit(self.read_with_versions(), version, "full")
+        rows = _with_version(rows, version)
+        parts = [*(manifest.parts if manifest else []), (self._write(rows, version, "change"), 0)]
+        self._commit(version, self._compacted(parts, rows.schema, version), rows.schema, notes)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
         return self.read_with_versions().drop(VERSION)
 
-    def read_with_versions(self) -> DataFrame:
-        """The current rows, each with the version that wrote it unless the merge drops that."""
-        commits = self._live_commits()
-        if not commits:
+    def read_with_versions(self, days: Collection[date | None] | None = None) -> DataFrame:
+        """The current rows, each with the version that wrote it unless the merge drops that.
+
+        Of a table that is filed by day, only the files of some ``days`` can be asked for.
+        """
+        manifest = self._manifest()
+        if not manifest:
             raise FileNotFoundError(f"Nothing has been written to {self._path}")
-        rows = self._spark.read.parquet(*(commit.path for commit in commits))
-        return self._merge(rows) if self._merge and len(commits) > 1 else rows
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        if VERSION not in rows.columns:
-            rows = rows.withColumn(VERSION, F.lit(version).cast("long"))
-        folder = files.join_path(self._path, f"{version:019d}-{kind}-{uuid.uuid4().hex[:8]}")
-        rows.write.parquet(folder)
-        files.create_text(self._spark, files.join_path(folder, _COMMIT_MARKER))
-
-    def _live_commits(self, limit: int | None = None) -> list[_Commit]:
-        """Finished writes, newest first, back to the last full copy."""
-        commits = []
-        for name in reversed(files.list_names(self._spark, self._path)):
-            parts = _FOLDER_NAME.fullmatch(name)
-            folder = files.join_path(self._path, name)
-            if parts and files.exists(self._spark, files.join_path(folder, _COMMIT_MARKER)):
-                commits.append(_Commit(int(parts[1]), parts[2] == "full", folder))
-                if commits[-1].is_full or len(commits) == limit:
-                    break
-        return commits
+        folders = [name for name, _ in manifest.parts]
+        if days is not None:
+            wanted = {f"{_DAY}={day or _NO_DAY}" for day in days}
+            folders = [
+                files.join_path(folder, day)
+                for folder in folders
+                for day in files.list_names(self._spark, self._at(folder))
+                if day in wanted
+            ]
+        rows = self._read(folders, StructType.fromJson(manifest.schema))
+        return self._merge(rows) if self._merge and len(manifest.parts) > 1 else rows
+
+    def _compacted(
+        self, parts: list[tuple[str, int]], schema: StructType, version: int
+    ) -> list[tuple[str, int]]:
+        if self._merge and len(parts) > self._max_changes:
+            merged = self._merge(self._read([name for name, _ in parts], schema))
+            return [(self._write(_with_version(merged, version), version, "full"), 0)]
+        age = 0
+        while len(peers := [name for name, own in parts if own == age]) > self._max_changes:
+            age += 1
+            merged = self._write(self._read(peers, schema).hint("rebalance"), version, "merged")
+            parts = [*(part for part in parts if part[0] not in peers), (merged, age)]
+        return parts
+
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return local_frame(self._spark, [], schema.toDDL())
+        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._at, folders))
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+        folder = f"{version:019d}-{kind}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write
+        if self._by_day:
+            day = F.coalesce(F.col(self._by_day).cast("string"), F.lit(_NO_DAY))
+            writer = rows.withColumn(_DAY, day).hint("rebalance", _DAY).write.partitionBy(_DAY)
+        writer.parquet(self._at(folder))
+        return folder
+
+    def _commit(
+        self, version: int, parts: list[tuple[str, int]], schema: StructType, notes: Mapping | None
+    ) -> None:
+        manifest = _Manifest(version, parts, schema.jsonValue(), dict(notes or {}))
+        newest, _ = parts[-1]
+        files.create_text(self._spark, self._at(newest, _MANIFEST), json.dumps(manifest._asdict()))
+        files.create_text(self._spark, self._at(newest, _COMMIT_MARKER))
+
+    def _manifest(self) -> _Manifest | None:
+        folders = filter(_FOLDER_NAME.fullmatch, files.list_names(self._spark, self._path))
+        for folder in sorted(folders, reverse=True):
+            if files.exists(self._spark, self._at(folder, _COMMIT_MARKER)):
+                text = files.read_text(self._spark, self._at(folder, _MANIFEST))
+                return _Manifest(**json.loads(text))
+        return None
+
+    def _at(self, *names: str) -> str:
+        return files.join_path(self._path, *names)
+
+
+def _with_version(rows: DataFrame, version: int) -> DataFrame:
+    if VERSION in rows.columns:
+        return rows
+    return rows.withColumn(VERSION, F.lit(version).cast("long"))

@@ -1,5 +1,6 @@
 """What the streaming jobs share: the file source, the checkpoint and exactly-once writes."""
 
+import json
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -7,29 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placelight.operators.bounded import local_frame
-from placelight.session import is_on_one_machine, session_settings
 from placelight.sources import files
 from placelight.sources.schemas import table_schema
 from placelight.sources.scratch import temporary_tables
 from placelight.sources.versioned import Merge, VersionedTable
 
-# A copy may arrive any time later, so the ids seen are never forgotten. Unless the cluster says
-# otherwise they are kept in RocksDB, off the heap, and a batch uploads only what it changed.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+
+class CheckpointMismatchError(RuntimeError):
+    """A table and the checkpoint beside it do not belong to the same stream."""
 
 
 class FileStreamJob(ABC):
     """Keeps a table under ``output_dir`` current with the Parquet files that arrive in ``inbox``.
 
     A job that is started again with the same folders resumes where it stopped. Each batch is
-    written under its id, so one that Spark replays after a failure changes nothing. On a
-    cluster, the number of shuffle partitions at the first start fixes that of the state for good.
+    written under its id, so one that Spark replays after a failure changes nothing. Batch
+    ids mean something only within one checkpoint, so a table that has lost its checkpoint, or the
+    reverse, raises `CheckpointMismatchError`. All state is in tables; none is held by executors.
 
     Args:
         inbox: A folder, a file or a pattern.
@@ -38,7 +33,6 @@ class FileStreamJob(ABC):
 
     source_table: ClassVar[str]
     target_table: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(
         self, spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = 10_000
@@ -51,7 +45,7 @@ class FileStreamJob(ABC):
         self.table = VersionedTable(spark, path, self.merge())
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming steps, which may keep state from batch to batch."""
+        """The rows and columns of the source that the job needs."""
         return arrivals
 
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -64,20 +58,19 @@ class FileStreamJob(ABC):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Store a prepared batch. The job's own table is written last, and marks it as done."""
-        self.table.add(self.changes(batch), batch_id)
+        self.table.add(self.changes(batch), batch_id, self._notes())
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as ``5 minutes``, or else until the inbox is read."""
+        self._require_own_checkpoint()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(self._arrivals())
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._checkpoint)
+            .writeStream.option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
+            .start()
         )
-        with session_settings(self.spark, self._state_settings()):
-            return writer.start()
 
     def catch_up(self) -> None:
         """Process all that has arrived, then stop."""
@@ -85,21 +78,33 @@ class FileStreamJob(ABC):
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._contents(self.table)
-
-    def _state_settings(self) -> dict[str, str]:
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        if is_on_one_machine(self.spark):
-            # Each partition opens a database, and streams do not merge small partitions.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        return settings
-
-    def _contents(self, table: VersionedTable) -> DataFrame:
-        if table.version() is not None:
-            return table.read()
-        nothing = local_frame(self.spark, [], table_schema(self.source_table))
-        return self.changes(self.prepare(nothing))
+        return self.changes(self._nothing()) if self.table.version() is None else self.table.read()
+
+    def _nothing(self) -> DataFrame:
+        return self.prepare(local_frame(self.spark, [], table_schema(self.source_table)))
+
+    def _tables(self) -> list[VersionedTable]:
+        """The tables that must be in step with the checkpoint."""
+        return [self.table]
+
+    def _notes(self) -> dict[str, str | None]:
+        """What each write records: the id that Spark gave the stream on making its checkpoint."""
+        metadata = files.join_path(self._checkpoint, "metadata")
+        if not files.exists(self.spark, metadata):
+            return {"stream_id": None}
+        return {"stream_id": json.loads(files.read_text(self.spark, metadata))["id"]}
+
+    def _require_own_checkpoint(self) -> None:
+        done = files.list_names(self.spark, files.join_path(self._checkpoint, "commits"))
+
+        def belongs(table: VersionedTable) -> bool:
+            return not done if table.version() is None else table.notes() == self._notes()
+
+        if not all(map(belongs, self._tables())):
+            raise CheckpointMismatchError(
+                f"Table {self.target_table} was not written under the checkpoint "
+                f"{self._checkpoint}; restore the pair, or start over in a new output folder"
+            )
 
     def _arrivals(self) -> DataFrame:
         path = self._inbox
@@ -111,9 +116,6 @@ class FileStreamJob(ABC):
         return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(path)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_reached(batch_id):
-            # The stream's state only moves on if its batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with temporary_tables():
-            self.write(batch, batch_id)
+        if not self.table.has_reached(batch_id):
+            with temporary_tables():
+                self.write(batch, batch_id)

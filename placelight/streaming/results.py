@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from placelight.functions.numbers import or_else
 from placelight.listings.known_urls import OWN, RIVAL
-from placelight.listings.results import clean_results, unique_results, with_bad_domain
+from placelight.listings.results import clean_results, with_bad_domain
 from placelight.plans.graph import Detail, ScoringGraph
 from placelight.settings import DEFAULT_SETTINGS, ScoringSettings
 from placelight.sources.files import join_path
 from placelight.sources.scratch import materialize
-from placelight.sources.versioned import Merge, VersionedTable, newest_by
+from placelight.sources.versioned import VERSION, Merge, VersionedTable
 from placelight.sources.warehouse import Warehouse
 from placelight.streaming.job import FileStreamJob
 
@@ -18,49 +18,73 @@ from placelight.streaming.job import FileStreamJob
 _LATE_DAYS = 2
 
 
-class ResultIngest(FileStreamJob):
-    """Appends typed results to a table, and sets aside, with a ``reason``, those of no use."""
+class ResultStreamJob(FileStreamJob):
+    """A job that is given each result once.
+
+    A copy may arrive at any time, so the ids seen are kept for good, in a table filed by day of
+    search. Copies share that day, so a batch reads only the ids of the days that it touches.
+    Copies within a batch are combined before they are shuffled, however many there are.
+    `prepare` must keep ``result_id`` and ``search_date``.
+    """
 
     source_table = "search_results"
+
+    def __init__(self, spark: SparkSession, inbox: str, output_dir: str, **options):
+        super().__init__(spark, inbox, output_dir, **options)
+        path = join_path(output_dir, "_seen", self.target_table)
+        self._seen = VersionedTable(spark, path, by_day="search_date")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        unseen = materialize(batch.distinct(), "arrivals")
+        if batch_id > 0:
+            days = [row.search_date for row in unseen.select("search_date").distinct().collect()]
+            # A batch that is replayed must not take its own ids for those of earlier ones.
+            seen = self._seen.read_with_versions(days).where(F.col(VERSION) < batch_id)
+            unseen = materialize(unseen.join(seen, "result_id", "left_anti"), "unseen")
+        self._seen.add(unseen.select("result_id", "search_date"), batch_id, self._notes())
+        self.write_unseen(unseen, batch_id)
+
+    def write_unseen(self, results: DataFrame, batch_id: int) -> None:
+        """Store the results that no earlier batch held."""
+        super().write(results, batch_id)
+
+    def _tables(self) -> list[VersionedTable]:
+        return [self.table, self._seen]
+
+
+class ResultIngest(ResultStreamJob):
+    """Appends typed results to a table, and sets aside, with a ``reason``, those of no use."""
+
     target_table = "results"
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str, **options):
         super().__init__(spark, inbox, output_dir, **options)
         self.quarantine = VersionedTable(spark, join_path(output_dir, "quarantined_results"))
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        reason = (
-            F.when(F.isnull("tenant_id") | F.isnull("location_code"), "no_location")
-            .when(F.isnull("search_date"), "no_date")
-            .when(F.trim(or_else("url", "")) == "", "no_url")
-        )
-        return clean_results(unique_results(arrivals)).withColumn("reason", reason)
+    def changes(self, batch: DataFrame) -> DataFrame:
+        return _with_reason(batch).where("reason IS NULL")
 
     def merge(self) -> None:
         return None
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.quarantine.add(batch.where("reason IS NOT NULL"), batch_id)
-            self.table.add(batch.where("reason IS NULL"), batch_id)
-        finally:
-            batch.unpersist()
+    def write_unseen(self, results: DataFrame, batch_id: int) -> None:
+        self.quarantine.add(_with_reason(results).where("reason IS NOT NULL"), batch_id)
+        super().write_unseen(results, batch_id)
 
     def ledger(self) -> DataFrame:
         """Every result seen so far, with its ``destination``: ``table`` or ``quarantine``."""
         kept = self.read().withColumn("destination", F.lit("table"))
-        refused = self._contents(self.quarantine).withColumn("destination", F.lit("quarantine"))
-        return kept.union(refused)
+        if self.quarantine.version() is None:
+            return kept
+        return kept.union(self.quarantine.read().withColumn("destination", F.lit("quarantine")))
 
 
-class DailyPageSummary(FileStreamJob):
+class DailyPageSummary(ResultStreamJob):
     """Counts home page, own, rival and negative results per location and day of search.
 
     Each batch is matched to the locations and listings that ``source`` holds at the time.
     """
 
-    source_table = "search_results"
     target_table = "daily_page_summary"
 
     _KEY = ("location_id", "search_date")
@@ -79,10 +103,9 @@ class DailyPageSummary(FileStreamJob):
         self._settings = settings
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return unique_results(arrivals.dropna(subset=["tenant_id", "location_code", "search_date"]))
+        return arrivals.dropna(subset=["tenant_id", "location_code", "search_date"])
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        batch = materialize(batch, "arrivals")
         graph = ScoringGraph(self._source.read, self._settings).over(batch)
         matched = graph.enrich(batch, Detail.LISTING).dropna(subset="location_id")
         on_hp_domain = F.when(F.col("is_hp_domain") == 1, F.col("result_rank"))
@@ -105,36 +128,53 @@ class DailyPageSummary(FileStreamJob):
         return lambda rows: rows.groupBy(*self._KEY).agg(*totals, best)
 
 
-class WeeklyDomainRanks(FileStreamJob):
+class WeeklyDomainRanks(ResultStreamJob):
     """Mean rank and rating of plain results per domain and week of search.
 
     There is no watermark: a late result revises its week, however long ago that was.
     """
 
-    source_table = "search_results"
     target_table = "weekly_domain_ranks"
-    output_mode = "update"
+
+    _KEY = ("week_start", "domain")
+    _SUMS = ("ct", "rank_sum", "n_ranked", "rating_sum", "n_rated", "n_late")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         plain = clean_results(arrivals.dropna(subset=["search_date", "url"])).where("is_map = 0")
-        measured = plain.select(
+        return plain.select(
             "result_id",
-            F.trunc("search_date", "week").alias("week_start"),
+            "search_date",
             "domain",
             "result_rank",
             F.when(F.col("rating_num") > 0, F.col("rating_num")).alias("rating"),
             (F.datediff("loaded_at", "search_date") >= _LATE_DAYS).alias("is_late"),
         )
-        return (
-            unique_results(measured)
-            .groupBy("week_start", "domain")
-            .agg(
-                F.count("*").alias("ct"),
-                F.avg("result_rank").alias("avg_rank"),
-                F.avg("rating").alias("avg_rating"),
-                F.count_if("is_late").alias("n_late"),
-            )
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.trunc("search_date", "week").alias("week_start"), "domain").agg(
+            F.count("*").alias("ct"),
+            F.sum("result_rank").alias("rank_sum"),
+            F.count("result_rank").alias("n_ranked"),
+            F.sum("rating").alias("rating_sum"),
+            F.count("rating").alias("n_rated"),
+            F.count_if("is_late").alias("n_late"),
         )
 
     def merge(self) -> Merge:
-        return newest_by(["week_start", "domain"])
+        totals = [F.sum(name).alias(name) for name in self._SUMS]
+        return lambda rows: rows.groupBy(*self._KEY).agg(*totals)
+
+    def read(self) -> DataFrame:
+        """The means, from the sums that the table keeps so that batches can be added up."""
+        rank = F.try_divide("rank_sum", "n_ranked").alias("avg_rank")
+        rating = F.try_divide("rating_sum", "n_rated").alias("avg_rating")
+        return super().read().select(*self._KEY, "ct", rank, rating, "n_late")
+
+
+def _with_reason(results: DataFrame) -> DataFrame:
+    reason = (
+        F.when(F.isnull("tenant_id") | F.isnull("location_code"), "no_location")
+        .when(F.isnull("search_date"), "no_date")
+        .when(F.trim(or_else("url", "")) == "", "no_url")
+    )
+    return clean_results(results).withColumn("reason", reason)

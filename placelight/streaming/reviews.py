@@ -13,7 +13,10 @@ from placelight.topics.labels import DEFAULT_TOPIC
 
 
 class TopReviewMatches(FileStreamJob):
-    """Keeps the ``k`` physician reviews so far whose words are most like a topic's examples."""
+    """Keeps the ``k`` physician reviews so far whose words are most like a topic's examples.
+
+    It need not remember ids: a copy scores as its original did, and merges with it or drops out.
+    """
 
     source_table = "reviews"
     target_table = "top_review_matches"
@@ -31,15 +34,14 @@ class TopReviewMatches(FileStreamJob):
         self._likeness = WordLikeness(labelled, topic)
         self._k = k
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return tokenize(select_candidates(arrivals)).select("review_id", "tokens")
-
     def changes(self, batch: DataFrame) -> DataFrame:
-        return self._best(self._likeness.score(batch))
+        documents = tokenize(select_candidates(batch)).select("review_id", "tokens")
+        return self._best(self._likeness.score(documents))
 
     def merge(self) -> Merge:
         return self._best
 
     def _best(self, scored: DataFrame) -> DataFrame:
         order = [F.desc("similarity"), "review_id"]
-        return top_k(scored.select("review_id", "similarity"), order, self._k, "match_rank")
+        reviews = scored.groupBy("review_id").agg(F.max("similarity").alias("similarity"))
+        return top_k(reviews, order, self._k, "match_rank")

@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -61,6 +62,20 @@ def test_a_snapshot_never_overwrites_its_sources(spark, tmp_path):
         snapshot(Warehouse(spark, str(tmp_path)), f"file:{tmp_path}/")
 
 
+@pytest.mark.parametrize("kind", ["parquet", "orc"])
+def test_a_failed_refresh_leaves_the_old_rows_readable(spark, tmp_path, kind):
+    tables = Warehouse(spark, str(tmp_path), kind)
+    numbers = tables.publish("numbers", spark.range(3))
+    with pytest.raises(PySparkException):
+        tables.publish("numbers", spark.range(0, 9, 1, 1).selectExpr("1 / (id - 8) AS id"))
+    assert rows_of(tables.read("numbers")) == [(0,), (1,), (2,)]
+    assert [folder.name for folder in tmp_path.iterdir()] == [f"numbers.{kind}"]
+
+    assert rows_of(tables.publish("numbers", numbers.where("id > 1"))) == [(2,)]
+    [earlier] = (tmp_path / files.REPLACED_FOLDER).iterdir()
+    assert spark.read.load(str(earlier), kind).count() == 3
+
+
 def test_database_tables_are_truncated_and_options_stay_out_of_logs(spark):
     # The connection details are made up for the test.
     options = {"url": "jdbc:example://host/db", "password": "made-up"}
@@ -122,6 +137,19 @@ def test_versioned_table_ignores_an_unfinished_write(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
 
 
+def test_an_append_only_table_is_compacted_and_read_by_day(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, max_changes=2, by_day="day")
+    days = [date(2024, 1, 1), date(2024, 1, 2), None]
+    rows = [(version, days[version % 3]) for version in range(10)]
+    for row in rows:
+        table.add(local_frame(spark, [row], "id long, day date"), row[0])
+    assert_same_rows(table.read_with_versions().collect(), [(*row, row[0]) for row in rows])
+    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 2
+    undated = table.read_with_versions([None, date(2030, 1, 1)])
+    assert (rows_of(undated.select("id")), len(undated.inputFiles())) == ([(2,), (5,), (8,)], 1)
+    assert table.read_with_versions([]).collect() == []
+
+
 @pytest.mark.parametrize("columns", [["text string", "id int"], ["id int", "text string"]])
 def test_csv_round_trip_keeps_every_character(spark, tmp_path, columns):
     rows = local_frame(spark, list(enumerate([*CSV_TEXTS, None])), "id int, text string")

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order, the batching, the stops and the replays."""
 
 import random
+import shutil
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from placelight.sources.warehouse import Warehouse
+from placelight.streaming.job import CheckpointMismatchError
 from placelight.streaming.ratings import CurrentRatings
 from placelight.streaming.results import DailyPageSummary, ResultIngest, WeeklyDomainRanks
 from placelight.streaming.reviews import TopReviewMatches
@@ -52,6 +55,43 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(spark, odd_tables, tmp_
     assert_matches_definition(outcome, odd_tables, name)
 
 
+@pytest.mark.parametrize("lost", ["_checkpoints", "current_ratings"])
+def test_a_table_and_its_checkpoint_are_used_only_together(spark, tmp_path, lost):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    write_table(inbox, "rating_summaries", [{"summary_id": 1, "url": "rater.example/1"}])
+    CurrentRatings(spark, str(inbox), str(output)).catch_up()
+    [kept] = {"_checkpoints", "current_ratings"} - {lost}
+    shutil.copytree(output / kept, tmp_path / "restored" / kept)
+    with pytest.raises(CheckpointMismatchError):
+        CurrentRatings(spark, str(inbox), str(tmp_path / "restored")).catch_up()
+
+
+def test_one_id_may_fill_a_third_of_every_one_of_many_batches(spark, tmp_path):
+    def result(key: int) -> dict:
+        site = {"tenant_id": 1, "location_code": "HQ", "url": "rater.example"}
+        days = {"search_date": date(2024, 1, 1 + key % 3), "loaded_at": datetime(2024, 1, 1)}
+        return {"result_id": key, "result_rank": key} | site | days
+
+    class CrashingJob(WeeklyDomainRanks):
+        def write_unseen(self, results, batch_id):
+            if batch_id == 16:
+                raise RuntimeError("crash after the ids are noted")
+            super().write_unseen(results, batch_id)
+
+    for batch in range(18):
+        keys = [0] * 10 + list(range(10 * batch, 10 * batch + 20))
+        write_table(tmp_path / "inbox", "search_results", map(result, keys), file=f"part-{batch}")
+    arguments = spark, str(tmp_path / "inbox"), str(tmp_path / "output")
+    with pytest.raises(StreamingQueryException, match="crash after"):
+        CrashingJob(*arguments, files_per_batch=1).catch_up()
+    job = WeeklyDomainRanks(*arguments, files_per_batch=1)
+    job.catch_up()
+
+    assert job.table.version() == 17
+    assert [(row.ct, row.avg_rank) for row in job.read().collect()] == [(190, 94.5)]
+    assert len({Path(file).parent for file in job.read().inputFiles()}) == 2
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
