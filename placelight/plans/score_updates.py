@@ -1,9 +1,12 @@
 """Keeping stored scores current without scoring everything again."""
 
+from datetime import date, datetime, time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelight.functions.numbers import flag
+from placelight.functions.vectors import array_literal
 from placelight.listings.locations import SITE_KEY
 from placelight.operators.joins import join_nulls_equal, lookup
 from placelight.plans import layouts
@@ -15,26 +18,44 @@ from placelight.sources.scratch import materialize
 from placelight.sources.versioned import VERSION, VersionedTable
 
 
-def load_scores(scores: VersionedTable, graph: ScoringGraph, is_in: Column, version: int) -> None:
-    """Fill a table, keyed by `SEARCH_KEY`, with the scores from the results that pass a test."""
-    if not scores.has_reached(version):
-        rows = _score(graph, graph.table("search_results").where(is_in))
-        scores.replace(rows.withColumn("change_kind", F.lit("inserted")), version)
-
+def update_scores(scores: VersionedTable, graph: ScoringGraph, first_load_before: date) -> None:
+    """Bring a table of scores, keyed by `SEARCH_KEY`, up to date with all loaded results.
 
-def upsert_touched_scores(
-    scores: VersionedTable, graph: ScoringGraph, is_new: Column, version: int
-) -> None:
-    """Score again, from all their results, the searches to which new results add a slot.
+    Each write notes how many results of each hour of loading it covers. The increment is the
+    hours whose count has changed since, so a delivery is picked up even if it is stamped earlier
+    than others that were applied already, and a run without new results changes nothing.
 
     Args:
         graph: The scoring stages over old and new results together.
-        is_new: Which results are new, such as a test of ``loaded_at``. Late rows of old
-            searches are new like any others.
-        version: Rises with each increment; repeating one changes nothing.
+        first_load_before: An empty table is first filled from the results loaded before this day.
     """
-    if scores.has_reached(version):
-        return
+    results, hour = graph.table("search_results"), _hour_of_loading()
+    loaded = {at.isoformat(): count for at, count in results.groupBy(hour).count().collect() if at}
+    if scores.version() is None:
+        cutoff = datetime.combine(first_load_before, time()).isoformat()
+        rows = _score(graph, results.where(F.col("loaded_at") < _moment(cutoff)))
+        covered = {at: count for at, count in loaded.items() if at < cutoff}
+        scores.replace(rows.withColumn("change_kind", F.lit("inserted")), 0, covered)
+    covered = scores.notes()
+    changed = [at for at, count in loaded.items() if covered.get(at) != count]
+    if changed:
+        is_new = (F.col("loaded_at") >= _moment(min(changed))) & F.array_contains(
+            array_literal(changed, "string").cast("array<timestamp_ntz>"), hour
+        )
+        scores.add(_touched_scores(scores, graph, is_new), scores.version() + 1, loaded)
+
+
+def _hour_of_loading() -> Column:
+    midnight = F.col("loaded_at").cast("date").cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(hours=F.hour("loaded_at"))
+
+
+def _moment(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def _touched_scores(scores: VersionedTable, graph: ScoringGraph, is_new: Column) -> DataFrame:
+    """Score again, from all their results, the searches to which new results add a slot."""
     results = graph.table("search_results")
 
     def locate(rows: DataFrame) -> DataFrame:
@@ -43,7 +64,7 @@ def upsert_touched_scores(
         return lookup(rows, owners, SITE_KEY, spread_by=["result_id"], **options)
 
     def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-        options = {"how": "left_semi", "nulls_equal": True}
+        options = {"how": "left_semi", "nulls_equal": True, "keys_like": graph.crawl}
         return lookup(rows, keys, keys.columns, spread_by=["result_id"], **options)
 
     increment = locate(results.where(is_new & (F.col("result_rank") >= 0)))
@@ -56,16 +77,17 @@ def upsert_touched_scores(
 
     known = scores.read().select(*SEARCH_KEY, F.lit("updated").alias("change_kind"))
     changes = join_nulls_equal(_score(graph, affected), known, SEARCH_KEY, "left")
-    scores.add(changes.fillna({"change_kind": "inserted"}), version)
+    return changes.fillna({"change_kind": "inserted"})
 
 
 def _score(graph: ScoringGraph, raw: DataFrame) -> DataFrame:
-    return graph.searches_of(graph.domains_of(graph.slots_of(raw))).select(*layouts.SEARCH_SCORES)
+    domains = graph.domains_of(graph.slots_to_score_of(raw))
+    return graph.searches_of(domains).select(*layouts.SEARCH_SCORES)
 
 
 def scores_with_changes(scores: VersionedTable) -> DataFrame:
-    """The stored scores; ``change_kind`` says what the latest write did to each."""
-    is_latest = F.col(VERSION) == scores.version()
+    """The stored scores; ``change_kind`` says what the latest increment did to each."""
+    is_latest = F.col(VERSION) == max(scores.version(), 1)
     kind = F.when(is_latest, F.col("change_kind")).otherwise("kept")
     return scores.read_with_versions().withColumn("change_kind", kind).drop(VERSION)
 

@@ -1,5 +1,6 @@
 """Queries that run a job over the warehouse and return what it stored."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -12,7 +13,7 @@ from placelight.operators.joins import update_from
 from placelight.operators.profile import column_counts
 from placelight.plans import score_updates
 from placelight.plans.key_audit import audit_keys
-from placelight.plans.scoring_job import ScoringJob
+from placelight.plans.scoring_job import EXTRA_TABLES, ScoringJob
 from placelight.queries.common import graph_over, read_table
 from placelight.queries.scores import best_searches
 from placelight.scoring import SEARCH_KEY
@@ -37,6 +38,25 @@ def search_scoring_job(
     return job.summary()
 
 
+def warehouse_publish_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mirror: Warehouse | None = None,
+    extras: Sequence[str] = EXTRA_TABLES,
+    as_of: date = DEFAULT_SETTINGS.as_of,
+) -> DataFrame:
+    """Deliver a scoring run with extra reports to a warehouse too, and measure what arrived.
+
+    By default the warehouse is a folder of ORC tables, ``warehouse`` in the output folder.
+    """
+    folder, settings = folder_or_scratch(spark, output_dir), replace(DEFAULT_SETTINGS, as_of=as_of)
+    mirror = mirror or Warehouse(spark, join_path(folder, "warehouse"), "orc")
+    job = ScoringJob(Warehouse(spark, data_dir), folder, settings, mirror=mirror, extras=extras)
+    job.run()
+    return job.delivery_report()
+
+
 def warehouse_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -87,13 +107,14 @@ def incremental_score_upsert(
     output_dir: str | None = None,
     cutoff: date = date(2024, 2, 12),
 ) -> DataFrame:
-    """Score what was loaded before ``cutoff``, then upsert the searches that the rest touches."""
+    """Score what was loaded before ``cutoff``, then upsert the searches that the rest touches.
+
+    Run again with the same ``output_dir``, it upserts only what has been loaded since.
+    """
     graph = graph_over(spark, data_dir, "sites", "ratings", "weighted_domains", "map_listing_stats")
     path = join_path(folder_or_scratch(spark, output_dir), "current_search_scores")
     scores = VersionedTable(spark, path, newest_by(SEARCH_KEY))
-    is_new = F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz")
-    score_updates.load_scores(scores, graph, ~is_new, version=0)
-    score_updates.upsert_touched_scores(scores, graph, is_new, _version_of(cutoff))
+    score_updates.update_scores(scores, graph, cutoff)
     measures = ["num_results", "tot_score", "serp_score", "change_kind"]
     return score_updates.scores_with_changes(scores).select(*SEARCH_KEY, *measures)
 

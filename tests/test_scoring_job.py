@@ -8,10 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from placelight.plans.run_log import RunLog
 from placelight.plans.scoring_job import PUBLISHED_TABLES, ScoringJob
 from placelight.queries import scores, warehouse
+from placelight.queries.definitions import definition
 from placelight.sources.warehouse import SchemaMismatchError, Warehouse
-from tests.support import assert_matches_definition, rows_of, write_table
+from tests.support import assert_matches_definition, assert_same_rows, rows_of, run_sql, write_table
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -37,7 +39,8 @@ def test_a_stopped_run_resumes_without_redoing_stages(large_spark, odd_tables, t
     computed = re.findall(r"Finished stage (\w+)", caplog.text)
     assert len(computed) == len(set(computed))
     assert finished < data_files(tmp_path)
-    assert helper_stages(large_spark) == helpers
+    assert helpers and not helper_stages(large_spark)
+    assert set(job.published.names()) == set(PUBLISHED_TABLES)
     for name in PUBLISHED_TABLES:
         assert_matches_definition(job.published.read(name), odd_tables, name)
     likeness = pq.read_table(tmp_path / "homepage_suggestions.parquet")["max_hp_score"].to_pylist()
@@ -68,6 +71,25 @@ def test_a_bad_source_publishes_nothing(spark, empty_tables, tmp_path):
     assert not data_files(tmp_path / "output")
 
 
+def test_a_job_pointed_at_its_own_snapshots_leaves_them_alone(spark, odd_tables, tmp_path):
+    snapshots = shutil.copytree(odd_tables, tmp_path / "snapshots")
+    before = {file: file.read_bytes() for file in snapshots.iterdir()}
+    with pytest.raises(ValueError, match="overwrite their own sources"):
+        ScoringJob(Warehouse(spark, str(snapshots)), str(tmp_path)).run()
+    assert {file: file.read_bytes() for file in tmp_path.rglob("*.*")} == before
+
+
+def test_another_source_starts_a_new_run_but_another_password_does_not(spark, tmp_path):
+    def run_id(host: str, password: str):
+        # The connection details are made up for the test.
+        options = {"url": f"jdbc:example://{host}/db", "password": password}
+        source = Warehouse(spark, "crawl", "jdbc", options)
+        return RunLog(spark, str(tmp_path), source.fingerprint()).run_id
+
+    assert run_id("east", "made-up") == run_id("east", "renewed") != run_id("west", "renewed")
+    assert not any("east" in file.read_text() for file in tmp_path.rglob("parameters.txt"))
+
+
 def test_a_search_worked_out_by_hand(spark, empty_tables, tmp_path):
     folder = shutil.copytree(empty_tables, tmp_path / "tables")
     site, listing = {"tenant_id": 1, "location_code": "HQ"}, "https://rater.example/biz/1"
@@ -100,9 +122,22 @@ def test_a_search_worked_out_by_hand(spark, empty_tables, tmp_path):
     assert (scored.new_rep_score, scored.score_change) == (pytest.approx(410.5), 10)
 
 
-def test_repeating_an_increment_changes_nothing(spark, small_tables, tmp_path):
-    first = rows_of(warehouse.incremental_score_upsert(spark, small_tables, str(tmp_path)))
-    assert rows_of(warehouse.incremental_score_upsert(spark, small_tables, str(tmp_path))) == first
+def test_scores_follow_every_delivery_and_a_repeat_changes_nothing(spark, small_tables, tmp_path):
+    folder = shutil.copytree(small_tables, tmp_path / "tables", copy_function=shutil.copyfile)
+    results = pq.read_table(folder / "search_results.parquet").to_pylist()
+    # The last delivery holds parts of old searches, stamped earlier than rows already applied.
+    on_time = [row for row in results if row["result_id"] % 50]
+    early = [row for row in on_time if row["loaded_at"] < datetime(2024, 2, 20)]
+
+    def upsert():
+        return warehouse.incremental_score_upsert(spark, str(folder), str(tmp_path / "output"))
+
+    for delivered in (early, on_time, results):
+        write_table(folder, "search_results", delivered)
+        table = upsert()
+        sql = f"SELECT {', '.join(table.columns[:-1])} FROM ({definition('search_scores')})"
+        assert_same_rows(table.drop("change_kind").collect(), run_sql(folder, sql)[1])
+    assert rows_of(upsert()) == rows_of(table)
 
 
 def test_each_date_blends_into_the_stored_scores_once(spark, small_tables, tmp_path):
