@@ -8,10 +8,12 @@ from placelight.operators.ranking import repeatable_sample
 from placelight.plans.similar_reviews_job import find_similar_reviews
 from placelight.queries.common import publish, read_table
 from placelight.reviews import lda, lsi, selection, similarity, tokens
+from placelight.reviews.index import SALES_PRESSURE, ReviewIndex
 from placelight.sources.csv_files import export_csv, read_csv
+from placelight.sources.files import join_path
 from placelight.sources.scratch import folder_or_scratch, materialize
 from placelight.sources.warehouse import Warehouse
-from placelight.topics.labels import DEFAULT_TOPIC, label_classes
+from placelight.topics.labels import DEFAULT_TOPIC, MAX_LABELS, label_classes
 
 
 def review_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,17 +94,37 @@ def lsi_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsi_review_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every review's place among the latent topics, as an index for similarity search."""
-    documents = _stored_tokens(spark, data_dir)
-    return publish(lsi.fit_lsi(documents).project(documents), "lsi_review_vectors", output_dir)
+    """Store every review's place among the latent topics, with the topics, for later searches."""
+    documents, folder = _stored_tokens(spark, data_dir), folder_or_scratch(spark, output_dir)
+    model = lsi.fit_lsi(documents)
+    vectors = publish(model.project(documents), "lsi_review_vectors", folder)
+    model.save(folder)
+    return vectors
 
 
-def similar_reviews_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_index_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+    keywords: Sequence[str] = SALES_PRESSURE,
+) -> DataFrame:
+    """Index all reviews, then search the stored index by labelled examples and example reviews."""
+    folder = join_path(folder_or_scratch(spark, output_dir), "review_index")
+    ReviewIndex.build(_stored_tokens(spark, data_dir), folder)
+    labelled = read_table(spark, data_dir, "labelled_reviews")
+    return ReviewIndex(spark, folder).search(labelled, topic, keywords)
+
+
+def similar_reviews_per_topic(
+    spark: SparkSession, data_dir: str, max_labels: int = MAX_LABELS
+) -> DataFrame:
     """For every crowd label at once, the 200 reviews closest to its examples in latent topics."""
     documents = _stored_tokens(spark, data_dir)
     labelled = read_table(spark, data_dir, "labelled_reviews")
     model = lsi.fit_lsi(documents)
-    return similarity.matches_by_lsi(model, documents, labelled, label_classes(labelled))
+    topics = label_classes(labelled, max_labels)
+    return similarity.matches_by_lsi(model, documents, labelled, topics)
 
 
 def keyword_similar_reviews(

@@ -32,7 +32,7 @@ def split_vocabulary(vocabulary: DataFrame, max_common: int) -> tuple[pa.Array,
     common, rare = vocabulary.limit(max_common + 1).toArrow(), None
     if common.num_rows > max_common:
         common = top_k(vocabulary, [F.desc("freq"), "token"], max_common, "place").toArrow()
-        rare = _other_than(vocabulary.select("token"), common["token"])
+        rare = other_than(vocabulary.select("token"), common["token"])
     common = common.sort_by([("freq", "descending"), ("token", "ascending")])
     return common["token"].combine_chunks(), rare
 
@@ -112,7 +112,7 @@ class CountMatrix:
         self._common = common
         self._rare_counts = None
         if rare is not None:
-            uncommon = _other_than(occurrences(documents, "review_id"), common)
+            uncommon = other_than(occurrences(documents, "review_id"), common)
             known = uncommon.join(rare, "token", "left_semi")
             counts = known.groupBy("token", "review_id").agg(F.count("*").alias("n"))
             self._rare_counts = materialize(counts, "rare_token_counts")
@@ -232,6 +232,7 @@ def _project_batch(
     return counts, projected
 
 
-def _other_than(frame: DataFrame, common: pa.Array | pa.ChunkedArray) -> DataFrame:
+def other_than(frame: DataFrame, common: pa.Array | pa.ChunkedArray) -> DataFrame:
+    """The rows whose ``token`` is not among the common ones."""
     listed = frame.sparkSession.createDataFrame(pa.table({"token": common}))
     return frame.join(F.broadcast(listed), "token", "left_anti")

@@ -1,171 +1,244 @@
 """Topic mixtures from latent Dirichlet allocation, the alternative to latent semantic topics.
 
-Training is online variational Bayes (Hoffman, Blei and Bach, 2010): tasks infer the topics of
-their reviews, and Spark adds up what that says about each term. Spark ML's LDA does the same one
-review at a time; with hundreds of topics, matrix products over many reviews are far faster.
+Training is variational EM (Blei, Ng and Jordan, 2003): tasks infer the topics of their reviews,
+and Spark adds up what that says about each token, until another pass gains little. Spark ML's LDA
+broadcasts a dense row for every token, which a real vocabulary outgrows. Here that is done for
+the commonest only. The sparse rows of all others stay in a table and are joined, as in
+`count_matrix`, so where the line is drawn changes the plan and not the model.
 """
 
+import logging
+import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelight.functions.vectors import flatten_lists, from_matrix
-from placelight.operators.array_sums import sum_arrays
 from placelight.operators.skew import use_all_cores
 from placelight.reviews import tokens
-from placelight.reviews.count_matrix import split_vocabulary
-from placelight.sources.scratch import materialize
+from placelight.reviews.count_matrix import other_than, split_vocabulary
+from placelight.sources.scratch import LoopTable
 
-DEFAULT_TOPICS = 450
+logger = logging.getLogger(__name__)
 
-# The term-by-topic matrix is broadcast: 10,240 terms by 450 topics take 18 MB.
-_OWN_TERMS = 8192
-_SHARED_TERMS = 2048
+DEFAULT_TOPICS = 450
 
-_MIN_BATCH_REVIEWS = 5000
-_MAX_BATCHES = 16
-_MIN_UPDATES = 5
+_SHARES_SCHEMA = "place long, token string, topic long, share double"
+# Rows of this topic carry the log-likelihood, so that one scan yields both.
+_LIKELIHOOD = -1
 _REVIEWS_PER_BLOCK = 64
-_INFERENCE_STEPS = 15
+# A review's inference ends when a step moves less than this share of its tokens.
+_SETTLED = 1e-3
 # Weights are kept above this, so that their products stay ordinary single-precision numbers.
 _MIN_LOG_WEIGHT = -30.0
+# Shares below this would vanish in single precision when added to the prior.
+_MIN_SHARE = 1e-10
 
 
-@dataclass(frozen=True)
-class Terms:
-    """The columns of the model: one per common token, and a fixed number for all rarer ones."""
-
-    common: list[str]
-    n_shared: int
-
-    def __len__(self) -> int:
-        return len(self.common) + self.n_shared
-
-    def count(self, documents: DataFrame, key: str) -> DataFrame:
-        """Each document's ``key``, the numbers of its ``terms`` and their ``counts``."""
-        stages = [CountVectorizerModel.from_vocabulary(self.common, "tokens", "own")]
-        own, shared = F.unwrap_udt("own"), F.unwrap_udt("shared")
-        terms, counts = own["indices"], own["values"]
-        if self.n_shared:
-            rest = StopWordsRemover(inputCol="tokens", outputCol="rest", caseSensitive=True)
-            hashed = HashingTF(inputCol="rest", outputCol="shared", numFeatures=self.n_shared)
-            stages += [rest.setStopWords(self.common), hashed]
-            terms = F.concat(terms, F.transform(shared["indices"], lambda i: i + len(self.common)))
-            counts = F.concat(counts, shared["values"])
-        counted = PipelineModel(stages).transform(documents)
-        return counted.select(key, terms.alias("terms"), counts.alias("counts"))
+class _Topics(NamedTuple):
+    """What tasks hold: the common tokens, their expected counts by topic, and each topic's total.
+
+    Before the first pass there are no counts.
+    """
+
+    common: pa.Array
+    counts: np.ndarray | None
+    totals: np.ndarray
+    n_tokens: int
 
 
 @dataclass(frozen=True)
 class LdaModel:
-    """Probabilistic topics: ``affinity`` says how strongly each term points to each topic."""
+    """Probabilistic topics; ``rare`` has the ``topics`` and ``shares`` of each other ``token``."""
 
-    terms: Terms
-    affinity: np.ndarray
+    topics: _Topics
+    rare: DataFrame | None
 
     def project(self, documents: DataFrame) -> DataFrame:
         """The topic mixture, as ``vector``, of stored rows of ``review_id`` and ``tokens``."""
-        return self._mixtures(self.terms.count(use_all_cores(documents, "review_id"), "review_id"))
+        spread = use_all_cores(documents.select("review_id", "tokens"), "review_id")
+        return self._mixtures(spread, "review_id")
 
     def project_queries(self, examples: DataFrame, key: str) -> DataFrame:
         """The topic mixture of each ``key``, whose rows of ``tokens`` count as one document."""
-        counted = self.terms.count(examples, key)
-        entries = counted.select(key, F.inline(F.arrays_zip("terms", "counts")))
-        totals = entries.groupBy(key, "terms").agg(F.sum("counts").alias("counts"))
-        packed = totals.groupBy(key).agg(F.collect_list(F.struct("terms", "counts")).alias("all"))
-        return self._mixtures(packed.select(key, "all.terms", "all.counts"))
+        totals = tokens.occurrences(examples, key).groupBy(key, "token").count()
+        packed = totals.groupBy(key).agg(F.collect_list(F.struct("token", "count")).alias("all"))
+        queries = packed.select(key, "all.token", "all.count").toDF(key, "tokens", "counts")
+        return self._mixtures(queries, key)
 
-    def _mixtures(self, counted: DataFrame) -> DataFrame:
-        key, kind = counted.dtypes[0]
-        shared = counted.sparkSession.sparkContext.broadcast(self.affinity)
+    def _mixtures(self, documents: DataFrame, key: str) -> DataFrame:
+        topics = self.topics
 
         def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                parts = [_infer(counts, shared.value[used])[0] for used, counts in _blocks(batch)]
-                sizes = np.vstack(parts)
+            for block in _blocks(batches):
+                _, _, counts, log_weights = _block_terms(block, topics)
+                sizes = _topic_sizes(counts, _relative_weights(log_weights))
                 mixtures = sizes / np.maximum(sizes.sum(axis=1, keepdims=True), 1)
-                yield pa.record_batch({key: batch[key], "vector": from_matrix(mixtures)})
+                yield pa.record_batch({key: block[key], "vector": from_matrix(mixtures)})
 
-        return counted.mapInArrow(infer, f"{key} {kind}, vector array<float>")
+        schema = f"{key} {dict(documents.dtypes)[key]}, vector array<float>"
+        return _with_rare_rows(documents, key, self).mapInArrow(infer, schema)
 
 
 def fit_lda(
     documents: DataFrame,
     n_topics: int = DEFAULT_TOPICS,
     *,
-    own_terms: int = _OWN_TERMS,
-    seed: int = 0,
+    common_tokens: int = 8192,
+    tolerance: float = 0.01,
 ) -> LdaModel:
-    """Fit topics to stored rows of ``review_id`` and ``tokens``.
-
-    The topics are revised after each batch. A large corpus is cut into many batches and gone
-    through once; a small one has few, and is gone through several times.
+    """Fit topics to all stored rows of ``review_id`` and ``tokens``, over the whole vocabulary.
 
     Args:
-        own_terms: Tokens beyond this many of the commonest are hashed into shared terms.
+        common_tokens: How many tokens may have their rows broadcast.
+        tolerance: Stop once a pass over the corpus adds less to the log-likelihood per token.
     """
-    common, rare = split_vocabulary(tokens.vocabulary(documents), own_terms)
-    # A vectoriser needs at least one term, and no token is empty.
-    terms = Terms(common.to_pylist() or [""], 0 if rare is None else _SHARED_TERMS)
-    corpus = materialize(terms.count(use_all_cores(documents, "review_id"), "review_id"), "counts")
-    n_batches = min(max(corpus.count() // _MIN_BATCH_REVIEWS, 1), _MAX_BATCHES)
-    batch_number = F.pmod(F.xxhash64("review_id"), F.lit(n_batches))
-
-    topics = np.random.default_rng(seed).gamma(100, 0.01, (len(terms), n_topics))
-    for update in range(max(n_batches, _MIN_UPDATES)):
-        batch = corpus.where(batch_number == update % n_batches)
-        estimate = 1 / n_topics + n_batches * _topic_counts(batch, _affinity(topics))
-        topics += (estimate - topics) / np.sqrt(update + 1)
-    return LdaModel(terms, _affinity(topics))
-
-
-def _topic_counts(counted: DataFrame, affinity: np.ndarray) -> np.ndarray:
-    """How many occurrences of each term each topic is expected to account for."""
-    shared = counted.sparkSession.sparkContext.broadcast(affinity)
-
-    def of_batch(batch: pa.RecordBatch) -> list[np.ndarray]:
-        total = np.zeros_like(shared.value)
-        for used, counts in _blocks(batch):
-            total[used] += _infer(counts, shared.value[used])[1]
-        return [total]
-
-    return sum_arrays(counted, of_batch, [affinity.shape])[0]
-
-
-def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A few documents at a time: the terms that they use, and their dense counts of those."""
-    for start in range(0, batch.num_rows, _REVIEWS_PER_BLOCK):
-        block = batch.slice(start, _REVIEWS_PER_BLOCK)
-        rows, terms = flatten_lists(block["terms"])
-        used, columns = np.unique(terms.to_numpy(), return_inverse=True)
-        counts = np.zeros((block.num_rows, len(used)), dtype=np.float32)
-        counts[rows, columns] = block["counts"].flatten().to_numpy()
-        yield used, counts
-
-
-def _infer(counts: np.ndarray, affinity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Share the counts out among the topics; return the shares by document and by term."""
-    n_topics = affinity.shape[1]
-    by_document = np.ones((len(counts), n_topics), dtype=np.float32)
-    for _ in range(_INFERENCE_STEPS):
-        leaning = _relative_weights(_digamma(by_document + 1 / n_topics))
-        per_weight = counts / (leaning @ affinity.T)
-        by_document = leaning * (per_weight @ affinity)
-    return by_document, affinity * (per_weight.T @ leaning)
-
-
-def _affinity(topics: np.ndarray) -> np.ndarray:
-    return _relative_weights(_digamma(topics) - _digamma(topics.sum(axis=0))).astype(np.float32)
+    common, rare = split_vocabulary(tokens.vocabulary(documents), common_tokens)
+    n_tokens = len(common) + (0 if rare is None else rare.count())
+    if rare is not None:
+        nothing = F.array().cast("array<long>").alias("topics")
+        rare = rare.select("token", nothing, nothing.cast("array<double>").alias("shares"))
+    model = LdaModel(_Topics(common, None, np.zeros(n_topics), n_tokens), rare)
+    corpus = use_all_cores(documents.select("review_id", "tokens"), "review_id")
+    stored, earlier = LoopTable("token_topics"), -math.inf
+    while True:
+        model, likelihood = _revised(model, corpus, stored)
+        logger.info("The log-likelihood per token is %.3f", likelihood)
+        if not likelihood - earlier >= tolerance:
+            return model
+        earlier = likelihood
+
+
+def _revised(model: LdaModel, corpus: DataFrame, stored: LoopTable) -> tuple[LdaModel, float]:
+    """The model after one more pass, and the log-likelihood per token under that before it."""
+    topics, rare = model.topics, None
+    shares = (
+        _with_rare_rows(corpus, "review_id", model)
+        .mapInArrow(lambda batches: _shares(batches, topics), _SHARES_SCHEMA)
+        .groupBy("place", "token", "topic")
+        .agg(F.sum("share").alias("share"))
+    )
+    if model.rare is not None:
+        shares = stored.replace(shares)
+        entries = F.collect_list(F.struct("topic", "share")).alias("all")
+        rare = shares.dropna(subset="token").groupBy("token").agg(entries)
+        rare = rare.select("token", "all.topic", "all.share").toDF("token", "topics", "shares")
+        shares = shares.groupBy("place", "topic").agg(F.sum("share").alias("share"))
+    place, topic, share = (part.to_numpy() for part in shares.drop("token").toArrow().columns)
+    # Rare tokens have place -1, and so add up in the last row.
+    sums = np.zeros((len(topics.common) + 1, len(topics.totals) + 1))
+    sums[place, topic] = share
+    totals = sums[:, :_LIKELIHOOD].sum(axis=0)
+    revised = topics._replace(counts=sums[:-1, :_LIKELIHOOD].astype(np.float32), totals=totals)
+    return LdaModel(revised, rare), sums[-1, _LIKELIHOOD] / max(totals.sum(), 1)
+
+
+def _with_rare_rows(documents: DataFrame, key: str, model: LdaModel) -> DataFrame:
+    if model.rare is None:
+        return documents
+    distinct = documents.withColumn("tokens", F.array_distinct("tokens"))
+    held = other_than(tokens.occurrences(distinct, key), model.topics.common)
+    rows = F.collect_list(F.struct("token", "topics", "shares")).alias("rare")
+    return documents.join(held.join(model.rare, "token").groupBy(key).agg(rows), key, "left")
+
+
+def _shares(batches: Iterator[pa.RecordBatch], topics: _Topics) -> Iterator[pa.RecordBatch]:
+    """Rows of `_SHARES_SCHEMA`: how many occurrences of a token each topic accounts for."""
+
+    def rows(places: np.ndarray, names: pa.Array, shares: np.ndarray) -> pa.RecordBatch:
+        row, topic = np.nonzero(shares > _MIN_SHARE)
+        columns = [places[row], names.take(row), topic, shares[row, topic].astype(float)]
+        return pa.record_batch(columns, ["place", "token", "topic", "share"])
+
+    common, likelihood = np.zeros((len(topics.common), len(topics.totals))), 0.0
+    for block in _blocks(batches):
+        places, rare, counts, log_weights = _block_terms(block, topics)
+        affinity = _relative_weights(log_weights)
+        leaning = _leaning(_topic_sizes(counts, affinity))
+        expected = leaning @ affinity.T
+        by_token = affinity * ((counts / expected).T @ leaning)
+        common[places] += by_token[: len(places)]
+        chances = np.log(expected / leaning.sum(axis=1, keepdims=True)) + log_weights.max(axis=1)
+        likelihood += float((counts * chances).sum())
+        if len(rare):
+            yield rows(np.full(len(rare), -1), rare, by_token[len(places) :])
+    totals = rows(np.arange(len(common)), pa.nulls(len(common), pa.string()), common)
+    yield totals
+    yield pa.record_batch([[-1], [None], [_LIKELIHOOD], [likelihood]], schema=totals.schema)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _REVIEWS_PER_BLOCK):
+            yield batch.slice(start, _REVIEWS_PER_BLOCK)
+
+
+def _block_terms(
+    block: pa.RecordBatch, topics: _Topics
+) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """The places of the common tokens that a block uses, and its rare tokens.
+
+    Then, over both in that order: each document's counts, and each token's log weight by topic.
+    """
+    rows, held = flatten_lists(block["tokens"])
+    in_common = pc.index_in(held, topics.common).drop_null().to_numpy()
+    places, rare = np.unique(in_common), pa.array([], pa.string())
+    known = np.zeros((0, len(topics.totals)))
+    if "rare" in block.schema.names:
+        entries = block["rare"].flatten()
+        rare = pc.unique(entries.field("token"))
+        entries = entries.take(pc.index_in(rare, entries.field("token")))
+        row, topic = flatten_lists(entries.field("topics"))
+        known = np.zeros((len(rare), len(topics.totals)))
+        known[row, topic.to_numpy()] = entries.field("shares").flatten().to_numpy()
+    used = pa.concat_arrays([topics.common.take(places), rare])
+    columns = pc.index_in(held, used).fill_null(len(used)).to_numpy()
+    counts = np.zeros((block.num_rows, len(used) + 1), dtype=np.float32)
+    times = block["counts"].flatten().to_numpy() if "counts" in block.schema.names else 1
+    np.add.at(counts, (rows, columns), times)
+    if topics.counts is None:
+        return places, rare, counts[:, :-1], _first_log_weights(used, topics)
+    prior = 1 / len(topics.totals)
+    known = np.vstack([topics.counts[places], known], dtype=np.float32)
+    totals = topics.totals + prior * max(topics.n_tokens, 1)
+    log_weights = _digamma(known + prior) - _digamma(totals)
+    return places, rare, counts[:, :-1], log_weights
+
+
+def _first_log_weights(used: pa.Array, topics: _Topics) -> np.ndarray:
+    """Nearly even topics, with a little noise that depends on the token alone."""
+    seeds = np.array([zlib.crc32(token.encode()) for token in used.to_pylist()], dtype=np.uint64)
+    factors = np.random.default_rng(0).integers(2**64, size=len(topics.totals), dtype=np.uint64)
+    return 0.35 * (seeds[:, None] * factors / 2.0**64 - 1) - np.log(max(topics.n_tokens, 1))
+
+
+def _topic_sizes(counts: np.ndarray, affinity: np.ndarray) -> np.ndarray:
+    """Share each document's counts out among the topics, until they stay where they are."""
+    sizes = np.ones((len(counts), affinity.shape[1]), dtype=np.float32)
+    moving, lengths = np.arange(len(counts)), counts.sum(axis=1)
+    while len(moving):
+        leaning = _leaning(sizes[moving])
+        revised = leaning * (counts[moving] / (leaning @ affinity.T) @ affinity)
+        moved = np.abs(revised - sizes[moving]).sum(axis=1)
+        sizes[moving] = revised
+        moving = moving[moved > _SETTLED * lengths[moving]]
+    return sizes
+
+
+def _leaning(sizes: np.ndarray) -> np.ndarray:
+    return _relative_weights(_digamma(sizes + 1 / sizes.shape[1]))
 
 
 def _relative_weights(logs: np.ndarray) -> np.ndarray:
-    return np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), _MIN_LOG_WEIGHT))
+    below_top = (logs - logs.max(axis=1, keepdims=True)).astype(np.float32)
+    return np.exp(np.maximum(below_top, _MIN_LOG_WEIGHT))
 
 
 def _digamma(x: np.ndarray) -> np.ndarray:

@@ -36,6 +36,10 @@ _LOADING_NOISE = 1e-11
 _MIN_SPARE_VECTORS = 16
 
 
+class ConvergenceError(RuntimeError):
+    """The topics could not be computed to the wanted tolerance."""
+
+
 @dataclass(frozen=True)
 class LsiSolver:
     """How the singular vectors are computed. None of this changes what they are.
@@ -44,13 +48,13 @@ class LsiSolver:
         leading_tokens: How many tokens the first guess is solved for.
         common_tokens: How many tokens may have their vectors broadcast.
         tolerance: Stop once no topic's residual exceeds this share of its squared strength.
-        max_scans: Stop, with a warning, after this many iterations.
+        max_scans: Raise `ConvergenceError` if this many iterations do not reach the tolerance.
     """
 
     leading_tokens: int = 1024
     common_tokens: int = MAX_COMMON_TOKENS
     tolerance: float = 1e-3
-    max_scans: int = 50
+    max_scans: int = 200
 
 
 @dataclass(frozen=True)
@@ -183,7 +187,5 @@ def _iterate(
         logger.info("Scan %d of the corpus leaves a residual of %.1e", scan, worst)
         # What the random vectors have found only shows from the second scan on.
         if scan > 1 and worst <= solver.tolerance:
-            break
-    else:
-        logger.warning("The latent topics have not converged: the residual is %.1e", worst)
-    return squares, basis
+            return squares, basis
+    raise ConvergenceError(f"The latent topics have not converged in {solver.max_scans} scans")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelight.functions import text
 from placelight.functions.numbers import or_else
 from placelight.functions.vectors import is_finite_vector, vector_sum
 from placelight.operators.bounded import local_frame
@@ -35,9 +36,14 @@ def matches_by_keywords(
     """The ``k`` reviews whose latent topic ``vectors`` are closest to those of some words.
 
     This also finds reviews that say the same in other words. Model and vectors may be stored ones.
+    Keywords are split as reviews are. It is an error if the model has tokens, but none of theirs.
     """
-    rows = [("keywords", word.lower(), 1) for word in keywords]
-    words = local_frame(model.spark, rows, "topic string, token string, n int")
+    spark, asked = model.spark, [("keywords", " ".join(keywords))]
+    phrases = local_frame(spark, asked, "topic string, text string")
+    split = phrases.withColumn("tokens", text.split_pieces(F.col("text")))
+    words = tokens.occurrences(split, "topic").withColumn("n", F.lit(1))
+    if len(model.loadings.tokens) and words.join(model.loadings.to_frame(spark), "token").isEmpty():
+        raise ValueError(f"None of the keywords is in the vocabulary: {', '.join(keywords)}")
     return _closest_reviews(vectors, model.project_queries(words, "topic"), k).drop("topic")
 
 
