@@ -10,17 +10,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelight.plans.scoring_job import ScoringJob
+from placelight.operators.bounded import local_frame
+from placelight.plans.scoring_job import EXTRA_TABLES, ScoringJob
 from placelight.plans.similar_reviews_job import find_similar_reviews
 from placelight.plans.topic_model_job import train_topic_model
 from placelight.queries.catalog import QUERIES
+from placelight.reviews.index import ReviewIndex
 from placelight.reviews.lsi import DEFAULT_TOPICS
+from placelight.reviews.selection import unique_reviews
+from placelight.reviews.tokens import tokenize
 from placelight.session import build_session
 from placelight.settings import DEFAULT_SETTINGS
 from placelight.sources.files import read_text
-from placelight.sources.scripts import preview_script
+from placelight.sources.scratch import materialize
+from placelight.sources.scripts import preview_script, run_script
 from placelight.sources.warehouse import Warehouse
 from placelight.topics.labels import DEFAULT_TOPIC
+from placelight.topics.trees import TreeLimits
 from placelight.topics.validation import DEFAULT_GRID
 
 
@@ -40,7 +46,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score every search and publish all tables; an unfinished run is resumed."""
     settings = replace(DEFAULT_SETTINGS, as_of=args.as_of)
-    job = ScoringJob(_source(spark, args), args.output, settings, resume=not args.afresh)
+    mirror = args.mirror and _warehouse(spark, args.mirror, args.mirror_format, args.mirror_options)
+    options = {"mirror": mirror, "extras": args.extras, "resume": not args.afresh}
+    job = ScoringJob(_source(spark, args), args.output, settings, **options)
     job.run()
     return job.table_sizes()
 
@@ -52,10 +60,36 @@ def _similar_reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     ).orderBy("match_rank")
 
 
+def _index_reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build the index of all reviews that later searches read."""
+    documents = tokenize(unique_reviews(_source(spark, args).read("reviews")))
+    stored = materialize(documents.select("review_id", "tokens"), "documents")
+    return ReviewIndex.build(stored, args.index, args.latent_topics).model().strengths()
+
+
+def _search_index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Search a stored index by a topic's labelled examples, and by one review per keyword."""
+    labelled = _source(spark, args).read("labelled_reviews")
+    matches = ReviewIndex(spark, args.index).search(labelled, args.topic, args.keywords)
+    return _kept(matches, args.output).orderBy("match_rank", "search_name")
+
+
+def _search_words(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Search a stored index for the reviews closest to some words."""
+    matches = ReviewIndex(spark, args.index).search_words(args.words)
+    return _kept(matches, args.output).orderBy("match_rank")
+
+
+def _kept(matches: DataFrame, folder: str | None) -> DataFrame:
+    if folder is None:
+        return matches
+    return Warehouse(matches.sparkSession, folder).publish("matches", matches)
+
+
 def _train_topics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Grid-search the topic classifier on the crowd's CSV export, and store the best."""
     grid = json.loads(read_text(spark, args.grid)) if args.grid else DEFAULT_GRID
-    report = train_topic_model(spark, args.csv, args.output, grid)
+    report = train_topic_model(spark, args.csv, args.output, grid, TreeLimits(args.training_rows))
     return report.orderBy("is_best", "mean_accuracy", ascending=False)
 
 
@@ -64,6 +98,13 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return preview_script(_source(spark, args), args.script, args.tables)
 
 
+def _run_script(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a SQL script on whole tables, and store those that it creates and keeps."""
+    tables = run_script(_source(spark, args), args.script, args.output, args.tables)
+    sizes = [(name, table.count()) for name, table in tables.items()]
+    return local_frame(spark, sizes, "table_name string, row_count long")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one query on a folder of Parquet tables."""
     query, options = QUERIES[args.name], {}
@@ -76,17 +117,26 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    options = json.loads(read_text(spark, args.options)) if args.options else {}
-    return Warehouse(spark, args.data, args.format, options, options.pop("tables", {}))
+    return _warehouse(spark, args.data, args.format, args.options)
+
+
+def _warehouse(spark: SparkSession, root: str, kind: str, options_file: str | None) -> Warehouse:
+    options = json.loads(read_text(spark, options_file)) if options_file else {}
+    return Warehouse(spark, root, kind, options, options.pop("tables", {}))
 
 
 def _parser() -> argparse.ArgumentParser:
-    shown, data, source, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    shown, data, source, output, may_keep, index, script = shared
     shown.add_argument("--rows", type=int, default=20, help="result rows to print")
     data.add_argument("--data", required=True, help="folder, or database schema, of the tables")
     source.add_argument("--format", default="parquet", help="Spark data source of the tables")
     source.add_argument("--options", help="JSON file of its options; by table under 'tables'")
     output.add_argument("--output", required=True, help="folder for the results")
+    may_keep.add_argument("--output", help="folder in which to keep the result")
+    index.add_argument("--index", required=True, help="folder of the review index alone")
+    script.add_argument("--script", required=True, help="file of SQL statements")
+    script.add_argument("--tables", nargs="+", help="the tables it reads, if not all that it names")
 
     parser = argparse.ArgumentParser(prog="placelight", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -100,21 +150,37 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, data, source, output)
     score.add_argument("--as-of", type=date.fromisoformat, required=True, help="date of the run")
     score.add_argument("--afresh", action="store_true", help="do not resume an unfinished run")
+    score.add_argument("--extras", nargs="+", default=(), choices=EXTRA_TABLES, metavar="TABLE")
+    score.add_argument("--mirror", help="folder, or database schema, that gets every table too")
+    score.add_argument("--mirror-format", default="jdbc", help="Spark data source of the mirror")
+    score.add_argument("--mirror-options", help="JSON file of its options")
 
     similar = command("similar-reviews", _similar_reviews, data, source, output)
     similar.add_argument("--topic", default=DEFAULT_TOPIC, help="label of the examples")
     similar.add_argument("--latent-topics", type=int, default=DEFAULT_TOPICS)
     similar.add_argument("--sample", type=int, help="search only this many reviews, as a trial")
 
+    indexing = command("index-reviews", _index_reviews, data, source, index)
+    indexing.add_argument("--latent-topics", type=int, default=DEFAULT_TOPICS)
+
+    search = command("search-index", _search_index, data, source, index, may_keep)
+    search.add_argument("--topic", default=DEFAULT_TOPIC, help="label of the examples")
+    search.add_argument("--keywords", nargs="+", default=(), help="tokens that each pick a review")
+    command("search-words", _search_words, index, may_keep).add_argument("words", nargs="+")
+
     train = command("train-topics", _train_topics, output)
     train.add_argument("--csv", required=True, help="file or folder of the crowd's export")
     train.add_argument("--grid", help="JSON file that lists the values to try for each setting")
+    train.add_argument(
+        "--training-rows",
+        type=int,
+        default=TreeLimits.max_training_rows,
+        help="the most labelled units that trees are fitted on",
+    )
 
-    preview = command("preview", _preview, data, source)
-    preview.add_argument("--script", required=True, help="file of SQL statements")
-    preview.add_argument("--tables", required=True, nargs="+", help="the tables that it reads")
+    command("preview", _preview, data, source, script)
+    command("run-script", _run_script, data, source, script, output)
 
-    query = command("query", _query, data)
+    query = command("query", _query, data, may_keep)
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--output", help="folder in which to keep the result")
     return parser

@@ -1,27 +1,53 @@
-"""Dry runs of warehouse SQL scripts. Spark parses the SQL; this only finds the statements."""
+"""Running and previewing warehouse SQL scripts.
+
+Spark parses and plans the SQL. This only finds the statements and their main clauses, since
+Spark's file tables know no UPDATE. A script runs in a session of its own, in which every table is
+a view, so nothing that it says can touch a source table.
+"""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
+from textwrap import shorten
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placelight.operators.bounded import local_frame
 from placelight.sources.files import read_text
-from placelight.sources.warehouse import Warehouse
+from placelight.sources.stages import Stages
+from placelight.sources.warehouse import Warehouse, require_apart
 
+_FLAGS = re.IGNORECASE | re.DOTALL
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _QUOTED_OR_COMMENT = re.compile(rf"({_QUOTED})|--[^\n]*|/\*.*?\*/", re.DOTALL)
 _STATEMENT = re.compile(rf"(?:{_QUOTED}|[^;])+", re.DOTALL)
 # Storage options between the name and AS, such as sort keys, do not affect the rows.
 _CREATE_AS = re.compile(
-    r"create\s+(?:\w+\s+)*?table\s+(?:if\s+not\s+exists\s+)?(?P<name>[^\s(]+)"
+    r"create\s+(?P<or_replace>or\s+replace\s+)?(?P<kind>(?:\w+\s+)*?)table\s+"
+    r"(?P<if_absent>if\s+not\s+exists\s+)?(?P<name>[^\s(]+)"
     r".*?\bas\b(?P<select>[\s(]*(?:select|with)\b.+)",
-    re.IGNORECASE | re.DOTALL,
+    _FLAGS,
+)
+_UPDATE = re.compile(
+    r"update\s+(?P<name>\S+)(?:\s+(?:as\s+)?(?P<alias>\w+))?\s+set\b(?P<clauses>.+)", _FLAGS
+)
+_DROP = re.compile(
+    r"drop\s+table\s+(?P<if_present>if\s+exists\s+)?(?P<names>.+?)(?:\s+(?:cascade|restrict))?",
+    _FLAGS,
 )
 _REPORT_SCHEMA = (
     "statement_no int, action string, table_name string, column_names string, preview_rows int"
 )
+_ROW_ID = "_script_row"
+_NEW_VALUES = "_script_values"
+
+
+class ScriptError(ValueError):
+    """A statement of a script cannot be run; the message says which."""
 
 
 def split_statements(script: str) -> list[str]:
@@ -31,29 +57,167 @@ def split_statements(script: str) -> list[str]:
 
 
 def preview_script(
-    warehouse: Warehouse, script_path: str, tables: Iterable[str], max_rows: int = 10
+    warehouse: Warehouse, script_path: str, tables: Iterable[str] | None = None, max_rows: int = 10
 ) -> DataFrame:
     """Show the first rows of each CREATE TABLE AS SELECT, skip all else, and report on both.
 
-    The SELECTs run in a session of their own, where ``tables`` are views. Each created name
-    becomes a view there too, so that later statements can build on it; no table is touched.
+    Each created name becomes a view, so that later statements can build on it. ``tables`` are
+    those that the script reads; by default, all of the warehouse that it mentions.
     """
-    sandbox = warehouse.spark.newSession()
-    source = replace(warehouse, spark=sandbox)
-    for name in tables:
-        source.read(name).createOrReplaceTempView(name)
-
-    report = []
-    for number, statement in enumerate(split_statements(read_text(sandbox, script_path)), 1):
+    script = read_text(warehouse.spark, script_path)
+    sandbox, report = _sandbox(warehouse, script, tables), []
+    for number, statement in enumerate(split_statements(script), 1):
         create = _CREATE_AS.fullmatch(statement)
         if not create:
             report.append((number, "skipped", None, None, None))
             continue
-        # As a subquery the text can only be a query, never a command that changes data.
-        selected = sandbox.sql(f"SELECT * FROM ({create['select']})")
-        selected.createOrReplaceTempView(create["name"].rpartition(".")[2].strip('"'))
-        preview = selected.limit(max_rows).toArrow()
+        with _blaming(number, statement):
+            selected = _query(sandbox, create["select"])
+            selected.createOrReplaceTempView(_plain(create["name"]))
+            preview = selected.limit(max_rows).toArrow()
         print(f"{create['name']}:\n{preview.to_pandas().to_string(index=False)}")
         columns = ",".join(selected.columns)
         report.append((number, "previewed", create["name"], columns, preview.num_rows))
     return local_frame(warehouse.spark, report, _REPORT_SCHEMA)
+
+
+def run_script(
+    source: Warehouse, script_path: str, output_dir: str, tables: Iterable[str] | None = None
+) -> dict[str, DataFrame]:
+    """Run CREATE TABLE AS SELECT, UPDATE, UPDATE FROM and DROP TABLE, each on the last's effects.
+
+    The tables that the script creates and keeps, other than temporary ones, are published to
+    ``output_dir`` once all statements have succeeded, and returned as read back. An update or
+    drop of a source table holds only for the rest of the script. UPDATE FROM never multiplies a
+    row: of several matches, that with the greatest new values counts. Any other kind of statement
+    is refused before anything is run. Names ignore case and any schema before them.
+    """
+    script = read_text(source.spark, script_path)
+    run = _ScriptRun(_sandbox(source, script, tables))
+    statements = list(enumerate(split_statements(script), 1))
+    for number, statement in statements:
+        with _blaming(number, statement):
+            run.step_for(statement)
+    output = Warehouse(source.spark, output_dir)
+    try:
+        for number, statement in statements:
+            with _blaming(number, statement):
+                run.step_for(statement)()
+        require_apart(source, output_dir, set(run.kept) & set(source.names()))
+        return {name: output.publish(name, run.table(name)) for name in run.kept}
+    finally:
+        run.stages.drop_all()
+
+
+class _ScriptRun:
+    """The tables of a running script. Each is stored with a hidden id per row, for UPDATE FROM."""
+
+    def __init__(self, sandbox: SparkSession):
+        self._spark = sandbox
+        self.stages = Stages(sandbox)
+        self.kept: list[str] = []
+
+    def step_for(self, statement: str) -> Callable[[], None]:
+        kinds = {_CREATE_AS: self._create, _UPDATE: self._update, _DROP: self._drop}
+        for pattern, action in kinds.items():
+            if parts := pattern.fullmatch(statement):
+                return partial(action, **parts.groupdict())
+        raise ValueError("only CREATE TABLE AS SELECT, UPDATE and DROP TABLE can be run")
+
+    def table(self, name: str) -> DataFrame:
+        return self._spark.table(name)
+
+    def _create(self, name: str, select: str, kind: str, or_replace: str, if_absent: str) -> None:
+        name = _plain(name)
+        if self._spark.catalog.tableExists(name) and not or_replace:
+            if if_absent:
+                return
+            raise ValueError(f"table {name} already exists")
+        self._store(name, _query(self._spark, select))
+        if "temp" not in kind.lower() and name not in self.kept:
+            self.kept.append(name)
+
+    def _update(self, name: str, alias: str | None, clauses: str) -> None:
+        name = _plain(name)
+        if name not in self.stages:
+            self._store(name, self.table(name))
+        rows, alias = self.stages[name], alias or name
+        rows.createOrReplaceTempView("_script_target")
+        clauses, *condition = _split_outside(clauses, r"\bwhere\b")
+        assignments, *sources = _split_outside(clauses, r"\bfrom\b")
+        values = {}
+        for column, _, value in (part.partition("=") for part in _split_outside(assignments, ",")):
+            [(column, kind)] = rows.select(_plain(column)).dtypes
+            values[column] = f"CAST(({value}) AS {kind}) AS `{column}`"
+        new, condition = f"struct({', '.join(values.values())})", "".join(condition) or "true"
+        if sources:
+            matches = (
+                f"SELECT {_ROW_ID}, max({new}) AS {_NEW_VALUES} FROM _script_target {alias},"
+                f" {''.join(sources)} WHERE {condition} GROUP BY {_ROW_ID}"
+            )
+            marked = rows.join(_query(self._spark, matches), _ROW_ID, "left")
+        else:
+            marks = f"CASE WHEN {condition} THEN {new} END AS {_NEW_VALUES}"
+            marked = _query(self._spark, f"SELECT *, {marks} FROM _script_target {alias}")
+
+        def updated(column: str) -> Column:
+            if column.lower() not in values:
+                return F.col(column)
+            is_unchanged = F.col(_NEW_VALUES).isNull()
+            return F.when(is_unchanged, F.col(column)).otherwise(F.col(_NEW_VALUES)[column])
+
+        columns = self.table(name).columns
+        self._store(name, marked.select(*map(updated, columns)).toDF(*columns))
+
+    def _drop(self, names: str, if_present: str) -> None:
+        for name in map(_plain, names.split(",")):
+            if not self._spark.catalog.dropTempView(name) and not if_present:
+                raise ValueError(f"table {name} does not exist")
+            self.stages.drop(name)
+            self.kept = [other for other in self.kept if other != name]
+
+    def _store(self, name: str, rows: DataFrame) -> None:
+        # As in a warehouse, a column of bare NULLs is text.
+        typed = {own: F.lit(None).cast("string") for own, kind in rows.dtypes if kind == "void"}
+        numbered = rows.withColumns({**typed, _ROW_ID: F.monotonically_increasing_id()})
+        self.stages.create(name, numbered).drop(_ROW_ID).createOrReplaceTempView(name)
+
+
+def _sandbox(warehouse: Warehouse, script: str, tables: Iterable[str] | None) -> SparkSession:
+    spark, sandbox = warehouse.spark, warehouse.spark.newSession()
+    for key, value in spark.conf.getAll.items() - sandbox.conf.getAll.items():
+        sandbox.conf.set(key, value)
+    if tables is None:
+        words = set(re.findall(r"\w+", script.lower()))
+        tables = [name for name in warehouse.names() if name.lower() in words]
+    for name in tables:
+        replace(warehouse, spark=sandbox).read(name).createOrReplaceTempView(name)
+    return sandbox
+
+
+def _query(spark: SparkSession, select: str) -> DataFrame:
+    """As a subquery the text can only be a query, never a command that changes data."""
+    return spark.sql(f"SELECT * FROM ({select})")
+
+
+def _plain(name: str) -> str:
+    return name.rpartition(".")[2].strip().strip('"`').lower()
+
+
+def _split_outside(text: str, separator: str) -> list[str]:
+    """Split at a pattern, except within quotes, parentheses or the words DISTINCT FROM."""
+    parts, start, depth = [], 0, 0
+    for found in re.finditer(rf"{_QUOTED}|\bdistinct\s+from\b|[()]|({separator})", text, _FLAGS):
+        depth += (found[0] == "(") - (found[0] == ")")
+        if found[1] and depth == 0:
+            parts.append(text[start : found.start()])
+            start = found.end()
+    return [*parts, text[start:]]
+
+
+@contextmanager
+def _blaming(number: int, statement: str) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, ValueError) as error:
+        raise ScriptError(f"Statement {number} ({shorten(statement, 60)}): {error}") from error

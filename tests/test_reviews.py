@@ -2,15 +2,19 @@
 
 import csv
 import itertools
+import shutil
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from placelight.cli import main
 from placelight.operators.bounded import local_frame
 from placelight.queries import reviews as queries
 from placelight.reviews import lda
-from placelight.reviews.lsi import LsiModel, LsiSolver, fit_lsi
+from placelight.reviews.index import ReviewIndex
+from placelight.reviews.lsi import ConvergenceError, LsiModel, LsiSolver, fit_lsi
+from placelight.sources.warehouse import Warehouse
 from tests.support import defined_rows, rows_of, run_sql
 
 DOCUMENT_SCHEMA = "review_id long, tokens array<string>"
@@ -96,6 +100,12 @@ def test_there_are_no_more_topics_than_the_counts_have(spark, solver):
     assert model.singular_values == pytest.approx([3, 2])
 
 
+def test_topics_that_have_not_converged_are_not_returned(spark, corpus):
+    documents = local_frame(spark, list(corpus.items()), DOCUMENT_SCHEMA)
+    with pytest.raises(ConvergenceError):
+        fit_lsi(documents, 8, LsiSolver(leading_tokens=5, tolerance=1e-7, max_scans=2))
+
+
 def test_reviews_without_vocabulary_get_empty_vectors(spark):
     documents = local_frame(spark, [(1, ["once"]), (2, [])], DOCUMENT_SCHEMA)
     assert rows_of(fit_lsi(documents).project(documents)) == [(1, 0.0, []), (2, 0.0, [])]
@@ -118,7 +128,8 @@ def test_strengths_and_vectors_are_stored(spark, odd_tables, tmp_path):
     vectors = np.array([row.vector for row in rows])
     assert [row.singular_value for row in strengths] == pytest.approx(exact.values)
     assert np.allclose(vectors @ vectors.T, exact.vectors @ exact.vectors.T)
-    assert len(list(tmp_path.iterdir())) == 3
+    stored = ["lsi_loadings", "lsi_review_vectors", "lsi_strengths"]
+    assert Warehouse(spark, str(tmp_path)).names() == stored
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
@@ -139,6 +150,44 @@ def test_keywords_get_their_closest_reviews(spark, small_tables):
     assert_closest(matches.collect(), exact.cosines(["parking", "garage"]))
 
 
+@pytest.fixture(scope="module")
+def index(spark, small_tables, tmp_path_factory) -> ReviewIndex:
+    folder = str(tmp_path_factory.mktemp("stored") / "index")
+    main(["index-reviews", "--data", small_tables, "--index", folder])
+    return ReviewIndex(spark, folder)
+
+
+def test_a_stored_index_is_searched_without_the_reviews(spark, small_tables, index, tmp_path):
+    shutil.copy(f"{small_tables}/labelled_reviews.parquet", tmp_path)
+    places = ["--data", str(tmp_path), "--index", index.folder, "--output", str(tmp_path)]
+    main(["search-index", *places, "--keywords", "parking", "desk", "unheard-of"])
+    matches = Warehouse(spark, str(tmp_path)).read("matches").collect()
+
+    exact = DenseLsi.of_tables(small_tables)
+    texts = {key: tokens for key, _, tokens in defined_rows(small_tables, "review_tokens")}
+    searches = {("medical_history", None): exact.similarities(small_tables, "medical_history")}
+    for keyword in ("parking", "desk"):
+        example = min(key for key, tokens in texts.items() if keyword in tokens)
+        searches[keyword, example] = exact.cosines(texts[example])
+    assert {(row.search_name, row.example_id) for row in matches} == searches.keys()
+    for (name, _), similarities in searches.items():
+        assert_closest([row for row in matches if row.search_name == name], similarities)
+
+
+def test_a_phrase_is_split_as_reviews_are(small_tables, index):
+    exact = DenseLsi.of_tables(small_tables).cosines(["front", "desk"])
+    assert max(exact.values()) > 0.3
+    assert_closest(index.search_words(["The Front desk!"]).collect(), exact)
+    with pytest.raises(ValueError, match="None of the keywords"):
+        index.search_words(["the unheard-of"])
+
+
+def test_an_index_does_not_replace_a_folder_of_other_things(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(ValueError, match="other than a review index"):
+        ReviewIndex.build(local_frame(spark, [], DOCUMENT_SCHEMA), str(tmp_path))
+
+
 def test_the_similarity_job_exports_its_matches_best_first(spark, medium_tables, tmp_path):
     texts = dict(defined_rows(medium_tables, "review_candidates"))
     exact = DenseLsi.of_tables(medium_tables, set(texts))
@@ -164,6 +213,7 @@ def test_the_similarity_job_exports_its_matches_best_first(spark, medium_tables,
         queries.similar_reviews_per_topic,
         queries.lsi_topic_strengths,
         queries.lda_similar_reviews,
+        queries.stored_index_search,
         queries.approx_frequent_tokens,
         queries.review_vocabulary,
     ],
@@ -172,11 +222,11 @@ def test_no_reviews_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
 
 
-@pytest.mark.parametrize("own_terms", [1000, 10])
-def test_probabilistic_topics_recover_planted_themes(spark, own_terms):
+@pytest.mark.parametrize("common", [1000, 10])
+def test_probabilistic_topics_recover_planted_themes(spark, common):
     chance = np.random.default_rng(5)
     texts = [(n, [f"{n % 3}-{word}" for word in chance.integers(0, 8, 20)]) for n in range(300)]
-    model = lda.fit_lda(local_frame(spark, texts[:240], DOCUMENT_SCHEMA), 6, own_terms=own_terms)
+    model = lda.fit_lda(local_frame(spark, texts[:240], DOCUMENT_SCHEMA), 6, common_tokens=common)
     examples = local_frame(spark, [(n % 3, text) for n, text in texts[:240]], DOCUMENT_SCHEMA)
     themes = [row.vector for row in sorted(model.project_queries(examples, "review_id").collect())]
     unseen = model.project(local_frame(spark, texts[240:], DOCUMENT_SCHEMA)).collect()
@@ -186,6 +236,25 @@ def test_probabilistic_topics_recover_planted_themes(spark, own_terms):
         assert np.argmax(np.array(themes) @ mixture) == review_id % 3
 
 
+def test_every_token_of_a_large_vocabulary_has_a_row_of_its_own(spark):
+    def own_words(review: int) -> list[str]:
+        return [f"{review:03d}-{word}" for word in range(30)]
+
+    texts = [(n, [f"theme{n % 3}"] * 60 + own_words(n) * 2) for n in range(300)]
+    documents = local_frame(spark, texts, DOCUMENT_SCHEMA)
+    joined, broadcast = lda.fit_lda(documents, 12), lda.fit_lda(documents, 12, common_tokens=9003)
+    assert (len(joined.topics.common), broadcast.rare) == (8192, None)
+    assert [sum(row.shares) for row in joined.rare.collect()] == pytest.approx([2] * (9003 - 8192))
+
+    asked = local_frame(spark, [(n, own_words(n)) for n in range(260, 300)], DOCUMENT_SCHEMA)
+    by_join, by_broadcast = (
+        np.array([row.vector for row in sorted(model.project(asked).collect())])
+        for model in (joined, broadcast)
+    )
+    assert by_join == pytest.approx(by_broadcast, abs=1e-3)
+    assert len(set(by_join[20:].argmax(axis=1))) >= 3
+
+
 def test_probabilistic_matches_are_about_the_topic(spark, medium_tables):
     texts = dict(defined_rows(medium_tables, "review_candidates"))
     on_topic = {key for key, text in texts.items() if "history" in text.lower()}
