@@ -5,6 +5,8 @@ All but the last return the columns that they are given, whatever these are call
 table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from placelight.llm.quality import keep_passing
 from placelight.llm.queries import read_corpus_table, training_mix
 from placelight.llm.secrets import SecretLedger
 from placelight.llm.words import word_count
+from placelight.session import build_session
 from placelight.sources.scratch import LoopTable, ScratchFolder, temporary_tables
+from placelight.sources.warehouse import Warehouse
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +62,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, storing each result as Parquet for the next.
+
+    With an ``output_dir``, the results are kept there under the stages' names. Training then reads
+    its texts from ``source_mix`` and its batches from ``packing``.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    stored = LoopTable("corpus-stage")
-    for _, stage in STAGES:
+    latest = LoopTable("corpus-stage")
+    for name, stage in STAGES:
         with temporary_tables():
-            docs = stored.replace(stage(spark, docs, sf_dir))
+            rows = stage(spark, docs, sf_dir)
+            if output_dir:
+                docs = Warehouse(spark, output_dir).publish(name, rows)
+            else:
+                docs = latest.replace(rows)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data, arguments.output).show()
