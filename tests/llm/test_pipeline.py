@@ -6,7 +6,6 @@ import pytest
 
 import corpus_pipeline
 from placelight.llm.queries import read_corpus_table
-from placelight.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, prose, words_of, write_documents
 
 CLEAN = {key: " ".join(prose(key, 60 + key)) for key in range(60)} | {60: " ".join(prose(60, 9000))}
@@ -22,13 +21,11 @@ def outputs(spark, tmp_path_factory):
     rows = [(key, text, None, ["a", "b", None][key % 3], len(text or "")) for key, text in texts]
     rows.append((None, " ".join(prose(71, 40)), "en", "a", None))
     folder = write_documents(tmp_path_factory.mktemp("corpus"), rows)
-    docs = read_corpus_table(spark, folder, "documents")
-    columns, results = docs.dtypes, {}
-    for name, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == columns
-        docs = materialize(stage(spark, docs, folder), name)
-        results[name] = docs.collect()
-    return results
+    corpus_pipeline.run(spark, folder, folder)
+    tables = {name: read_corpus_table(spark, folder, name) for name, _ in corpus_pipeline.STAGES}
+    columns = read_corpus_table(spark, folder, "documents").dtypes
+    assert [table.dtypes == columns for table in tables.values()] == [True] * 4 + [False]
+    return {name: table.collect() for name, table in tables.items()}
 
 
 def test_junk_goes_and_nothing_else(outputs):

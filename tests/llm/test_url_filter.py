@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from placelight.llm import queries, url_filter
+from placelight.llm.__main__ import main
 from placelight.llm.definitions import definition
 from placelight.operators.bounded import local_frame
 from tests.llm.corpus import write_rows
@@ -34,8 +35,9 @@ def test_urls_worked_out_by_hand(spark, tmp_path):
     assert_same_rows(verdicts.collect(), [(key, *JUDGED[url]) for key, url in pages])
 
 
-def test_sample_pages_match_the_definition(spark, medium_tables):
-    verdicts = queries.page_url_verdicts(spark, medium_tables)
+def test_sample_pages_match_the_definition(spark, medium_tables, tmp_path):
+    main(["page_url_verdicts", "--data", medium_tables, "--output", str(tmp_path)])
+    verdicts = queries.read_corpus_table(spark, str(tmp_path), "page_url_verdicts")
     columns, expected = run_sql(medium_tables, definition("page_url_verdicts"))
     assert verdicts.columns == columns
     assert_same_rows(verdicts.collect(), expected)
