@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelight.llm.batches import run_starts, small_batches, sorted_distinct
+from placelight.llm.words import decodable
 from placelight.operators.array_sums import sum_arrays
 from placelight.operators.bounded import collect_at_most, local_frame
 from placelight.operators.skew import use_all_cores
@@ -68,7 +69,9 @@ class LanguageModel:
             n_landmarks: How many of these, shared equally among the languages, are landmarks.
         """
         with temporary_tables():
-            labelled = examples.select(F.col(label).cast("string"), text).toDF("label", "text")
+            labelled = examples.select(
+                F.col(label).cast("string").alias("label"), decodable(text).alias("text")
+            )
             languages, sample = _draw_examples(labelled, max_examples_per_language, max_languages)
             if not languages:
                 return cls((UNDETERMINED,), max_gram, np.empty(0, np.uint32), np.empty((0, 1)))
@@ -121,7 +124,7 @@ class LanguageModel:
                     {"key": batch["key"], "lang_pred": winners, "score": scores * has_letter}
                 )
 
-        lettered = F.when(_has_letter(text), F.col(text))
+        lettered = F.when(_has_letter(text), decodable(text))
         texts = documents.select(F.col(key).alias("key"), lettered.alias("text"))
         schema = f"key {texts.dtypes[0][1]}, lang_pred string, score double"
         return texts.mapInArrow(classify, schema).withColumnRenamed("key", key)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from placelight.functions.vectors import array_literal, flatten_lists
 from placelight.llm.batches import small_batches
-from placelight.llm.words import text_or_empty
+from placelight.llm.words import decodable, text_or_empty
+from placelight.operators.bounded import local_frame
 from placelight.operators.joins import can_broadcast, lookup
 from placelight.sources.files import exists
 from placelight.sources.scratch import materialize, temporary_tables
@@ -136,7 +137,7 @@ class SecretLedger:
         self._update(keyed, _addressed(keyed))
         rows = _addressed(keyed).drop("text")
         original = F.col("row")[text]
-        cleaned = masked(F.when(F.col("findings").isNotNull(), original), "findings")
+        cleaned = masked(F.when(F.col("findings").isNotNull(), decodable(original)), "findings")
         return (
             lookup(rows, self._findings(), ["blob"], spread_by=["holder"])
             .select(F.col("row").withField(text, F.coalesce(cleaned, original)).alias("row"))
@@ -147,7 +148,7 @@ class SecretLedger:
         """One row per scan of a ``blob``: the rule versions ``scanned`` and what was ``found``."""
         if exists(self.spark, self.folder):
             return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self.folder)
-        return self.spark.createDataFrame([], _LEDGER_SCHEMA).limit(0)
+        return local_frame(self.spark, [], _LEDGER_SCHEMA)
 
     def _update(self, keyed: DataFrame, paths: DataFrame) -> None:
         """Scan each blob that some rule has not seen, at one of the paths that hold it."""
@@ -168,7 +169,7 @@ class SecretLedger:
             # With the holder in the key, the copies of a blob spread over all tasks.
             wanted = wanted.hint("broadcast" if can_broadcast(wanted) else "shuffle_hash")
             texts = _addressed(keyed).join(wanted, ["blob", "holder"])
-            scans = texts.select("blob", "scanned", "text").mapInArrow(
+            scans = texts.select("blob", "scanned", decodable("text").alias("text")).mapInArrow(
                 lambda batches: _scan(batches, rules), _LEDGER_SCHEMA
             )
             scans.write.mode("append").parquet(self.folder)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelight.llm.batches import small_batches
-from placelight.llm.words import text_or_empty
+from placelight.llm.words import decodable, text_or_empty
 
 CROSSING_RULES = ("majority", "first", "last", "proportional")
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -81,7 +81,7 @@ def attribute_tokens(
 
     rows = documents.select(
         F.col(key).alias("key"),
-        text_or_empty(text).alias("text"),
+        decodable(text_or_empty(text)).alias("text"),
         F.coalesce(sections.cast(_SECTIONS_TYPE), F.array()).alias("sections"),
     )
     counts = rows.mapInArrow(count, f"key {rows.dtypes[0][1]}, {_COUNTS_SCHEMA}")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from placelight.functions.vectors import from_matrix, to_matrix
 from placelight.llm.batches import small_batches, sorted_distinct, split_words
 from placelight.llm.boosting import BoostedTrees, Isotonic
-from placelight.llm.words import text_or_empty
+from placelight.llm.words import decodable, text_or_empty
 from placelight.operators.skew import use_all_cores
 from placelight.sources.scratch import materialize, temporary_tables
 
@@ -101,7 +101,7 @@ class ToxicityModel:
         marks = marks.dropna().groupBy("key").agg((F.max("label") > 0).cast("int").alias("label"))
         marks = marks.orderBy(F.xxhash64("key"), "key").limit(max_training_rows)
         examples = (
-            documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
+            _texts(documents, key, text)
             .join(F.broadcast(marks), "key")
             .groupBy("text")
             .agg(F.max("label").alias("label"))
@@ -135,7 +135,7 @@ class ToxicityModel:
                 scores = (1 - _TIE_BREAK) * calibration.calibrate(raw) + _TIE_BREAK * raw
                 yield pa.record_batch({"key": batch["key"], "score": scores.clip(0, 1)})
 
-        texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+        texts = _texts(documents, key, text)
         scores = texts.mapInArrow(scored, f"key {texts.dtypes[0][1]}, score double")
         return scores.withColumnRenamed("key", key)
 
@@ -186,6 +186,10 @@ def dense_features(
     return np.column_stack([*features, *(total(where(shape)) / n_words for shape in shapes)])
 
 
+def _texts(documents: DataFrame, key: str, text: str) -> DataFrame:
+    return documents.select(F.col(key).alias("key"), decodable(text_or_empty(text)).alias("text"))
+
+
 def _trimmed(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words), _EDGE_MARKS)
 

@@ -11,6 +11,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """The text with U+FFFD for any bytes that are not UTF-8, which Python could not take."""
+    return F.make_valid_utf8(text)
+
+
 def words_of(text: Column | str) -> Column:
     """The words of a text, in order; none for null."""
     return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
