@@ -104,7 +104,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mix(documents: DataFrame) -> mixing.Mix:
-    """Half as many words again, no document more than twice, and the typical length unchanged."""
+    """Half as many words again, no document more than twice, and about the same typical length.
+
+    The slack keeps sources of very unlike documents from being distorted for that length's sake.
+    """
     return mixing.mix_sources(
         documents,
         word_count("text"),
@@ -112,6 +115,7 @@ def training_mix(documents: DataFrame) -> mixing.Mix:
         volume=1.5,
         max_copies=2,
         moments=[mixing.Moment(F.log1p(F.octet_length("text")))],
+        slack=0.25,
     )
 
 
