@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelight.functions.vectors import array_literal
+from placelight.operators.joins import lookup
 from placelight.operators.ranking import number_rows
 from placelight.sources.scratch import materialize
 
@@ -75,6 +76,43 @@ def pack_batches(
     return seated.unionByName(empty, allowMissingColumns=True).withColumnRenamed("key", key)
 
 
+def fill_batches(
+    documents: DataFrame,
+    tokens: Column,
+    padding: int | str,
+    *,
+    max_length: int = 4096,
+    key: str = "doc_id",
+    **options: int,
+) -> DataFrame:
+    """The batches of `pack_batches` themselves, for documents that have an array of ``tokens``.
+
+    Returns one row per batch: ``batch_id``, ``padded_length`` and its ``sequences`` by slot, each
+    with its key, ``token_start``, ``n_tokens`` and padded ``tokens``. The budget bounds a row.
+    """
+    # The hash tells apart documents that share a key.
+    document = F.struct(F.col("key"), F.xxhash64("tokens").alias("content")).alias("document")
+    texts = documents.select(F.col(key).alias("key"), tokens.alias("tokens"))
+    texts = materialize(texts.select(document, "tokens"), "tokens")
+    seats = pack_batches(texts, F.size("tokens"), max_length=max_length, key="document", **options)
+    starts = _starts(F.size("tokens"), max_length)
+    cut = F.transform(starts, lambda start: F.slice("tokens", start + 1, max_length))
+    pieces = texts.select("document", F.posexplode(cut).alias("piece", "tokens")).distinct()
+    filler = F.array_repeat(F.lit(padding), F.col("padded_length") - F.col("n_tokens"))
+    sequence = F.struct(
+        "slot",
+        F.col("document.key").alias(key),
+        "token_start",
+        "n_tokens",
+        F.concat("tokens", filler).alias("tokens"),
+    )
+    return (
+        lookup(seats.where("n_tokens > 0"), pieces, ["document", "piece"], spread_by=["copy"])
+        .groupBy("batch_id", "padded_length")
+        .agg(F.sort_array(F.collect_list(sequence)).alias("sequences"))
+    )
+
+
 def optimal_borders(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The at most ``n_buckets`` padded lengths, rising, that waste the fewest tokens."""
     lengths = sorted(histogram)
@@ -122,8 +160,12 @@ def _add_bucket(
     return new_costs, cuts
 
 
+def _starts(length: Column, max_length: int) -> Column:
+    return F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(max_length))
+
+
 def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(max_length))
+    starts = _starts(F.col("length"), max_length)
     return (
         lengths.groupBy("key", "length")
         .count()

@@ -124,6 +124,24 @@ def test_a_hot_group_in_many_blocks_loses_no_link(spark):
     assert_same_rows(found.members.collect(), [(k, len(s), first[s]) for k, s in sets.items()])
 
 
+def test_a_third_of_all_rows_as_near_copies_take_one_seat_each(spark, monkeypatch):
+    base, seats = prose(1, 150), []
+    near_copies = [[*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]] for n in range(2000)]
+    texts = near_copies + [prose(seed, 20) for seed in range(2, 4002)]
+    verify = JaccardJoin._verify
+
+    def counting(join, own_seats, *arguments, **options):
+        seats.extend(row["count"] for row in own_seats.groupBy("block").count().collect())
+        return verify(join, own_seats, *arguments, **options)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    documents = local_frame(spark, list(enumerate(map(" ".join, texts))), DOCUMENT_SCHEMA)
+    groups = sorted(JaccardJoin().components(documents).collect())
+    assert [row.component_id for row in groups] == [0] * 2000 + list(range(2000, 6000))
+    assert max(seats) < 800
+    assert sum(seats) < 2100
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(4).sample(range(40), 40)
     links = [*itertools.pairwise(path), *((500, leaf) for leaf in range(100, 200)), (7, 7)]

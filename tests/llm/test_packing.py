@@ -63,6 +63,22 @@ def test_every_token_has_one_seat_in_a_full_batch(spark):
     assert_same_rows(again.collect(), rows)
 
 
+def test_filled_batches_give_back_every_document(spark):
+    rows = [(key, list(range(100 * key, 100 * key + key))) for key in range(30)]
+    rows += [rows[9], (9, [7] * 9), (None, [1, 2]), (40, None)]
+    documents = local_frame(spark, rows, "doc_id long, ids array<int>")
+    options = {"max_length": 8, "n_buckets": 3, "token_budget": 20}
+    batches, pieces = packing.fill_batches(documents, F.col("ids"), -1, **options), []
+    for _, width, sequences in batches.collect():
+        assert [sequence.slot for sequence in sequences] == list(range(len(sequences)))
+        assert len(sequences) * width <= 20
+        for _, key, start, size, tokens in sequences:
+            assert tokens[size:] == [-1] * (width - size)
+            pieces.append((key, start, tokens[:size]))
+    cut = [(key, at, ids[at : at + 8]) for key, ids in rows for at in range(0, len(ids or []), 8)]
+    assert_same_rows(pieces, cut)
+
+
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, "word " * 50_000]], ids=["empty", "odd"])
 def test_documents_keep_all_their_words(spark, tmp_path, texts):
     totals = Counter()
