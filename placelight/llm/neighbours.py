@@ -10,7 +10,7 @@ Clustered vectors need a narrow window. For vectors without structure no orderin
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,8 +27,8 @@ from placelight.sources.scratch import materialize
 
 _FINDS_SCHEMA = "asker binary, point binary, id long, score double"
 _AXES, _BITS = 10, 6
-# A block meets the queries of at most this many blocks in one group.
-_BLOCKS_PER_TILE = 32
+# One group holds at most this many adjacent blocks, and the queries of twice as many.
+_BLOCKS_PER_STRETCH = 32
 _SCORES_PER_PRODUCT = 1 << 21
 
 
@@ -55,13 +55,14 @@ class CurveSearch:
     count once. Equal vectors are indexed and searched as one point, however many there are.
 
     Attributes:
+        n_curves: More curves allow narrower windows, but each shuffles the vectors once.
         target_recall: The share of the probes' true neighbours that the windows must hold.
         max_probes: How many queries, drawn by hash, are answered by brute force to measure that.
             As many points set the centre and scale of the axes.
     """
 
     k: int = 5
-    n_curves: int = 16
+    n_curves: int = 8
     block_rows: int = 512
     target_recall: float = 0.97
     max_probes: int = 256
@@ -136,7 +137,9 @@ class CurveSearch:
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _nearest(probes.value, pa.table(batch), width, count).to_batches()
+                everything = [((0, len(probes.value)), (0, len(batch)))]
+                finds = _nearest(probes.value, pa.table(batch), everything, width, count)
+                yield from finds.to_batches()
 
         def places_of(name: str, pairs: DataFrame) -> DataFrame:
             renamed = places.withColumnsRenamed({"point": name, "block": f"{name}_block"})
@@ -157,32 +160,31 @@ class CurveSearch:
     def _search_windows(
         self, points: DataFrame, places: DataFrame, width: int, reach: int
     ) -> DataFrame:
-        """The best finds of each query in each block within its reach."""
-        count = self.k + 1
+        """The best finds of each query in its window on every curve.
 
-        def search_block(rows: pa.Table) -> pa.Table:
-            ids = rows["ids"]
-            return _nearest(rows.filter(ids.is_null()), rows.filter(ids.is_valid()), width, count)
+        Blocks are grouped into stretches about as long as a window, so that a query travels to
+        only two of them per curve. Longer windows meet copies of a stretch, called tiles.
+        """
+        count, length = self.k + 1, min(2 * reach, _BLOCKS_PER_STRETCH)
 
-        def up_to(last: int, name: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(last))).alias(name)
+        def stretch_at(offset: int) -> Column:
+            return F.floor((F.col("block") + offset) / length)
 
-        residents = points.join(places, "point").select(
-            "*", up_to(2 * reach // _BLOCKS_PER_TILE, "tile")
-        )
+        tiles = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(2 * reach / length) // 2)))
+        residents = points.drop("is_query").join(places, "point")
+        residents = residents.select("*", stretch_at(0).alias("stretch"), tiles.alias("tile"))
+        stops = F.posexplode(F.sequence(stretch_at(-reach), stretch_at(reach)))
         visitors = (
             points.where("is_query")
             .join(places, "point")
-            .select("point", "vector", "curve", "block", up_to(2 * reach, "step"))
-            .withColumn("block", F.col("block") + F.col("step") - reach)
-            .withColumn("tile", F.floor(F.col("step") / _BLOCKS_PER_TILE))
-            .where("block >= 0")
+            .select("point", "vector", "curve", "block", stops.alias("tile", "stretch"))
+            .withColumn("tile", F.floor(F.col("tile") / 2))
+            .where("stretch >= 0")
         )
         return (
-            residents.drop("is_query")
-            .unionByName(visitors.drop("step"), allowMissingColumns=True)
-            .groupBy("curve", "block", "tile")
-            .applyInArrow(search_block, _FINDS_SCHEMA)
+            residents.unionByName(visitors, allowMissingColumns=True)
+            .groupBy("curve", "stretch", "tile")
+            .applyInArrow(lambda rows: _search_stretch(rows, reach, width, count), _FINDS_SCHEMA)
         )
 
     def _draw(self, points: DataFrame) -> pa.Table:
@@ -235,20 +237,38 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
-def _nearest(queries: pa.Table, points: pa.Table, width: int, count: int) -> pa.Table:
-    """Rows of `_FINDS_SCHEMA`: each query's ``count`` best keys among some points."""
+def _search_stretch(rows: pa.Table, reach: int, width: int, count: int) -> pa.Table:
+    """Compare the visiting queries, which have no ``ids``, with the points within their reach."""
+    rows = rows.sort_by("block")
+    queries, points = rows.filter(rows["ids"].is_null()), rows.filter(rows["ids"].is_valid())
+    homes, blocks = queries["block"].to_numpy(), points["block"].to_numpy()
+    windows = [
+        (homes.searchsorted([at, at + 1]), blocks.searchsorted([at - reach, at + reach + 1]))
+        for at in np.unique(homes)
+    ]
+    return _nearest(queries, points, windows, width, count)
+
+
+def _nearest(
+    queries: pa.Table, points: pa.Table, windows: Sequence[tuple], width: int, count: int
+) -> pa.Table:
+    """Rows of `_FINDS_SCHEMA`: each query's ``count`` best keys among the points of its window.
+
+    A window is the start and end of some of the queries, and those of their points.
+    """
     asking, offered = (unit_rows(to_matrix(rows["vector"], width)) for rows in (queries, points))
-    pairs, scores = [np.empty((0, 2), dtype=np.int64)], [np.empty(0)]
-    step = max(1, _SCORES_PER_PRODUCT // max(len(offered), 1))
-    for start in range(0, len(asking) if len(offered) else 0, step):
-        rough = asking[start : start + step] @ offered.T
-        place = max(len(offered) - count, 0)
-        bars = np.partition(rough, place, axis=1)[:, [place]]
-        pairs.append(np.argwhere(rough >= bars - 1e-12) + [start, 0])
-        # A matrix product rounds differently from block to block; this does not, so ties hold.
-        for part in np.array_split(pairs[-1], len(pairs[-1]) * width // _SCORES_PER_PRODUCT + 1):
-            scores.append((asking[part[:, 0]] * offered[part[:, 1]]).sum(axis=1))
+    pairs = [np.empty((0, 2), dtype=np.int64)]
+    for (first, last), (low, high) in windows:
+        step = max(1, _SCORES_PER_PRODUCT // max(high - low, 1))
+        for start in range(first, last, step) if high > low else ():
+            rough = asking[start : min(start + step, last)] @ offered[low:high].T
+            place = max(high - low - count, 0)
+            bars = np.partition(rough, place, axis=1)[:, [place]]
+            pairs.append(np.argwhere(rough >= bars - 1e-12) + [start, low])
     pairs = np.concatenate(pairs)
+    # A matrix product rounds differently from block to block; this does not, so ties hold.
+    parts = np.array_split(pairs, len(pairs) * width // _SCORES_PER_PRODUCT + 1)
+    scores = [(asking[part[:, 0]] * offered[part[:, 1]]).sum(axis=1) for part in parts]
     pair_numbers, ids = flatten_lists(points["ids"].take(pairs[:, 1]))
     (askers, found), scores = pairs[pair_numbers].T, np.concatenate(scores)[pair_numbers]
     order = np.lexsort((ids.to_numpy(), -scores, askers))
