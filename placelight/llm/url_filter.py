@@ -58,22 +58,16 @@ def judge_urls(
         .groupBy("prefix", F.col("digest").alias("listed_digest"))
         .agg(F.max(F.col("verdict") == "block").alias("blocks"))
     )
+    # Repeated rows travel as one. While the rules fit a broadcast, this is the only shuffle.
+    addresses = addresses.groupBy(*addresses.columns).count()
     expressions = _hashed(_expressions(addresses, rules, max_shapes), prefix_bytes)
-    hits = lookup(
-        expressions,
-        with_known_size(listed, "url-rules"),
-        ["prefix"],
-        spread_by=["host", "path"],
-        how="inner",
-    )
+    listed = with_known_size(listed, "url-rules")
+    hits = lookup(expressions, listed, ["prefix"], spread_by=addresses.columns)
     rule = F.concat("suffix", "start")
     precedence = F.struct(F.length(rule), F.length("suffix"), "blocks", rule.alias("rule"))
-    # Confirming in a filter would let Spark make the whole digest part of the join key.
     confirmed = F.when(F.col("digest") == F.col("listed_digest"), precedence)
-    winners = hits.groupBy("host", "path").agg(F.max(confirmed).alias("winner"))
-    judged = lookup(
-        addresses, with_known_size(winners, "url-verdicts"), ["host", "path"], spread_by=["key"]
-    )
+    winners = hits.groupBy(*addresses.columns).agg(F.max(confirmed).alias("winner"))
+    judged = winners.select("*", F.explode(F.sequence(F.lit(1), "count")))
     blocks = F.coalesce("winner.blocks", F.lit(default == "block"))
     return judged.select(
         F.col("key").alias(key),
@@ -85,7 +79,7 @@ def judge_urls(
 
 
 def _expressions(addresses: DataFrame, rules: DataFrame, max_shapes: int) -> DataFrame:
-    """For each distinct address, its host ``suffix`` and path ``start`` in every rule's shape."""
+    """For each address, its host ``suffix`` and path ``start`` in every rule's shape, or nulls."""
     shapes = rules.select(_depth("suffix").alias("depth"), F.length("start").alias("length"))
     shapes = collect_at_most(shapes.distinct(), max_shapes, "shapes of URL rules")
     fitting = F.filter(
@@ -93,9 +87,8 @@ def _expressions(addresses: DataFrame, rules: DataFrame, max_shapes: int) -> Dat
         lambda shape: (shape["depth"] <= F.col("depth")) & (shape["length"] <= F.col("length")),
     )
     return (
-        addresses.groupBy("host", "path")
-        .agg(F.max(_depth("host")).alias("depth"), F.max(F.length("path")).alias("length"))
-        .select("host", "path", F.inline(fitting))
+        addresses.withColumns({"depth": _depth("host"), "length": F.length("path")})
+        .select(*addresses.columns, F.inline_outer(fitting))
         .withColumn("suffix", F.expr("substring_index(host, '.', -depth)"))
         .withColumn("start", F.left("path", "length"))
     )
