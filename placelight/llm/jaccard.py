@@ -64,7 +64,9 @@ class JaccardJoin:
 
     Attributes:
         key: The column of integer document ids.
-        chunk_bytes: About how much text a task shingles at a time.
+        chunk_bytes: About how much text a task shingles at a time, in some twenty times as much
+            memory. Counts pack well while this exceeds ten times the square root of the corpus's
+            bytes, so raise it for corpora of more than a few hundred gigabytes.
         block_shingles: About how many shingles a block of candidates holds.
     """
 
@@ -129,8 +131,9 @@ class JaccardJoin:
         with session_settings(documents.sparkSession, _FREE_SHUFFLE_FILES):
             signed = materialize(self._signed(texts), "signed")
         rows = signed.select("id", "size", "digest")
-        firsts = rows.groupBy("digest").agg(F.min("id").alias("first"))
-        members = lookup(rows, firsts, ["digest"], spread_by=["id"])
+        ends = rows.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        copied = materialize(ends.where("first < last").drop("last"), "copied-sets")
+        members = lookup(rows, copied, ["digest"], spread_by=["id"])
         members = members.withColumn("representative", F.coalesce("first", "id"))
         first = F.min_by(F.struct("id", "size", "signatures", "lacking", "text"), "id")
         distinct = signed.where("text IS NOT NULL").groupBy("digest").agg(first.alias("first"))
