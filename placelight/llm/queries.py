@@ -11,7 +11,7 @@ from placelight.llm.language import LanguageModel
 from placelight.llm.neighbours import CurveSearch
 from placelight.llm.toxicity import ToxicityModel
 from placelight.llm.words import word_count
-from placelight.operators.bounded import local_frame
+from placelight.operators.bounded import input_bytes, local_frame
 from placelight.sources.files import join_path
 from placelight.sources.scratch import folder_or_scratch, materialize
 
@@ -26,12 +26,23 @@ URL_RULES = (
 SOURCE_WEIGHTS = (3, 1, 2)
 TOXIC_FROM_SCORE = 0.7
 
+_SMALL_TABLE_BYTES = 64 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of the corpus."""
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``, dealt out to all cores if it is a few small files."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    cores = spark.sparkContext.defaultParallelism
+    if input_bytes(documents) <= _SMALL_TABLE_BYTES and len(documents.inputFiles()) < cores:
+        return documents.repartition(cores, "doc_id")
+    return documents
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors, by cosine, of every vector whose id is divisible by 50."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -40,7 +51,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the held-out quarter."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = spread_documents(spark, data_dir)
     held_out = _is_in_fold(2, of=4)
     predictions = LanguageModel.fit(documents.where(~held_out)).predict(documents)
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -55,7 +66,7 @@ def paragraph_token_counts(
     spark: SparkSession, data_dir: str, vocabulary: str | None = None
 ) -> DataFrame:
     """The byte-level BPE tokens of every document, attributed to its paragraphs."""
-    documents, text = read_corpus_table(spark, data_dir, "documents"), F.col("text")
+    documents, text = spread_documents(spark, data_dir), F.col("text")
     paragraphs = token_counts.paragraph_sections(text)
     return token_counts.attribute_tokens(documents, text, paragraphs, vocabulary=vocabulary)
 
@@ -95,7 +106,7 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is toxic, learned without the labels of the held-out third."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = spread_documents(spark, data_dir)
     held_out = _is_in_fold(1, of=3)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted")
@@ -156,5 +167,4 @@ def _is_in_fold(fold: int, of: int) -> Column:
 
 
 def _quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    documents = read_corpus_table(spark, data_dir, "documents")
-    return materialize(quality.build_ledger(documents), "quality-ledger")
+    return materialize(quality.build_ledger(spread_documents(spark, data_dir)), "quality-ledger")
