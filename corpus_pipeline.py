@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from placelight.llm.jaccard import JaccardJoin
 from placelight.llm.packing import pack_batches
 from placelight.llm.quality import keep_passing
-from placelight.llm.queries import read_corpus_table, training_mix
+from placelight.llm.queries import spread_documents, training_mix
 from placelight.llm.secrets import SecretLedger
 from placelight.llm.words import word_count
 from placelight.session import build_session
@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     With an ``output_dir``, the results are kept there under the stages' names. Training then reads
     its texts from ``source_mix`` and its batches from ``packing``.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = spread_documents(spark, sf_dir)
     latest = LoopTable("corpus-stage")
     for name, stage in STAGES:
         with temporary_tables():
