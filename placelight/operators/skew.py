@@ -126,6 +126,22 @@ def cluster_by(frame: DataFrame, columns: Sequence[str], hot: HotKeys | None) ->
     return frame if overfills_a_partition(hot) else frame.repartition(*columns)
 
 
+def repeat_rows(frame: DataFrame, count: str, name: str, slice_rows: int = 65_536) -> DataFrame:
+    """Undo a count of equal rows: replace the column ``count`` by that many numbered copies.
+
+    The copies are numbered from 0 in ``name``. The first ``slice_rows`` are made in place, and any
+    others in slices of that size, which are dealt over all tasks. The input is read twice.
+    """
+    total, step = F.col(count).cast("long"), F.lit(slice_rows).cast("long")
+    first = frame.where(total > 0).withColumn(name, F.lit(0).cast("long"))
+    later = frame.where(total > step).withColumn(name, F.explode(F.sequence(step, total - 1, step)))
+    # Slices are tiny until they are expanded; unless told a number, Spark would merge their tasks.
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = first.union(later.repartition(partitions, *later.columns))
+    numbers = F.sequence(F.col(name), F.least(F.col(name) + step, total) - 1)
+    return slices.withColumn(name, F.explode(numbers)).drop(count)
+
+
 def use_all_cores(stored: DataFrame, key: str) -> DataFrame:
     """Spread rows by a unique key if their files are too few to give every core a task."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

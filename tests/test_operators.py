@@ -13,7 +13,7 @@ from placelight.operators.bounded import collect_at_most, local_frame
 from placelight.operators.containment import containment_join
 from placelight.operators.nearest import top_cosine_matches
 from placelight.sources.scratch import materialize
-from tests.support import physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 SKEWED = [(n, 7 if n % 3 == 0 else None if n % 10 == 1 else n % 50, n % 11) for n in range(900)]
 SKEWED_SCHEMA = "id long, key long, value long"
@@ -66,6 +66,16 @@ def test_rows_are_not_clustered_by_a_hot_key(large_spark):
     assert skew.cluster_by(rows, ["value"], skew.find_hot_keys(rows, ["value"])) is not rows
 
 
+def test_counted_rows_are_repeated_over_many_tasks(spark):
+    counts = [("none", 0), ("unknown", None), (None, 1), ("full", 10), ("over", 11), ("hot", 2000)]
+    counted = local_frame(spark, counts, "name string, n int").coalesce(1)
+    copies = skew.repeat_rows(counted, "n", "copy", slice_rows=10)
+    expected = [(name, copy) for name, count in counts for copy in range(count or 0)]
+    assert_same_rows(copies.collect(), expected)
+    loads = copies.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(row["count"] for row in loads.collect()) < 500
+
+
 def test_update_from_never_multiplies_rows(any_spark):
     target = local_frame(any_spark, SKEWED, SKEWED_SCHEMA)
     source = local_frame(any_spark, NAMES, NAMES_SCHEMA)
