@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from placelight.functions.vectors import array_literal
 from placelight.operators.joins import lookup
 from placelight.operators.ranking import number_rows
+from placelight.operators.skew import repeat_rows
 from placelight.sources.scratch import materialize
 
 
@@ -33,7 +34,7 @@ def pack_batches(
 
     A document longer than ``max_length`` is cut into pieces, never truncated. Within a bucket,
     sequences are shuffled by ``seed`` and all batches but the last are full; a bucket that holds
-    most of the corpus is spread over tasks like any other.
+    most of the corpus is spread over tasks like any other, and so are the copies of one row.
 
     Returns one row per sequence: the key, ``copy`` (from 0, for repeated rows), ``piece``,
     ``token_start``, ``n_tokens``, ``bucket``, ``padded_length``, ``batch_id`` and ``slot``. A
@@ -167,9 +168,7 @@ def _starts(length: Column, max_length: int) -> Column:
 def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
     starts = _starts(F.col("length"), max_length)
     return (
-        lengths.groupBy("key", "length")
-        .count()
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy"))
+        repeat_rows(lengths.groupBy("key", "length").count(), "count", "copy")
         .select("*", F.posexplode(starts).alias("piece", "token_start"))
         .withColumn("n_tokens", F.least(F.col("length") - F.col("token_start"), F.lit(max_length)))
         .select("key", "copy", "piece", "token_start", F.col("n_tokens").cast("int"))

@@ -15,6 +15,7 @@ from placelight.functions.vectors import array_literal
 from placelight.llm.words import text_or_empty
 from placelight.operators.bounded import collect_at_most
 from placelight.operators.joins import lookup, with_known_size
+from placelight.operators.skew import repeat_rows
 
 RULE_SCHEMA = "host string, path string, verdict string"
 VERDICTS = ("allow", "block")
@@ -58,7 +59,7 @@ def judge_urls(
         .groupBy("prefix", F.col("digest").alias("listed_digest"))
         .agg(F.max(F.col("verdict") == "block").alias("blocks"))
     )
-    # Repeated rows travel as one. While the rules fit a broadcast, this is the only shuffle.
+    # Repeated rows travel as one. While the rules fit a broadcast, this is the only large shuffle.
     addresses = addresses.groupBy(*addresses.columns).count()
     expressions = _hashed(_expressions(addresses, rules, max_shapes), prefix_bytes)
     listed = with_known_size(listed, "url-rules")
@@ -67,9 +68,8 @@ def judge_urls(
     precedence = F.struct(F.length(rule), F.length("suffix"), "blocks", rule.alias("rule"))
     confirmed = F.when(F.col("digest") == F.col("listed_digest"), precedence)
     winners = hits.groupBy(*addresses.columns).agg(F.max(confirmed).alias("winner"))
-    judged = winners.select("*", F.explode(F.sequence(F.lit(1), "count")))
     blocks = F.coalesce("winner.blocks", F.lit(default == "block"))
-    return judged.select(
+    return repeat_rows(winners, "count", "copy").select(
         F.col("key").alias(key),
         "host",
         "path",

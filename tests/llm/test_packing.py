@@ -63,6 +63,13 @@ def test_every_token_has_one_seat_in_a_full_batch(spark):
     assert_same_rows(again.collect(), rows)
 
 
+def test_each_copy_of_a_much_repeated_row_has_a_seat_of_its_own(spark):
+    seats = packing.pack_batches(spark.range(200_000).selectExpr("7 AS doc_id"), F.lit(64))
+    distinct = (F.count_distinct(*columns) for columns in (["copy"], ["batch_id", "slot"]))
+    totals = seats.agg(F.count("*"), *distinct, F.max("copy"), F.max("batch_id")).first()
+    assert tuple(totals) == (200_000, 200_000, 200_000, 199_999, 200_000 // 1024)
+
+
 def test_filled_batches_give_back_every_document(spark):
     rows = [(key, list(range(100 * key, 100 * key + key))) for key in range(30)]
     rows += [rows[9], (9, [7] * 9), (None, [1, 2]), (40, None)]

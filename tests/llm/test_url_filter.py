@@ -4,6 +4,7 @@ import itertools
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from placelight.llm import queries, url_filter
 from placelight.llm.__main__ import main
@@ -70,6 +71,15 @@ def test_colliding_prefixes_and_a_hot_address_change_no_verdict(large_spark):
     assert_same_rows(verdicts.collect(), [(key, *judge(*address)) for key, address in pages])
 
 
+def test_the_copies_of_one_row_come_back_from_many_tasks(spark):
+    pages = spark.range(3_000_000).selectExpr("1 AS page_id", "'http://a.net/' AS url")
+    rules = local_frame(spark, queries.URL_RULES, url_filter.RULE_SCHEMA)
+    verdicts = url_filter.judge_urls(pages, rules).withColumn("task", F.spark_partition_id())
+    loads = verdicts.groupBy("task", "verdict").count().collect()
+    assert sum(row["count"] for row in loads if row.verdict == "block") == 3_000_000
+    assert max(row["count"] for row in loads) < 1_000_000
+
+
 @pytest.mark.parametrize("pages", [[], [(1, "http://a/")]])
 def test_no_rules(spark, pages):
     rules = local_frame(spark, [], url_filter.RULE_SCHEMA)
