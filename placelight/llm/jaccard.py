@@ -29,16 +29,20 @@ from placelight.llm import shingles
 from placelight.llm.batches import run_starts
 from placelight.llm.components import connected_components
 from placelight.operators.joins import lookup
+from placelight.operators.skew import repeat_rows
 from placelight.session import session_settings
 from placelight.sources.scratch import ScratchFolder, materialize, temporary_tables
 
 _SIGNED_SCHEMA = (
-    "id long, size long, digest binary, signatures array<long>, lacking array<long>, text string"
+    "id long, copies long, size long, digest binary, "
+    "signatures array<long>, lacking array<long>, text string"
 )
 # Counting shuffles the whole corpus; its files can go as soon as its result is stored.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BYTES_PER_ROW = 64
 _SETS_PER_BLOCK = 768
+# Much-repeated rows are told by their hash modulo this number, which bounds the list of them.
+_HASH_CLASSES = 4096
 
 
 class JoinResult(NamedTuple):
@@ -65,8 +69,9 @@ class JaccardJoin:
     Attributes:
         key: The column of integer document ids.
         chunk_bytes: About how much text a task shingles at a time, in some twenty times as much
-            memory. Counts pack well while this exceeds ten times the square root of the corpus's
-            bytes, so raise it for corpora of more than a few hundred gigabytes.
+            memory.
+        max_chunk_bytes: Counts pack well while a chunk is ten times the square root of the corpus's
+            bytes, so beyond 400 GB chunks grow, up to this size. The default suits 100 TB.
         block_shingles: About how many shingles a block of candidates holds.
     """
 
@@ -75,6 +80,7 @@ class JaccardJoin:
     key: str = "doc_id"
     text: str = "text"
     chunk_bytes: int = 6 << 20
+    max_chunk_bytes: int = 96 << 20
     block_shingles: int = 400_000
 
     def __post_init__(self):
@@ -92,7 +98,7 @@ class JaccardJoin:
                 links = self._verify(visits, candidates, spanning=True).select("left", "right")
                 roots = connected_components(links.union(roots))
             labelled = _with_root(members, roots, "representative", "component_id")
-            return _lasting(labelled.select(*self._member_columns(), "component_id"))
+            return self._per_row(labelled, F.col("component_id"))
 
     def join(self, documents: DataFrame) -> JoinResult:
         """Every link between distinct sets; a group of n near copies may have n² of them."""
@@ -102,8 +108,7 @@ class JaccardJoin:
             links = self._verify(_home_seats(postings).union(visits), candidates, spanning=False)
             links = links.where("left != right").toDF("left_id", "right_id", "similarity")
             representative = F.col("representative").alias("representative_id")
-            members = members.select(*self._member_columns(), representative)
-            return JoinResult(_lasting(links.distinct()), _lasting(members))
+            return JoinResult(_lasting(links.distinct()), self._per_row(members, representative))
 
     def drop_near_duplicates(self, documents: DataFrame) -> DataFrame:
         """One row of the smallest key of each component, and all rows without a key."""
@@ -115,6 +120,11 @@ class JaccardJoin:
         kept = firsts.join(later, "id", "left_anti").select("row.*")
         return kept.union(rows.where("id IS NULL").select("row.*"))
 
+    def n_chunks(self, corpus_bytes: int) -> int:
+        """How many chunks a corpus is counted in; each sends a packed row to as many shards."""
+        packing_well = min(10 * math.isqrt(corpus_bytes), self.max_chunk_bytes)
+        return math.ceil(corpus_bytes / max(self.chunk_bytes, packing_well))
+
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
@@ -122,15 +132,18 @@ class JaccardJoin:
     def _id(self) -> Column:
         return F.col(self.key).cast("long").alias("id")
 
-    def _member_columns(self) -> list[Column]:
-        return [F.col("id").alias(self.key), F.col("size").alias("n_shingles")]
+    def _per_row(self, members: DataFrame, label: Column) -> DataFrame:
+        """The key, size and label of the members, once for each input row that they stand for."""
+        described = [F.col("id").alias(self.key), F.col("size").alias("n_shingles"), label]
+        stored = _lasting(members.select(*described, F.col("copies").alias("_copies")))
+        return repeat_rows(stored, "_copies", "_copy").drop("_copy")
 
     def _index(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Each row's representative, the representatives with signatures, and their postings."""
         texts = documents.select(self._id(), F.col(self.text).alias("text"))
         with session_settings(documents.sparkSession, _FREE_SHUFFLE_FILES):
             signed = materialize(self._signed(texts), "signed")
-        rows = signed.select("id", "size", "digest")
+        rows = signed.select("id", "copies", "size", "digest")
         ends = rows.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
         copied = materialize(ends.where("first < last").drop("last"), "copied-sets")
         members = lookup(rows, copied, ["digest"], spread_by=["id"])
@@ -140,6 +153,27 @@ class JaccardJoin:
         candidates = materialize(distinct.select("first.*"), "candidates")
         return members, candidates, self._with_homes(_shared_postings(candidates, self._ratio))
 
+    def _folded(self, texts: DataFrame) -> tuple[DataFrame, int]:
+        """The rows with the ``copies`` that each stands for, and about how many bytes they have.
+
+        Equal rows land in the same chunk. Where they would fill a quarter of it, they are counted
+        before the shuffle and travel as one; nearly all other rows are spared that step.
+        """
+        draw = F.xxhash64("id", "text")
+        weight = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW
+        loads = texts.groupBy(draw.alias("draw"), weight.alias("weight")).count()
+        is_heavy = (F.col("count") - 1) * F.col("weight") > self.chunk_bytes / 4
+        total, heavy = loads.agg(
+            F.sum(F.when(is_heavy, 1).otherwise(F.col("count")) * F.col("weight")),
+            F.collect_set(F.when(is_heavy, F.pmod("draw", F.lit(_HASH_CLASSES)))),
+        ).first()
+        rows = texts.withColumn("copies", F.lit(1).cast("long"))
+        if heavy:
+            is_counted = F.pmod(draw, F.lit(_HASH_CLASSES)).isin(heavy)
+            counted = texts.where(is_counted).groupBy("id", "text").count()
+            rows = rows.where(~is_counted).union(counted)
+        return rows, total or 0
+
     def _signed(self, texts: DataFrame) -> DataFrame:
         """Count all shingles and sign every text.
 
@@ -147,10 +181,8 @@ class JaccardJoin:
         one packed row of its distinct shingles, so even the commonest shingle travels once per
         chunk, and gets their frequency levels back in the same order.
         """
-        weight = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW
-        total = texts.agg(F.sum(weight)).first()[0] or 0
-        cores = texts.sparkSession.sparkContext.defaultParallelism
-        n_parts = max(math.ceil(total / self.chunk_bytes), cores)
+        texts, total = self._folded(texts)
+        n_parts = max(self.n_chunks(total), texts.sparkSession.sparkContext.defaultParallelism)
         width, ratio = self.shingle_words, self._ratio
         chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(n_parts)))
         levels = (
@@ -330,6 +362,7 @@ def _sign_chunk(
     return pa.table(
         {
             "id": rows["id"],
+            "copies": rows["copies"],
             "size": sizes,
             "digest": pa.array(digests, pa.binary(), mask=~can_link),
             "signatures": signatures,

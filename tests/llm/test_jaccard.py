@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from placelight.llm import queries, shingles
+from placelight.llm import jaccard, queries, shingles
 from placelight.llm.components import connected_components
 from placelight.llm.jaccard import JaccardJoin
 from placelight.operators.bounded import local_frame
@@ -142,6 +142,31 @@ def test_a_third_of_all_rows_as_near_copies_take_one_seat_each(spark, monkeypatc
     assert sum(seats) < 2100
 
 
+def test_a_much_repeated_row_never_overfills_a_chunk(spark, monkeypatch):
+    hot, keyless = (" ".join(prose(seed, 50)) for seed in (1, 2))
+    rows = [(key, " ".join(prose(key, 20))) for key in range(10, 200)]
+    rows += [(3, f"{hot} more"), *[(7, hot), (None, keyless), (8, None)] * 3000]
+    sign_chunk = jaccard._sign_chunk
+
+    def refusing_large_chunks(chunk, *arguments):
+        assert chunk.num_rows < 200
+        return sign_chunk(chunk, *arguments)
+
+    monkeypatch.setattr(jaccard, "_sign_chunk", refusing_large_chunks)
+    groups = JaccardJoin(chunk_bytes=5000).components(local_frame(spark, rows, DOCUMENT_SCHEMA))
+    expected = {(7, 46, 3): 3000, (None, 46, None): 3000, (8, 0, 8): 3000, (3, 47, 3): 1}
+    expected |= {(key, 16, key): 1 for key in range(10, 200)}
+    assert Counter(map(tuple, groups.collect())) == expected
+
+
+@pytest.mark.parametrize("corpus_bytes", [10**9, 10**12, 10**14])
+def test_packed_rows_stay_in_proportion_to_the_corpus(corpus_bytes):
+    join = JaccardJoin()
+    n_chunks = join.n_chunks(corpus_bytes)
+    assert n_chunks**2 <= corpus_bytes / 99
+    assert corpus_bytes / n_chunks <= join.max_chunk_bytes
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(4).sample(range(40), 40)
     links = [*itertools.pairwise(path), *((500, leaf) for leaf in range(100, 200)), (7, 7)]
