@@ -99,17 +99,18 @@ class CurveSearch:
 
     def _points(self, rows: DataFrame) -> DataFrame:
         """The distinct vectors. Only a vector's k + 1 smallest keys can be in any answer."""
-        place = F.dense_rank().over(Window.partitionBy("point", "is_query").orderBy("id"))
-        return (
-            rows.withColumn("place", place)
+        smallest = (
+            rows.select("point", "id")
+            .distinct()
+            .withColumn("place", F.row_number().over(Window.partitionBy("point").orderBy("id")))
             .where(F.col("place") <= self.k + 1)
             .groupBy("point")
-            .agg(
-                F.first("vector").alias("vector"),
-                F.slice(F.sort_array(F.collect_set("id")), 1, self.k + 1).alias("ids"),
-                F.max("is_query").alias("is_query"),
-            )
+            .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        )
+        vectors = rows.groupBy("point").agg(
+            F.first("vector").alias("vector"), F.max("is_query").alias("is_query")
         )
+        return vectors.join(smallest, "point")
 
     def _places(self, points: DataFrame, width: int) -> DataFrame:
         """The ``block`` of every point on every ``curve``. Only keys are sorted, not vectors."""
