@@ -202,9 +202,15 @@ def _addressed(keyed: DataFrame) -> DataFrame:
     return keyed.withColumns({"blob": blob, "holder": F.xxhash64("path")})
 
 
+def _distinct_blobs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows equal in both path and text all arrive to be scanned; one of them is enough."""
+    firsts = pc.index_in(pc.unique(batch["blob"]), batch["blob"])
+    return batch if len(firsts) == len(batch) else batch.take(firsts)
+
+
 def _scan(batches: Iterator[pa.RecordBatch], rules: list[SecretRule]) -> Iterator[pa.RecordBatch]:
     """RE2 picks the few texts with a match in linear time; Python then locates the matches."""
-    for batch in small_batches(batches):
+    for batch in small_batches(map(_distinct_blobs, batches)):
         found = [[] for _ in range(batch.num_rows)]
         owners, versions = flatten_lists(batch["scanned"])
         for rule in rules:
