@@ -13,13 +13,13 @@ only one row per source is collected. Documents are touched by built-in SQL func
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from placelight.functions.vectors import array_literal
@@ -35,6 +35,9 @@ _TOLERANCE = 1e-6
 _MAX_PASSES = 200
 # A level that no tilt can outweigh: the source is taken ``max_copies`` times or, negated, never.
 _PINNED = 1e6
+# Rounding tries again, this often at most, while a source misses over this share of its target.
+_ROUNDING_PASSES, _CLOSE_ENOUGH = 5, 0.002
+_NO_PRIORITY = -1.0
 
 
 @dataclass(frozen=True)
@@ -92,7 +95,8 @@ def mix_sources(
 
     A source's tokens come within half a document of its target, and reruns agree. Null is a
     source like any other. A document of null or no size is not taken. Rows that repeat one
-    another are rounded together, as one longer document. No documents give an empty mix.
+    another are rounded together, as one longer document, and the rest of their source makes up
+    for that as far as it can. No documents give an empty mix.
 
     Args:
         size: The tokens of a document.
@@ -266,36 +270,95 @@ def _priority(seed: int) -> Column:
     return F.when(fraction > 1e-100, draw / (1 - draw) * (1 - fraction) / fraction)
 
 
+@dataclass
+class _Rounding:
+    """The search for the documents whose extra copies bring one source to its target.
+
+    Attributes:
+        gap: The tokens wanted from the queue, which still holds ``queued`` tokens.
+        settled: By priority, whether a document that has left the queue is rounded up.
+        miss: How far the best choice so far is from the target. It rounds up the priorities to
+            ``cutoff``, with the opposite decision for the ``exceptions``.
+    """
+
+    gap: float
+    queued: int
+    settled: dict[float, bool] = field(default_factory=dict)
+    miss: float = math.inf
+    cutoff: float = _NO_PRIORITY
+    exceptions: list[float] = field(default_factory=list)
+
+    def consider(self, fill: Row) -> None:
+        """Keep a row of `_fill_gaps` if it comes closer than any before."""
+        miss = fill.filler.miss if fill.filler else abs(fill.left)
+        if miss < self.miss:
+            chosen = self.settled | ({fill.filler.priority: True} if fill.filler else {})
+            self.miss, self.cutoff = miss, fill.cutoff
+            self.exceptions = [at for at, is_up in chosen.items() if is_up != (at <= fill.cutoff)]
+
+    def settle_blocker(self, fill: Row) -> None:
+        """Round the first document that did not fit the way that the others can make up for."""
+        priority, size = fill.blocker
+        self.queued -= size
+        excess, shortfall = max(size - self.gap, 0), max(self.gap - self.queued, 0)
+        self.settled[priority] = (excess, size - fill.left) < (shortfall, fill.left)
+        self.gap -= size * self.settled[priority]
+
+
 def _rounds_up(rated: DataFrame, targets: list[float]) -> Column:
     """Whether a row gets one copy more than the whole part of its rate.
 
     Each source takes documents by priority while they fit its target, and then the one that best
-    fills the gap. Two priorities per source say all of that, so a row can decide on its own.
+    fills the gap. Where a long or much-repeated document blocks the queue, it is settled on its own
+    and the source tries again. A few priorities per source say all of that, so a row can decide on
+    its own.
     """
-    is_open = F.col("priority").isNotNull()
+    order, priority, size = ["number", "priority"], F.col("priority"), F.col("size")
     totals = rated.groupBy("number").agg(
-        F.sum(F.floor("rate") * F.col("size")).alias("certain"),
-        F.sum(F.when(is_open, F.col("size")).otherwise(0)).alias("open"),
+        F.sum(F.floor("rate") * size).alias("certain"),
+        F.sum(F.when(priority.isNotNull(), size).otherwise(0)).alias("queued"),
     )
     totals = sorted(totals.collect())
-    starts = accumulate((total.open for total in totals), initial=0)
-    gaps = [target - total.certain for total, target in zip(totals, targets, strict=True)]
-    order, priority, size = ["number", "priority"], F.col("priority"), F.col("size")
-    queue = rated.where(is_open).groupBy(*order).agg(F.sum(size).alias("size"))
-    fitting = total_before(queue, order, size, "before").where(
-        F.col("before") - _of_source(starts, "long") + size <= _of_source(gaps)
+    sources = [_Rounding(targets[number] - certain, queued) for number, certain, queued in totals]
+    start = _of_source(accumulate((total.queued for total in totals), initial=0), "long")
+    queue = rated.where(priority.isNotNull()).groupBy(*order).agg(F.sum(size).alias("size"))
+    queue = total_before(queue, order, size, "before")
+    queue = queue.select(*order, size, (F.col("before") - start + size).alias("end"))
+    for _ in range(_ROUNDING_PASSES):
+        blockers, freed = [_NO_PRIORITY] * len(sources), [0] * len(sources)
+        for fill in _fill_gaps(queue, [source.gap for source in sources]):
+            source = sources[fill.number]
+            source.consider(fill)
+            if fill.blocker and source.miss > _CLOSE_ENOUGH * targets[fill.number]:
+                source.settle_blocker(fill)
+                blockers[fill.number], freed[fill.number] = fill.blocker
+        if not any(freed):
+            break
+        blocker = _of_source(blockers)
+        moved = F.col("end") - F.when(priority > blocker, _of_source(freed, "long")).otherwise(0)
+        queue = queue.where((blocker > 0) & (priority != blocker)).withColumn("end", moved)
+    is_early = priority <= _of_source(source.cutoff for source in sources)
+    exceptions = _of_source((source.exceptions for source in sources), "array<double>")
+    return F.coalesce(is_early != F.array_contains(exceptions, priority), F.lit(False))
+
+
+def _fill_gaps(queue: DataFrame, gaps: list[float]) -> list[Row]:
+    """How far each source's queue, whose tokens add up in ``end``, goes into its gap.
+
+    One row per source: the last priority that fits as ``cutoff``, the tokens then ``left``, the
+    first document that does not fit as ``blocker``, and the ``filler`` that comes closest, if any.
+    """
+    priority, size, gap = F.col("priority"), F.col("size"), _of_source(gaps)
+    fits = F.col("end") <= gap
+    fronts = queue.groupBy("number").agg(
+        F.max(F.when(fits, priority).otherwise(_NO_PRIORITY)).alias("cutoff"),
+        F.min(F.when(fits, gap - F.col("end")).otherwise(gap)).alias("left"),
+        F.min(F.when(~fits, F.struct(priority, size))).alias("blocker"),
     )
-    cutoffs, fillers = [-1.0] * len(gaps), [-1.0] * len(gaps)
-    reached = fitting.groupBy("number").agg(F.max(priority), F.sum(size))
-    for number, last, taken in reached.collect():
-        cutoffs[number], gaps[number] = last, gaps[number] - taken
-    miss = F.abs(size - _of_source(gaps))
-    helpful = queue.where((priority > _of_source(cutoffs)) & (miss < _of_source(gaps)))
-    closest = helpful.groupBy("number").agg(F.min(F.struct(miss, priority)))
-    for number, (_, filler) in closest.collect():
-        fillers[number] = filler
-    is_chosen = (priority <= _of_source(cutoffs)) | (priority == _of_source(fillers))
-    return F.coalesce(is_chosen, F.lit(False))
+    miss = F.abs(size - F.col("left"))
+    helps = ~fits & (miss < F.col("left"))
+    filler = F.min(F.when(helps, F.struct(miss.alias("miss"), priority))).alias("filler")
+    return queue.join(F.broadcast(fronts), "number").groupBy(*fronts.columns).agg(filler).collect()
 
 
 def _log_rate(features: list[str], levels: np.ndarray, tilt: np.ndarray) -> Column:

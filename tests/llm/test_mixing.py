@@ -98,6 +98,18 @@ def test_an_odd_corpus_is_mixed_near_its_targets(spark, tmp_path):
     assert not any(step in physical_plan(mixed) for step in ("partitioning", "Python", "Arrow"))
 
 
+@pytest.mark.parametrize("volume", [0.5, 1.2, 1.8])
+def test_a_source_makes_up_for_a_row_that_is_a_third_of_it(spark, volume):
+    chance, weights = random.Random(4), dict.fromkeys("abcdefghijkl", 1)
+    sizes = [chance.randint(1, 19) for _ in range(200)]
+    own = [*enumerate(sizes), *[(999, 10)] * 100]
+    rows = [(1000 * n + key, name, size) for n, name in enumerate(weights) for key, size in own]
+    documents = local_frame(spark, rows, "doc_id long, source string, n long")
+    plan = mixing.mix_sources(documents, F.col("n"), weights, volume=volume, max_copies=2).plan
+    taken = [row[1] for row in plan.groupBy("source").sum("taken").collect()]
+    assert taken == pytest.approx([volume * (sum(sizes) + 1000)] * len(weights), abs=11)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["empty", "wordless"])
 def test_nothing_to_mix(spark, tmp_path, rows):
     plan = queries.source_mix(spark, write_documents(tmp_path, rows)).collect()
