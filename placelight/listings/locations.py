@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from placelight.functions.numbers import or_else
 from placelight.functions.urls import domain_of, host_of, normalize_homepage
 from placelight.operators.joins import lookup
-from placelight.operators.skew import ROW_COUNT
+from placelight.operators.skew import ROW_COUNT, SALT, find_hot_keys
 from placelight.settings import ScoringSettings
 
 # How the crawler names the place it searched for. Such a "site" may match no known location.
 SITE_KEY = ["tenant_id", "location_code"]
+# The column by which `SiteSlices` partitions results.
+SITE_SLICE = "site_slice"
 
 
 def lookup_country(country: Column) -> Column:
@@ -75,6 +77,37 @@ def site_sizes(sites: DataFrame) -> DataFrame:
     return sites.select(*SITE_KEY, "location_id", F.col("n_results").alias(ROW_COUNT))
 
 
+class SiteSlices:
+    """Partitions results by site, so that removing repeats and joining the sites share a shuffle.
+
+    A site that `site_sizes` shows to be large is cut into several slices.
+    """
+
+    def __init__(self, sizes: DataFrame):
+        self._hot = find_hot_keys(sizes, SITE_KEY)
+
+    def partition(self, results: DataFrame, together: Sequence[str]) -> DataFrame:
+        """Shuffle by a new `SITE_SLICE`, which a site's rows share if equal in ``together``."""
+        salted = self._hot.scatter(results, together) if self._hot else results
+        # Rows compress best with what neighbours share in front, and their other texts at the end.
+        shared, kinds = [*SITE_KEY, *together], dict(results.dtypes)
+        columns = sorted(kinds, key=lambda name: (name not in shared, kinds[name] == "string"))
+        return salted.select(self._name().alias(SITE_SLICE), *columns).repartition(SITE_SLICE)
+
+    def join(self, partitioned: DataFrame, sites: DataFrame) -> DataFrame:
+        """Replace the `SITE_SLICE` of each row by the columns of its site."""
+        salted = self._hot.replicate(sites) if self._hot else sites
+        named = salted.withColumn("_slice", self._name()).drop(SALT, *SITE_KEY)
+        joined = partitioned.join(named, F.col(SITE_SLICE) == F.col("_slice"), "left")
+        return joined.drop(SITE_SLICE, "_slice")
+
+    def _name(self) -> Column:
+        """A text that no other slice has. It tells a null code from an empty one."""
+        tenant = or_else(F.col("tenant_id").cast("string"), "")
+        salt = F.col(SALT).cast("string") if self._hot else F.lit("")
+        return F.concat_ws(":", tenant, salt, "location_code")
+
+
 def with_location_id(rows: DataFrame, sites: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The rows whose site is a known location, each with its ``location_id``."""
     known, sizes = sites.select(*SITE_KEY, "location_id").dropna(), site_sizes(sites)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placelight.functions import urls
 from placelight.functions.numbers import flag, or_else, scraped_number
-from placelight.listings.locations import SITE_KEY, site_sizes
+from placelight.listings.locations import SITE_KEY, SITE_SLICE, SiteSlices, site_sizes
 from placelight.operators.joins import lookup
 from placelight.operators.skew import KeyProbe
 from placelight.settings import ScoringSettings
@@ -21,9 +21,12 @@ def unique_results(results: DataFrame, *columns: str) -> DataFrame:
     """Each result once. Rows with one id are exact copies, and only used columns are shuffled.
 
     Naming the ``columns`` that are needed beside the id lets Spark hash the rows and not sort them.
+    Results that are partitioned by `SiteSlices` stay where they are.
     """
     if columns:
         return results.select("result_id", *columns).distinct()
+    if SITE_SLICE in results.columns:
+        return results.dropDuplicates([SITE_SLICE, "result_id"])
     return results.dropDuplicates(["result_id"])
 
 
@@ -77,12 +80,23 @@ def with_url_forms(results: DataFrame, settings: ScoringSettings) -> DataFrame:
     )
 
 
-def with_site(results: DataFrame, sites: DataFrame, settings: ScoringSettings) -> DataFrame:
-    """Add all columns of each result's site, and whether it is on the location's home page."""
+def with_site(
+    results: DataFrame,
+    sites: DataFrame,
+    settings: ScoringSettings,
+    slices: SiteSlices | None = None,
+) -> DataFrame:
+    """Add all columns of each result's site, and whether it is on the location's home page.
+
+    Results that ``slices`` has partitioned are not shuffled again.
+    """
     details, sizes = sites.drop("n_results"), site_sizes(sites)
-    located = lookup(
-        results, details, SITE_KEY, spread_by=["result_id"], nulls_equal=True, keys_like=sizes
-    )
+    if slices:
+        located = slices.join(results, details)
+    else:
+        located = lookup(
+            results, details, SITE_KEY, spread_by=["result_id"], nulls_equal=True, keys_like=sizes
+        )
     is_homepage = urls.is_homepage(F.col("url"), F.col("hp"), settings.host_aliases)
     return located.withColumns(
         {
@@ -112,11 +126,13 @@ def with_best_source(
 def with_url_ratings(results: DataFrame, ratings: DataFrame, crawl: KeyProbe) -> DataFrame:
     """Add the current rating summary of the very URL that was shown.
 
-    If the results say which of them ``lacks_stars``, only those few get one and are shuffled.
+    Most URLs have none, and their results are not shuffled. If the results say which of them
+    ``lacks_stars``, only those few get one.
     """
+    options = {"spread_by": ["result_id"], "keys_like": crawl}
     if "lacks_stars" not in results.columns:
-        return lookup(results, ratings, ["url"], spread_by=["result_id"], keys_like=crawl)
-    rated = with_url_ratings(results.where("lacks_stars").drop("lacks_stars"), ratings, crawl)
+        return lookup(results, ratings, ["url"], few_match=True, **options)
+    rated = lookup(results.where("lacks_stars").drop("lacks_stars"), ratings, ["url"], **options)
     others = results.where("NOT lacks_stars").drop("lacks_stars")
     return others.unionByName(rated, allowMissingColumns=True)
 

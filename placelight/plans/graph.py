@@ -155,6 +155,10 @@ class ScoringGraph:
     def site_sizes(self) -> DataFrame:
         return locations.site_sizes(self.sites)
 
+    @stage
+    def site_slices(self) -> locations.SiteSlices:
+        return locations.SiteSlices(self.site_sizes)
+
     @stage
     def source_weights(self) -> DataFrame:
         return ranks.settle_source_weights(self.table("source_weights"))
@@ -206,18 +210,35 @@ class ScoringGraph:
         All that depends on the location is gathered on the sites first, so however much is
         asked for, the results meet their location in one join.
         """
-        sites = self.resolve(f"sites for {detail}", lambda: self._sites_for(detail))
-        if detail is Detail.ALL:
-            raw = results.with_url_ratings(raw, self.ratings, self.crawl)
-        rows = results.with_site(results.clean_results(raw), sites, self.settings)
+        sites = self._sites_with(detail)
+        slices = self.site_slices if locations.SITE_SLICE in raw.columns else None
+        rows = results.with_site(results.clean_results(raw), sites, self.settings, slices)
         if Detail.LISTING in detail:
             rows = self.matcher.match(rows)
         if Detail.SOURCE in detail:
             rows = results.with_best_source(rows, self.weighted_domains, self.crawl, self.settings)
         if detail is Detail.ALL:
+            if "overall_rating" not in rows.columns:
+                rows = results.with_url_ratings(rows, self.ratings, self.crawl)
             rows = results.with_weight_and_ratings(rows, self.source_weights)
         return rows
 
+    def _gathers_by_site(self, detail: Detail) -> bool:
+        """Whether the results must move to their sites, and whole searches can move together."""
+        return not can_broadcast(self._sites_with(detail)) and not self._has_hot_search()
+
+    def _has_hot_search(self) -> bool:
+        return overfills_a_partition(self.crawl.hot_keys(SEARCHED))
+
+    def _by_site(self, raw: DataFrame, *, rated: bool) -> DataFrame:
+        """Partition raw results by site. Ratings that take a shuffle are added before that."""
+        if rated and not can_broadcast(self.ratings):
+            raw = results.with_url_ratings(raw, self.ratings, self.crawl)
+        return self.site_slices.partition(raw, together=SEARCHED)
+
+    def _sites_with(self, detail: Detail) -> DataFrame:
+        return self.resolve(f"sites for {detail}", lambda: self._sites_for(detail))
+
     def _sites_for(self, detail: Detail) -> DataFrame:
         if detail is Detail.LOCATION:
             return self.sites
@@ -248,7 +269,9 @@ class ScoringGraph:
     def enriched(self) -> DataFrame:
         """The wide result table: every match, flag and weight on one row."""
         raw = self.table("search_results")
-        if overfills_a_partition(self.crawl.hot_keys(SEARCHED)):
+        if self._gathers_by_site(Detail.ALL):
+            marked = slots.mark_first_crawls_in_place(self._by_site(raw, rated=True))
+        elif self._has_hot_search():
             marked = slots.mark_first_crawls(raw)
         else:
             marked = slots.mark_first_crawls_in_place(self.by_search(raw))
@@ -328,7 +351,13 @@ class ScoringGraph:
         return self._slots_of(raw, all_rated=can_broadcast(self.ratings))
 
     def _slots_of(self, raw: DataFrame, all_rated: bool) -> DataFrame:
-        merged = slots.merge_repeated_crawls(self.by_search(raw))
+        if not self._gathers_by_site(Detail.ALL):
+            merged = slots.merge_repeated_crawls(self.by_search(raw))
+        elif all_rated:
+            marked = slots.mark_first_crawls_in_place(self._by_site(raw, rated=True))
+            merged = marked.where("is_first_crawl")
+        else:
+            merged = slots.merge_repeated_crawls(self._by_site(raw, rated=False))
         merged = merged.drop("lacks_stars") if all_rated else merged
         return slots.found_slots(self.enrich(merged, Detail.ALL))
 

@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from placelight.functions.numbers import clamp, flag, or_else, snap_to_zero
 from placelight.listings.known_urls import OWN, RIVAL
-from placelight.listings.results import domain_penalties, lacks_stars, unique_results
+from placelight.listings.locations import SITE_SLICE
+from placelight.listings.results import (
+    RATING_COLUMNS,
+    domain_penalties,
+    lacks_stars,
+    unique_results,
+)
 from placelight.operators.joins import lookup
+from placelight.scoring import SEARCHED
 from placelight.settings import ScoringSettings
 
 SLOT_KEY = ["kind", "result_id", "location_id", "source_code", "url", "is_comp"]
@@ -42,13 +49,15 @@ def mark_first_crawls(raw: DataFrame) -> DataFrame:
     return unique_results(raw).join(first.hint("merge"), "result_id", "left")
 
 
-def mark_first_crawls_in_place(by_search: DataFrame) -> DataFrame:
-    """`mark_first_crawls` without any shuffle, for raw results that are partitioned by search."""
-    content = _content(by_search)
-    # The hash comes first because it settles nearly every comparison of the sort.
-    repeats = Window.partitionBy(F.xxhash64(*content), *content).orderBy("result_id")
+def mark_first_crawls_in_place(gathered: DataFrame) -> DataFrame:
+    """`mark_first_crawls` without any shuffle, for results partitioned by search or site slice."""
+    # These settle nearly every comparison of the sort, and leave each search's results together.
+    leading = [F.xxhash64(*SEARCHED), "result_rank"]
+    if SITE_SLICE in gathered.columns:
+        leading.insert(0, SITE_SLICE)
+    repeats = Window.partitionBy(*leading, *_content(gathered)).orderBy("result_id")
     return (
-        by_search.withColumn("earlier_id", F.lag("result_id").over(repeats))
+        gathered.withColumn("earlier_id", F.lag("result_id").over(repeats))
         .where(~F.col("earlier_id").eqNullSafe(F.col("result_id")))
         .withColumn("is_first_crawl", F.isnull("earlier_id"))
         .drop("earlier_id")
@@ -56,7 +65,8 @@ def mark_first_crawls_in_place(by_search: DataFrame) -> DataFrame:
 
 
 def _content(results: DataFrame) -> list[str]:
-    return [name for name in results.columns if name not in ("result_id", "loaded_at")]
+    ignored = ("result_id", "loaded_at", *RATING_COLUMNS)
+    return [name for name in results.columns if name not in ignored]
 
 
 def found_slots(results: DataFrame) -> DataFrame:

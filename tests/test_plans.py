@@ -53,9 +53,10 @@ def test_without_broadcasts_scoring_scans_and_shuffles_all_results_three_times(
 
     assert sum(plan.count("search_results.parquet") for plan in [*plans, final]) == 3
     shuffles = re.findall(r"- Exchange hashpartitioning\((?:coalesce\()?(\w+)#", final)
-    # Results move by search to merge repeats, by site, and by search again for the roll-ups.
-    of_results = [key for key in shuffles if key in ("search_term_type", "tenant_id", "industry")]
-    assert of_results == ["search_term_type", "tenant_id", "search_term_type"]
+    # Results move by site, which also merges repeats, and by search for the roll-ups.
+    result_keys = ("search_term_type", "tenant_id", "industry", "site_slice")
+    of_results = [key for key in shuffles if key in result_keys]
+    assert of_results == ["search_term_type", "site_slice"]
     by_url = final[final.index("Exchange hashpartitioning(url#") :].split("Exchange")[1]
     assert re.search(r"Filter .*AND lacks_stars", by_url)
 
