@@ -2,6 +2,7 @@
 
 import re
 import shutil
+import uuid
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 
 from placelight.listings.locations import SiteSlices
 from placelight.queries.common import graph_over
+from placelight.sources.scratch import RunFolder
 from tests.support import physical_plan, write_table
 
 CRAWLS, FILLERS = 24, 4000
@@ -71,3 +73,11 @@ def codecs(folder: Path) -> set[str]:
 
 def test_the_wide_table_takes_one_shuffle_of_all_results(graph):
     assert result_shuffles(graph.enriched) == ["site_slice"]
+
+
+def test_stages_kept_for_a_restart_are_compact(spark):
+    helpers = RunFolder(spark, uuid.uuid4())
+    try:
+        assert codecs(Path(helpers.store(spark.range(10), "numbers"))) == {"ZSTD"}
+    finally:
+        helpers.discard()
