@@ -17,7 +17,7 @@ from placelight.settings import DEFAULT_SETTINGS, ScoringSettings
 from placelight.sources.files import join_path
 from placelight.sources.schemas import SCORING_TABLES
 from placelight.sources.scratch import RunFolder, temporary_tables
-from placelight.sources.warehouse import Warehouse, require_apart, snapshot
+from placelight.sources.warehouse import COMPACT_FILES, Warehouse, require_apart, snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -109,7 +109,7 @@ class ScoringJob:
         self._resume = resume
         self._log_dir = join_path(output_dir, "_runs")
         self.tables = (*PUBLISHED_TABLES, *(name for name in EXTRA_TABLES if name in extras))
-        self.published = Warehouse(self._spark, str(output_dir))
+        self.published = Warehouse(self._spark, str(output_dir), options=COMPACT_FILES)
         self.snapshots = Warehouse(self._spark, join_path(output_dir, "snapshots"))
 
     def run(self, stop_after: str | None = None) -> None:

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from placelight.listings.locations import SiteSlices
+from placelight.plans.scoring_job import ScoringJob
 from placelight.queries.common import graph_over
 from placelight.sources.scratch import RunFolder
+from placelight.sources.warehouse import Warehouse, snapshot
 from tests.support import physical_plan, write_table
 
 CRAWLS, FILLERS = 24, 4000
@@ -81,3 +83,11 @@ def test_stages_kept_for_a_restart_are_compact(spark):
         assert codecs(Path(helpers.store(spark.range(10), "numbers"))) == {"ZSTD"}
     finally:
         helpers.discard()
+
+
+def test_snapshots_and_published_tables_are_compact(spark, odd_tables, tmp_path):
+    source = Warehouse(spark, odd_tables)
+    job = ScoringJob(source, str(tmp_path))
+    snapshot(source, job.snapshots.root, ["tenants"])
+    job.published.publish("numbers", spark.range(10))
+    assert codecs(tmp_path) == {"ZSTD"}
