@@ -9,6 +9,7 @@ from placelight.functions.numbers import flag
 from placelight.functions.vectors import array_literal
 from placelight.listings.locations import SITE_KEY
 from placelight.operators.joins import join_nulls_equal, lookup
+from placelight.operators.key_filter import KeyFilter
 from placelight.plans import layouts
 from placelight.plans.graph import ScoringGraph
 from placelight.scoring import SEARCH_KEY, SEARCHED
@@ -33,7 +34,8 @@ def update_scores(scores: VersionedTable, graph: ScoringGraph, first_load_before
     loaded = {at.isoformat(): count for at, count in results.groupBy(hour).count().collect() if at}
     if scores.version() is None:
         cutoff = datetime.combine(first_load_before, time()).isoformat()
-        rows = _score(graph, results.where(F.col("loaded_at") < _moment(cutoff)))
+        early = results.where(F.col("loaded_at") < _moment(cutoff))
+        rows = _score(graph, graph.slots_to_score_of(early))
         covered = {at: count for at, count in loaded.items() if at < cutoff}
         scores.replace(rows.withColumn("change_kind", F.lit("inserted")), 0, covered)
     covered = scores.notes()
@@ -57,32 +59,27 @@ def _moment(text: str) -> Column:
 def _touched_scores(scores: VersionedTable, graph: ScoringGraph, is_new: Column) -> DataFrame:
     """Score again, from all their results, the searches to which new results add a slot."""
     results = graph.table("search_results")
-
-    def locate(rows: DataFrame) -> DataFrame:
-        owners = graph.sites.select(*SITE_KEY, "location_id", "industry")
-        options = {"nulls_equal": True, "keys_like": graph.site_sizes}
-        return lookup(rows, owners, SITE_KEY, spread_by=["result_id"], **options)
-
-    def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-        options = {"how": "left_semi", "nulls_equal": True, "keys_like": graph.crawl}
-        return lookup(rows, keys, keys.columns, spread_by=["result_id"], **options)
-
-    increment = locate(results.where(is_new & (F.col("result_rank") >= 0)))
+    added = results.where(is_new & (F.col("result_rank") >= 0))
+    crawled = added.select(*SITE_KEY, *SEARCHED).distinct()
+    owners = graph.sites.select(*SITE_KEY, "location_id", "industry")
+    increment = lookup(
+        crawled, owners, SITE_KEY, spread_by=SEARCHED, nulls_equal=True, keys_like=graph.site_sizes
+    )
     touched = materialize(increment.select(*SEARCH_KEY).distinct(), "touched_searches")
     # The scan skips older files, and term and date rule out most other rows before any is located.
     earliest = touched.agg(F.min("search_date")).first()[0]
     recent = results.where(F.isnull("search_date") | (F.col("search_date") >= F.lit(earliest)))
-    candidates = among(recent, touched.select(*SEARCHED).distinct())
-    affected = among(locate(candidates), touched).select(*results.columns)
+    candidates = graph.slots_to_score_of(KeyFilter(touched.select(*SEARCHED)).keep(recent))
+    options = {"how": "left_semi", "nulls_equal": True, "keys_like": graph.crawl}
+    affected = lookup(candidates, touched, SEARCH_KEY, spread_by=["result_id"], **options)
 
     known = scores.read().select(*SEARCH_KEY, F.lit("updated").alias("change_kind"))
     changes = join_nulls_equal(_score(graph, affected), known, SEARCH_KEY, "left")
     return changes.fillna({"change_kind": "inserted"})
 
 
-def _score(graph: ScoringGraph, raw: DataFrame) -> DataFrame:
-    domains = graph.domains_of(graph.slots_to_score_of(raw))
-    return graph.searches_of(domains).select(*layouts.SEARCH_SCORES)
+def _score(graph: ScoringGraph, slots: DataFrame) -> DataFrame:
+    return graph.searches_of(graph.domains_of(slots)).select(*layouts.SEARCH_SCORES)
 
 
 def scores_with_changes(scores: VersionedTable) -> DataFrame:

@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from placelight.listings.locations import SiteSlices
+from placelight.plans import score_updates
 from placelight.plans.scoring_job import ScoringJob
+from placelight.queries import warehouse
 from placelight.queries.common import graph_over
 from placelight.sources.scratch import RunFolder
 from placelight.sources.warehouse import Warehouse, snapshot
-from tests.support import physical_plan, write_table
+from tests.support import assert_matches_definition, physical_plan, write_table
 
 CRAWLS, FILLERS = 24, 4000
 
@@ -91,3 +93,17 @@ def test_snapshots_and_published_tables_are_compact(spark, odd_tables, tmp_path)
     snapshot(source, job.snapshots.root, ["tenants"])
     job.published.publish("numbers", spark.range(10))
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_an_increment_is_located_by_search_and_not_by_result(large_spark, crawled, monkeypatch):
+    located, lookup = [], score_updates.lookup
+
+    def record(left, right, on, **options):
+        if "location_code" in on:
+            located.append(left.columns)
+        return lookup(left, right, on, **options)
+
+    monkeypatch.setattr(score_updates, "lookup", record)
+    scores = warehouse.incremental_score_upsert(large_spark, crawled)
+    assert located == [["tenant_id", "location_code", "search_term_type", "term", "search_date"]]
+    assert_matches_definition(scores, crawled, "incremental_score_upsert")
