@@ -35,9 +35,8 @@ def source_hits(top: DataFrame, results: DataFrame, sizes: DataFrame) -> DataFra
         .select(*_SOURCE_TERM_KEY, "result_id", *_RESULT_FACTS)
     )
     sources = top.select(*SOURCE_KEY).distinct()
-    return lookup(
-        listed, sources, SOURCE_KEY, spread_by=["result_id"], how="left_semi", keys_like=sizes
-    )
+    options = {"how": "left_semi", "keys_like": sizes, "few_match": True}
+    return lookup(listed, sources, SOURCE_KEY, spread_by=["result_id"], **options)
 
 
 def top_source_results(

@@ -14,7 +14,8 @@ from placelight.plans import score_updates
 from placelight.plans.scoring_job import ScoringJob
 from placelight.queries import warehouse
 from placelight.queries.common import graph_over
-from placelight.sources.scratch import RunFolder
+from placelight.scoring.top_sources import source_hits
+from placelight.sources.scratch import RunFolder, materialize
 from placelight.sources.warehouse import Warehouse, snapshot
 from tests.support import assert_matches_definition, physical_plan, write_table
 
@@ -107,3 +108,10 @@ def test_an_increment_is_located_by_search_and_not_by_result(large_spark, crawle
     scores = warehouse.incremental_score_upsert(large_spark, crawled)
     assert located == [["tenant_id", "location_code", "search_term_type", "term", "search_date"]]
     assert_matches_definition(scores, crawled, "incremental_score_upsert")
+
+
+def test_results_on_no_top_source_are_ruled_out_before_the_join(graph):
+    attributed = materialize(graph.enriched, "enriched")
+    plan = physical_plan(source_hits(graph.leading_sources, attributed, graph.site_sizes))
+    shuffled = plan[plan.index("Exchange hashpartitioning(location_id#") :].split("Exchange")[1]
+    assert re.search("Filter .*_word_0", shuffled)
