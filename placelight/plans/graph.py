@@ -16,6 +16,7 @@ from placelight.listings import baselines, crawl_reports, gaps, known_urls, loca
 from placelight.listings import source_ranks as ranks
 from placelight.listings.matching import ListingMatcher
 from placelight.operators.joins import can_broadcast, with_known_size
+from placelight.operators.key_filter import KeyFilter
 from placelight.operators.skew import KeyProbe, cluster_by, overfills_a_partition
 from placelight.plans import layouts
 from placelight.scoring import SEARCHED, overview, searches, slots, suggestions, top_sources
@@ -223,6 +224,12 @@ class ScoringGraph:
             rows = results.with_weight_and_ratings(rows, self.source_weights)
         return rows
 
+    def enrich_once(self, raw: DataFrame, detail: Detail) -> DataFrame:
+        """`enrich` for each result once, however often it was delivered."""
+        if self._gathers_by_site(detail):
+            raw = self._by_site(raw, rated=detail is Detail.ALL)
+        return self.enrich(results.unique_results(raw), detail)
+
     def _gathers_by_site(self, detail: Detail) -> bool:
         """Whether the results must move to their sites, and whole searches can move together."""
         return not can_broadcast(self._sites_with(detail)) and not self._has_hot_search()
@@ -451,9 +458,14 @@ class ScoringGraph:
 
     @stage
     def best_results(self) -> DataFrame:
-        located = self.results(copies=True)
-        chosen = suggestions.results_of_searches(located, self.best, self.site_sizes)
-        return self.without_copies(chosen)
+        best = with_known_size(self.best.select("location_id", "tenant_id", *SEARCHED), "best")
+        if "enriched" in self.stored or can_broadcast(self.sites):
+            located = self.results(copies=True)
+            chosen = suggestions.results_of_searches(located, best, self.site_sizes)
+            return self.without_copies(chosen)
+        raw = KeyFilter(best.drop("location_id")).keep(self.table("search_results"))
+        located = self.enrich_once(raw, Detail.LOCATION)
+        return suggestions.results_of_searches(located, best, self.site_sizes)
 
     @stage
     def source_suggestions(self) -> DataFrame:

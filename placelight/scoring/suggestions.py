@@ -23,6 +23,7 @@ def results_of_searches(results: DataFrame, searches: DataFrame, sizes: DataFram
         how="left_semi",
         nulls_equal=True,
         keys_like=sizes,
+        few_match=True,
     )
 
 

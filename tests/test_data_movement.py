@@ -115,3 +115,9 @@ def test_results_on_no_top_source_are_ruled_out_before_the_join(graph):
     plan = physical_plan(source_hits(graph.leading_sources, attributed, graph.site_sizes))
     shuffled = plan[plan.index("Exchange hashpartitioning(location_id#") :].split("Exchange")[1]
     assert re.search("Filter .*_word_0", shuffled)
+
+
+def test_only_results_of_best_searches_move_for_suggestions(graph, crawled, moved_to_sites):
+    assert_matches_definition(graph.source_suggestions, crawled, "source_suggestions")
+    (moved,) = moved_to_sites
+    assert moved.where("result_id < 0").count() < FILLERS / 10
