@@ -11,6 +11,7 @@ from placelight.functions import urls
 from placelight.functions.numbers import flag, or_else, scraped_number
 from placelight.listings.locations import SITE_KEY, SITE_SLICE, SiteSlices, site_sizes
 from placelight.operators.joins import lookup
+from placelight.operators.key_filter import KeyFilter
 from placelight.operators.skew import KeyProbe
 from placelight.settings import ScoringSettings
 
@@ -181,6 +182,14 @@ def with_bad_domain(results: DataFrame, bad_domains: DataFrame, crawl: KeyProbe)
     return flagged.withColumn("is_bad_domain", or_else("is_bad_domain", 0))
 
 
+def may_be_on_record(raw: DataFrame, location_urls: DataFrame, sites: DataFrame) -> DataFrame:
+    """All raw results that show a listing's URL or a home page as typed, and few of the others."""
+    as_typed = urls.drop_trailing_slash(F.trim("url"))
+    marked = KeyFilter(location_urls.select("url")).mark(raw, "is_listing")
+    marked = KeyFilter(sites.select(F.trim("web").alias("web"))).mark(marked, "is_home", as_typed)
+    return marked.where("is_listing OR is_home").select(*raw.columns)
+
+
 def shown_urls(results: DataFrame, sites: DataFrame) -> DataFrame:
     """Each raw URL that the searches of a known location have shown, with its ``best_rank``."""
     shown = results.groupBy(*SITE_KEY, "url").agg(F.min("result_rank").alias("best_rank"))

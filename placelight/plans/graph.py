@@ -310,7 +310,11 @@ class ScoringGraph:
 
     @stage
     def shown_urls(self) -> DataFrame:
-        return results.shown_urls(self.table("search_results"), self.sites)
+        """What searches showed of each location's listings and home page; it may hold more."""
+        raw = self.table("search_results")
+        if not can_broadcast(raw):
+            raw = results.may_be_on_record(raw, self.table("location_urls"), self.sites)
+        return results.shown_urls(raw, self.sites)
 
     @stage
     def known_url_profile(self) -> DataFrame:

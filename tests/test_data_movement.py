@@ -121,3 +121,9 @@ def test_only_results_of_best_searches_move_for_suggestions(graph, crawled, move
     assert_matches_definition(graph.source_suggestions, crawled, "source_suggestions")
     (moved,) = moved_to_sites
     assert moved.where("result_id < 0").count() < FILLERS / 10
+
+
+def test_slots_take_one_shuffle_of_all_results(graph, crawled):
+    assert result_shuffles(graph.found_slots) == ["site_slice"]
+    assert "_word_0" in physical_plan(graph.shown_urls)
+    assert_matches_definition(graph.slot_union, crawled, "slot_union")
