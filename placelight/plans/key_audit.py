@@ -12,7 +12,8 @@ from placelight.functions.numbers import or_else
 from placelight.listings.known_urls import LISTING_KEY
 from placelight.listings.locations import SITE_KEY
 from placelight.listings.results import unique_results
-from placelight.operators.joins import lookup
+from placelight.operators.joins import can_broadcast, lookup, with_known_size
+from placelight.operators.key_filter import repeated_keys
 from placelight.sources.warehouse import Warehouse
 
 _WEIGHT_KEY = ["source_code", "industry", "country"]
@@ -32,6 +33,17 @@ def find_key_problems(read: Callable[[str], DataFrame]) -> dict[str, Finding]:
     def unmatched(rows: DataFrame, known: DataFrame, key: list[str], row_key: list[str]):
         return lookup(rows, known.select(*key).distinct(), key, spread_by=row_key, how="left_anti")
 
+    def unmatched_results(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+        """Each once. Keys are compared first, so that only the offending results are shuffled."""
+        if can_broadcast(known):
+            return unique_results(unmatched(rows, known, key, ["result_id"]))
+        # Unless the distinct keys are stored, Spark may join first and sort one key per result.
+        used = with_known_size(rows.select(*key).distinct(), "used_keys")
+        strays = used.join(known.select(*key).distinct(), key, "left_anti")
+        strays = with_known_size(strays, "stray_keys")
+        options = {"how": "left_semi", "nulls_equal": True, "few_match": True}
+        return unique_results(lookup(rows, strays, key, spread_by=["result_id"], **options))
+
     def ambiguous(rows: DataFrame, key: list[str], variants: Column, row_key: list[str]):
         repeated = rows.groupBy(*key).agg(variants.alias("variants")).where("variants > 1")
         return lookup(rows, repeated, key, spread_by=row_key, how="left_semi")
@@ -41,17 +53,15 @@ def find_key_problems(read: Callable[[str], DataFrame]) -> dict[str, Finding]:
 
     listed = results.where(F.col("result_rank") >= 0)
     weighted_ranks = read("position_weights").where(F.col("pos_parameter").isNotNull())
+    suspects = repeated_keys(results.select("result_id")).keep(results)
     each_row = F.count("*")
     return {
         "result_repeats": Finding(
-            with_copies(results).where("copies > 1"), F.sum(F.col("copies") - 1)
-        ),
-        "result_no_location": Finding(
-            unique_results(unmatched(results, locations, SITE_KEY, ["result_id"])), each_row
+            with_copies(suspects).where("copies > 1"), F.sum(F.col("copies") - 1)
         ),
+        "result_no_location": Finding(unmatched_results(results, locations, SITE_KEY), each_row),
         "rank_no_weight": Finding(
-            unique_results(unmatched(listed, weighted_ranks, ["result_rank"], ["result_id"])),
-            each_row,
+            unmatched_results(listed, weighted_ranks, ["result_rank"]), each_row
         ),
         "location_no_tenant": Finding(
             unmatched(locations, read("tenants"), ["tenant_id"], ["location_id"]), each_row

@@ -11,6 +11,7 @@ import pytest
 
 from placelight.listings.locations import SiteSlices
 from placelight.plans import score_updates
+from placelight.plans.key_audit import find_key_problems
 from placelight.plans.scoring_job import ScoringJob
 from placelight.queries import warehouse
 from placelight.queries.common import graph_over
@@ -127,3 +128,11 @@ def test_slots_take_one_shuffle_of_all_results(graph, crawled):
     assert result_shuffles(graph.found_slots) == ["site_slice"]
     assert "_word_0" in physical_plan(graph.shown_urls)
     assert_matches_definition(graph.slot_union, crawled, "slot_union")
+
+
+def test_the_audit_compares_whole_rows_only_where_keys_are_suspect(large_spark, crawled):
+    findings = find_key_problems(Warehouse(large_spark, crawled).read)
+    for check in ("result_repeats", "result_no_location", "rank_no_weight"):
+        assert re.search("Filter .*_word_0", physical_plan(findings[check].rows))
+    audit = warehouse.source_key_audit(large_spark, crawled)
+    assert_matches_definition(audit, crawled, "source_key_audit")
