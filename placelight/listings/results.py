@@ -124,6 +124,15 @@ def with_best_source(
     return weighted.withColumn("top_src", top_source)
 
 
+def may_have_source(raw: DataFrame, weights: DataFrame, whole_sites: DataFrame) -> DataFrame:
+    """All raw results that get a ``top_src`` or belong to ``whole_sites``, and few others."""
+    domain = urls.url_domain(F.col("url"))
+    marked = KeyFilter(weights.select("domain")).mark(raw, "on_source", domain)
+    marked = KeyFilter(whole_sites.select(*SITE_KEY)).mark(marked, "of_site")
+    is_wanted = F.col("on_source") | F.col("of_site") | (_is_map() == 1)
+    return marked.where(is_wanted).select(*raw.columns)
+
+
 def with_url_ratings(results: DataFrame, ratings: DataFrame, crawl: KeyProbe) -> DataFrame:
     """Add the current rating summary of the very URL that was shown.
 

@@ -498,9 +498,14 @@ class ScoringGraph:
 
     @stage
     def source_hits(self) -> DataFrame:
-        attributed = self.results(Detail.LISTING | Detail.SOURCE, copies=True)
-        hits = top_sources.source_hits(self.leading_sources, attributed, self.site_sizes)
-        return self.without_copies(hits)
+        top, detail = self.leading_sources, Detail.LISTING | Detail.SOURCE
+        if "enriched" in self.stored or can_broadcast(self._sites_with(detail)):
+            attributed = self.results(detail, copies=True)
+            return self.without_copies(top_sources.source_hits(top, attributed, self.site_sizes))
+        # Results without a source have the empty code, and so are hits of a source of that name.
+        unnamed = self.sites.join(top.where(F.col("source_code") == ""), "location_id", "left_semi")
+        raw = results.may_have_source(self.table("search_results"), self.weighted_domains, unnamed)
+        return top_sources.source_hits(top, self.enrich_once(raw, detail), self.site_sizes)
 
     def _top_source_inputs(self) -> tuple[DataFrame, ...]:
         return self.leading_sources, self.location_terms, self.source_hits, self.site_sizes

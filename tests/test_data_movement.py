@@ -136,3 +136,10 @@ def test_the_audit_compares_whole_rows_only_where_keys_are_suspect(large_spark,
         assert re.search("Filter .*_word_0", physical_plan(findings[check].rows))
     audit = warehouse.source_key_audit(large_spark, crawled)
     assert_matches_definition(audit, crawled, "source_key_audit")
+
+
+def test_only_results_with_a_source_move_for_top_sources(large_spark, crawled, moved_to_sites):
+    found = graph_over(large_spark, crawled, "sites", "source_hits").top_source_results
+    assert_matches_definition(found, crawled, "top_source_results")
+    (moved,) = moved_to_sites
+    assert moved.where("result_id < 0").count() < FILLERS / 10
