@@ -15,7 +15,7 @@ from placelight.plans.key_audit import find_key_problems
 from placelight.plans.scoring_job import ScoringJob
 from placelight.queries import warehouse
 from placelight.queries.common import graph_over
-from placelight.scoring.top_sources import source_hits
+from placelight.scoring.top_sources import best_placed, source_hits
 from placelight.sources.scratch import RunFolder, materialize
 from placelight.sources.warehouse import Warehouse, snapshot
 from tests.support import assert_matches_definition, physical_plan, write_table
@@ -143,3 +143,10 @@ def test_only_results_with_a_source_move_for_top_sources(large_spark, crawled, m
     assert_matches_definition(found, crawled, "top_source_results")
     (moved,) = moved_to_sites
     assert moved.where("result_id < 0").count() < FILLERS / 10
+
+
+def test_hits_lose_their_copies_without_a_shuffle_of_their_own(graph, crawled):
+    assert result_shuffles(graph.source_hits) == ["site_slice"]
+    hits = materialize(graph.source_hits, "hits")
+    best = best_placed(graph.leading_sources, graph.location_terms, hits, graph.site_sizes)
+    assert_matches_definition(best, crawled, "top_source_best_results")
