@@ -266,7 +266,7 @@ class ScoringGraph:
         if "enriched" in self.stored:
             return self.enriched
         raw = self.table("search_results")
-        return self.enrich(raw if copies else results.unique_results(raw), detail)
+        return self.enrich(raw, detail) if copies else self.enrich_once(raw, detail)
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         """Rows taken from `results`, each once. Those of the wide table already are."""

@@ -150,3 +150,8 @@ def test_hits_lose_their_copies_without_a_shuffle_of_their_own(graph, crawled):
     hits = materialize(graph.source_hits, "hits")
     best = best_placed(graph.leading_sources, graph.location_terms, hits, graph.site_sizes)
     assert_matches_definition(best, crawled, "top_source_best_results")
+
+
+def test_enriched_results_take_one_shuffle_of_all_results(graph, crawled):
+    assert result_shuffles(graph.enriched_results) == ["site_slice"]
+    assert_matches_definition(graph.enriched_results, crawled, "enriched_results")
