@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placelight.functions.numbers import or_else
 from placelight.listings.known_urls import OWN, RIVAL
 from placelight.listings.results import clean_results, with_bad_domain
+from placelight.operators.key_filter import repeated_keys
 from placelight.plans.graph import Detail, ScoringGraph
 from placelight.settings import DEFAULT_SETTINGS, ScoringSettings
 from placelight.sources.files import join_path
@@ -23,6 +24,7 @@ class ResultStreamJob(FileStreamJob):
 
     A copy may arrive at any time, so the ids seen are kept for good, in a table filed by day of
     search. Copies share that day, so a batch reads only the ids of the days that it touches.
+    Ids are counted first, so whole rows are compared and shuffled only if theirs may be repeated.
     Copies within a batch are combined before they are shuffled, however many there are.
     `prepare` must keep ``result_id`` and ``search_date``.
     """
@@ -35,12 +37,17 @@ class ResultStreamJob(FileStreamJob):
         self._seen = VersionedTable(spark, path, by_day="search_date")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = materialize(batch.distinct(), "arrivals")
+        arrivals = materialize(batch, "arrivals")
+        ids = arrivals.select("result_id")
+        seen = ids.limit(0)
         if batch_id > 0:
-            days = [row.search_date for row in unseen.select("search_date").distinct().collect()]
+            days = [row.search_date for row in arrivals.select("search_date").distinct().collect()]
             # A batch that is replayed must not take its own ids for those of earlier ones.
-            seen = self._seen.read_with_versions(days).where(F.col(VERSION) < batch_id)
-            unseen = materialize(unseen.join(seen, "result_id", "left_anti"), "unseen")
+            earlier = self._seen.read_with_versions(days).where(F.col(VERSION) < batch_id)
+            seen = earlier.select("result_id")
+        suspects, fresh = repeated_keys(ids.union(seen)).split(arrivals)
+        cleared = materialize(suspects.distinct(), "suspects").join(seen, "result_id", "left_anti")
+        unseen = materialize(fresh.unionByName(cleared), "unseen")
         self._seen.add(unseen.select("result_id", "search_date"), batch_id, self._notes())
         self.write_unseen(unseen, batch_id)
 

@@ -18,6 +18,7 @@ from placelight.queries.common import graph_over
 from placelight.scoring.top_sources import best_placed, source_hits
 from placelight.sources.scratch import RunFolder, materialize
 from placelight.sources.warehouse import Warehouse, snapshot
+from placelight.streaming.results import ResultIngest
 from tests.support import assert_matches_definition, physical_plan, write_table
 
 CRAWLS, FILLERS = 24, 4000
@@ -155,3 +156,22 @@ def test_hits_lose_their_copies_without_a_shuffle_of_their_own(graph, crawled):
 def test_enriched_results_take_one_shuffle_of_all_results(graph, crawled):
     assert result_shuffles(graph.enriched_results) == ["site_slice"]
     assert_matches_definition(graph.enriched_results, crawled, "enriched_results")
+
+
+def test_a_stream_compares_whole_rows_only_where_ids_repeat(spark, tmp_path, monkeypatch):
+    frame_type = type(spark.range(0))
+    compared, distinct = [], frame_type.distinct
+
+    def record(frame):
+        if "url" in frame.columns:
+            compared.append(frame.count())
+        return distinct(frame)
+
+    monkeypatch.setattr(frame_type, "distinct", record)
+    job = ResultIngest(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))
+    for part, ids in enumerate([[*range(1000), 5, 5], [*range(1000, 2000), 7, 1500]]):
+        rows = ({"result_id": number} for number in ids)
+        write_table(tmp_path / "inbox", "search_results", rows, file=f"part-{part}")
+        job.catch_up()
+    assert sorted(row.result_id for row in job.ledger().collect()) == list(range(2000))
+    assert len(compared) == 2 and max(compared) < 50
