@@ -3,7 +3,8 @@
 Token frequencies are extremely uneven, and the two ends need opposite treatment. The commonest
 tokens would be hot join keys, but they are few, so their vectors are broadcast and applied where
 the reviews lie. The other, rare tokens may be any number, but none of them is hot, so their
-vectors stay in a table and are joined. A small vocabulary has no rare tokens and needs no join.
+vectors stay in a table and are joined. Only the mixed reviews, which hold a token that is not
+common, take part in that join. A small vocabulary has no rare tokens and needs no join at all.
 """
 
 from collections.abc import Iterator
@@ -20,10 +21,12 @@ from placelight.functions.vectors import flatten_lists, from_matrix, to_matrix,
 from placelight.operators.array_sums import sum_arrays
 from placelight.operators.ranking import top_k
 from placelight.reviews.tokens import occurrences
-from placelight.sources.scratch import ScratchFolder, materialize, temporary_tables
+from placelight.sources.scratch import ScratchFolder, materialize
 
 # With 100 numbers per token, the vectors of this many take 26 MB.
 MAX_COMMON_TOKENS = 1 << 15
+# Tasks hand over this many token vectors at a time, however long their reviews are.
+_ROWS_AT_ONCE = 4096
 
 
 def split_vocabulary(vocabulary: DataFrame, max_common: int) -> tuple[pa.Array, DataFrame | None]:
@@ -44,41 +47,51 @@ class TokenVectors:
     Attributes:
         tokens: The common tokens.
         common: Their rows.
-        rare: The ``token`` and ``vector`` of all the others; None if there are none.
+        table: A ``token`` and ``vector`` for each of the others; None if there are none.
+        factor: What those vectors are still to be multiplied by. Products are gathered here,
+            because each one in a plan would take a Python worker of its own in every task.
     """
 
     tokens: pa.Array
     common: np.ndarray
-    rare: DataFrame | None
+    table: DataFrame | None
+    factor: np.ndarray | None = None
 
     @property
     def width(self) -> int:
         """The number of columns."""
         return self.common.shape[1]
 
-    def times(self, factor: np.ndarray) -> "TokenVectors":
-        """This matrix times a small one."""
+    @property
+    def rare(self) -> DataFrame | None:
+        """The ``token`` and ``vector`` of all that are not common; None if there are none."""
+        factor = self.factor
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 product = to_matrix(batch["vector"], len(factor)) @ factor
                 yield pa.record_batch({"token": batch["token"], "vector": from_matrix(product)})
 
-        rare = self.rare
-        if rare is not None:
-            rare = rare.mapInArrow(multiply, "token string, vector array<double>")
-        return TokenVectors(self.tokens, self.common @ factor, rare)
+        if self.table is None or factor is None:
+            return self.table
+        return self.table.mapInArrow(multiply, "token string, vector array<double>")
+
+    def times(self, factor: np.ndarray) -> "TokenVectors":
+        """This matrix times a small one."""
+        gathered = factor if self.factor is None else self.factor @ factor
+        return TokenVectors(self.tokens, self.common @ factor, self.table, gathered)
 
     def gram(self) -> np.ndarray:
         """The dot products of all pairs of columns."""
-        products, width = self.common.T @ self.common, self.width
+        products = self.common.T @ self.common
+        factor = np.eye(self.width) if self.factor is None else self.factor
 
         def of_batch(batch: pa.RecordBatch) -> list[np.ndarray]:
-            rows = to_matrix(batch["vector"], width)
+            rows = to_matrix(batch["vector"], len(factor)) @ factor
             return [rows.T @ rows]
 
-        if self.rare is not None:
-            products += sum_arrays(self.rare, of_batch, [products.shape])[0]
+        if self.table is not None:
+            products += sum_arrays(self.table, of_batch, [products.shape])[0]
         return products
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -110,9 +123,16 @@ class CountMatrix:
     def __init__(self, documents: DataFrame, common: pa.Array, rare: DataFrame | None):
         self._documents = documents.select("review_id", "tokens")
         self._common = common
-        self._rare_counts = None
+        self._mixed = self._rare_counts = None
+
+        def keep_mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(_is_mixed(batch, common))
+
         if rare is not None:
-            uncommon = other_than(occurrences(documents, "review_id"), common)
+            mixed = self._documents.mapInArrow(keep_mixed, self._documents.schema)
+            self._mixed = materialize(mixed, "mixed_documents")
+            uncommon = other_than(occurrences(self._mixed, "review_id"), common)
             known = uncommon.join(rare, "token", "left_semi")
             counts = known.groupBy("token", "review_id").agg(F.count("*").alias("n"))
             self._rare_counts = materialize(counts, "rare_token_counts")
@@ -133,32 +153,43 @@ class CountMatrix:
 
     def times(self, basis: TokenVectors) -> DataFrame:
         """A times ``basis``: each review's ``vector``, and ``count_norm``, its length in A."""
-        return _project(self._with_rare_part(basis), basis)
+        if self._mixed is None:
+            return _project(self._documents, basis)
+        plain = _project(self._documents, basis, skip_mixed=True)
+        return plain.union(_project(self._with_rare_part(basis), basis))
 
     def gram_times(self, basis: TokenVectors) -> tuple[TokenVectors, np.ndarray]:
         """For V = ``basis``: AᵀAV, and the small matrix VᵀAᵀAV. AᵀA itself is never formed."""
-        documents, rare = self._with_rare_part(basis), None
-        spark = documents.sparkSession
+        spark, skip_mixed, rare = self._documents.sparkSession, self._mixed is not None, None
         shared = spark.sparkContext.broadcast((basis.tokens, basis.common))
 
         def of_batch(batch: pa.RecordBatch) -> list[np.ndarray]:
+            if skip_mixed:
+                batch = batch.filter(~_is_mixed(batch, shared.value[0]))
             counts, projected = _project_batch(batch, *shared.value)
             return [counts.transposed().times(projected), projected.T @ projected]
 
-        with temporary_tables():
-            if self._rare_counts is not None:
-                documents = materialize(documents, "documents")
-                spread = self._rare_counts.join(_project(documents, basis), "review_id")
-                totals = spread.groupBy("token").agg(vector_sum("vector", basis.width, "n"))
-                rare = ScratchFolder(spark, "rare_vectors").store(totals.toDF("token", "vector"))
-            shapes = [basis.common.shape, (basis.width, basis.width)]
-            common, reduced = sum_arrays(documents, of_batch, shapes)
+        shapes = [basis.common.shape, (basis.width, basis.width)]
+        sums = np.vstack(sum_arrays(self._documents, of_batch, shapes))
+        if skip_mixed:
+            held = self._rare_counts.groupBy("review_id").agg(
+                F.collect_list(F.struct("token", "n")).alias("rare")
+            )
+            mixed = self._with_rare_part(basis).join(held, "review_id", "left")
+            schema = "place long, token string, vector array<double>"
+            rows = mixed.mapInArrow(lambda batches: _gram_rows(batches, *shared.value), schema)
+            total = vector_sum("vector", basis.width).alias("vector")
+            totals = rows.groupBy("place", "token").agg(total)
+            totals = ScratchFolder(spark, "rare_vectors").store(totals)
+            rare = totals.where("place < 0").drop("place")
+            placed = totals.where("place >= 0").toArrow()
+            sums[placed["place"].to_numpy()] += to_matrix(placed["vector"], basis.width)
+        shared.destroy()
+        common, reduced = np.split(sums, [len(basis.tokens)])
         return TokenVectors(basis.tokens, common, rare), reduced
 
     def _with_rare_part(self, basis: TokenVectors) -> DataFrame:
-        """The documents with what their rare tokens add to their vector and squared length."""
-        if self._rare_counts is None:
-            return self._documents
+        """The mixed reviews with what their rare tokens add to their vector and squared length."""
         parts = (
             self._rare_counts.join(basis.rare, "token")
             .groupBy("review_id")
@@ -167,7 +198,7 @@ class CountMatrix:
                 F.sum(F.pow("n", 2)).alias("rare_squares"),
             )
         )
-        return self._documents.join(parts, "review_id", "left").fillna({"rare_squares": 0.0})
+        return self._mixed.join(parts, "review_id", "left").fillna({"rare_squares": 0.0})
 
 
 class _Counts(NamedTuple):
@@ -207,11 +238,13 @@ class _Counts(NamedTuple):
         return np.bincount(self.rows, terms, self.shape[0])
 
 
-def _project(documents: DataFrame, basis: TokenVectors) -> DataFrame:
+def _project(documents: DataFrame, basis: TokenVectors, skip_mixed: bool = False) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((basis.tokens, basis.common))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if skip_mixed:
+                batch = batch.filter(~_is_mixed(batch, shared.value[0]))
             counts, projected = _project_batch(batch, *shared.value)
             squares = counts.row_squares()
             if "rare_squares" in batch.schema.names:
@@ -232,6 +265,39 @@ def _project_batch(
     return counts, projected
 
 
+def _is_mixed(batch: pa.RecordBatch, common: pa.Array) -> np.ndarray:
+    rows, held = flatten_lists(batch["tokens"])
+    is_common = pc.is_in(held, common).to_numpy(zero_copy_only=False)
+    return np.bincount(rows[~is_common], minlength=batch.num_rows) > 0
+
+
+def _gram_rows(
+    batches: Iterator[pa.RecordBatch], tokens: pa.Array, vectors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """What mixed reviews add to the rows of both products of `CountMatrix.gram_times`.
+
+    A rare token's row goes by ``token``. The common ones' rows, followed by those of the small
+    matrix, go by ``place``.
+    """
+
+    def as_rows(places: np.ndarray, names: pa.Array, values: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([places, names, from_matrix(values)], ["place", "token", "vector"])
+
+    sums = np.zeros((len(tokens) + vectors.shape[1], vectors.shape[1]))
+    for batch in batches:
+        counts, projected = _project_batch(batch, tokens, vectors)
+        sums[: len(tokens)] += counts.transposed().times(projected)
+        sums[len(tokens) :] += projected.T @ projected
+        rows, held = flatten_lists(batch["rare"])
+        for start in range(0, len(held), _ROWS_AT_ONCE):
+            names, times = held.slice(start, _ROWS_AT_ONCE).flatten()
+            values = projected[rows[start : start + _ROWS_AT_ONCE]] * times.to_numpy()[:, None]
+            yield as_rows(np.full(len(names), -1), names, values)
+    used = np.flatnonzero(sums.any(axis=1))
+    for places in np.split(used, range(_ROWS_AT_ONCE, len(used), _ROWS_AT_ONCE)):
+        yield as_rows(places, pa.nulls(len(places), pa.string()), sums[places])
+
+
 def other_than(frame: DataFrame, common: pa.Array | pa.ChunkedArray) -> DataFrame:
     """The rows whose ``token`` is not among the common ones."""
     listed = frame.sparkSession.createDataFrame(pa.table({"token": common}))
