@@ -73,3 +73,16 @@ def test_repeated_products_take_one_python_worker(models):
         for vectors in (loadings, product)
     )
     assert after == pytest.approx(2 * before[:, :2])
+
+
+def test_fitting_and_projecting_join_only_mixed_reviews(models, documents, joined_reviews):
+    found, exact = (
+        np.array([[row.count_norm, *row.vector] for row in sorted(vectors.collect())])
+        for vectors in (
+            fit_lsi(documents, 5, JOINED).project(documents),
+            models[1].project(documents),
+        )
+    )
+    assert joined_reviews == {N_MIXED}
+    assert found[:, 0] == pytest.approx(exact[:, 0])
+    assert np.allclose(found @ found.T, exact @ exact.T)
