@@ -1,10 +1,12 @@
 """Latent topics over a vocabulary too large to broadcast: only reviews with rare tokens move."""
 
+from functools import partial
 
 import numpy as np
 import pytest
 
 from placelight.operators.bounded import local_frame
+from placelight.reviews import index, similarity
 from placelight.reviews.lsi import LsiSolver, fit_lsi
 from placelight.sources.scratch import materialize
 from placelight.sources.warehouse import Warehouse
@@ -86,3 +88,13 @@ def test_fitting_and_projecting_join_only_mixed_reviews(models, documents, joine
     assert joined_reviews == {N_MIXED}
     assert found[:, 0] == pytest.approx(exact[:, 0])
     assert np.allclose(found @ found.T, exact @ exact.T)
+
+
+def test_indexing_joins_only_mixed_reviews(
+    models, documents, labelled, joined_reviews, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(index, "fit_lsi", partial(fit_lsi, solver=JOINED))
+    stored = index.ReviewIndex.build(documents, str(tmp_path / "index"), 5)
+    expected = similarity.matches_by_lsi(models[1], documents, labelled, ["billing"])
+    assert_same_scores(stored.search(labelled, "billing", ["absent"]), expected)
+    assert joined_reviews == {N_MIXED}
