@@ -98,3 +98,12 @@ def test_indexing_joins_only_mixed_reviews(
     expected = similarity.matches_by_lsi(models[1], documents, labelled, ["billing"])
     assert_same_scores(stored.search(labelled, "billing", ["absent"]), expected)
     assert joined_reviews == {N_MIXED}
+
+
+def test_keyword_search_joins_only_mixed_reviews(models, documents, joined_reviews):
+    found, expected = (
+        similarity.matches_by_keywords(model, model.project(documents), ["bill", "fees"])
+        for model in models
+    )
+    assert_same_scores(found, expected)
+    assert joined_reviews == {N_MIXED}
