@@ -107,3 +107,11 @@ def test_keyword_search_joins_only_mixed_reviews(models, documents, joined_revie
     )
     assert_same_scores(found, expected)
     assert joined_reviews == {N_MIXED}
+
+
+def test_topic_search_joins_only_mixed_reviews(models, documents, labelled, joined_reviews):
+    found, expected = (
+        similarity.matches_by_lsi(model, documents, labelled, ["billing"]) for model in models
+    )
+    assert_same_scores(found, expected)
+    assert joined_reviews == {N_MIXED}
