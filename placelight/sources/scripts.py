@@ -186,7 +186,12 @@ class _ScriptRun:
 def _sandbox(warehouse: Warehouse, script: str, tables: Iterable[str] | None) -> SparkSession:
     spark, sandbox = warehouse.spark, warehouse.spark.newSession()
     for key, value in spark.conf.getAll.items() - sandbox.conf.getAll.items():
-        sandbox.conf.set(key, value)
+        try:
+            sandbox.conf.set(key, value)
+        except PySparkException as error:
+            # Settings of the whole application cannot be set per session, and need not be.
+            if error.getCondition() not in ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG"):
+                raise
     if tables is None:
         words = set(re.findall(r"\w+", script.lower()))
         tables = [name for name in warehouse.names() if name.lower() in words]

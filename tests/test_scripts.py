@@ -77,3 +77,14 @@ def test_a_preview_names_the_statement_that_fails(spark, odd_tables, script):
     path = script("DROP TABLE t; CREATE TABLE t AS SELECT absent FROM tenants")
     with pytest.raises(ScriptError, match="Statement 2"):
         preview_script(Warehouse(spark, odd_tables), path)
+
+
+def test_a_script_leaves_application_settings_alone(spark, odd_tables, tmp_path, monkeypatch):
+    (tmp_path / "script.sql").write_text("CREATE TABLE one AS SELECT 1 AS one;")
+    session, settings = spark.newSession(), type(spark.conf).getAll.fget
+    own, differing = session.conf, {"spark.checkpoint.dir": str(tmp_path)}
+    listed = property(lambda conf: settings(conf) | (differing if conf is own else {}))
+    monkeypatch.setattr(type(own), "getAll", listed)
+    source = Warehouse(session, odd_tables)
+    made = run_script(source, str(tmp_path / "script.sql"), str(tmp_path / "output"))
+    assert rows_of(made["one"]) == [(1,)]
