@@ -3,8 +3,8 @@
 Training is variational EM (Blei, Ng and Jordan, 2003): tasks infer the topics of their reviews,
 and Spark adds up what that says about each token, until another pass gains little. Spark ML's LDA
 broadcasts a dense row for every token, which a real vocabulary outgrows. Here that is done for
-the commonest only. The sparse rows of all others stay in a table and are joined, as in
-`count_matrix`, so where the line is drawn changes the plan and not the model.
+the commonest only. The sparse rows of all others stay in a table and meet their reviews in
+`token_blocks`, so where the line is drawn changes the plan and not the model.
 """
 
 import logging
@@ -23,21 +23,22 @@ from pyspark.sql import functions as F
 from placelight.functions.vectors import flatten_lists, from_matrix
 from placelight.operators.skew import use_all_cores
 from placelight.reviews import tokens
-from placelight.reviews.count_matrix import other_than, split_vocabulary
+from placelight.reviews.count_matrix import split_vocabulary
+from placelight.reviews.lda_inference import Inference, digamma, relative_weights
+from placelight.reviews.token_blocks import TokenBlocks, read_blocks
 from placelight.sources.scratch import LoopTable
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_TOPICS = 450
 
-_SHARES_SCHEMA = "place long, token string, topic long, share double"
+_SHARES_SCHEMA = "place long, token string, topics array<long>, shares array<double>"
 # Rows of this topic carry the log-likelihood, so that one scan yields both.
 _LIKELIHOOD = -1
-_REVIEWS_PER_BLOCK = 64
-# A review's inference ends when a step moves less than this share of its tokens.
-_SETTLED = 1e-3
-# Weights are kept above this, so that their products stay ordinary single-precision numbers.
-_MIN_LOG_WEIGHT = -30.0
+# Tasks weigh, and hand over, the rows of this many tokens at a time.
+_TOKENS_AT_ONCE = 256
+# Batches are pooled up to this many occurrences, as a few documents take far more steps than most.
+_OCCURRENCES_AT_ONCE = 1 << 19
 # Shares below this would vanish in single precision when added to the prior.
 _MIN_SHARE = 1e-10
 
@@ -77,14 +78,18 @@ class LdaModel:
         topics = self.topics
 
         def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches):
-                _, _, counts, log_weights = _block_terms(block, topics)
-                sizes = _topic_sizes(counts, _relative_weights(log_weights))
-                mixtures = sizes / np.maximum(sizes.sum(axis=1, keepdims=True), 1)
-                yield pa.record_batch({key: block[key], "vector": from_matrix(mixtures)})
+            for known, _, inference, block in _weighed_blocks(batches, topics):
+                for batch in block:
+                    sizes = np.zeros((batch.num_rows, len(topics.totals)), dtype=np.float32)
+                    for settled in inference.settle(*_counts(batch, known)):
+                        sizes[settled.rows[:, None], settled.topics] = settled.sizes
+                    sizes /= np.maximum(sizes.sum(axis=1, keepdims=True), 1)
+                    yield pa.record_batch({key: batch[key], "vector": from_matrix(sizes)})
 
         schema = f"{key} {dict(documents.dtypes)[key]}, vector array<float>"
-        return _with_rare_rows(documents, key, self).mapInArrow(infer, schema)
+        if self.rare is not None:
+            documents = TokenBlocks(documents, key, topics.common, self.rare).with_rows(self.rare)
+        return documents.mapInArrow(infer, schema)
 
 
 def fit_lda(
@@ -107,9 +112,11 @@ def fit_lda(
         rare = rare.select("token", nothing, nothing.cast("array<double>").alias("shares"))
     model = LdaModel(_Topics(common, None, np.zeros(n_topics), n_tokens), rare)
     corpus = use_all_cores(documents.select("review_id", "tokens"), "review_id")
+    blocks = None if rare is None else TokenBlocks(corpus, "review_id", common, rare)
     stored, earlier = LoopTable("token_topics"), -math.inf
     while True:
-        model, likelihood = _revised(model, corpus, stored)
+        rows = corpus if blocks is None else blocks.with_rows(model.rare)
+        model, likelihood = _revised(model, rows, stored)
         logger.info("The log-likelihood per token is %.3f", likelihood)
         if not likelihood - earlier >= tolerance:
             return model
@@ -120,17 +127,18 @@ def _revised(model: LdaModel, corpus: DataFrame, stored: LoopTable) -> tuple[Lda
     """The model after one more pass, and the log-likelihood per token under that before it."""
     topics, rare = model.topics, None
     shares = (
-        _with_rare_rows(corpus, "review_id", model)
-        .mapInArrow(lambda batches: _shares(batches, topics), _SHARES_SCHEMA)
-        .groupBy("place", "token", "topic")
-        .agg(F.sum("share").alias("share"))
+        corpus.mapInArrow(lambda batches: _shares(batches, topics), _SHARES_SCHEMA)
+        .repartition("place", "token")
+        .select("place", "token", F.inline(F.arrays_zip("topics", "shares")))
+        .groupBy("place", "token", F.col("topics").alias("topic"))
+        .agg(F.sum("shares").alias("share"))
     )
     if model.rare is not None:
-        shares = stored.replace(shares)
         entries = F.collect_list(F.struct("topic", "share")).alias("all")
-        rare = shares.dropna(subset="token").groupBy("token").agg(entries)
-        rare = rare.select("token", "all.topic", "all.share").toDF("token", "topics", "shares")
-        shares = shares.groupBy("place", "topic").agg(F.sum("share").alias("share"))
+        table = stored.replace(shares.groupBy("place", "token").agg(entries))
+        rare = table.dropna(subset="token").select("token", "all.topic", "all.share")
+        rare = rare.toDF("token", "topics", "shares")
+        shares = table.select("place", F.inline("all")).groupBy("place", "topic").sum("share")
     place, topic, share = (part.to_numpy() for part in shares.drop("token").toArrow().columns)
     # Rare tokens have place -1, and so add up in the last row.
     sums = np.zeros((len(topics.common) + 1, len(topics.totals) + 1))
@@ -140,76 +148,94 @@ def _revised(model: LdaModel, corpus: DataFrame, stored: LoopTable) -> tuple[Lda
     return LdaModel(revised, rare), sums[-1, _LIKELIHOOD] / max(totals.sum(), 1)
 
 
-def _with_rare_rows(documents: DataFrame, key: str, model: LdaModel) -> DataFrame:
-    if model.rare is None:
-        return documents
-    distinct = documents.withColumn("tokens", F.array_distinct("tokens"))
-    held = other_than(tokens.occurrences(distinct, key), model.topics.common)
-    rows = F.collect_list(F.struct("token", "topics", "shares")).alias("rare")
-    return documents.join(held.join(model.rare, "token").groupBy(key).agg(rows), key, "left")
-
-
 def _shares(batches: Iterator[pa.RecordBatch], topics: _Topics) -> Iterator[pa.RecordBatch]:
     """Rows of `_SHARES_SCHEMA`: how many occurrences of a token each topic accounts for."""
-
-    def rows(places: np.ndarray, names: pa.Array, shares: np.ndarray) -> pa.RecordBatch:
-        row, topic = np.nonzero(shares > _MIN_SHARE)
-        columns = [places[row], names.take(row), topic, shares[row, topic].astype(float)]
-        return pa.record_batch(columns, ["place", "token", "topic", "share"])
-
-    common, likelihood = np.zeros((len(topics.common), len(topics.totals))), 0.0
-    for block in _blocks(batches):
-        places, rare, counts, log_weights = _block_terms(block, topics)
-        affinity = _relative_weights(log_weights)
-        leaning = _leaning(_topic_sizes(counts, affinity))
-        expected = leaning @ affinity.T
-        by_token = affinity * ((counts / expected).T @ leaning)
-        common[places] += by_token[: len(places)]
-        chances = np.log(expected / leaning.sum(axis=1, keepdims=True)) + log_weights.max(axis=1)
-        likelihood += float((counts * chances).sum())
-        if len(rare):
-            yield rows(np.full(len(rare), -1), rare, by_token[len(places) :])
-    totals = rows(np.arange(len(common)), pa.nulls(len(common), pa.string()), common)
-    yield totals
-    yield pa.record_batch([[-1], [None], [_LIKELIHOOD], [likelihood]], schema=totals.schema)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = ["place", "token", "topics", "shares"]
+
+    def rows(places: np.ndarray, names: pa.Array, shares: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for part in _token_slices(len(places)):
+            kept = shares[part] > _MIN_SHARE
+            offsets = np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32)
+            entries = np.flatnonzero(kept) % kept.shape[1], shares[part][kept]
+            lists = [pa.ListArray.from_arrays(offsets, values) for values in entries]
+            yield pa.record_batch([places[part], names[part], *lists], columns)
+
+    n_common = len(topics.common)
+    common, likelihood = np.zeros((n_common, len(topics.totals))), 0.0
+    for known, scales, inference, block in _weighed_blocks(batches, topics):
+        demand = np.zeros((len(known), len(topics.totals) + 1))
+        for batch in _pooled(block):
+            for settled in inference.settle(*_counts(batch, known)):
+                likelihood += inference.add_demand(settled, demand)
+                likelihood += float((settled.counts * scales[settled.tokens]).sum())
+        shares = inference.shares(demand)
+        common += shares[:n_common]
+        yield from rows(np.full(len(known) - n_common, -1), known[n_common:], shares[n_common:])
+        del inference, demand, shares
+    unnamed = pa.nulls(n_common + 1, pa.string())
+    yield from rows(np.arange(n_common), unnamed[1:], common)
+    yield pa.record_batch([[-1], unnamed[:1], [[_LIKELIHOOD]], [[likelihood]]], columns)
+
+
+def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pool = []
     for batch in batches:
-        for start in range(0, batch.num_rows, _REVIEWS_PER_BLOCK):
-            yield batch.slice(start, _REVIEWS_PER_BLOCK)
-
-
-def _block_terms(
-    block: pa.RecordBatch, topics: _Topics
-) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """The places of the common tokens that a block uses, and its rare tokens.
-
-    Then, over both in that order: each document's counts, and each token's log weight by topic.
-    """
-    rows, held = flatten_lists(block["tokens"])
-    in_common = pc.index_in(held, topics.common).drop_null().to_numpy()
-    places, rare = np.unique(in_common), pa.array([], pa.string())
-    known = np.zeros((0, len(topics.totals)))
-    if "rare" in block.schema.names:
-        entries = block["rare"].flatten()
-        rare = pc.unique(entries.field("token"))
-        entries = entries.take(pc.index_in(rare, entries.field("token")))
-        row, topic = flatten_lists(entries.field("topics"))
-        known = np.zeros((len(rare), len(topics.totals)))
-        known[row, topic.to_numpy()] = entries.field("shares").flatten().to_numpy()
-    used = pa.concat_arrays([topics.common.take(places), rare])
-    columns = pc.index_in(held, used).fill_null(len(used)).to_numpy()
-    counts = np.zeros((block.num_rows, len(used) + 1), dtype=np.float32)
-    times = block["counts"].flatten().to_numpy() if "counts" in block.schema.names else 1
-    np.add.at(counts, (rows, columns), times)
-    if topics.counts is None:
-        return places, rare, counts[:, :-1], _first_log_weights(used, topics)
+        pool.append(batch["tokens"])
+        if sum(len(part.flatten()) for part in pool) >= _OCCURRENCES_AT_ONCE:
+            yield pa.record_batch({"tokens": pa.concat_arrays(pool)})
+            pool = []
+    if pool:
+        yield pa.record_batch({"tokens": pa.concat_arrays(pool)})
+
+
+def _token_slices(n_tokens: int) -> Iterator[slice]:
+    return (slice(at, at + _TOKENS_AT_ONCE) for at in range(0, n_tokens, _TOKENS_AT_ONCE))
+
+
+def _weighed_blocks(
+    batches: Iterator[pa.RecordBatch], topics: _Topics
+) -> Iterator[tuple[pa.Array, np.ndarray, Inference, Iterator[pa.RecordBatch]]]:
+    """Per block: its tokens, the common ones first, their scales, an `Inference`, its documents."""
+    affinity, scales = _weigh(topics.common, topics.counts, topics)
+    for rare, block in read_blocks(batches, topics.common):
+        if rare is None:
+            yield topics.common, scales, Inference(affinity), block
+            continue
+        names = rare["token"].combine_chunks()
+        row, topic = flatten_lists(rare["topics"])
+        counts = np.zeros((len(names), len(topics.totals)), dtype=np.float32)
+        counts[row, topic.to_numpy()] = flatten_lists(rare["shares"])[1].to_numpy()
+        own_affinity, own_scales = _weigh(names, counts, topics)
+        known = pa.concat_arrays([topics.common, names])
+        all_scales = np.append(scales, own_scales)
+        yield known, all_scales, Inference(np.vstack([affinity, own_affinity])), block
+
+
+def _weigh(
+    names: pa.Array, counts: np.ndarray | None, topics: _Topics
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's relative weights by topic, and its scale: the log of its greatest weight."""
     prior = 1 / len(topics.totals)
-    known = np.vstack([topics.counts[places], known], dtype=np.float32)
-    totals = topics.totals + prior * max(topics.n_tokens, 1)
-    log_weights = _digamma(known + prior) - _digamma(totals)
-    return places, rare, counts[:, :-1], log_weights
+    of_totals = digamma(topics.totals + prior * max(topics.n_tokens, 1))
+    affinity = np.empty((len(names), len(topics.totals)), dtype=np.float32)
+    scales = np.empty(len(names))
+    for part in _token_slices(len(names)):
+        if topics.counts is None:
+            logs = _first_log_weights(names[part], topics)
+        else:
+            logs = digamma(counts[part] + prior) - of_totals
+        affinity[part], scales[part] = relative_weights(logs), logs.max(axis=1)
+    return affinity, scales
+
+
+def _counts(batch: pa.RecordBatch, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each document and ``known`` token that it holds: the row, the token's place, a count."""
+    rows, held = flatten_lists(batch["tokens"])
+    places = pc.index_in(held, known).fill_null(-1).to_numpy()
+    cells, cell_of = np.unique((rows * len(known) + places)[places >= 0], return_inverse=True)
+    is_weighted = "counts" in batch.schema.names
+    times = batch["counts"].flatten().to_numpy()[places >= 0] if is_weighted else None
+    return *np.divmod(cells, len(known)), np.bincount(cell_of, times)
 
 
 def _first_log_weights(used: pa.Array, topics: _Topics) -> np.ndarray:
@@ -217,31 +243,3 @@ def _first_log_weights(used: pa.Array, topics: _Topics) -> np.ndarray:
     seeds = np.array([zlib.crc32(token.encode()) for token in used.to_pylist()], dtype=np.uint64)
     factors = np.random.default_rng(0).integers(2**64, size=len(topics.totals), dtype=np.uint64)
     return 0.35 * (seeds[:, None] * factors / 2.0**64 - 1) - np.log(max(topics.n_tokens, 1))
-
-
-def _topic_sizes(counts: np.ndarray, affinity: np.ndarray) -> np.ndarray:
-    """Share each document's counts out among the topics, until they stay where they are."""
-    sizes = np.ones((len(counts), affinity.shape[1]), dtype=np.float32)
-    moving, lengths = np.arange(len(counts)), counts.sum(axis=1)
-    while len(moving):
-        leaning = _leaning(sizes[moving])
-        revised = leaning * (counts[moving] / (leaning @ affinity.T) @ affinity)
-        moved = np.abs(revised - sizes[moving]).sum(axis=1)
-        sizes[moving] = revised
-        moving = moving[moved > _SETTLED * lengths[moving]]
-    return sizes
-
-
-def _leaning(sizes: np.ndarray) -> np.ndarray:
-    return _relative_weights(_digamma(sizes + 1 / sizes.shape[1]))
-
-
-def _relative_weights(logs: np.ndarray) -> np.ndarray:
-    below_top = (logs - logs.max(axis=1, keepdims=True)).astype(np.float32)
-    return np.exp(np.maximum(below_top, _MIN_LOG_WEIGHT))
-
-
-def _digamma(x: np.ndarray) -> np.ndarray:
-    """Within 0.002 for all positive x: two steps of the recurrence, then the asymptotic series."""
-    shifted = x + 1.5
-    return np.log(shifted) + 1 / (24 * shifted * shifted) - 1 / x - 1 / (x + 1)
