@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placelight.functions import urls
 from placelight.functions.numbers import flag, or_else, scraped_number
 from placelight.listings.locations import SITE_KEY, SITE_SLICE, SiteSlices, site_sizes
-from placelight.operators.joins import lookup
+from placelight.operators.joins import can_broadcast, lookup
 from placelight.operators.key_filter import KeyFilter
 from placelight.operators.skew import KeyProbe
 from placelight.settings import ScoringSettings
@@ -133,6 +133,31 @@ def may_have_source(raw: DataFrame, weights: DataFrame, whole_sites: DataFrame)
     return marked.where(is_wanted).select(*raw.columns)
 
 
+def may_have_wanted_source(
+    raw: DataFrame, weights: DataFrame, wanted: DataFrame, settings: ScoringSettings
+) -> DataFrame:
+    """All raw results whose site and ``top_src`` are among the ``wanted`` ones, and some others.
+
+    Most domains belong to the same source in every market. A result there can only get that
+    source, the map service or none, which is known before the result meets its site.
+    """
+    if not can_broadcast(weights):
+        return raw
+    sources = (
+        weights.where(F.col("dom_src") != "")
+        .groupBy("domain")
+        .agg(F.when(F.min("dom_src") == F.max("dom_src"), F.min("dom_src")).alias("sole_source"))
+    )
+    marked = raw.withColumn("domain", urls.url_domain(F.col("url")))
+    marked = marked.join(F.broadcast(sources), "domain", "left")
+    keys = KeyFilter(wanted.select(*SITE_KEY, "source_code"))
+    outcomes = {"own": F.col("sole_source"), "map": F.lit(settings.map_source), "none": F.lit("")}
+    for name, source in outcomes.items():
+        marked = keys.mark(marked, f"wants_{name}", *map(F.col, SITE_KEY), source)
+    by_domain = F.isnull("sole_source") | F.col("wants_own") | F.col("wants_none")
+    return marked.where(by_domain | (F.col("wants_map") & (_is_map() == 1))).select(*raw.columns)
+
+
 def with_url_ratings(results: DataFrame, ratings: DataFrame, crawl: KeyProbe) -> DataFrame:
     """Add the current rating summary of the very URL that was shown.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelight.listings.known_urls import OWN, with_ratings
-from placelight.operators.joins import lookup
+from placelight.operators.joins import lookup, with_known_size
 from placelight.operators.ranking import rank_within
 from placelight.operators.skew import KeyProbe
 from placelight.settings import ScoringSettings
@@ -50,6 +50,7 @@ def rank_location_sources(
         .select(*SOURCE_KEY, "row.country", "row.industry", "row.weight")
         .withColumnRenamed("country", "country_lookup")
     )
+    heaviest = with_known_size(heaviest, "heaviest_weights")
     options = {"spread_by": ["source_code"], "keys_like": KeyProbe(location_weights)}
     ranked = rank_within(heaviest, ["location_id"], "weight", "src_rank", **options)
     owners = locations.select("location_id", "tenant_id")

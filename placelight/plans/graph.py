@@ -494,7 +494,12 @@ class ScoringGraph:
 
     @summary_stage
     def leading_sources(self) -> DataFrame:
-        return top_sources.leading_sources(self.source_coverage)
+        on_record = self.table("location_urls")
+        if "source_coverage" in self.stored or can_broadcast(on_record):
+            return top_sources.leading_sources(self.source_coverage)
+        top = materialize(top_sources.leading_ranks(self.location_source_ranks), "leading_ranks")
+        theirs = KeyFilter(top.select(*ranks.SOURCE_KEY)).keep(on_record)
+        return top_sources.leading_sources(ranks.source_coverage(top, theirs, self.ratings))
 
     @stage
     def source_hits(self) -> DataFrame:
@@ -502,9 +507,13 @@ class ScoringGraph:
         if "enriched" in self.stored or can_broadcast(self._sites_with(detail)):
             attributed = self.results(detail, copies=True)
             return self.without_copies(top_sources.source_hits(top, attributed, self.site_sizes))
+        sites = self.sites.select(*locations.SITE_KEY, "location_id")
+        wanted = sites.join(top.select(*ranks.SOURCE_KEY).distinct(), "location_id")
+        wanted = materialize(wanted, "wanted_sources")
         # Results without a source have the empty code, and so are hits of a source of that name.
-        unnamed = self.sites.join(top.where(F.col("source_code") == ""), "location_id", "left_semi")
+        unnamed = wanted.where(F.col("source_code") == "")
         raw = results.may_have_source(self.table("search_results"), self.weighted_domains, unnamed)
+        raw = results.may_have_wanted_source(raw, self.weighted_domains, wanted, self.settings)
         return top_sources.source_hits(top, self.enrich_once(raw, detail), self.site_sizes)
 
     def _top_source_inputs(self) -> tuple[DataFrame, ...]:

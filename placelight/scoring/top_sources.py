@@ -4,13 +4,15 @@ A source may have many listings and many results. They are paired last, and only
 whose rows are such pairs. ``sizes`` is the summary in which large locations are looked for.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelight.functions.numbers import flag, or_else
 from placelight.listings.source_ranks import SOURCE_KEY
-from placelight.operators.joins import join_nulls_equal, lookup
+from placelight.operators.joins import can_broadcast, join_nulls_equal, lookup
+from placelight.operators.key_filter import KeyFilter
 from placelight.operators.ranking import keep_extremes, side_by_side
+from placelight.operators.skew import find_hot_keys, overfills_a_partition
 from placelight.scoring import NOT_SHOWN_RANK, TERM_KEY
 
 TOP_SOURCES = 2
@@ -21,21 +23,31 @@ _SOURCE_FACTS = ["src_rank", "num_display_ratings", "overall_rating"]
 _RESULT_FACTS = ["result_rank", "serp_url", "rating", "review_link_text", "is_my_src"]
 
 
+def leading_ranks(ranked: DataFrame) -> DataFrame:
+    """The rows of each location's top sources, ties included."""
+    return ranked.where(F.col("src_rank") <= TOP_SOURCES)
+
+
 def leading_sources(coverage: DataFrame) -> DataFrame:
     """The coverage rows of each location's top sources, ties included."""
-    top = coverage.where(F.col("src_rank") <= TOP_SOURCES)
-    return top.select(*SOURCE_KEY, "db_url", *_SOURCE_FACTS)
+    return leading_ranks(coverage).select(*SOURCE_KEY, "db_url", *_SOURCE_FACTS)
 
 
 def source_hits(top: DataFrame, results: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The listed results that are attributed to a top source of their location."""
+    """The listed results that are attributed to a top source of their location.
+
+    If the sources are too many to be broadcast, a few other results stay as well. That spares a
+    shuffle, since every report joins the hits to the sources anyway.
+    """
     listed = (
         results.where(F.col("result_rank") >= 0)
         .withColumnsRenamed({"top_src": "source_code", "url": "serp_url"})
         .select(*_SOURCE_TERM_KEY, "result_id", *_RESULT_FACTS)
     )
     sources = top.select(*SOURCE_KEY).distinct()
-    options = {"how": "left_semi", "keys_like": sizes, "few_match": True}
+    if not can_broadcast(sources):
+        return KeyFilter(top.select(*SOURCE_KEY)).keep(listed)
+    options = {"how": "left_semi", "keys_like": sizes}
     return lookup(listed, sources, SOURCE_KEY, spread_by=["result_id"], **options)
 
 
@@ -51,16 +63,26 @@ def top_source_results(
     shown = hits.select(*_SOURCE_TERM_KEY).distinct()
     unshown = join_nulls_equal(expected, shown, _SOURCE_TERM_KEY, "left_anti")
     rows = hits.unionByName(unshown, allowMissingColumns=True)
-    spread_by = [*TERM_KEY, "result_id"]
-    paired = lookup(rows, top, SOURCE_KEY, spread_by=spread_by, how="inner", keys_like=sizes)
-    return paired.select(*_ROW_KEY, *_SOURCE_FACTS, *_RESULT_FACTS)
+    return _for_each_listing(rows, top, sizes).select(*_ROW_KEY, *_SOURCE_FACTS, *_RESULT_FACTS)
 
 
 def best_placed(top: DataFrame, terms: DataFrame, hits: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The best-placed results of each top source and term, ties and unshown sources included."""
-    best = keep_extremes(hits, _SOURCE_TERM_KEY, "result_rank", F.min, spread_by=["result_id"])
-    facts = ["src_rank", "overall_rating", "result_rank", "serp_url", "is_my_src"]
-    return top_source_results(top, terms, best, sizes).select(*_ROW_KEY, *facts)
+    """The best-placed results of each top source and term, ties and unshown sources included.
+
+    Each source and term enters an empty row that loses to any hit, so one ranking finds both the
+    best and the unshown, and Spark drops the losers before its shuffle. Only if the ties of one
+    term could overfill a task are the hits joined to their best rank instead.
+    """
+    columns = [*_ROW_KEY, "src_rank", "overall_rating", "result_rank", "serp_url", "is_my_src"]
+    if overfills_a_partition(find_hot_keys(hits, _SOURCE_TERM_KEY)):
+        best = keep_extremes(hits, _SOURCE_TERM_KEY, "result_rank", F.min, spread_by=["result_id"])
+        return top_source_results(top, terms, best, sizes).select(*columns)
+    expected = _for_each_term(top.select(*SOURCE_KEY).distinct(), terms, sizes)
+    place = F.rank().over(
+        Window.partitionBy(*_SOURCE_TERM_KEY).orderBy(F.asc_nulls_last("result_rank"))
+    )
+    ranked = hits.unionByName(expected, allowMissingColumns=True).withColumn("_place", place)
+    return _for_each_listing(ranked.where(F.col("_place") == 1), top, sizes).select(*columns)
 
 
 def summarize_top_sources(
@@ -99,3 +121,8 @@ def first_and_second(summary: DataFrame) -> DataFrame:
 
 def _for_each_term(sources: DataFrame, terms: DataFrame, sizes: DataFrame) -> DataFrame:
     return lookup(terms, sources, ["location_id"], spread_by=TERM_KEY, how="inner", keys_like=sizes)
+
+
+def _for_each_listing(rows: DataFrame, top: DataFrame, sizes: DataFrame) -> DataFrame:
+    spread_by = [*TERM_KEY, "result_id"]
+    return lookup(rows, top, SOURCE_KEY, spread_by=spread_by, how="inner", keys_like=sizes)

@@ -10,12 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from placelight.listings.locations import SiteSlices
+from placelight.listings.results import may_have_wanted_source
+from placelight.operators.bounded import local_frame
 from placelight.plans import score_updates
 from placelight.plans.key_audit import find_key_problems
 from placelight.plans.scoring_job import ScoringJob
 from placelight.queries import warehouse
 from placelight.queries.common import graph_over
 from placelight.scoring.top_sources import best_placed, source_hits
+from placelight.settings import DEFAULT_SETTINGS
 from placelight.sources.scratch import RunFolder, materialize
 from placelight.sources.warehouse import Warehouse, snapshot
 from placelight.streaming.results import ResultIngest
@@ -153,6 +156,53 @@ def test_hits_lose_their_copies_without_a_shuffle_of_their_own(graph, crawled):
     assert_matches_definition(best, crawled, "top_source_best_results")
 
 
+def test_best_and_unshown_sources_are_found_in_one_scan_of_the_hits(graph, crawled):
+    hits = materialize(graph.source_hits, "hits")
+    best = best_placed(graph.leading_sources, graph.location_terms, hits, graph.site_sizes)
+    assert len(re.findall(r"FileScan parquet \[[^]]*result_rank#", physical_plan(best))) == 1
+    assert "WindowGroupLimit" in physical_plan(best)
+    assert_matches_definition(best, crawled, "top_source_best_results")
+
+
+def test_the_ties_of_a_hot_term_are_not_ranked_in_one_task(large_spark):
+    source = ["1L AS location_id", "'SITE' AS source_code"]
+    term = ["'name' AS search_term_type", "'dentist' AS term"]
+    listing = ["'a' AS db_url", "1 AS src_rank", "2 AS num_display_ratings", "3D AS overall_rating"]
+    result = ["id AS result_id", "int(id % 2) AS result_rank", "0 AS is_my_src"]
+    texts = [f"'' AS {name}" for name in ("serp_url", "rating", "review_link_text")]
+    hits = large_spark.range(400).selectExpr(*source, *term, *result, *texts)
+    top = large_spark.range(1).selectExpr(*source, *listing)
+    terms = large_spark.range(1).selectExpr(source[0], *term)
+    best = best_placed(top, terms, hits, hits)
+    assert "Window" not in physical_plan(best)
+    assert sorted(row.result_id for row in best.collect()) == list(range(0, 400, 2))
+
+
+def test_results_on_the_domain_of_an_unwanted_source_are_ruled_out(spark):
+    shown = [
+        (1, "a", "first", False),
+        (2, "a", "second", False),
+        (3, "a", "shared", False),
+        (4, "a", "second", True),
+        (5, "b", "second", True),
+        (6, "b", "second", False),
+        (7, "c", "second", False),
+    ]
+    raw = local_frame(
+        spark,
+        [(key, 1, code, f"https://{at}.example/", on_map, None) for key, code, at, on_map in shown],
+        "result_id long, tenant_id long, location_code string, url string, has_map boolean,"
+        " map_link string",
+    )
+    owners = [("first", "ONE"), ("second", "TWO"), ("shared", "ONE"), ("shared", "TWO")]
+    domains = [(f"{name}.example", source) for name, source in owners]
+    weights = local_frame(spark, domains, "domain string, dom_src string")
+    sources = [(1, "a", "ONE"), (1, "b", DEFAULT_SETTINGS.map_source), (1, "c", "")]
+    wanted = local_frame(spark, sources, "tenant_id long, location_code string, source_code string")
+    kept = may_have_wanted_source(raw, weights, wanted, DEFAULT_SETTINGS)
+    assert sorted(row.result_id for row in kept.collect()) == [1, 3, 5, 7]
+
+
 def test_enriched_results_take_one_shuffle_of_all_results(graph, crawled):
     assert result_shuffles(graph.enriched_results) == ["site_slice"]
     assert_matches_definition(graph.enriched_results, crawled, "enriched_results")
