@@ -3,8 +3,8 @@
 Token frequencies are extremely uneven, and the two ends need opposite treatment. The commonest
 tokens would be hot join keys, but they are few, so their vectors are broadcast and applied where
 the reviews lie. The other, rare tokens may be any number, but none of them is hot, so their
-vectors stay in a table and are joined. Only the mixed reviews, which hold a token that is not
-common, take part in that join. A small vocabulary has no rare tokens and needs no join at all.
+vectors stay in a table and meet their reviews in `token_blocks`: no vector is shuffled per review
+or per occurrence. A small vocabulary has no rare tokens and needs no blocks at all.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from placelight.functions.vectors import flatten_lists, from_matrix, to_matrix, vector_sum
 from placelight.operators.array_sums import sum_arrays
 from placelight.operators.ranking import top_k
-from placelight.reviews.tokens import occurrences
+from placelight.reviews.token_blocks import TokenBlocks, other_than, read_blocks
 from placelight.sources.scratch import ScratchFolder, materialize
 
 # With 100 numbers per token, the vectors of this many take 26 MB.
@@ -123,19 +123,9 @@ class CountMatrix:
     def __init__(self, documents: DataFrame, common: pa.Array, rare: DataFrame | None):
         self._documents = documents.select("review_id", "tokens")
         self._common = common
-        self._mixed = self._rare_counts = None
-
-        def keep_mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(_is_mixed(batch, common))
-
+        self._blocks = None
         if rare is not None:
-            mixed = self._documents.mapInArrow(keep_mixed, self._documents.schema)
-            self._mixed = materialize(mixed, "mixed_documents")
-            uncommon = other_than(occurrences(self._mixed, "review_id"), common)
-            known = uncommon.join(rare, "token", "left_semi")
-            counts = known.groupBy("token", "review_id").agg(F.count("*").alias("n"))
-            self._rare_counts = materialize(counts, "rare_token_counts")
+            self._blocks = TokenBlocks(self._documents, "review_id", common, rare)
 
     def leading_gram(self, size: int) -> tuple[np.ndarray, float]:
         """AᵀA for the ``size`` commonest tokens, and the sum of all squared entries of A."""
@@ -147,59 +137,46 @@ class CountMatrix:
             return [leading.T @ leading, counts.row_squares().sum()]
 
         gram, energy = sum_arrays(self._documents.select("tokens"), of_batch, [(size, size), ()])
-        if self._rare_counts is not None:
-            energy += self._rare_counts.agg(F.sum(F.pow("n", 2))).first()[0]
+        if self._blocks is not None:
+            energy += self._blocks.rare_counts.agg(F.sum(F.pow("n", 2))).first()[0]
         return gram, float(energy)
 
     def times(self, basis: TokenVectors) -> DataFrame:
         """A times ``basis``: each review's ``vector``, and ``count_norm``, its length in A."""
-        if self._mixed is None:
-            return _project(self._documents, basis)
-        plain = _project(self._documents, basis, skip_mixed=True)
-        return plain.union(_project(self._with_rare_part(basis), basis))
+        rows = self._documents if self._blocks is None else self._blocks.with_rows(basis.rare)
+        shared = rows.sparkSession.sparkContext.broadcast((basis.tokens, basis.common))
+        schema = "review_id long, count_norm double, vector array<double>"
+        return rows.mapInArrow(lambda batches: _projections(batches, *shared.value), schema)
 
     def gram_times(self, basis: TokenVectors) -> tuple[TokenVectors, np.ndarray]:
         """For V = ``basis``: AᵀAV, and the small matrix VᵀAᵀAV. AᵀA itself is never formed."""
-        spark, skip_mixed, rare = self._documents.sparkSession, self._mixed is not None, None
+        spark, factor, rare = self._documents.sparkSession, basis.factor, None
         shared = spark.sparkContext.broadcast((basis.tokens, basis.common))
 
         def of_batch(batch: pa.RecordBatch) -> list[np.ndarray]:
-            if skip_mixed:
-                batch = batch.filter(~_is_mixed(batch, shared.value[0]))
-            counts, projected = _project_batch(batch, *shared.value)
+            (counts,), projected = _project_batch(batch, [shared.value])
             return [counts.transposed().times(projected), projected.T @ projected]
 
+        def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _gram_rows(batches, *shared.value, factor)
+
         shapes = [basis.common.shape, (basis.width, basis.width)]
-        sums = np.vstack(sum_arrays(self._documents, of_batch, shapes))
-        if skip_mixed:
-            held = self._rare_counts.groupBy("review_id").agg(
-                F.collect_list(F.struct("token", "n")).alias("rare")
-            )
-            mixed = self._with_rare_part(basis).join(held, "review_id", "left")
+        if self._blocks is None:
+            sums = np.vstack(sum_arrays(self._documents, of_batch, shapes))
+        else:
             schema = "place long, token string, vector array<double>"
-            rows = mixed.mapInArrow(lambda batches: _gram_rows(batches, *shared.value), schema)
-            total = vector_sum("vector", basis.width).alias("vector")
-            totals = rows.groupBy("place", "token").agg(total)
-            totals = ScratchFolder(spark, "rare_vectors").store(totals)
+            rows = self._blocks.with_rows(basis.table).mapInArrow(of_blocks, schema)
+            # Tasks have added up their own rows, so Spark need not hold them all to try the same.
+            rows = rows.repartition("place", "token").sortWithinPartitions("place", "token")
+            totals = ScratchFolder(spark, "rare_vectors").store(rows.mapInArrow(_add_up, schema))
             rare = totals.where("place < 0").drop("place")
             placed = totals.where("place >= 0").toArrow()
-            sums[placed["place"].to_numpy()] += to_matrix(placed["vector"], basis.width)
+            sums = np.vstack([np.zeros(shape) for shape in shapes])
+            sums[placed["place"].to_numpy()] = to_matrix(placed["vector"], basis.width)
         shared.destroy()
         common, reduced = np.split(sums, [len(basis.tokens)])
         return TokenVectors(basis.tokens, common, rare), reduced
 
-    def _with_rare_part(self, basis: TokenVectors) -> DataFrame:
-        """The mixed reviews with what their rare tokens add to their vector and squared length."""
-        parts = (
-            self._rare_counts.join(basis.rare, "token")
-            .groupBy("review_id")
-            .agg(
-                vector_sum("vector", basis.width, "n").alias("rare_part"),
-                F.sum(F.pow("n", 2)).alias("rare_squares"),
-            )
-        )
-        return self._mixed.join(parts, "review_id", "left").fillna({"rare_squares": 0.0})
-
 
 class _Counts(NamedTuple):
     """The non-zero entries of the count matrix of one batch."""
@@ -238,67 +215,79 @@ class _Counts(NamedTuple):
         return np.bincount(self.rows, terms, self.shape[0])
 
 
-def _project(documents: DataFrame, basis: TokenVectors, skip_mixed: bool = False) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast((basis.tokens, basis.common))
+# Some tokens, and a row for each.
+_Part = tuple[pa.Array, np.ndarray]
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if skip_mixed:
-                batch = batch.filter(~_is_mixed(batch, shared.value[0]))
-            counts, projected = _project_batch(batch, *shared.value)
-            squares = counts.row_squares()
-            if "rare_squares" in batch.schema.names:
-                squares = squares + batch["rare_squares"].to_numpy()
-            columns = [batch["review_id"], np.sqrt(squares), from_matrix(projected)]
-            yield pa.record_batch(columns, ["review_id", "count_norm", "vector"])
 
-    return documents.mapInArrow(project, "review_id long, count_norm double, vector array<double>")
+def _rare_part(rows: pa.Table | None, width: int, factor: np.ndarray | None = None) -> _Part:
+    if rows is None:
+        return pa.array([], pa.string()), np.zeros((0, width))
+    vectors = to_matrix(rows["vector"], width if factor is None else len(factor))
+    return rows["token"].combine_chunks(), vectors if factor is None else vectors @ factor
 
 
-def _project_batch(
-    batch: pa.RecordBatch, tokens: pa.Array, vectors: np.ndarray
-) -> tuple[_Counts, np.ndarray]:
-    counts = _Counts.of(batch["tokens"], tokens)
-    projected = counts.times(vectors)
-    if "rare_part" in batch.schema.names:
-        projected += to_matrix(batch["rare_part"], vectors.shape[1])
-    return counts, projected
+def _project_batch(batch: pa.RecordBatch, parts: list[_Part]) -> tuple[list[_Counts], np.ndarray]:
+    """The counts of a batch in each part of the vocabulary, and its vectors over all parts."""
+    counts = [_Counts.of(batch["tokens"], tokens) for tokens, _ in parts]
+    return counts, sum(own.times(vectors) for own, (_, vectors) in zip(counts, parts, strict=True))
 
 
-def _is_mixed(batch: pa.RecordBatch, common: pa.Array) -> np.ndarray:
-    rows, held = flatten_lists(batch["tokens"])
-    is_common = pc.is_in(held, common).to_numpy(zero_copy_only=False)
-    return np.bincount(rows[~is_common], minlength=batch.num_rows) > 0
+def _projections(
+    batches: Iterator[pa.RecordBatch], tokens: pa.Array, vectors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for rows, block in read_blocks(batches, tokens):
+        parts = [(tokens, vectors), _rare_part(rows, vectors.shape[1])]
+        for batch in block:
+            counts, projected = _project_batch(batch, parts)
+            norms = np.sqrt(sum(own.row_squares() for own in counts))
+            columns = [batch["review_id"], norms, from_matrix(projected)]
+            yield pa.record_batch(columns, ["review_id", "count_norm", "vector"])
 
 
 def _gram_rows(
-    batches: Iterator[pa.RecordBatch], tokens: pa.Array, vectors: np.ndarray
+    batches: Iterator[pa.RecordBatch],
+    tokens: pa.Array,
+    vectors: np.ndarray,
+    factor: np.ndarray | None,
 ) -> Iterator[pa.RecordBatch]:
-    """What mixed reviews add to the rows of both products of `CountMatrix.gram_times`.
+    """What a task's reviews add to the rows of both products of `CountMatrix.gram_times`.
 
     A rare token's row goes by ``token``. The common ones' rows, followed by those of the small
     matrix, go by ``place``.
     """
 
-    def as_rows(places: np.ndarray, names: pa.Array, values: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([places, names, from_matrix(values)], ["place", "token", "vector"])
-
-    sums = np.zeros((len(tokens) + vectors.shape[1], vectors.shape[1]))
-    for batch in batches:
-        counts, projected = _project_batch(batch, tokens, vectors)
-        sums[: len(tokens)] += counts.transposed().times(projected)
-        sums[len(tokens) :] += projected.T @ projected
-        rows, held = flatten_lists(batch["rare"])
-        for start in range(0, len(held), _ROWS_AT_ONCE):
-            names, times = held.slice(start, _ROWS_AT_ONCE).flatten()
-            values = projected[rows[start : start + _ROWS_AT_ONCE]] * times.to_numpy()[:, None]
-            yield as_rows(np.full(len(names), -1), names, values)
-    used = np.flatnonzero(sums.any(axis=1))
-    for places in np.split(used, range(_ROWS_AT_ONCE, len(used), _ROWS_AT_ONCE)):
-        yield as_rows(places, pa.nulls(len(places), pa.string()), sums[places])
-
-
-def other_than(frame: DataFrame, common: pa.Array | pa.ChunkedArray) -> DataFrame:
-    """The rows whose ``token`` is not among the common ones."""
-    listed = frame.sparkSession.createDataFrame(pa.table({"token": common}))
-    return frame.join(F.broadcast(listed), "token", "left_anti")
+    def as_rows(places: np.ndarray, names: pa.Array, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+        used = np.flatnonzero((places < 0) | sums.any(axis=1))
+        for at in np.split(used, range(_ROWS_AT_ONCE, len(used), _ROWS_AT_ONCE)):
+            columns = [places[at], names.take(at), from_matrix(sums[at])]
+            yield pa.record_batch(columns, ["place", "token", "vector"])
+
+    width = vectors.shape[1]
+    totals = np.zeros((len(tokens) + width, width), order="F")
+    common_part = tokens, np.asfortranarray(vectors)
+    for rows, block in read_blocks(batches, tokens):
+        rare_part = _rare_part(rows, width, factor)
+        rare_totals = np.zeros_like(rare_part[1])
+        for batch in block:
+            (common, rare), projected = _project_batch(batch, [common_part, rare_part])
+            totals[: len(tokens)] += common.transposed().times(projected)
+            totals[len(tokens) :] += projected.T @ projected
+            rare_totals += rare.transposed().times(projected)
+        yield from as_rows(np.full(len(rare_totals), -1), rare_part[0], rare_totals)
+    yield from as_rows(np.arange(len(totals)), pa.nulls(len(totals), pa.string()), totals)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One sum for each ``place`` and ``token``, from rows that are sorted by those."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*unfinished, batch]).combine_chunks().to_batches()[0]
+        names = rows["token"].dictionary_encode().indices.fill_null(-1).to_numpy()
+        differs = np.diff(rows["place"].to_numpy()) | np.diff(names)
+        starts = np.append(0, np.flatnonzero(differs) + 1)
+        sums = np.add.reduceat(to_matrix(rows["vector"], len(rows["vector"][0])), starts)
+        keys = rows.select(["place", "token"]).take(starts).columns
+        totals = pa.record_batch([*keys, from_matrix(sums)], schema=rows.schema)
+        yield totals[:-1]
+        unfinished = [totals[-1:]]
+    yield from unfinished

@@ -90,7 +90,8 @@ class LsiModel:
 
     def project(self, documents: DataFrame) -> DataFrame:
         """The topic ``vector`` and ``count_norm`` of tokenised reviews, old or new."""
-        return CountMatrix(documents, self.loadings.tokens, self.loadings.rare).times(self.loadings)
+        matrix = CountMatrix(documents, self.loadings.tokens, self.loadings.table)
+        return matrix.times(self.loadings)
 
     def project_queries(self, words: DataFrame, key: str) -> DataFrame:
         """The topic ``vector`` of queries given as rows of ``key``, ``token`` and count ``n``."""

@@ -3,11 +3,15 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from placelight.operators.bounded import local_frame
 from placelight.reviews import index, similarity
+from placelight.reviews.count_matrix import CountMatrix, TokenVectors
 from placelight.reviews.lsi import LsiSolver, fit_lsi
+from placelight.reviews.token_blocks import TokenBlocks
+from placelight.session import session_settings
 from placelight.sources.scratch import materialize
 from placelight.sources.warehouse import Warehouse
 from tests.support import physical_plan, write_table
@@ -115,3 +119,29 @@ def test_topic_search_joins_only_mixed_reviews(models, documents, labelled, join
     )
     assert_same_scores(found, expected)
     assert joined_reviews == {N_MIXED}
+
+
+def test_a_vector_moves_once_per_block_and_not_per_review(spark, monkeypatch):
+    names = ["common", "rare0", "rare1", "rare2"]
+    texts = [["common", names[1 + n % 3]] for n in range(60)] + [[*names, "once"], ["common"], []]
+    rows = local_frame(spark, list(enumerate(texts)), "review_id long, tokens array<string>")
+    dense = np.random.default_rng(0).normal(size=(4, 3))
+    vectors = list(zip(names[1:], dense[1:].tolist(), strict=True))
+    table = local_frame(spark, vectors, "token string, vector array<double>")
+    moved, with_rows = [], TokenBlocks.with_rows
+
+    def record(blocks, rare):
+        together = with_rows(blocks, rare)
+        moved.append(together.where("vector IS NOT NULL").count())
+        return together
+
+    monkeypatch.setattr(TokenBlocks, "with_rows", record)
+    basis = TokenVectors(pa.array(names[:1]), dense[:1], table)
+    # Tiny batches cut through the blocks, and through the partial sums of a token.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        image, reduced = CountMatrix(rows, basis.tokens, table).gram_times(basis)
+    counts = np.array([[text.count(name) for name in names] for text in texts])
+    exact = counts.T @ counts @ dense
+    assert np.allclose([row.vector for row in sorted(image.to_frame(spark).collect())], exact)
+    assert np.allclose(reduced, dense.T @ exact)
+    assert len(moved) == 1 and 3 <= moved[0] <= 5
