@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from placelight.functions import text
 from placelight.functions.vectors import array_literal
-from placelight.operators.joins import lookup, with_known_size
+from placelight.operators.joins import can_broadcast, lookup, with_known_size
+from placelight.operators.key_filter import repeated_keys
 from placelight.operators.profile import element_counts
 from placelight.operators.ranking import number_rows
 
@@ -55,10 +56,8 @@ def number_tokens(tokens: DataFrame) -> DataFrame:
 
 def bag_of_words(documents: DataFrame, known: DataFrame) -> DataFrame:
     """How often (``n``) each review holds each of the ``known`` tokens."""
-    # Whole reviews are far cheaper to shuffle than their tokens one by one.
-    held = occurrences(documents.repartition("review_id"), "review_id")
     return lookup(
-        held.groupBy("review_id", "token").agg(F.count("*").alias("n")),
+        _token_counts(documents),
         with_known_size(known.select("token"), "vocabulary"),
         ["token"],
         spread_by=["review_id"],
@@ -67,6 +66,38 @@ def bag_of_words(documents: DataFrame, known: DataFrame) -> DataFrame:
     ).select("review_id", "token", "n")
 
 
+def _token_counts(documents: DataFrame) -> DataFrame:
+    """Counts by review and token. In a large corpus only rows that may share their id move."""
+
+    def merged(rows: DataFrame) -> DataFrame:
+        # Whole reviews are far cheaper to shuffle than their tokens one by one.
+        held = occurrences(rows.repartition("review_id"), "review_id")
+        return held.groupBy("review_id", "token").agg(F.count("*").alias("n"))
+
+    if can_broadcast(documents):
+        return merged(documents)
+    shared, single = repeated_keys(documents.select("review_id")).split(documents)
+    ordered, ends = F.col("ordered"), F.col("ends")
+    run_ends = F.transform(
+        ordered, lambda token, at: F.when(~token.eqNullSafe(F.get(ordered, at + 1)), at + 1)
+    )
+    runs = F.transform(
+        ends,
+        lambda end, run: F.struct(
+            F.get(ordered, end - 1).alias("token"),
+            (end - F.coalesce(F.get(ends, run - 1), F.lit(0))).alias("n"),
+        ),
+    )
+    counted = (
+        single.withColumn("ordered", F.sort_array("tokens"))
+        .withColumn("ends", F.array_compact(run_ends))
+        .select("review_id", F.inline_outer(runs))
+        .dropna(subset="token")
+        .fillna({"n": 0})
+    )
+    return merged(shared).union(counted)
+
+
 def frequent_tokens(documents: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The tokens that make up ``min_share`` of all, from sketches of a fixed size.
 
