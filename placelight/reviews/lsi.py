@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from placelight.functions.vectors import vector_sum
 from placelight.operators.bounded import local_frame
+from placelight.operators.key_filter import KeyFilter
 from placelight.operators.ranking import top_k
 from placelight.reviews import tokens
 from placelight.reviews.count_matrix import (
@@ -23,6 +24,7 @@ from placelight.reviews.count_matrix import (
     TokenVectors,
     split_vocabulary,
 )
+from placelight.sources.scratch import materialize
 from placelight.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -96,8 +98,12 @@ class LsiModel:
     def project_queries(self, words: DataFrame, key: str) -> DataFrame:
         """The topic ``vector`` of queries given as rows of ``key``, ``token`` and count ``n``."""
         vector = vector_sum("vector", self.loadings.width, "n").alias("vector")
-        weighted = words.join(self.loadings.to_frame(self.spark), "token", "left")
-        return weighted.groupBy(key).agg(vector)
+        loadings = self.loadings.to_frame(self.spark)
+        if self.loadings.table is not None:
+            # The join shuffles the loadings, and queries use few of a large vocabulary's.
+            words = materialize(words, "query_words")
+            loadings = KeyFilter(words.select("token")).keep(loadings)
+        return words.join(loadings, "token", "left").groupBy(key).agg(vector)
 
     def save(self, folder: str) -> None:
         """Store the model as two tables, in place of any earlier one in the folder."""

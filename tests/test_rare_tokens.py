@@ -145,3 +145,22 @@ def test_a_vector_moves_once_per_block_and_not_per_review(spark, monkeypatch):
     assert np.allclose([row.vector for row in sorted(image.to_frame(spark).collect())], exact)
     assert np.allclose(reduced, dense.T @ exact)
     assert len(moved) == 1 and 3 <= moved[0] <= 5
+
+
+@pytest.fixture
+def joined_loadings(models, documents, monkeypatch) -> list[set[str]]:
+    """The tokens of each frame of loadings that the words of queries are joined to in a test."""
+    found, join = [], type(documents).join
+
+    def record(left, right, on=None, how=None):
+        if "is_common" in right.columns and how == "left":
+            found.append({row.token for row in right.collect()})
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(documents), "join", record)
+    return found
+
+
+def test_only_the_loadings_of_the_keywords_are_shuffled(models, documents, joined_loadings):
+    similarity.matches_by_keywords(models[0], models[1].project(documents), ["bill", "rare1"])
+    assert joined_loadings == [{"bill", "rare1"}]
