@@ -164,3 +164,10 @@ def joined_loadings(models, documents, monkeypatch) -> list[set[str]]:
 def test_only_the_loadings_of_the_keywords_are_shuffled(models, documents, joined_loadings):
     similarity.matches_by_keywords(models[0], models[1].project(documents), ["bill", "rare1"])
     assert joined_loadings == [{"bill", "rare1"}]
+
+
+def test_only_the_loadings_of_example_words_are_shuffled(
+    models, documents, labelled, joined_loadings
+):
+    similarity.matches_by_lsi(models[0], documents, labelled, ["billing"])
+    assert joined_loadings == [{"bill", "fees", "wait", "nurse"}]
