@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelight.functions.vectors import flatten_lists, from_matrix, to_matrix, vector_sum
@@ -27,6 +27,8 @@ from placelight.sources.scratch import ScratchFolder, materialize
 MAX_COMMON_TOKENS = 1 << 15
 # Tasks hand over this many token vectors at a time, however long their reviews are.
 _ROWS_AT_ONCE = 4096
+# So many of the commonest tokens carry nearly all the weight, and their sums are never rounded.
+_HEAVY_TOKENS = 1024
 
 
 def split_vocabulary(vocabulary: DataFrame, max_common: int) -> tuple[pa.Array, DataFrame | None]:
@@ -50,12 +52,15 @@ class TokenVectors:
         table: A ``token`` and ``vector`` for each of the others; None if there are none.
         factor: What those vectors are still to be multiplied by. Products are gathered here,
             because each one in a plan would take a Python worker of its own in every task.
+        formula: The table's ``vector`` as an expression of ``token``, if it is one. Such vectors
+            are computed where they are needed, and only the tokens are shuffled.
     """
 
     tokens: pa.Array
     common: np.ndarray
     table: DataFrame | None
     factor: np.ndarray | None = None
+    formula: Column | None = None
 
     @property
     def width(self) -> int:
@@ -79,7 +84,7 @@ class TokenVectors:
     def times(self, factor: np.ndarray) -> "TokenVectors":
         """This matrix times a small one."""
         gathered = factor if self.factor is None else self.factor @ factor
-        return TokenVectors(self.tokens, self.common @ factor, self.table, gathered)
+        return TokenVectors(self.tokens, self.common @ factor, self.table, gathered, self.formula)
 
     def gram(self) -> np.ndarray:
         """The dot products of all pairs of columns."""
@@ -121,11 +126,15 @@ class CountMatrix:
     """
 
     def __init__(self, documents: DataFrame, common: pa.Array, rare: DataFrame | None):
-        self._documents = documents.select("review_id", "tokens")
+        documents = documents.select("review_id", "tokens")
+        # A task hands over sums for the common tokens however little it has read, so the number
+        # of tasks follows the cores and not the size of the corpus.
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        self._documents = documents.coalesce(cores)
         self._common = common
         self._blocks = None
         if rare is not None:
-            self._blocks = TokenBlocks(self._documents, "review_id", common, rare)
+            self._blocks = TokenBlocks(documents, "review_id", common, rare, max_tasks=cores)
 
     def leading_gram(self, size: int) -> tuple[np.ndarray, float]:
         """AᵀA for the ``size`` commonest tokens, and the sum of all squared entries of A."""
@@ -148,9 +157,15 @@ class CountMatrix:
         schema = "review_id long, count_norm double, vector array<double>"
         return rows.mapInArrow(lambda batches: _projections(batches, *shared.value), schema)
 
-    def gram_times(self, basis: TokenVectors) -> tuple[TokenVectors, np.ndarray]:
-        """For V = ``basis``: AᵀAV, and the small matrix VᵀAᵀAV. AᵀA itself is never formed."""
-        spark, factor, rare = self._documents.sparkSession, basis.factor, None
+    def gram_times(
+        self, basis: TokenVectors, precision: type[np.floating] = np.float64
+    ) -> tuple[TokenVectors, np.ndarray]:
+        """For V = ``basis``: AᵀAV, and the small matrix VᵀAᵀAV. AᵀA itself is never formed.
+
+        All arithmetic is in double precision. If there are rare tokens, the rows of AᵀAV are
+        shuffled and stored in ``precision``, except for those of the very commonest tokens.
+        """
+        spark, factor, width, rare = self._documents.sparkSession, basis.factor, basis.width, None
         shared = spark.sparkContext.broadcast((basis.tokens, basis.common))
 
         def of_batch(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -158,25 +173,33 @@ class CountMatrix:
             return [counts.transposed().times(projected), projected.T @ projected]
 
         def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _gram_rows(batches, *shared.value, factor)
+            return _gram_rows(batches, *shared.value, factor, precision)
 
-        shapes = [basis.common.shape, (basis.width, basis.width)]
         if self._blocks is None:
-            sums = np.vstack(sum_arrays(self._documents, of_batch, shapes))
+            shapes = [basis.common.shape, (width, width)]
+            common, reduced = sum_arrays(self._documents, of_batch, shapes)
         else:
-            schema = "place long, token string, vector array<double>"
-            rows = self._blocks.with_rows(basis.table).mapInArrow(of_blocks, schema)
+            element = {np.float32: "float", np.float64: "double"}[precision]
+            schema = f"place long, token string, heavy array<double>, vector array<{element}>"
+            rows = self._with_vectors(basis).mapInArrow(of_blocks, schema)
             # Tasks have added up their own rows, so Spark need not hold them all to try the same.
             rows = rows.repartition("place", "token").sortWithinPartitions("place", "token")
-            totals = ScratchFolder(spark, "rare_vectors").store(rows.mapInArrow(_add_up, schema))
-            rare = totals.where("place < 0").drop("place")
+            rows = rows.mapInArrow(lambda batches: _add_up(batches, width, precision), schema)
+            totals = ScratchFolder(spark, "rare_vectors").store(rows)
+            rare = totals.where("place < 0").select("token", "vector")
             placed = totals.where("place >= 0").toArrow()
-            sums = np.vstack([np.zeros(shape) for shape in shapes])
-            sums[placed["place"].to_numpy()] = to_matrix(placed["vector"], basis.width)
+            sums = np.zeros((width + len(basis.tokens), width))
+            sums[placed["place"].to_numpy()] = _sums_of(placed, width)
+            reduced, common = np.split(sums, [width])
         shared.destroy()
-        common, reduced = np.split(sums, [len(basis.tokens)])
         return TokenVectors(basis.tokens, common, rare), reduced
 
+    def _with_vectors(self, basis: TokenVectors) -> DataFrame:
+        if basis.formula is None:
+            return self._blocks.with_rows(basis.table)
+        vector = F.when(F.col("token").isNotNull(), basis.formula)
+        return self._blocks.with_rows(basis.table.select("token")).withColumn("vector", vector)
+
 
 class _Counts(NamedTuple):
     """The non-zero entries of the count matrix of one batch."""
@@ -249,45 +272,64 @@ def _gram_rows(
     tokens: pa.Array,
     vectors: np.ndarray,
     factor: np.ndarray | None,
+    precision: type[np.floating],
 ) -> Iterator[pa.RecordBatch]:
     """What a task's reviews add to the rows of both products of `CountMatrix.gram_times`.
 
-    A rare token's row goes by ``token``. The common ones' rows, followed by those of the small
-    matrix, go by ``place``.
+    A rare token's row goes by ``token``. The rows of the small matrix, followed by those of the
+    common tokens, go by ``place``.
     """
 
     def as_rows(places: np.ndarray, names: pa.Array, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
         used = np.flatnonzero((places < 0) | sums.any(axis=1))
         for at in np.split(used, range(_ROWS_AT_ONCE, len(used), _ROWS_AT_ONCE)):
-            columns = [places[at], names.take(at), from_matrix(sums[at])]
-            yield pa.record_batch(columns, ["place", "token", "vector"])
+            yield _sum_rows(places[at], names.take(at), sums[at], precision)
 
     width = vectors.shape[1]
-    totals = np.zeros((len(tokens) + width, width), order="F")
+    totals = np.zeros((width + len(tokens), width), order="F")
     common_part = tokens, np.asfortranarray(vectors)
     for rows, block in read_blocks(batches, tokens):
         rare_part = _rare_part(rows, width, factor)
         rare_totals = np.zeros_like(rare_part[1])
         for batch in block:
             (common, rare), projected = _project_batch(batch, [common_part, rare_part])
-            totals[: len(tokens)] += common.transposed().times(projected)
-            totals[len(tokens) :] += projected.T @ projected
+            totals[:width] += projected.T @ projected
+            totals[width:] += common.transposed().times(projected)
             rare_totals += rare.transposed().times(projected)
         yield from as_rows(np.full(len(rare_totals), -1), rare_part[0], rare_totals)
     yield from as_rows(np.arange(len(totals)), pa.nulls(len(totals), pa.string()), totals)
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_up(
+    batches: Iterator[pa.RecordBatch], width: int, precision: type[np.floating]
+) -> Iterator[pa.RecordBatch]:
     """One sum for each ``place`` and ``token``, from rows that are sorted by those."""
-    unfinished = []
+    places, names, sums = np.zeros(0, np.int64), pa.array([], pa.string()), np.zeros((0, width))
     for batch in filter(len, batches):
-        rows = pa.Table.from_batches([*unfinished, batch]).combine_chunks().to_batches()[0]
-        names = rows["token"].dictionary_encode().indices.fill_null(-1).to_numpy()
-        differs = np.diff(rows["place"].to_numpy()) | np.diff(names)
+        # The last sum of one batch may go on in the next.
+        places = np.append(places[-1:], batch["place"].to_numpy())
+        names = pa.concat_arrays([names[-1:], batch["token"].cast(pa.string())])
+        differs = np.diff(places) | np.diff(names.dictionary_encode().indices.fill_null(-1))
         starts = np.append(0, np.flatnonzero(differs) + 1)
-        sums = np.add.reduceat(to_matrix(rows["vector"], len(rows["vector"][0])), starts)
-        keys = rows.select(["place", "token"]).take(starts).columns
-        totals = pa.record_batch([*keys, from_matrix(sums)], schema=rows.schema)
-        yield totals[:-1]
-        unfinished = [totals[-1:]]
-    yield from unfinished
+        sums = np.add.reduceat(np.vstack([sums[-1:], _sums_of(batch, width)]), starts)
+        places, names = places[starts], names.take(starts)
+        yield _sum_rows(places[:-1], names[:-1], sums[:-1], precision)
+    yield _sum_rows(places[-1:], names[-1:], sums[-1:], precision)
+
+
+def _sum_rows(
+    places: np.ndarray, names: pa.Array, sums: np.ndarray, precision: type[np.floating]
+) -> pa.RecordBatch:
+    """Sums as they are shuffled and stored: each either in full, as ``heavy``, or as ``vector``."""
+
+    def column(chosen: np.ndarray, kind: type[np.floating]) -> pa.Array:
+        lists = from_matrix(sums[chosen].astype(kind))
+        return lists.take(pa.array(chosen.cumsum() - 1, mask=~chosen))
+
+    is_heavy = (places >= 0) & (places < sums.shape[1] + _HEAVY_TOKENS)
+    columns = [places, names, column(is_heavy, np.float64), column(~is_heavy, precision)]
+    return pa.record_batch(columns, ["place", "token", "heavy", "vector"])
+
+
+def _sums_of(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
+    return to_matrix(rows["heavy"], width) + to_matrix(rows["vector"], width)

@@ -36,6 +36,8 @@ _NOISE = 1e-12
 # So are loadings this small, which would give reviews outside all topics a random direction.
 _LOADING_NOISE = 1e-11
 _MIN_SPARE_VECTORS = 16
+# Rounding token vectors to single precision can show as a residual of up to half of this.
+_SINGLE_PRECISION_TOLERANCE = 2.0**-10
 
 
 class ConvergenceError(RuntimeError):
@@ -50,6 +52,7 @@ class LsiSolver:
         leading_tokens: How many tokens the first guess is solved for.
         common_tokens: How many tokens may have their vectors broadcast.
         tolerance: Stop once no topic's residual exceeds this share of its squared strength.
+            Under 1/1024, light tokens' vectors move in double instead of single precision.
         max_scans: Raise `ConvergenceError` if this many iterations do not reach the tolerance.
     """
 
@@ -165,13 +168,13 @@ def _first_guess(
     n_solved, width = solved.shape[1], n_topics + 2 * spare
     vectors = np.random.default_rng(0).uniform(-1, 1, (len(common), width))
     vectors[:, :n_solved] = np.pad(solved, [(0, len(common) - len(solved)), (0, 0)])
+    draws = F.transform(
+        F.sequence(F.lit(0), F.lit(width - 1)),
+        lambda at: F.when(at < n_solved, 0.0).otherwise(F.xxhash64("token", at) / 2.0**63),
+    )
     if rare is not None:
-        draws = F.transform(
-            F.sequence(F.lit(0), F.lit(width - 1)),
-            lambda at: F.when(at < n_solved, 0.0).otherwise(F.xxhash64("token", at) / 2.0**63),
-        )
         rare = rare.select("token", draws.alias("vector"))
-    guess = TokenVectors(common, vectors, rare)
+    guess = TokenVectors(common, vectors, rare, formula=draws)
     squares, directions = _eigenpairs(guess.gram())
     return guess.times(directions / np.sqrt(squares))
 
@@ -180,8 +183,9 @@ def _iterate(
     matrix: CountMatrix, basis: TokenVectors, n_topics: int, solver: LsiSolver
 ) -> tuple[np.ndarray, TokenVectors]:
     """Squared singular values and singular vectors, refined from an orthonormal basis."""
+    precision = np.float32 if solver.tolerance >= _SINGLE_PRECISION_TOLERANCE else np.float64
     for scan in range(1, solver.max_scans + 1):
-        image, reduced = matrix.gram_times(basis)
+        image, reduced = matrix.gram_times(basis, precision)
         squares, rotation = _eigenpairs(reduced)
         # Scaled like this, a true singular vector keeps length 1; any excess is its residual.
         improved = image.times(rotation / squares)

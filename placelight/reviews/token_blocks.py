@@ -3,6 +3,7 @@
 A token's row, such as its vector, is far larger than a document. So rare tokens are dealt into
 blocks, and a document moves to the block of one of its own. A row then travels once to its own
 block, and once to each other block that holds its token, however many documents need it there.
+A document travels with a small number in place of each common token, and is restored on arrival.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from placelight.functions.vectors import flatten_lists
 from placelight.operators.joins import lookup
@@ -26,6 +29,8 @@ BLOCK_SIZE = 1 << 14
 _BLOCK = "_block"
 # The block of the documents that stay where they are.
 _IN_PLACE = -1
+# For each token of a packed document, its place among the common ones, or -1 if it has none.
+_CODES = "_codes"
 
 
 class TokenBlocks:
@@ -35,21 +40,34 @@ class TokenBlocks:
         documents: Rows of ``key`` and ``tokens``; any other columns are carried along.
         common: The tokens whose rows every task holds.
         rare: A table with the ``token`` of all others. Tokens in neither are ignored.
+        max_tasks: At most this many tasks read the blocks, and as many the other documents.
 
     Attributes:
         rare_counts: How often (``n``) each ``key`` holds each rare ``token``.
     """
 
-    def __init__(self, documents: DataFrame, key: str, common: pa.Array, rare: DataFrame):
+    def __init__(
+        self,
+        documents: DataFrame,
+        key: str,
+        common: pa.Array,
+        rare: DataFrame,
+        max_tasks: int | None = None,
+    ):
+        code_type = pa.int16() if len(common) <= 1 << 15 else pa.int32()
+
         def keep_mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(_is_mixed(batch, common))
+                yield _pack(batch.filter(_is_mixed(batch, common)), common, code_type)
 
         def rare_tokens(holders: DataFrame, keep: str) -> DataFrame:
-            return other_than(occurrences(holders, keep), common).join(rare, "token", "left_semi")
+            return occurrences(holders, keep).join(rare, "token", "left_semi")
 
         self._documents = documents
-        mixed = materialize(documents.mapInArrow(keep_mixed, documents.schema), "mixed_documents")
+        self._max_tasks = max_tasks
+        codes = StructField(_CODES, ArrayType(from_arrow_type(code_type)))
+        packed = StructType([*documents.schema, codes])
+        mixed = materialize(documents.mapInArrow(keep_mixed, packed), "mixed_documents")
         counts = rare_tokens(mixed, key).groupBy("token", key).agg(F.count("*").alias("n"))
         self.rare_counts = materialize(counts, "rare_token_counts")
         size = max(self.rare_counts.count() + rare.count(), mixed.count())
@@ -77,6 +95,8 @@ class TokenBlocks:
             .sortWithinPartitions(_BLOCK, F.isnull("token"))
         )
         in_place = self._documents.withColumn(_BLOCK, F.lit(_IN_PLACE).cast("long"))
+        if self._max_tasks is not None:
+            blocks, in_place = blocks.coalesce(self._max_tasks), in_place.coalesce(self._max_tasks)
         return blocks.unionByName(in_place, allowMissingColumns=True)
 
     def _block_of(self, column: str) -> Column:
@@ -114,8 +134,38 @@ def _pieces(
             piece = batch.slice(start, end - start)
             if blocks[start] == _IN_PLACE:
                 piece = piece.filter(~_is_mixed(piece, common))
+            elif is_document[start]:
+                piece = _unpack(piece, common)
             if piece.num_rows:
-                yield blocks[start], piece
+                yield blocks[start], piece.drop_columns(_CODES)
+
+
+def _pack(batch: pa.RecordBatch, common: pa.Array, code_type: pa.DataType) -> pa.RecordBatch:
+    """Documents with a code for every token, and only the uncommon ones left in ``tokens``."""
+    rows, held = flatten_lists(batch["tokens"])
+    codes = pc.index_in(held, common).fill_null(-1).cast(code_type)
+    is_other = codes.to_numpy() < 0
+    packed = _with_tokens(batch, rows[is_other], held.filter(is_other))
+    return packed.append_column(_CODES, _as_lists(rows, codes, batch.num_rows))
+
+
+def _unpack(batch: pa.RecordBatch, common: pa.Array) -> pa.RecordBatch:
+    """Packed documents with all their ``tokens`` again, in the original order."""
+    rows, codes = flatten_lists(batch[_CODES])
+    places, others = codes.to_numpy().astype(np.intp), batch["tokens"].flatten()
+    places[places < 0] = len(common) + np.arange(len(others))
+    known = pa.concat_arrays([common.cast(others.type), others])
+    return _with_tokens(batch, rows, known.take(places))
+
+
+def _with_tokens(batch: pa.RecordBatch, rows: np.ndarray, held: pa.Array) -> pa.RecordBatch:
+    place = batch.schema.get_field_index("tokens")
+    return batch.set_column(place, "tokens", _as_lists(rows, held, batch.num_rows))
+
+
+def _as_lists(rows: np.ndarray, values: pa.Array, height: int) -> pa.ListArray:
+    offsets = np.searchsorted(rows, np.arange(height + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
 
 
 def _is_mixed(batch: pa.RecordBatch, common: pa.Array) -> np.ndarray:
