@@ -39,7 +39,7 @@ def find_similar_reviews(
     if sample_size is not None:
         candidates = repeatable_sample(candidates, "review_id", sample_size, 0, "draw_no")
     corpus = materialize(tokenize(candidates), "corpus")
-    model = fit_lsi(corpus, n_topics)
+    model = fit_lsi(corpus, n_topics, keep_counts=True)
     terms = model.top_terms().coalesce(1).sortWithinPartitions("topic_no", "term_rank")
     path = export_csv(terms, output_dir, "topic_terms")
     logger.info("The strongest terms of the first latent topics are in %s", path)

@@ -96,7 +96,7 @@ def lsi_review_vectors(
 ) -> DataFrame:
     """Store every review's place among the latent topics, with the topics, for later searches."""
     documents, folder = _stored_tokens(spark, data_dir), folder_or_scratch(spark, output_dir)
-    model = lsi.fit_lsi(documents)
+    model = lsi.fit_lsi(documents, keep_counts=True)
     vectors = publish(model.project(documents), "lsi_review_vectors", folder)
     model.save(folder)
     return vectors
@@ -122,7 +122,7 @@ def similar_reviews_per_topic(
     """For every crowd label at once, the 200 reviews closest to its examples in latent topics."""
     documents = _stored_tokens(spark, data_dir)
     labelled = read_table(spark, data_dir, "labelled_reviews")
-    model = lsi.fit_lsi(documents)
+    model = lsi.fit_lsi(documents, keep_counts=True)
     topics = label_classes(labelled, max_labels)
     return similarity.matches_by_lsi(model, documents, labelled, topics)
 
@@ -132,7 +132,7 @@ def keyword_similar_reviews(
 ) -> DataFrame:
     """The 200 reviews closest in latent topics to some keywords, for a topic without examples."""
     documents = _stored_tokens(spark, data_dir)
-    model = lsi.fit_lsi(documents)
+    model = lsi.fit_lsi(documents, keep_counts=True)
     return similarity.matches_by_keywords(model, model.project(documents), keywords)
 
 

@@ -21,6 +21,7 @@ from placelight.functions.vectors import flatten_lists, from_matrix, to_matrix,
 from placelight.operators.array_sums import sum_arrays
 from placelight.operators.ranking import top_k
 from placelight.reviews.token_blocks import TokenBlocks, other_than, read_blocks
+from placelight.reviews.tokens import occurrences
 from placelight.sources.scratch import ScratchFolder, materialize
 
 # With 100 numbers per token, the vectors of this many take 26 MB.
@@ -123,9 +124,13 @@ class CountMatrix:
         documents: Rows of ``review_id`` and ``tokens``. Every product scans them.
         common: The common tokens of the vocabulary.
         rare: A table with the ``token`` of all its others. Tokens in neither are ignored.
+
+    Attributes:
+        source: The frame that was given as ``documents``.
     """
 
     def __init__(self, documents: DataFrame, common: pa.Array, rare: DataFrame | None):
+        self.source = documents
         documents = documents.select("review_id", "tokens")
         # A task hands over sums for the common tokens however little it has read, so the number
         # of tasks follows the cores and not the size of the corpus.
@@ -150,6 +155,17 @@ class CountMatrix:
             energy += self._blocks.rare_counts.agg(F.sum(F.pow("n", 2))).first()[0]
         return gram, float(energy)
 
+    def tail_bound(self, size: int) -> float:
+        """No squared singular value of A without its ``size`` commonest tokens exceeds this.
+
+        It is the greatest row sum of AᵀA over all other tokens, and takes one number per token.
+        """
+        leading = self._common[:size].to_pylist()
+        tail = F.filter("tokens", lambda token: ~token.isin(leading)).alias("tokens")
+        held = occurrences(self._documents.select(tail).withColumn("n", F.size("tokens")), "n")
+        sums = held.groupBy("token").agg(F.sum("n").alias("total"))
+        return float(sums.agg(F.max("total")).first()[0] or 0)
+
     def times(self, basis: TokenVectors) -> DataFrame:
         """A times ``basis``: each review's ``vector``, and ``count_norm``, its length in A."""
         rows = self._documents if self._blocks is None else self._blocks.with_rows(basis.rare)

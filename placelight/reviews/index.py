@@ -38,7 +38,7 @@ class ReviewIndex:
         spark = documents.sparkSession
         if set(list_names(spark, folder)) - {f"{name}.parquet" for name in _TABLES.split()}:
             raise ValueError(f"{folder} holds something other than a review index")
-        model = fit_lsi(documents, n_topics)
+        model = fit_lsi(documents, n_topics, keep_counts=True)
         with replacing(spark, folder) as staged:
             tables = Warehouse(spark, staged)
             numbered = tokens.number_tokens(tokens.vocabulary(documents))
